@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskfolio.model import TABLES, Table
+from taskfolio.model import TABLES
 from taskfolio.operators.joins import skew_join
 from taskfolio.plans.derived import refresh_progress
 from taskfolio.quality.batches import judge_batches
@@ -61,12 +61,13 @@ def load_rows(offered: DataFrame, tables: TableFolder) -> None:
         _insert(judged.where(is_ok), tables, version)
 
 
-def stage_typed_rows(offered: DataFrame, target: TableFolder, tables: Sequence[Table]) -> None:
-    """Write the offered rows of ``tables`` in their declared types, without looking at other rows.
+def stage_typed_rows(offered: DataFrame, target: TableFolder, names: Iterable[str] = TABLES) -> None:
+    """Write offered rows in their declared types, a table each, without looking at other rows.
 
     Rows that break a row rule go unchanged to ``QUARANTINE``. A table with a column default also
     gets ``defaulted``, which tells an omitted column from a supplied one.
     """
+    tables = [TABLES[name] for name in names]
     with target.new_version() as version:
         relevant = offered.where(F.col("table_name").isin([table.name for table in tables]))
         bound = materialize(bind(relevant))

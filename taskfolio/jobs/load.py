@@ -5,36 +5,29 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskfolio.functions.text import text_cells
 from taskfolio.model import PEOPLE, PROJECTS, TABLES
 from taskfolio.operators.frames import union_all
-from taskfolio.operators.parallel import side_by_side
 from taskfolio.plans.derived import with_age, with_progress
 from taskfolio.quality.faults import first_broken_rule, is_sound
 from taskfolio.quality.stored import judge_tables
-from taskfolio.sources.portfolio import Portfolio, export_path, read_table, read_verified_table
+from taskfolio.sources.portfolio import Portfolio, export_path, read_table, read_verified_portfolio
 from taskfolio.sources.table_folder import TableFolder
 
 QUARANTINE = "quarantined_export_rows"
 
 
-def read_verified_export(spark: SparkSession, export: str) -> Portfolio:
-    """All seven tables of an export; a ``ValueError`` names any declared column that is missing."""
-    tables = side_by_side(spark, lambda name: read_verified_table(spark, export, name), TABLES)
-    return Portfolio.of(**dict(zip(TABLES, tables)))
-
-
 def rebuild(export: str, target: TableFolder, as_of: date | None = None) -> None:
-    """Replace all of ``target`` by the rows of an export that keep every declared rule.
+    """Replace all of ``target`` by the rows of an export or dump that keep every declared rule.
 
     Ages are derived first, as of today unless ``as_of`` is given, because they are required values.
     Progress is derived last, from the tasks that were loaded. All other rows go to ``QUARANTINE``
     with their values and the rules they broke.
     """
-    source = read_verified_export(target.spark, export)
+    source = read_verified_portfolio(target.spark, export)
     source = source.replace(**{t.name: with_age(source[t.name], as_of) for t in PEOPLE})
     with target.new_version() as version:
         judged = judge_tables(source)

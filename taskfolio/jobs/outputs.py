@@ -50,7 +50,7 @@ def write_task_facts(portfolio: Portfolio, target: TableFolder) -> None:
         version.replace(TASK_FACTS, facts, partition_by=["accept_month"])
 
 
-def write_task_history(tasks: DataFrame, changes: DataFrame, target: TableFolder) -> None:
+def write_task_history(changes: DataFrame, portfolio: Portfolio, target: TableFolder) -> None:
     """Replace ``TASK_HISTORY`` by the versions that the whole log makes of the exported tasks."""
     with target.new_version() as version:
-        version.replace(TASK_HISTORY, task_history(tasks, changes))
+        version.replace(TASK_HISTORY, task_history(portfolio.tasks, changes))

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from taskfolio.functions.text import text_cells
 from taskfolio.jobs import inserts, load, outputs, updates
-from taskfolio.model import EMPLOYEES, EXPORT_DAY, PEOPLE, PROJECTS, TABLES, TASKS, Table
+from taskfolio.model import EMPLOYEES, EXPORT_DAY, PEOPLE, TABLES
 from taskfolio.operators.frames import union_all
 from taskfolio.plans.derived import all_people
 from taskfolio.plans.people import PERSON
-from taskfolio.sources.portfolio import Portfolio, read_feed, read_portfolio
+from taskfolio.sources.portfolio import (
+    Portfolio,
+    read_feed,
+    read_portfolio,
+    read_verified_portfolio,
+)
 from taskfolio.sources.table_folder import TableFolder, trial_folder
 
 
@@ -27,9 +32,9 @@ def _adopted(spark: SparkSession, folder: str, names: Iterable[str] = TABLES) ->
     return tables
 
 
-def _staged(spark: SparkSession, folder: str, *tables: Table) -> TableFolder:
+def _staged(spark: SparkSession, folder: str, *names: str) -> TableFolder:
     target = trial_folder(spark)
-    inserts.stage_typed_rows(read_feed(spark, folder, "insert_rows"), target, tables)
+    inserts.stage_typed_rows(read_feed(spark, folder, "insert_rows"), target, names)
     return target
 
 
@@ -53,7 +58,7 @@ def rebuild_tables(spark: SparkSession, folder: str) -> DataFrame:
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Dump the seven tables and read them back: every row's values as text."""
     tables = trial_folder(spark)
-    load.dump(load.read_verified_export(spark, folder), tables)
+    load.dump(read_verified_portfolio(spark, folder), tables)
     return union_all(
         tables.read(name).select(
             F.lit(name).alias("table_name"),
@@ -80,17 +85,17 @@ def insert_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_load(spark: SparkSession, folder: str) -> DataFrame:
     """The offered tasks that keep the row rules, typed."""
-    return _staged(spark, folder, TASKS).read("tasks")
+    return _staged(spark, folder, "tasks").read("tasks")
 
 
 def column_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """The offered projects that keep the row rules, typed, an omitted progress being 0.00."""
-    return _staged(spark, folder, PROJECTS).read("projects")
+    return _staged(spark, folder, "projects").read("projects")
 
 
 def typed_load_people(spark: SparkSession, folder: str) -> DataFrame:
     """The offered customers and employees that keep the row rules, typed and with their age."""
-    staged = _staged(spark, folder, *PEOPLE)
+    staged = _staged(spark, folder, "customers", "employees")
     people = union_all(
         staged.read(table.name)
         .withColumnRenamed(table.key, "person_id")
@@ -118,7 +123,7 @@ def progress_after_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def birthday_update(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the updates to people: everyone's birthday, job and age, and the day of that age."""
-    tables = _adopted(spark, folder, [table.name for table in PEOPLE])
+    tables = _adopted(spark, folder, ["customers", "employees"])
     updates.merge_person_changes(read_feed(spark, folder, "person_changes"), tables)
     people = all_people(Portfolio(tables.read), "birthday", "job", "age")
     age_date = F.coalesce("age_date", F.lit(EXPORT_DAY)).alias("age_date")
@@ -152,5 +157,5 @@ def task_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write the version history of all tasks, and read it."""
     target = trial_folder(spark)
     changes = read_feed(spark, folder, "task_changes")
-    outputs.write_task_history(read_portfolio(spark, folder).tasks, changes, target)
+    outputs.write_task_history(changes, read_portfolio(spark, folder), target)
     return target.read(outputs.TASK_HISTORY)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from taskfolio.functions.tasks import is_delete
 from taskfolio.model import PEOPLE, TABLES
-from taskfolio.operators.joins import skew_join
 from taskfolio.plans.changes import apply_winners, winning_changes
 from taskfolio.plans.derived import refresh_progress, with_age
 from taskfolio.plans.people import PERSON, apply_updates, latest_updates
@@ -76,7 +75,8 @@ def apply_removals(requests: DataFrame, tables: TableFolder) -> None:
     """Carry out the deletes and re-keys that leave no reference dangling.
 
     The others go to ``REFUSED_REQUESTS``. ``REQUEST_LOG`` records every outcome, and a request that
-    it already lists is not considered again. Only tables that change are rewritten.
+    it already lists is not considered again. Only tables that change are rewritten, and projects
+    that lose a task have their progress refreshed.
     """
     if REQUEST_LOG in tables:
         requests = requests.join(tables.read(REQUEST_LOG), "request_id", "left_anti")
@@ -88,11 +88,22 @@ def apply_removals(requests: DataFrame, tables: TableFolder) -> None:
         )
         version.append(REQUEST_LOG, judged.select("request_id", "outcome"))
         version.append(REFUSED_REQUESTS, judged.where(~granted))
-        for name in seen["changed_tables"]:
-            key = TABLES[name].key
-            orders = judged.where(granted & (F.col("table_name") == name))
-            orders = orders.select(F.col("row_key").alias(key), "new_key", "outcome")
-            rows = skew_join(tables.read(name), orders, key, "left")
-            kept = rows.where(~F.col("outcome").eqNullSafe(DELETED))
-            rekeyed = kept.withColumn(key, F.coalesce("new_key", key))
-            version.replace(name, rekeyed.drop("new_key", "outcome"))
+        orders = {name: judged.where(granted & (F.col("table_name") == name)) for name in TABLES}
+        changed = {
+            name: _carry_out(tables.read(name), TABLES[name].key, orders[name])
+            for name in seen["changed_tables"]
+        }
+        if "tasks" in changed:
+            deleted = orders["tasks"].where("new_key IS NULL").selectExpr("row_key AS task_id")
+            touched = tables.read("tasks").join(deleted, "task_id", "left_semi")
+            projects = changed.get("projects", tables.read("projects"))
+            version.replace("tasks", changed.pop("tasks"))
+            changed["projects"] = refresh_progress(projects, version.read("tasks"), touched)
+        for name, rows in changed.items():
+            version.replace(name, rows)
+
+
+def _carry_out(rows: DataFrame, key: str, orders: DataFrame) -> DataFrame:
+    ordered = rows.join(orders.select(F.col("row_key").alias(key), "new_key", "outcome"), key, "left")
+    kept = ordered.where(~F.col("outcome").eqNullSafe(DELETED))
+    return kept.withColumn(key, F.coalesce("new_key", key)).select(rows.columns)

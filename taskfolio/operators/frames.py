@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,3 +28,13 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame
     values = [column for column in rows.columns if column not in key]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("latest"))
     return latest.select(*key, "latest.*")
+
+
+def count_up(rows: DataFrame, last: Column, name: str, block: int = 4_096) -> DataFrame:
+    """Each row once for every number from 1 to ``last``, which goes in the column ``name``.
+
+    Blocks of numbers are shuffled before they are expanded, so ``last`` may be huge for some row.
+    """
+    starts = F.explode(F.sequence(F.lit(1), last, F.lit(block)))
+    blocks = rows.withColumn(name, starts).repartition(*rows.columns, name)
+    return blocks.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + block - 1, last))))

@@ -139,10 +139,11 @@ def _routes(places: DataFrame, max_passes: int | None = None) -> DataFrame | Non
         )
         passes += 1
     lines = state.selectExpr("node AS line", "above", "endless")
-    return skew_join(places.select("place", "place.line"), lines, "line").selectExpr(
-        "place.node",
-        "concat(array(place), filter(above, up -> up.line != line)) AS route",
-        "endless",
+    route = F.concat(F.array("place"), "above")
+    # A way along a loop may end by entering, at its top, the line through which it came.
+    without_repeat = F.slice(route, 1, F.size(F.array_distinct(route["line"])))
+    return skew_join(places.select("place", "place.line"), lines, "line").select(
+        "place.node", without_repeat.alias("route"), "endless"
     )
 
 

@@ -20,7 +20,7 @@ SAMPLES_TO_CUT = 4
 MAX_CUTS = 65_535
 """Bounds the cuts and the slice summaries, so both can be broadcast at any size of input."""
 
-_ORDER, _SLICE = "_order", "_slice"
+_ORDER, _IS_CUT, _SLICE = "_order", "_is_cut", "_slice"
 
 
 @dataclass(frozen=True)
@@ -86,22 +86,23 @@ def group_size() -> Measure:
 
 
 def previous(value: Column | str) -> Measure:
-    """A non-null value, typically a struct, from the row before; null on a group's first row."""
-    return Measure(
-        lambda window: F.lag(value).over(window),
-        lambda: F.max_by(value, _ORDER),
-        lambda summary, slices: F.lag(summary).over(slices),
-        F.coalesce,
-    )
+    """The value in the row before; null on a group's first row."""
+    return _neighbour(value, F.lag, F.max_by)
 
 
 def following(value: Column | str) -> Measure:
-    """A non-null value, typically a struct, from the row after; null on a group's last row."""
+    """The value in the row after; null on a group's last row."""
+    return _neighbour(value, F.lead, F.min_by)
+
+
+def _neighbour(value: Column | str, shift: Callable, at_edge: Callable) -> Measure:
+    # Boxed, so that a neighbour's null is told apart from having no neighbour in the slice.
+    boxed = F.named_struct(F.lit("value"), value)
     return Measure(
-        lambda window: F.lead(value).over(window),
-        lambda: F.min_by(value, _ORDER),
-        lambda summary, slices: F.lead(summary).over(slices),
-        F.coalesce,
+        lambda window: shift(boxed).over(window),
+        lambda: at_edge(boxed, _ORDER),
+        lambda summary, slices: shift(summary).over(slices),
+        lambda local, carried: F.coalesce(local, carried)["value"],
     )
 
 
@@ -115,7 +116,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_ORDER, _SLICE)
+        return self._rows.drop(_ORDER, _IS_CUT, _SLICE)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Only some rows; later measures do not see the others."""
@@ -123,19 +124,21 @@ class OrderedGroups:
 
     def add(self, **measures: Measure) -> OrderedGroups:
         """The rows with one more column for each measure."""
-        part = [*self._keys, _SLICE] if self._has_cuts else self._keys
-        window = Window.partitionBy(*part).orderBy(_ORDER)
-        rows = self._rows.withColumns({n: m.within_slice(window) for n, m in measures.items()})
-        if self._has_cuts:
-            whole = {n: m.combine(F.col(n), F.col("_carried")[n]) for n, m in measures.items()}
-            rows = rows.join(F.broadcast(self._carried(measures)), part, "left")
-            rows = rows.withColumns(whole).drop("_carried")
-        return replace(self, _rows=rows)
+        if not self._has_cuts:
+            group = Window.partitionBy(*self._keys).orderBy(_ORDER)
+            whole = {n: m.combine(m.within_slice(group), F.lit(None)) for n, m in measures.items()}
+            return replace(self, _rows=self._rows.withColumns(whole))
+
+        one_slice = Window.partitionBy(*self._keys, _IS_CUT, _SLICE).orderBy(_ORDER)
+        rows = self._rows.withColumns({n: m.within_slice(one_slice) for n, m in measures.items()})
+        rows = rows.join(F.broadcast(self._carried(measures)), [*self._keys, _SLICE], "left")
+        whole = {n: m.combine(F.col(n), F.col("_carried")[n]) for n, m in measures.items()}
+        return replace(self, _rows=rows.withColumns(whole).drop("_carried"))
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of the groups that were cut: at most twice ``MAX_CUTS``."""
         summaries = (
-            self._rows.where(F.isnotnull(_SLICE))
+            self._rows.where(_IS_CUT)
             .groupBy(*self._keys, _SLICE)
             .agg(*[measure.slice_summary().alias(name) for name, measure in measures.items()])
         )
@@ -158,15 +161,21 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         return OrderedGroups(rows, keys, False)
 
     fixed_cuts = F.broadcast(rows.sparkSession.createDataFrame(chosen, cuts.schema))
-    rows = rows.join(fixed_cuts, list(keys), "left")
-    rows = rows.withColumn(_SLICE, F.when(F.isnotnull("_cuts"), 0))
-    # Binary search for the number of cuts at or before the row, unrolled to stay in generated code.
+    rows = rows.join(fixed_cuts, list(keys), "left").withColumn(_IS_CUT, F.isnotnull("_cuts"))
     longest = max(len(group_cuts) for group_cuts in chosen["_cuts"])
-    for bit in reversed(range(longest.bit_length())):
+    return OrderedGroups(_with_slice(rows, longest).drop("_cuts"), keys, True)
+
+
+def _with_slice(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Count the cuts at or before each row, by a binary search unrolled into generated code."""
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + 2**bit
         is_past = F.get("_cuts", further - 1) <= F.col(_ORDER)
         rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
-    return OrderedGroups(rows.drop("_cuts"), keys, True)
+    # The optimizer cannot see through a generator. If it could, it would substitute the steps into
+    # each other wherever the slice is joined on, and the plan would triple with every step.
+    return rows.withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
 
 def _choose_cuts(sampled: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ with the size of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from taskfolio.functions.dates import month_from_number, month_number
@@ -27,10 +27,11 @@ MERGE_GROUPS = 256
 
 def _distinct_sketch(column: str) -> Column:
     """Aggregate: a sketch of the non-null values. Hashing admits any type, and the empty text."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+    hashed = F.when(F.isnotnull(column), F.xxhash64(column))
+    return F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch")
 
 
-def _in_merge_groups(rows: DataFrame):
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
     return rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
 
 
@@ -84,26 +85,21 @@ def task_duration_quantiles(portfolio: Portfolio) -> DataFrame:
 def heavy_keys(tasks: DataFrame, share: float = 0.001) -> DataFrame:
     """Every project and employee with at least ``share`` of the tasks, and none with under half that.
 
-    A frequent-items sketch of ``k`` items miscounts by at most ``2.7 / k`` of the rows. That is kept
-    below a quarter of ``share``, and keys are reported from three quarters of it.
+    A frequent-items sketch of ``k`` items miscounts a key by under ``6 / k`` of its rows, and so do
+    the sums over all merge groups. That is a quarter of ``share``; keys are reported from three.
     """
-    tracked = round(12 / share)
-    columns = ("project_id", "employee_id")
-    sketches = _in_merge_groups(tasks).agg(
-        F.count("*").alias("rows"),
-        *[F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns],
+    tracked = round(24 / share)
+    columns = ["project_id", "employee_id"]
+    sketched = _in_merge_groups(tasks).agg(
+        *[F.expr(f"approx_top_k({name}, {tracked}, {tracked}) AS {name}") for name in columns]
     )
-    merged = sketches.selectExpr(
-        "sum(rows) AS rows",
-        *[
-            f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {tracked}) AS {name}"
-            for name in columns
-        ],
-    )
-    items = merged.unpivot("rows", list(columns), "column_name", "items").select(
-        "rows", "column_name", F.inline("items").alias("value", "task_estimate")
+    return (
+        sketched.unpivot([], columns, "column_name", "items")
+        .select("column_name", F.inline("items").alias("value", "tasks"))
+        .groupBy("column_name", "value")
+        .agg(F.sum("tasks").alias("task_estimate"))
+        .where(F.col("task_estimate") >= tasks.agg(F.count("*")).scalar() * share * 0.75)
     )
-    return items.where(F.col("task_estimate") >= F.col("rows") * share * 0.75).drop("rows")
 
 
 def column_profile(portfolio: Portfolio) -> DataFrame:
@@ -112,24 +108,24 @@ def column_profile(portfolio: Portfolio) -> DataFrame:
 
 
 def _profile(table_name: str, rows: DataFrame) -> DataFrame:
-    def partial(name: str, is_text: bool) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("filled"),
-            (F.max(F.length(name)) if is_text else F.lit(None).cast("int")).alias("length"),
-            _distinct_sketch(name).alias("sketch"),
+    partials, profiles = [], []
+    for field in TABLES[table_name].export_schema:
+        name = field.name
+        length = F.max(F.length(name)) if field.dataType == TEXT else F.lit(None).cast("int")
+        partial = F.count(name).alias("filled"), length.alias("length"), _distinct_sketch(name)
+        partials.append(F.struct(*partial).alias(name))
+        profiles.append(
+            f"""struct(
+                '{name}' AS column_name,
+                zeroifnull(sum(rows)) AS row_count,
+                zeroifnull(sum(rows - {name}.filled)) AS null_count,
+                max({name}.length) AS max_length,
+                hll_sketch_estimate(hll_union_agg({name}.sketch)) AS distinct_estimate
+            )"""
         )
-
-    partials = [partial(f.name, f.dataType == TEXT) for f in TABLES[table_name].export_schema]
     return (
         _in_merge_groups(rows)
-        .agg(F.count("*").alias("rows"), F.array(partials).alias("columns"))
-        .select(F.lit(table_name).alias("table_name"), "rows", F.inline("columns"))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            (F.sum("rows") - F.sum("filled")).alias("null_count"),
-            F.max("length").alias("max_length"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
-        )
+        .agg(F.count("*").alias("rows"), *partials)
+        .selectExpr(f"array({', '.join(profiles)}) AS columns")
+        .select(F.lit(table_name).alias("table_name"), F.inline("columns"))
     )

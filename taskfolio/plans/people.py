@@ -49,5 +49,5 @@ def apply_updates(people: DataFrame, table: Table, updates: DataFrame) -> DataFr
     own = updates.where(F.col("table_name") == table.name).withColumnRenamed("person_id", table.key)
     values = {name: F.coalesce(f"new_{name}", name) for name in ("birthday", "job")}
     updated = people.join(own, table.key, "left").withColumns(values)
-    aged = updated.withColumn("age", F.coalesce(age_on(F.col("age_date")), "age"))
-    return aged.select(people.columns)
+    age = F.when(F.isnotnull("new_birthday"), age_on(F.col("age_date"))).otherwise(F.col("age"))
+    return updated.withColumn("age", age).select(people.columns)

@@ -8,10 +8,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskfolio.model import FEEDS, TABLES
+from taskfolio.model import FEEDS, TABLES, Table
+from taskfolio.operators.parallel import side_by_side
 from taskfolio.sources.table_folder import TableFolder
 
 MICRO_BATCH_BYTES = 16 * 2**30
@@ -63,14 +65,19 @@ def read_table(spark: SparkSession, export: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].export_schema).parquet(export_path(export, name))
 
 
-def read_verified_table(spark: SparkSession, export: str, name: str) -> DataFrame:
-    """``read_table``, but a declared column that the files lack is an error instead of nulls."""
-    path = export_path(export, name)
-    present = spark.read.parquet(path).columns
-    missing = [column for column in TABLES[name].export_schema.names if column not in present]
+def read_verified_portfolio(spark: SparkSession, folder: str) -> Portfolio:
+    """``read_portfolio``, but a declared column that the files lack is an error and not nulls."""
+    maintained = TableFolder(spark, folder)
+
+    def missing_columns(table: Table) -> list[str]:
+        path = export_path(folder, table.name)
+        rows = maintained.read(table.name) if maintained.version else spark.read.parquet(path)
+        return [f"{table.name}.{c}" for c in table.export_schema.names if c not in rows.columns]
+
+    missing = list(chain.from_iterable(side_by_side(spark, missing_columns, TABLES.values())))
     if missing:
-        raise ValueError(f"{path} lacks declared columns of {name}: {', '.join(missing)}")
-    return read_table(spark, export, name)
+        raise ValueError(f"{folder} lacks declared columns: {', '.join(missing)}")
+    return read_portfolio(spark, folder)
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:

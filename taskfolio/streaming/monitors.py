@@ -34,7 +34,8 @@ def raise_late_finish_alerts(
     overrun = whole_seconds(F.col("end_date"), F.col("finish_time")).alias("overrun_seconds")
 
     def apply_batch(first_seen: DataFrame, version: Draft) -> None:
-        late = skew_join(first_seen, deadlines, "project_id").where("finish_time > end_date")
+        timed = skew_join(materialize(first_seen), deadlines, "project_id")
+        late = timed.where("finish_time > end_date")
         version.append(ALERTS, late.select(*finishes.columns, "end_date", overrun))
 
     return publish_stream(finishes.dropDuplicates(), target, apply_batch, interval)

@@ -21,6 +21,7 @@ def publish_stream(
 
     A version notes the batch that made it. If Spark repeats a batch because it stopped between the
     publication and its own checkpoint, the note keeps that batch from being applied twice.
+    For a stateful stream, ``apply_batch`` must write out the whole batch exactly once.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
