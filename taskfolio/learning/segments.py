@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ def segment_customers(portfolio: Portfolio, segments: int = 5, seed: int = 0) ->
     # Moving all points alike changes no distance, so only their spread has to be evened out.
     axes = [F.col("point")[axis] for axis in range(len(logarithms))]
     spreads = demand.agg(*[F.stddev_pop(axis) for axis in axes]).first()
-    features = F.array([axis / (spread or 1.0) for axis, spread in zip(axes, spreads)])
+    scaled = [axis / (spread or 1.0) for axis, spread in zip(axes, spreads)]
+    features = array_to_vector(F.array(scaled))
     model = _best_clustering(points.withColumn("features", features), segments, seed)
 
     funds = [centre[-1] for centre in model.clusterCenters()]
