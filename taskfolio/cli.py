@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from taskfolio.catalog import QUERIES
 from taskfolio.jobs import inserts, load, outputs, updates
@@ -125,7 +125,9 @@ def build_parser() -> argparse.ArgumentParser:
                 subcommand.add_argument(parameter.name, **_ARGUMENTS[parameter.name])
             elif parameter.name in _ARGUMENTS:
                 flag = "--" + parameter.name.replace("_", "-")
-                subcommand.add_argument(flag, default=parameter.default, **_ARGUMENTS[parameter.name])
+                subcommand.add_argument(
+                    flag, default=parameter.default, **_ARGUMENTS[parameter.name]
+                )
         if command.returns_rows:
             subcommand.add_argument("--output", help="write all rows to this new Parquet folder")
             subcommand.add_argument("--rows", type=int, default=50, help="rows to print otherwise")

@@ -34,7 +34,7 @@ def append_batches(offered: DataFrame, tables: TableFolder) -> None:
         bound = _bind_new(offered, tables, BATCH_LOG, "batch_id")
         if bound is None:
             return
-        judged = materialize(judge_batches(bound, Portfolio(tables.read)))
+        judged = judge_batches(bound, Portfolio(tables.read))
         decisions = judged.groupBy("batch_id").agg(
             F.count("*").alias("row_count"), F.every("accepted").alias("accepted")
         )
@@ -54,14 +54,17 @@ def load_rows(offered: DataFrame, tables: TableFolder) -> None:
         bound = _bind_new(offered, tables, ROW_LOG, "row_id")
         if bound is None:
             return
-        judged = materialize(judge_rows(bound, Portfolio(tables.read)))
+        judged = judge_rows(bound, Portfolio(tables.read))
         is_ok = F.col("verdict") == OK
         version.append(ROW_LOG, judged.select("row_id", "table_name", "verdict"))
-        version.append(QUARANTINE, judged.where(~is_ok).select(*offered.columns, "verdict", "faults"))
+        refused = judged.where(~is_ok)
+        version.append(QUARANTINE, refused.select(*offered.columns, "verdict", "faults"))
         _insert(judged.where(is_ok), tables, version)
 
 
-def stage_typed_rows(offered: DataFrame, target: TableFolder, names: Iterable[str] = TABLES) -> None:
+def stage_typed_rows(
+    offered: DataFrame, target: TableFolder, names: Iterable[str] = TABLES
+) -> None:
     """Write offered rows in their declared types, a table each, without looking at other rows.
 
     Rows that break a row rule go unchanged to ``QUARANTINE``. A table with a column default also
@@ -94,7 +97,6 @@ def _insert(admitted: DataFrame, tables: TableFolder, version: Draft) -> None:
     """Add bound rows to their tables, and refresh the progress of projects that gain tasks."""
     added = {name: typed(admitted, table).drop("row_id") for name, table in TABLES.items()}
     projects = tables.read("projects").unionByName(added.pop("projects"))
-    tasks = tables.read("tasks").unionByName(added["tasks"])
-    version.replace("projects", refresh_progress(projects, tasks, touched=added["tasks"]))
     for name, rows in added.items():
         version.append(name, rows)
+    version.replace("projects", refresh_progress(projects, version.read("tasks"), added["tasks"]))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskfolio.operators.frames import union_all
+from taskfolio.operators.parallel import side_by_side
 from taskfolio.plans.changes import task_history
 from taskfolio.plans.derived import projects_with_progress
-from taskfolio.reports.definitions import REPORTS
+from taskfolio.reports.definitions import REPORTS, Report
 from taskfolio.reports.wide import task_facts
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
@@ -25,13 +26,16 @@ TASK_HISTORY = "task_history"
 def run_report_calls(calls: DataFrame, portfolio: Portfolio, target: TableFolder) -> None:
     """Answer all saved calls with one pass per report, into a table named after the report.
 
-    ``CALL_LOG`` gives each call's ``outcome`` and ``row_count``. A call of an unknown report or with
-    an unknown search mode is logged as an ``error`` and holds up no other.
+    ``CALL_LOG`` gives each call's ``outcome`` and ``row_count``. A call of an unknown report or
+    with an unknown search mode is logged as an ``error`` and holds up no other.
     """
     with target.new_version() as version:
         portfolio = portfolio.replace(projects=materialize(projects_with_progress(portfolio)))
-        for name, report in REPORTS.items():
-            version.replace(name, report.answer(portfolio, calls))
+
+        def write_answers(report: Report) -> None:
+            version.replace(report.name, report.answer(portfolio, calls))
+
+        side_by_side(target.spark, write_answers, REPORTS.values())
         answered = union_all(version.read(name).select("call_id") for name in REPORTS)
         is_valid = reduce(or_, (report.accepts() for report in REPORTS.values()))
         log = calls.join(answered.groupBy("call_id").count(), "call_id", "left").select(

@@ -104,6 +104,6 @@ def apply_removals(requests: DataFrame, tables: TableFolder) -> None:
 
 
 def _carry_out(rows: DataFrame, key: str, orders: DataFrame) -> DataFrame:
-    ordered = rows.join(orders.select(F.col("row_key").alias(key), "new_key", "outcome"), key, "left")
-    kept = ordered.where(~F.col("outcome").eqNullSafe(DELETED))
+    by_key = orders.select(F.col("row_key").alias(key), "new_key", "outcome")
+    kept = rows.join(by_key, key, "left").where(~F.col("outcome").eqNullSafe(DELETED))
     return kept.withColumn(key, F.coalesce("new_key", key)).select(rows.columns)

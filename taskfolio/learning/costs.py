@@ -59,10 +59,11 @@ class CostModel(GroupedRegression):
 
         residual = F.percentile_approx(F.col("label") - F.col("prediction"), 0.5)
         offset = residual * F.count("*") / (F.count("*") + PRIOR_PROJECTS)
-        offsets = with_prediction(pipeline, rows).groupBy("requirement_id").agg(offset.alias("offset"))
-        return cls(pipeline, materialize(offsets))
+        siblings = with_prediction(pipeline, rows).groupBy("requirement_id")
+        return cls(pipeline, materialize(siblings.agg(offset.alias("offset"))))
 
     def predict(self, projects: DataFrame) -> DataFrame:
         """``funded_projects`` with their ``predicted_cost``; the fund if nothing was learned."""
         scored = self.add_offsets(with_prediction(self.pipeline, projects), "log_part")
-        return scored.withColumn("predicted_cost", F.col("fund") * F.exp("log_part")).drop("log_part")
+        cost = F.col("fund") * F.exp("log_part")
+        return scored.withColumn("predicted_cost", cost).drop("log_part")

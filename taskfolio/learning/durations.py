@@ -33,7 +33,9 @@ class DurationModel(GroupedRegression):
         """Learn from those of ``tasks`` that have a duration."""
         label = F.log1p(duration_seconds() / SECONDS_PER_DAY).alias("label")
         timed = tasks.where(has_duration()).select("task_name", "employee_id", label)
-        names = timed.groupBy("task_name").agg(F.avg("label").alias("label"), F.count("*").alias("n"))
+        names = timed.groupBy("task_name").agg(
+            F.avg("label").alias("label"), F.count("*").alias("n")
+        )
         names, seen = materialize_measured(_with_words(names), names=F.count("*"))
         counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
         pipeline = fit_linear(names, counter, weightCol="n") if seen["names"] else None
@@ -97,7 +99,10 @@ class LatenessModel:
             steps.agg(late_share.alias("label"), F.count("*").alias("tasks")), steps=F.count("*")
         )
         calibration = IsotonicRegression(
-            featuresCol="margin", weightCol="tasks", predictionCol="late_probability", isotonic=False
+            featuresCol="margin",
+            weightCol="tasks",
+            predictionCol="late_probability",
+            isotonic=False,
         )
         return cls(durations, calibration.fit(steps) if seen["steps"] else None)
 

@@ -5,8 +5,9 @@ its open tasks finishes later, and neither does any task that it has yet to take
 
 * An open task's chances come from a survival curve of durations relative to what ``DurationModel``
   expects. The curve learns from open tasks as well as finished ones, and levels off at the share of
-  tasks that are never closed. A task far past its time is thus taken for abandoned, not for endless.
+  tasks that are never closed. A task far past its time is thus taken for abandoned, not endless.
 * New tasks keep arriving until the deadline, at an uncertain rate learned from the project so far.
+* A few stragglers are accepted even after the deadline, as often as in projects that are long over.
 """
 
 from __future__ import annotations
@@ -20,15 +21,16 @@ from pyspark.sql import functions as F
 from taskfolio.functions.dates import SECONDS_PER_DAY, days_between, instant
 from taskfolio.functions.tasks import has_duration, is_complete
 from taskfolio.learning.durations import DurationModel
-from taskfolio.learning.survival import GRID, Curve, survival_curves
-from taskfolio.operators.frames import union_all
+from taskfolio.learning.survival import GRID, GRID_START, Curve, survival_curves
 from taskfolio.operators.joins import skew_join
+from taskfolio.plans.staffing import with_project
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
 
 PERCENTILES = (10, 50, 90)
+LONG_OVER_DAYS = 180
 STILL_RUNNING = 0.5
-"""Past its deadline, a project is running if more of its tasks will finish with this probability."""
+"""An overdue project counts as running if another task will finish with this probability."""
 
 _OFFSETS = sorted({0.0, *(float(round(1.2**step)) for step in range(46))})
 """The days after now, and before and after the deadline, at which a project's chances are taken."""
@@ -56,19 +58,21 @@ def forecast_finishes(portfolio: Portfolio, as_of: datetime) -> DataFrame:
         relative=F.log1p("age") - F.col("log_days"),
         absolute=F.log1p("age"),
     )
+    stragglers = _straggler_curve(tasks, now)
     projects = materialize(_started_projects(portfolio.projects, tasks, now))
 
     days = F.explode(_horizons(F.col("days_left"))).alias("days")
-    open_tasks = skew_join(tasks.where("is_open"), projects, "project_id")
-    alive = open_tasks.where(_open_task_over(curves["relative"], F.lit(0)) < 1)
-    factors = [
-        rows.select("*", days).select("project_id", "days", over(curve, F.col("days")).alias("over"))
-        for rows, over, curve in (
-            (alive, _open_task_over, curves["relative"]),
-            (projects, _new_tasks_over, curves["absolute"]),
-        )
-    ]
-    chances = union_all(factors).groupBy("project_id", "days").agg(F.product("over").alias("over"))
+    alive = tasks.where(F.col("is_open") & (_open_task_over(curves["relative"], F.lit(0)) < 1))
+    of_open_tasks = (
+        skew_join(alive, projects, "project_id")
+        .select("project_id", "age", "log_days", days)
+        .select("project_id", "days", _open_task_over(curves["relative"], F.col("days")))
+    )
+    of_new_tasks = projects.select("*", days).select(
+        "project_id", "days", _new_tasks_over(curves["absolute"], stragglers, F.col("days"))
+    )
+    factors = of_open_tasks.union(of_new_tasks).toDF("project_id", "days", "over")
+    chances = factors.groupBy("project_id", "days").agg(F.product("over").alias("over"))
     return _summarise(chances.join(projects, "project_id"), now)
 
 
@@ -79,8 +83,10 @@ def _observed_tasks(portfolio: Portfolio, as_of: datetime) -> DataFrame:
     until = F.when(is_open, instant(as_of)).when(has_duration(), F.col("finish_time"))
     durations = DurationModel.fit(tasks, portfolio.employees)
     return materialize(
-        durations.with_log_days(tasks).select(
+        with_project(durations.with_log_days(tasks), portfolio, "end_date").select(
             "project_id",
+            "end_date",
+            (F.col("accept_time") > F.col("end_date")).alias("is_straggler"),
             "finish_time",
             "log_days",
             is_open.alias("is_open"),
@@ -89,6 +95,14 @@ def _observed_tasks(portfolio: Portfolio, as_of: datetime) -> DataFrame:
     )
 
 
+def _straggler_curve(tasks: DataFrame, now: Column) -> Curve:
+    """The share of tasks that are stragglers and finish over ln(1 + days) after their deadline."""
+    long_over = tasks.where(days_between(F.col("end_date"), now) > LONG_OVER_DAYS)
+    overrun = F.log1p(days_between(F.col("end_date"), F.col("finish_time")))
+    overrun = F.coalesce(F.when(F.col("is_straggler"), overrun), F.lit(GRID_START))
+    return survival_curves(long_over, ended=F.lit(True), overrun=overrun)["overrun"]
+
+
 def _started_projects(projects: DataFrame, tasks: DataFrame, now: Column) -> DataFrame:
     """The projects that have started and have either time or open tasks left."""
     so_far = tasks.groupBy("project_id").agg(
@@ -101,6 +115,7 @@ def _started_projects(projects: DataFrame, tasks: DataFrame, now: Column) -> Dat
         "end_date",
         F.greatest(days_between(F.col("start_date"), now), F.lit(1)).alias("days_run"),
         F.greatest(days_between(now, F.col("end_date")), F.lit(0)).alias("days_left"),
+        F.greatest(days_between(F.col("end_date"), now), F.lit(0)).alias("days_overdue"),
     )
     counted = started.join(so_far, "project_id", "left").fillna(0, ["task_count", "open_tasks"])
     return counted.where("days_left > 0 OR open_tasks > 0")
@@ -123,20 +138,22 @@ def _open_task_over(survival: Curve, days: Column) -> Column:
     return 1 - F.zeroifnull(later)
 
 
-def _new_tasks_over(survival: Curve, days: Column) -> Column:
-    """The probability that no task accepted between now and the deadline finishes after ``days``.
+def _new_tasks_over(survival: Curve, stragglers: Curve, days: Column) -> Column:
+    """The probability that no task which is yet to be accepted finishes after ``days``.
 
-    ``exposure`` adds up, over the days left, the chance that a task accepted on that day finishes too
-    late. Arrivals are Poisson with a gamma-distributed rate, which makes this negative binomial.
+    ``exposure`` is how many days' worth of new tasks are expected to finish later than that.
+    Arrivals are Poisson with a gamma-distributed rate, which makes this negative binomial.
     """
     pending = survival.values - survival.values[-1]
     widths = np.diff(np.maximum(np.expm1(GRID), 0), prepend=0)
     area = Curve(np.cumsum(pending * widths))
     past_deadline = days - F.col("days_left")
+    overrun = F.greatest(past_deadline, F.lit(0)) + F.col("days_overdue")
     exposure = (
         area.at(F.log1p(days))
         - area.at(F.log1p(F.greatest(past_deadline, F.lit(0))))
         + F.greatest(-past_deadline, F.lit(0)) * float(pending[0])
+        + (F.col("days_run") + F.col("days_left")) * stragglers.at(F.log1p(overrun))
     )
     return F.pow(1 + exposure / F.col("days_run"), -(F.col("task_count") + 0.5))
 

@@ -51,10 +51,11 @@ def segment_customers(portfolio: Portfolio, segments: int = 5, seed: int = 0) ->
 
 
 def _best_clustering(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """The better of two starts: spread-out centres can be wasted on giants, random ones can crowd."""
+    """The better of two starts: spread-out centres may chase giants, and random ones may crowd."""
 
     def fit(start: str) -> KMeansModel:
-        return KMeans(k=segments, initMode=start, seed=seed, tol=0.01, weightCol="count").fit(points)
+        k_means = KMeans(k=segments, initMode=start, seed=seed, tol=0.01, weightCol="count")
+        return k_means.fit(points)
 
     models = side_by_side(points.sparkSession, fit, ("k-means||", "random"))
     return min(models, key=lambda model: model.summary.trainingCost)

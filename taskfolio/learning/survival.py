@@ -34,8 +34,8 @@ class Curve:
 def survival_curves(rows: DataFrame, ended: Column, **ages: Column) -> dict[str, Curve]:
     """For each measure of age, the share of rows that outlast each point of ``GRID``.
 
-    A row that has not ``ended`` is known only to outlast its present age, and counts that far. Spark
-    reduces the rows to two counts per grid cell, and only those are collected.
+    A row that has not ``ended`` is known only to outlast its present age, and counts that far.
+    Spark reduces the rows to two counts per grid cell, and only those are collected.
     """
     cells = rows.select(
         ended.alias("ended"), *[_grid_place(age).cast("int").alias(n) for n, age in ages.items()]

@@ -21,10 +21,13 @@ def _team_labels(links: DataFrame, max_passes: int, settled_share: float = 0.02)
     """``(employee_id, label)`` by label propagation through the projects of ``links``.
 
     Everyone starts with a label of their own. A project backs the label that most of its workers
-    have, as strongly as they agree on it, so a huge project that everyone touches has next to no
-    say. An employee takes the label with the most backing. Ties go to the higher hash, which is
-    arbitrary but the same in every run. It stops once at most ``settled_share`` still change.
+    have, by the share of them who have it times the logarithm of their number. So a one-person
+    project has no say, and a huge one that everyone touches next to none. An employee takes the
+    label with the most backing. Ties go to the higher hash, which is arbitrary but the same in
+    every run. It stops once at most ``settled_share`` of the labels still change.
     """
+    # A whole number, so that sums and ties do not depend on the order of the rows.
+    strength = F.expr("bigint(1e6 * ln(sum(count)) * max(count) / sum(count)) AS strength")
     labels = links.select("employee_id", F.xxhash64("employee_id").alias("label")).distinct()
     for _ in range(max_passes):
         labelled = skew_join(links, labels, "employee_id")
@@ -32,11 +35,7 @@ def _team_labels(links: DataFrame, max_passes: int, settled_share: float = 0.02)
             labelled.groupBy("project_id", "label")
             .count()
             .groupBy("project_id")
-            .agg(
-                F.max_by("label", F.struct("count", "label")).alias("backed"),
-                # Whole numbers, so that sums and ties do not depend on the order of the rows.
-                F.expr("if(sum(count) > 1, max(count) * 1000000 div sum(count), 0) AS strength"),
-            )
+            .agg(F.max_by("label", F.struct("count", "label")).alias("backed"), strength)
         )
         choices = (
             skew_join(labelled, backing, "project_id")
@@ -100,8 +99,8 @@ def recommend_staff(portfolio: Portfolio, places: int = 5) -> DataFrame:
     circle scores its member by its weight, the part of the project's workers who are in it, and the
     member's part of the circle's projects. A candidate's ``score`` is that of their best circle.
 
-    A circle ranks its members alike for all projects. If ``n`` of them are on a project already, its
-    best newcomers are among its first ``n + places``. So the result is the exact top of all
+    A circle ranks its members alike for all projects. If ``n`` of them are on a project already,
+    its best newcomers are among its first ``n + places``. So the result is the exact top of all
     candidates although only a few are scored.
     """
     links = materialize(assignments(portfolio).drop("task_count"))
@@ -119,7 +118,9 @@ def recommend_staff(portfolio: Portfolio, places: int = 5) -> DataFrame:
     newcomers = candidates.groupBy(pair).agg(score).join(links, pair, "left_anti")
     best_first = Window.partitionBy("project_id").orderBy(F.desc("score"), "employee_id")
     placed = newcomers.withColumn("place", F.row_number().over(best_first))
-    return placed.where(F.col("place") <= places).select("project_id", "place", "employee_id", "score")
+    return placed.where(F.col("place") <= places).select(
+        "project_id", "place", "employee_id", "score"
+    )
 
 
 def _ranked_circles(employees: DataFrame, links: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node is merged within two contractions, so their number is logarithmic in the number of
     nodes, however long the paths are.
     """
-    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    edges, seen = materialize_measured(distinct, edges=F.count("*"))
+    oriented = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    edges, seen = materialize_measured(oriented.distinct(), edges=F.count("*"))
     if not seen["edges"]:
         return edges.toDF("node", "component")
 

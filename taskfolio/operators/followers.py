@@ -17,8 +17,8 @@ def first_followers(events: DataFrame, span: int) -> DataFrame:
     """``(key, leader, follower)``: each leading event that has a follower, and its first one.
 
     ``events`` has a ``key``, a unique ``seq``, an integer ``time``, whether it ``leads``, and a
-    struct ``event`` that starts with ``seq``. A follower is a non-leading event of the same key with
-    a higher ``seq`` and a time from the leader's to ``span`` later, both included.
+    struct ``event`` that starts with ``seq``. A follower is a non-leading event of the same key
+    with a higher ``seq`` and a time from the leader's to ``span`` later, both included.
 
     A key with few events of one kind is simply joined to itself. For a key with many of both that
     would be quadratic, and ``_through_time_cells`` gives the same answer in near-linear work.
@@ -55,7 +55,8 @@ def _through_time_cells(events: DataFrame, span: int) -> DataFrame:
 
     Time is divided into cells of width ``2**level``, as in a segment tree. A follower lies in one
     cell per level, and a leader's range is the exact union of at most two cells per level. Within a
-    cell time no longer matters, and the first follower is a running minimum from the highest ``seq``.
+    cell time no longer matters, and the first follower is a running minimum from the highest
+    ``seq``.
     """
     levels = F.explode(F.sequence(F.lit(0), F.lit((span + 1).bit_length() - 1)))
     by_level = events.withColumn("level", levels).withColumn("recency", -F.col("seq"))

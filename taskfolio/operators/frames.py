@@ -37,4 +37,5 @@ def count_up(rows: DataFrame, last: Column, name: str, block: int = 4_096) -> Da
     """
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(block)))
     blocks = rows.withColumn(name, starts).repartition(*rows.columns, name)
-    return blocks.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + block - 1, last))))
+    block_end = F.least(F.col(name) + block - 1, last)
+    return blocks.withColumn(name, F.explode(F.sequence(name, block_end)))

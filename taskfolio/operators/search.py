@@ -3,6 +3,9 @@
 Testing every search against every name is a cross join. Instead each search is filed under one
 *term* that any match must contain, each subject offers all its terms, and only subjects and
 searches that share a term are compared. No match is missed, and either side may be of any size.
+
+A term is a text and a width: the whole id, or a piece of the name of width 3, 1 or 0. The narrow
+ones serve patterns that have no three literal characters in a row.
 """
 
 from __future__ import annotations
@@ -11,12 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskfolio.functions.text import search_pattern
-from taskfolio.operators.joins import skew_join
 
-_GRAM = 3
-# A term starts with a mark that tells an exact id from a piece of a name.
-_ID, _PIECE = "=", "~"
+_WHOLE_ID = -1
 _LITERAL_RUN = r"(?s)(?:\\.|[^%_\\])++"
+_TERM = ["_width", "_text"]
 
 
 def match_searches(subjects: DataFrame, searches: DataFrame) -> DataFrame:
@@ -25,23 +26,26 @@ def match_searches(subjects: DataFrame, searches: DataFrame) -> DataFrame:
     ``subjects`` has ``subject_id`` and ``subject_name``. ``searches`` has ``wanted_id``, compared
     exactly, and ``wanted_name``, compared as by ``name_matches``; either may be null.
     """
-    filed = searches.withColumn("_pattern", search_pattern(F.col("wanted_name")))
-    filed = filed.withColumn("_literal", _longest_literal(F.col("_pattern")))
-    wanted = F.array(_term(_ID, "wanted_id"), _term(_PIECE, _anchor(F.col("_literal"))))
-    filed = filed.withColumn("_term", F.explode(wanted))
-
-    lowered = subjects.withColumn("_name", F.lower("subject_name"))
-    offered = F.array_append(_pieces(F.col("_name")), _term(_ID, "subject_id"))
-    candidates = skew_join(lowered.withColumn("_term", F.explode(offered)), filed, "_term")
-
-    # A subject that matches both ways is taken by its id only, so that it is found once.
-    same_id = F.equal_null("subject_id", "wanted_id")
-    found = F.when(same_id, F.col("_term").startswith(_ID)).otherwise(_name_matches())
-    return candidates.where(found).drop("_pattern", "_literal", "_name", "_term")
+    candidates = _offered_terms(subjects).join(_filed_terms(searches), _TERM)
+    # Each match counts once: by id if the id matches, else at the term's first place in the name.
+    # LIKE compiles its pattern for every row, so it is left for patterns with inner wildcards.
+    found = candidates.where(
+        f"""CASE WHEN subject_id = wanted_id THEN _width = {_WHOLE_ID} ELSE
+            contains(_name, _literal)
+            AND (_width = 0 OR instr(_name, _text) = _start)
+            AND (_pattern = '%' || _literal || '%' OR _name LIKE _pattern)
+        END"""
+    )
+    return found.select(*subjects.columns, *searches.columns)
 
 
-def _term(mark: str, text: Column | str) -> Column:
-    return F.concat(F.lit(mark), text)
+def _filed_terms(searches: DataFrame) -> DataFrame:
+    patterns = searches.withColumn("_pattern", search_pattern(F.col("wanted_name")))
+    width = "if(length(_literal) >= 3, 3, least(length(_literal), 1))"
+    return patterns.withColumn("_literal", _longest_literal(F.col("_pattern"))).selectExpr(
+        "*",
+        f"stack(2, {_WHOLE_ID}, wanted_id, {width}, left(_literal, {width})) AS (_width, _text)",
+    )
 
 
 def _longest_literal(pattern: Column) -> Column:
@@ -54,20 +58,14 @@ def _longest_literal(pattern: Column) -> Column:
     )
 
 
-def _anchor(literal: Column) -> Column:
-    """A part of the literal that ``_pieces`` yields for every name that contains the literal."""
-    return F.left(literal, F.when(F.length(literal) >= _GRAM, _GRAM).otherwise(1))
-
-
-def _pieces(name: Column) -> Column:
-    """A name's terms: its trigrams, its characters and, from past its end, the empty text."""
-    starts = F.sequence(F.lit(1), F.zeroifnull(F.length(name)) + 1)
-    grams = F.transform(starts, lambda start: _term(_PIECE, F.substring(name, start, _GRAM)))
-    characters = F.transform(starts, lambda start: _term(_PIECE, F.substring(name, start, 1)))
-    return F.array_union(grams, characters)
-
-
-def _name_matches() -> Column:
-    """The full comparison. ``LIKE`` compiles its pattern per row, so it is the last resort."""
-    has_no_wildcard = F.col("_pattern") == F.concat(F.lit("%"), "_literal", F.lit("%"))
-    return F.contains("_name", "_literal") & (has_no_wildcard | F.like("_name", "_pattern"))
+def _offered_terms(subjects: DataFrame) -> DataFrame:
+    """Two terms for each place in the name; place 0 stands for the id and the empty piece."""
+    # Exploding the one name keeps the optimizer from lower-casing it again for every term.
+    return (
+        subjects.selectExpr("*", "explode(array(lower(subject_name))) AS _name")
+        .selectExpr("*", "explode(sequence(0, zeroifnull(length(_name)))) AS _start")
+        .selectExpr("*", f"explode(if(_start = 0, array({_WHOLE_ID}, 0), array(1, 3))) AS _width")
+        .selectExpr(
+            "*", f"if(_width = {_WHOLE_ID}, subject_id, substr(_name, _start, _width)) AS _text"
+        )
+    )

@@ -58,13 +58,16 @@ def net_changes(tasks: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _timeline(tasks: DataFrame, changes: DataFrame, *values: Column | str) -> OrderedGroups:
-    """Each task's stored row and distinct changes in order, with ``values`` before and after.
+    """Each changed task's stored row and distinct changes, in order.
 
-    ``before`` and ``after`` are structs, null while the task does not exist.
+    ``before`` and ``after`` are structs of ``values``, null while the task does not exist.
     """
     row = F.struct(*values)
-    stored = tasks.select("task_id", F.lit(STORED_SEQ).alias("seq"), row.alias("after"))
-    logged = changes.select("task_id", "seq", "changed_at", F.when(~is_delete(), row).alias("after"))
+    changed = tasks.join(changes.select("task_id").distinct(), "task_id", "left_semi")
+    stored = changed.select("task_id", F.lit(STORED_SEQ).alias("seq"), row.alias("after"))
+    logged = changes.select(
+        "task_id", "seq", "changed_at", F.when(~is_delete(), row).alias("after")
+    )
     events = union_all([stored, logged.distinct()])
     return ordered_groups(events, ["task_id"], ["seq"]).add(before=previous("after"))
 
@@ -80,7 +83,8 @@ def task_history(tasks: DataFrame, changes: DataFrame) -> DataFrame:
         .where(~F.equal_null("before", "after"))
         .add(version=running_sum(exists.cast("int")), end=following(F.struct("seq", "changed_at")))
     )
-    return versions.rows.where(exists).select(
+    unchanged = tasks.join(changes.select("task_id").distinct(), "task_id", "left_anti")
+    changed = versions.rows.where(exists).select(
         "task_id",
         F.col("version").cast("int"),
         "after.*",
@@ -89,6 +93,7 @@ def task_history(tasks: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"),
         F.col("end.changed_at").alias("valid_to"),
     )
+    return union_all([changed, unchanged.withColumn("version", F.lit(1))])
 
 
 def status_transitions(tasks: DataFrame, changes: DataFrame) -> DataFrame:
@@ -101,7 +106,9 @@ def status_transitions(tasks: DataFrame, changes: DataFrame) -> DataFrame:
             F.col("before.status").alias("from_status"),
             F.col("after.status").alias("to_status"),
         )
-        .agg(F.count("*").alias("transition_count"), F.count_distinct("task_id").alias("task_count"))
+        .agg(
+            F.count("*").alias("transition_count"), F.count_distinct("task_id").alias("task_count")
+        )
     )
 
 

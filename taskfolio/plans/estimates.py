@@ -8,31 +8,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from taskfolio.functions.amounts import or_zero
 from taskfolio.functions.dates import month_from_number, month_number
 from taskfolio.functions.tasks import duration_seconds, has_duration
-from taskfolio.model import TABLES, TEXT
+from taskfolio.model import TABLES, TEXT, Table
 from taskfolio.operators.frames import union_all
 from taskfolio.operators.joins import skew_join
 from taskfolio.plans.staffing import company_tasks
 from taskfolio.sources.portfolio import Portfolio
 
 SKETCH_BITS = 14
-"""HyperLogLog with 2**14 registers: about 0.8% standard error, and tiny and exact for small sets."""
+"""HyperLogLog with 2**14 registers: about 0.8% standard error, less for small sets."""
 QUANTILE_ACCURACY = 2_000
 """A quantile's rank is off by at most the number of rows divided by this."""
 MERGE_GROUPS = 256
 """Whole-table sketches are merged in this many groups first, so no task has to merge them all."""
 
+_PROFILED = [(name, column) for name in TABLES for column in TABLES[name].export_schema.names]
+
 
 def _distinct_sketch(column: str) -> Column:
     """Aggregate: a sketch of the non-null values. Hashing admits any type, and the empty text."""
-    hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-    return F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch")
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
 
 
-def _in_merge_groups(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+def _in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group", *keys)
 
 
 def company_reach(portfolio: Portfolio) -> DataFrame:
@@ -55,7 +58,8 @@ def active_staff(portfolio: Portfolio, trailing_months: int = 12) -> DataFrame:
     monthly = portfolio.tasks.groupBy(
         "project_id", month_number(F.col("accept_time")).alias("month")
     ).agg(F.count("*").alias("task_count"), _distinct_sketch("employee_id").alias("staff"))
-    trailing = Window.partitionBy("project_id").orderBy("month").rangeBetween(1 - trailing_months, 0)
+    by_month = Window.partitionBy("project_id").orderBy("month")
+    trailing = by_month.rangeBetween(1 - trailing_months, 0)
     return monthly.join(portfolio.projects.select("project_id"), "project_id").select(
         "project_id",
         month_from_number(F.col("month")).alias("month_start"),
@@ -83,7 +87,7 @@ def task_duration_quantiles(portfolio: Portfolio) -> DataFrame:
 
 
 def heavy_keys(tasks: DataFrame, share: float = 0.001) -> DataFrame:
-    """Every project and employee with at least ``share`` of the tasks, and none with under half that.
+    """Every project and employee with ``share`` of the tasks or more; none with under half that.
 
     A frequent-items sketch of ``k`` items miscounts a key by under ``6 / k`` of its rows, and so do
     the sums over all merge groups. That is a quarter of ``share``; keys are reported from three.
@@ -103,29 +107,38 @@ def heavy_keys(tasks: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def column_profile(portfolio: Portfolio) -> DataFrame:
-    """Nulls, greatest length and approximate distinct values of each exported column, in one scan."""
-    return union_all(_profile(name, portfolio[name]) for name in TABLES)
-
-
-def _profile(table_name: str, rows: DataFrame) -> DataFrame:
-    partials, profiles = [], []
-    for field in TABLES[table_name].export_schema:
-        name = field.name
-        length = F.max(F.length(name)) if field.dataType == TEXT else F.lit(None).cast("int")
-        partial = F.count(name).alias("filled"), length.alias("length"), _distinct_sketch(name)
-        partials.append(F.struct(*partial).alias(name))
-        profiles.append(
-            f"""struct(
-                '{name}' AS column_name,
-                zeroifnull(sum(rows)) AS row_count,
-                zeroifnull(sum(rows - {name}.filled)) AS null_count,
-                max({name}.length) AS max_length,
-                hll_sketch_estimate(hll_union_agg({name}.sketch)) AS distinct_estimate
-            )"""
-        )
-    return (
-        _in_merge_groups(rows)
-        .agg(F.count("*").alias("rows"), *partials)
-        .selectExpr(f"array({', '.join(profiles)}) AS columns")
-        .select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+    """Nulls, greatest length and approximate distinct values of each exported column."""
+    cells = union_all(_cells(portfolio[name], table) for name, table in TABLES.items())
+    partial = _in_merge_groups(cells, "column").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull("hash")).alias("nulls"),
+        F.max("length").alias("length"),
+        F.hll_sketch_agg("hash", SKETCH_BITS).alias("sketch"),
+    )
+    profiles = partial.groupBy("column").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("nulls").alias("null_count"),
+        F.max("length").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    )
+    names = ", ".join(f"({number}, '{t}', '{c}')" for number, (t, c) in enumerate(_PROFILED))
+    declared = cells.sparkSession.sql(f"VALUES {names}").toDF("column", "table_name", "column_name")
+    return declared.join(profiles, "column", "left").select(
+        "table_name",
+        "column_name",
+        *or_zero("row_count", "null_count"),
+        "max_length",
+        *or_zero("distinct_estimate"),
     )
+
+
+def _cells(rows: DataFrame, table: Table) -> DataFrame:
+    """One row per value: its column's place in ``_PROFILED``, its length and its hash."""
+
+    def cell(field: StructField) -> str:
+        length = f"length({field.name})" if field.dataType == TEXT else "NULL"
+        hashed = f"nvl2({field.name}, xxhash64({field.name}), NULL)"
+        return f"{_PROFILED.index((table.name, field.name))}, {length}, {hashed}"
+
+    cells = [cell(field) for field in table.export_schema]
+    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column, length, hash)")

@@ -16,11 +16,12 @@ from taskfolio.plans.staffing import assignments, company_shares
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
 
-STEPS_PER_PLAN = 5
+STEPS_PER_PLAN = 4
+"""Iterations between written results. Even, so that every plan reuses the same generated code."""
 
 
 def company_partnerships(portfolio: Portfolio) -> DataFrame:
-    """Each pair of companies with projects in common: how many, their cost, and the Jaccard overlap.
+    """Each pair of companies that share projects: how many, their cost, and the Jaccard overlap.
 
     The pairs are the result. They are formed from distinct companies, not tasks, and in tiles, so
     a project with very many companies is spread over the cluster.

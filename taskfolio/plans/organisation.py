@@ -19,7 +19,7 @@ from taskfolio.sources.scratch import materialize
 
 
 def _reporting_links(employees: DataFrame) -> DataFrame:
-    """Each employee and their manager; null for a top, whose manager is no other stored employee."""
+    """Each employee and their manager; null for a top, whom no other stored employee manages."""
     stored = employees.selectExpr("employee_id AS manager_id", "employee_id AS stored_manager")
     return skew_join(employees, stored, "manager_id", "left").selectExpr(
         "employee_id AS node", "nullif(stored_manager, employee_id) AS parent"
@@ -48,22 +48,21 @@ def manager_org_rollup(portfolio: Portfolio) -> DataFrame:
     Running sums up the lines then give every manager's totals, without listing who is under whom.
     """
     routes = find_routes(_reporting_links(portfolio.employees))
-    routes = routes.withColumnRenamed("node", "employee_id")
-
-    def lowest_superiors(rows: DataFrame) -> DataFrame:
-        entries = skew_join(rows, routes, "employee_id").select("*", F.inline("route"))
-        above_self = F.col("depth") - (F.col("node") == F.col("employee_id")).cast("int")
-        return entries.withColumn("depth", above_self).where("depth >= 0")
-
-    people = lowest_superiors(portfolio.employees.select("employee_id", "salary"))
-    projects = (
-        lowest_superiors(assignments(portfolio))
-        .groupBy("line", "project_id")
-        .agg(F.max("depth").alias("depth"))
+    entries = routes.select(F.col("node").alias("employee_id"), F.inline("route"))
+    is_own = F.col("node") == F.col("employee_id")
+    entries = materialize(entries.select("employee_id", "line", "depth", is_own.alias("is_own")))
+    superiors = entries.selectExpr("employee_id", "line", "depth - int(is_own) AS depth")
+    superiors = superiors.where("depth >= 0")
+
+    people = superiors.join(portfolio.employees.select("employee_id", "salary"), "employee_id")
+    work = materialize(
+        skew_join(assignments(portfolio), superiors, "employee_id")
+        .groupBy("line", "depth", "project_id")
+        .agg(F.sum("task_count").alias("task_count"))
     )
-    work = lowest_superiors(assignments(portfolio)).select("line", "depth", "task_count")
+    projects = work.groupBy("line", "project_id").agg(F.max("depth").alias("depth"))
     credits = (
-        union_all([people.select("line", "depth", "employee_id", "salary"), work, projects])
+        union_all([people, work.drop("project_id"), projects])
         .groupBy("line", "depth")
         .agg(
             F.count("employee_id").alias("subordinate_count"),
@@ -73,13 +72,14 @@ def manager_org_rollup(portfolio: Portfolio) -> DataFrame:
         )
     )
     totals = credits.columns[2:]
-    places = routes.select(F.inline(F.slice("route", 1, 1)))
-    credited = places.join(credits, ["line", "depth"], "left").select(
-        "node", "line", (-F.col("depth")).alias("height"), *or_zero(*totals)
+    credited = (
+        entries.where("is_own")
+        .join(credits, ["line", "depth"], "left")
+        .select("employee_id", "line", (-F.col("depth")).alias("height"), *or_zero(*totals))
     )
-    upwards = ordered_groups(materialize(credited), ["line"], ["height"])
+    upwards = ordered_groups(credited, ["line"], ["height"])
     summed = upwards.add(**{name: running_sum(name) for name in totals}).rows
-    return summed.where("subordinate_count > 0").select(F.col("node").alias("manager_id"), *totals)
+    return summed.where("subordinate_count > 0").selectExpr("employee_id AS manager_id", *totals)
 
 
 def project_common_manager(portfolio: Portfolio) -> DataFrame:

@@ -32,13 +32,13 @@ def latest_updates(changes: DataFrame, applied: DataFrame | None = None) -> Data
         F.max(job_seq).alias("job_seq"),
     )
     if applied is not None:
-        before = applied.select(*PERSON, F.struct("birthday_seq", "age_date", "job_seq").alias("old"))
+        before = applied.select(*PERSON, F.struct("*").alias("old"))
         latest = skew_join(latest, before, PERSON, "left").selectExpr(
             *PERSON,
             "if(birthday_seq <= old.birthday_seq, NULL, new_birthday) AS new_birthday",
             "if(job_seq <= old.job_seq, NULL, new_job) AS new_job",
             "greatest(birthday_seq, old.birthday_seq) AS birthday_seq",
-            "coalesce(if(birthday_seq <= old.birthday_seq, NULL, age_date), old.age_date) AS age_date",
+            "nvl(if(birthday_seq <= old.birthday_seq, NULL, age_date), old.age_date) AS age_date",
             "greatest(job_seq, old.job_seq) AS job_seq",
         )
     return latest.dropna(how="all", subset=["new_birthday", "new_job"])

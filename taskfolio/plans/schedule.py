@@ -19,7 +19,7 @@ from taskfolio.sources.portfolio import Portfolio
 
 
 def schedule_health(portfolio: Portfolio, as_of: date) -> DataFrame:
-    """Each project's progress against the share of its time that has passed, and its earned value."""
+    """Each project's progress against the share of its time used, and its earned value."""
     now, start, end = dates.instant(as_of), F.col("start_date"), F.col("end_date")
     progress = F.col("progress")
     running = percentage(dates.exact_seconds(start, now), dates.exact_seconds(start, end))

@@ -5,6 +5,7 @@ WITH RECURSIVE below AS (
         OR manager_id NOT IN (SELECT employee_id FROM employees)
     UNION ALL
     SELECT e.employee_id, top_id, depth + 1
-    FROM below JOIN employees e ON e.manager_id = below.employee_id AND e.manager_id <> e.employee_id
+    FROM below
+    JOIN employees e ON e.manager_id = below.employee_id AND e.manager_id <> e.employee_id
 )
 SELECT employee_id, top_id, depth FROM employees LEFT JOIN below USING (employee_id)

@@ -67,7 +67,7 @@ def task_anomalies(portfolio: Portfolio) -> DataFrame:
     contents = portfolio.tasks.select("task_id", F.struct(TASKS.columns[1:]).alias("content"))
     copies = ordered_groups(contents, ["content"], ["task_id"]).add(copy=position()).rows
     deadlines = portfolio.projects.select("project_id", "end_date")
-    tasks = skew_join(copies.select("task_id", "copy", "content.*"), deadlines, "project_id", "left")
+    tasks = skew_join(copies.select("*", "content.*"), deadlines, "project_id", "left")
     findings = {
         "complete_without_finish": is_complete() & F.isnull("finish_time"),
         "misspelt_complete": ~is_complete() & (F.lower(F.trim("status")) == COMPLETE.lower()),

@@ -1,30 +1,23 @@
 """Deciding on multi-row inserts as if they ran one after another, each as a whole or not at all.
 
 A batch's fate depends on which earlier batches were accepted: one of them may have taken its key,
-or brought the row it refers to. Instead of visiting the batches in turn, all are judged at once on
-the assumption that the others pass, and then again in the light of that result, until no verdict
-changes. Dependencies point only backwards, so the one stable result is the sequential one. It takes
-as many passes as the longest chain of verdicts that overturn each other, not as there are batches.
+or brought the row it refers to. The rows are boiled down to the few values on which that can turn,
+and ``operators.contests`` settles those without visiting the batches one at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskfolio.operators.contests import find_losers, lost_stakes
 from taskfolio.operators.frames import union_all
 from taskfolio.operators.joins import flag_matches, skew_join
 from taskfolio.quality.faults import is_sound
-from taskfolio.quality.links import (
-    VALUE,
-    is_claim,
-    offered_links,
-    stored_claims,
-    with_stored_count,
-)
+from taskfolio.quality.links import VALUE, is_claim, offered_links, with_stored_count
 from taskfolio.quality.rows import add_link_faults
 from taskfolio.sources.portfolio import Portfolio
-from taskfolio.sources.scratch import materialize, materialize_measured
+from taskfolio.sources.scratch import materialize
 
 _STAKE = ["batch_id", *VALUE]
 
@@ -36,61 +29,30 @@ def judge_batches(bound: DataFrame, stored: Portfolio) -> DataFrame:
     lower ``batch_id``, and all rows of the same batch.
     """
     links = offered_links(bound)
-    stakes = materialize(_stakes(links, stored))
-    hopeless = union_all([bound.where(~is_sound()), stakes.where("clashes")])
-    hopeless = hopeless.select("batch_id").distinct()
-    undecided = materialize(skew_join(stakes, hopeless, "batch_id", "left_anti"))
-    losers = _settle(undecided)
-
-    winning = skew_join(undecided, losers, "batch_id", "left_anti")
-    lost = _against(stakes, winning).where(F.col("clashes") | _is_lost()).select(_STAKE)
-    judged = add_link_faults(bound, skew_join(links, lost, _STAKE, "left_semi"))
-    flagged = flag_matches(judged, hopeless.union(losers), "rejected")
+    faulty = bound.where(~is_sound()).selectExpr("batch_id", "true AS hopeless").distinct()
+    stakes = materialize(union_all([_stakes(links, stored), faulty]))
+    losers = find_losers(stakes)
+    broken_links = skew_join(links, lost_stakes(stakes, losers).select(_STAKE), _STAKE)
+    flagged = flag_matches(add_link_faults(bound, broken_links), losers, "rejected")
     return flagged.withColumn("accepted", ~F.col("rejected")).drop("rejected")
 
 
 def _stakes(links: DataFrame, stored: Portfolio) -> DataFrame:
     """The values on which a batch can fail, one row per batch and value.
 
-    ``claimed`` tells a claim from a need. ``clashes`` marks a claim that fails whatever other
-    batches do. Left out are the needs that a stored row or the batch itself meets, and the claims
-    that nothing else involves, which is nearly everything.
+    ``claimed`` tells a claim from a need, and ``hopeless`` marks a stake that is lost whatever
+    other batches do. Nearly all values are left out, because exactly one row holds them and that
+    row is stored, or is in the only batch that mentions the value.
     """
-    wants = links.groupBy(_STAKE).agg(F.count_if(is_claim()).alias("claims"))
-    wants = with_stored_count(materialize(wants), stored_claims(stored))
-    stakes = wants.where("claims > 0 OR stored_count = 0").selectExpr(
-        *_STAKE, "claims > 0 AS claimed", "claims + stored_count > 1 AS clashes"
+    claims = F.count_if(is_claim()).alias("claims")
+    uses = links.groupBy(VALUE).agg(claims, (F.min("batch_id") < F.max("batch_id")).alias("shared"))
+    doubtful = with_stored_count(uses, stored).where(
+        "claims + stored_count != 1 OR (claims = 1 AND shared)"
+    )
+    return (
+        skew_join(links, doubtful.select(*VALUE, "stored_count"), VALUE)
+        .groupBy(*_STAKE, "stored_count")
+        .agg(claims)
+        .where("claims > 0 OR stored_count = 0")
+        .selectExpr(*_STAKE, "claims > 0 AS claimed", "claims + stored_count > 1 AS hopeless")
     )
-    shared = stakes.groupBy(VALUE).count().where("count > 1").select(VALUE)
-    flagged = flag_matches(stakes, shared, "shared")
-    return flagged.where("shared OR clashes OR NOT claimed").drop("shared")
-
-
-def _against(stakes: DataFrame, accepted_stakes: DataFrame) -> DataFrame:
-    """``stakes`` with their ``holder``, the first accepted batch that claims the value."""
-    claims = accepted_stakes.where("claimed")
-    holders = claims.groupBy(VALUE).agg(F.min("batch_id").alias("holder"))
-    return skew_join(stakes, holders, VALUE, "left")
-
-
-def _is_lost() -> Column:
-    """A claim is lost if an earlier batch holds the value, and a need if none does."""
-    return F.col("claimed") == (F.col("holder") < F.col("batch_id")).eqNullSafe(True)
-
-
-def _settle(stakes: DataFrame) -> DataFrame:
-    """The batches that lose a stake once the verdicts no longer change."""
-    losers = stakes.select("batch_id").limit(0)
-    while True:
-        standing = skew_join(stakes, losers, "batch_id", "left_anti")
-        losing = _against(stakes, standing).where(_is_lost())
-        both = losing.selectExpr("batch_id", "true AS now").union(losers.selectExpr("*", "false"))
-        verdicts, seen = materialize_measured(
-            both.groupBy("batch_id").agg(
-                F.bool_or("now").alias("loses"), F.bool_or(~F.col("now")).alias("lost")
-            ),
-            overturned=F.count_if(F.col("loses") != F.col("lost")),
-        )
-        losers = verdicts.where("loses").select("batch_id")
-        if not seen["overturned"]:
-            return losers

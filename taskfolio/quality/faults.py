@@ -22,7 +22,9 @@ SHAPE, NOT_NULL, TYPE, ALLOWED_VALUES, DATE_RANGE, PRIMARY_KEY, UNIQUE, REFERENC
 
 def fault(rule: Column | str, column_name: Column | str | None) -> Column:
     """One element of ``faults``."""
-    return F.struct(F.lit(rule).alias("rule"), F.lit(column_name).cast("string").alias("column_name"))
+    return F.struct(
+        F.lit(rule).alias("rule"), F.lit(column_name).cast("string").alias("column_name")
+    )
 
 
 def add_fault(rows: DataFrame, broken: Column, rule: str, column_name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from taskfolio.operators.joins import skew_join
 from taskfolio.quality.faults import REFERENCE
 from taskfolio.quality.offered import FieldFilter, cells, domain_of, link_rule
 from taskfolio.sources.portfolio import Portfolio
+from taskfolio.sources.scratch import materialize
 
 VALUE = ["domain", "value"]
 
@@ -29,6 +30,11 @@ def is_key(table: Table, field: Field) -> bool:
     return field.name == table.key
 
 
+def is_unique(table: Table, field: Field) -> bool:
+    """Selects the primary keys, phones and emails."""
+    return field.unique
+
+
 def is_claim() -> Column:
     """Whether a link is a claim rather than a need."""
     return F.col("rule") != REFERENCE
@@ -50,7 +56,7 @@ def offered_links(offered: DataFrame, wanted: FieldFilter = is_link) -> DataFram
 
 
 def stored_claims(portfolio: Portfolio, wanted: FieldFilter = is_link) -> DataFrame:
-    """``(domain, value)`` for each stored value that a ``wanted`` field could name or clash with."""
+    """``(domain, value)`` of each stored value that a ``wanted`` field may name or clash with."""
     held = holders_of(wanted)
     return union_all(
         portfolio[table.name].selectExpr(
@@ -62,13 +68,13 @@ def stored_claims(portfolio: Portfolio, wanted: FieldFilter = is_link) -> DataFr
     )
 
 
-def with_stored_count(links: DataFrame, stored: DataFrame) -> DataFrame:
-    """``links`` with ``stored_count``, the number of ``stored_claims`` that hold their value.
+def with_stored_count(values: DataFrame, stored: Portfolio) -> DataFrame:
+    """Distinct ``values`` with ``stored_count``, the number of stored rows that hold them.
 
-    The stored values are first narrowed to those in question. When few rows are offered, that takes
-    one scan of the stored keys and no shuffle of them.
+    They are written first so that Spark knows their size. When few rows are offered, the stored
+    keys are then only scanned and not shuffled.
     """
-    asked = links.select(VALUE).distinct()
-    counts = skew_join(stored, asked, VALUE, "left_semi").groupBy(VALUE).count()
-    counted = skew_join(links, counts.withColumnRenamed("count", "stored_count"), VALUE, "left")
-    return counted.fillna(0, "stored_count")
+    values = materialize(values)
+    holders = skew_join(stored_claims(stored), values.select(VALUE), VALUE)
+    counts = holders.groupBy(VALUE).agg(F.count("*").alias("stored_count"))
+    return values.join(counts, VALUE, "left").fillna(0, "stored_count")

@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 from taskfolio.model import DATE, MONEY, PERCENT, TABLES, TEXT, TIME, Field, Table
 from taskfolio.plans.derived import with_age
 from taskfolio.quality import faults
+from taskfolio.sources.scratch import materialize
 
 FieldFilter = Callable[[Table, Field], bool]
 
@@ -31,7 +32,7 @@ _FIELD_SCHEMA = (
 
 
 def domain_of(table: Table, field: Field) -> str:
-    """The unique column, as ``table.column``, that a key, phone, email or reference is sought in."""
+    """The unique ``table.column`` that a key, phone, email or reference is sought in."""
     if field.parent:
         return f"{field.parent}.{TABLES[field.parent].key}"
     return f"{table.name}.{field.name}"
@@ -78,8 +79,9 @@ def _value(field: Column) -> Column:
     """The field's literal, or its default if omitted, without spaces beyond its length."""
     place = F.array_position("column_names", field["name"]).cast("int")
     literal = F.coalesce(F.get("literals", place - 1), F.when(place == 0, field["default"]))
-    fits = F.length(F.rtrim(literal)) <= field["max_length"]
-    return F.when(fits, F.left(literal, field["max_length"])).otherwise(literal)
+    limit = field["max_length"]
+    is_padded = (F.octet_length(literal) > limit) & (F.length(F.rtrim(literal)) <= limit)
+    return F.when(is_padded, F.left(literal, limit)).otherwise(literal)
 
 
 def misfit(field: Column, value: Column) -> Column:
@@ -121,6 +123,25 @@ def _row_fault(field: Column, value: Column) -> Column:
     return faults.fault(rule, field["name"])
 
 
+def offer(rows: DataFrame, table_name: str, batch_id: int, first_row_id: int = 0) -> DataFrame:
+    """Any DataFrame, typed or all text as from a CSV file, as one batch of offered rows sent now.
+
+    The rows get distinct but not consecutive ids from ``first_row_id`` up. They are written at
+    once, so that a repeated task cannot number them differently.
+    """
+    literals = [rows[place].cast("string") for place in range(len(rows.columns))]
+    return materialize(
+        rows.select(
+            (F.monotonically_increasing_id() + first_row_id).alias("row_id"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(table_name).alias("table_name"),
+            F.lit(rows.columns).alias("column_names"),
+            F.array(literals).alias("literals"),
+            F.localtimestamp().alias("sent_at"),
+        )
+    )
+
+
 def cells(offered: DataFrame, wanted: FieldFilter) -> DataFrame:
     """One row for each well-formed offered row and ``wanted`` field of its table.
 
@@ -129,9 +150,11 @@ def cells(offered: DataFrame, wanted: FieldFilter) -> DataFrame:
     """
     field = F.col("field")
     key = F.get(_fields(lambda table, field: field.name == table.key), 0)
+    # Exploding the one value keeps the optimizer from copying its expression into each check.
     return (
         offered.where(_is_well_formed())
         .withColumn("field", F.explode(_fields(wanted)))
+        .withColumn("value", F.explode(F.array(_value(field))))
         .select(
             "row_id",
             "batch_id",
@@ -139,7 +162,7 @@ def cells(offered: DataFrame, wanted: FieldFilter) -> DataFrame:
             _value(key).alias("row_key"),
             "field",
             field["name"].alias("column_name"),
-            _value(field).alias("value"),
+            "value",
             (~F.array_contains("column_names", field["name"])).alias("omitted"),
         )
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskfolio.quality import audits, checks, removals
+from taskfolio.quality import audits, checks, removals, stored
 from taskfolio.sources.portfolio import read_feed, read_portfolio
 
 
@@ -71,6 +71,11 @@ def stored_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.dangling_references(read_portfolio(spark, folder))
 
 
+def stored_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared rule that a stored row breaks: all that a rebuild would refuse, and why."""
+    return stored.rule_violations(read_portfolio(spark, folder))
+
+
 def idle_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows with no task below them."""
     return audits.idle_records(read_portfolio(spark, folder))

@@ -25,35 +25,38 @@ def add_reference_faults(
     are settled parents first, so only references within a table need following. The keys of sound
     candidates must differ from each other and from the stored ones.
     """
+    existing: dict[str, DataFrame] = {}
     settled: dict[str, DataFrame] = {}
 
-    def existing_keys(table: Table, rows: DataFrame) -> DataFrame:
-        keys = rows.where(is_sound()).select(table.key)
-        return keys.union(stored[table.name].select(table.key)) if stored else keys
-
-    def settle(table: Table) -> DataFrame:
+    def settle(table: Table) -> None:
         rows = candidates[table.name]
-        for field in sorted(table.references, key=lambda field: field.parent == table.name):
+        for field in table.references:
+            if field.parent != table.name:
+                rows = _check(rows, field.name, existing[field.parent])
+        rows = materialize(rows)
+        keys = rows.where(is_sound()).select(table.key)
+        if stored:
+            keys = keys.union(stored[table.name].select(table.key))
+        for field in table.references:
             if field.parent == table.name:
-                keys = _without_dependants(rows, table.key, field.name, existing_keys(table, rows))
-            else:
-                keys = existing_keys(TABLES[field.parent], settled[field.parent])
-            rows = _check(rows, field.name, keys)
-        return materialize(rows)
+                keys = _without_dependants(rows, table.key, field.name, keys)
+                rows = _check(rows, field.name, keys)
+        existing[table.name], settled[table.name] = keys, rows
 
     spark = next(iter(candidates.values())).sparkSession
     for tier in LOAD_ORDER:
-        settled.update(zip([table.name for table in tier], side_by_side(spark, settle, tier)))
-    return settled
+        side_by_side(spark, settle, tier)
+    return {name: settled[name] for name in TABLES}
 
 
 def _check(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     flagged = flag_matches(rows, keys.toDF(column), "_found")
-    return add_fault(flagged, F.isnotnull(column) & ~F.col("_found"), REFERENCE, column).drop("_found")
+    dangles = F.isnotnull(column) & ~F.col("_found")
+    return add_fault(flagged, dangles, REFERENCE, column).drop("_found")
 
 
 def _without_dependants(rows: DataFrame, key: str, column: str, keys: DataFrame) -> DataFrame:
-    """``keys`` less those from which following ``column`` leads outside ``keys``. Loops are fine."""
+    """``keys`` less those from which following ``column`` leads outside them. Loops are fine."""
     followers = rows.where(is_sound() & (F.col(column) != F.col(key)))
     links = flag_matches(followers, keys.toDF(column), "_found").select(
         F.col(key).alias("node"), F.when(F.col("_found"), F.col(column)).alias("parent")

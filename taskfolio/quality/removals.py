@@ -74,7 +74,8 @@ def judge_removals(requests: DataFrame, portfolio: Portfolio) -> DataFrame:
     """
     mentions = requests.selectExpr(
         "table_name",
-        "stack(2, row_key, request_id, NULL, new_key, NULL, request_id) AS (row_key, asked, wanted)",
+        "stack(2, row_key, request_id, NULL, new_key, NULL, request_id)"
+        " AS (row_key, asked, wanted)",
     ).dropna(subset=_ROW)
     stored = _stored_keys(portfolio, TABLES).withColumn("stored", F.lit(True))
     facts = union_all([stored, _referrers(portfolio)])
@@ -90,12 +91,15 @@ def judge_removals(requests: DataFrame, portfolio: Portfolio) -> DataFrame:
             F.min("wanted").alias("first_wanted"),
         )
     )
-    new_keys = keys.selectExpr("table_name", "row_key AS new_key", "stored AS taken", "first_wanted")
+    new_keys = keys.selectExpr(
+        "table_name", "row_key AS new_key", "stored AS taken", "first_wanted"
+    )
     known = skew_join(requests, keys.drop("first_wanted"), _ROW, "left")
     known = skew_join(known, new_keys, ["table_name", "new_key"], "left")
 
     request = F.col("request_id")
-    bad_key = (F.length("new_key") > KEY_LENGTH) | F.col("taken") | (F.col("first_wanted") < request)
+    too_long = F.length("new_key") > KEY_LENGTH
+    bad_key = too_long | F.col("taken") | (F.col("first_wanted") < request)
     outcome = (
         F.when(~F.col("stored").eqNullSafe(True), "unknown")
         .when(F.col("first_asked") < request, "repeat")
@@ -144,8 +148,8 @@ def _affected_rows(
 def _with_rows_below(rows: DataFrame, column: str, reached: DataFrame) -> DataFrame:
     """Extend distances down a table's references to itself.
 
-    Those in ``reached`` are final: none exceeds 2, and every path of length 1 has been tried. So the
-    other rows simply count from the nearest reached row above them.
+    Those in ``reached`` are final: none exceeds 2, and every path of length 1 has been tried. So
+    the other rows simply count from the nearest reached row above them.
     """
     links = (
         rows.join(reached, "row_key", "left")

@@ -12,6 +12,7 @@ from taskfolio.quality.faults import fault, first_broken_rule, is_sound
 from taskfolio.quality.links import (
     VALUE,
     is_claim,
+    is_unique,
     offered_links,
     stored_claims,
     with_stored_count,
@@ -23,12 +24,13 @@ from taskfolio.sources.scratch import materialize
 
 OK = "ok"
 READY, WAITING, DUPLICATE, REJECTED = ROUTES = ("ready", "waiting", "duplicate", "rejected")
+_LINK_FAULT = ["row_id", "rule", "column_name"]
 
 
 def add_link_faults(bound: DataFrame, broken_links: DataFrame) -> DataFrame:
-    """Bound rows with a fault for each of their ``broken_links``, of which a row has at most five."""
+    """Bound rows with a fault for each of their ``broken_links``, at most five per row."""
     found = F.sort_array(F.collect_list(fault(F.col("rule"), F.col("column_name"))))
-    more = broken_links.groupBy("row_id").agg(found.alias("more"))
+    more = materialize(broken_links.groupBy("row_id").agg(found.alias("more")))
     merged = F.coalesce(F.concat("faults", "more"), "faults")
     return bound.join(more, "row_id", "left").withColumn("faults", merged).drop("more")
 
@@ -40,10 +42,6 @@ def judge_rows(bound: DataFrame, stored: Portfolio) -> DataFrame:
     that has it and keeps the row rules. A reference may name any stored or ``ok`` row, even a later
     one, and a failure spreads to all rows that depend on the failed one.
     """
-
-    def is_unique(table, field):
-        return field.unique
-
     claims = offered_links(bound.where(is_sound()), is_unique)
     owners = (
         union_all([claims.select(*VALUE, "row_id"), stored_claims(stored, is_unique)])
@@ -54,20 +52,20 @@ def judge_rows(bound: DataFrame, stored: Portfolio) -> DataFrame:
         )
     )
     contested = skew_join(claims, owners.where("holders > 1"), VALUE)
-    rows = materialize(add_link_faults(bound, contested.where("NOT row_id <=> owner")))
+    outranked = materialize(contested.where("NOT row_id <=> owner").select(_LINK_FAULT))
 
-    sound = rows.where(is_sound())
+    standing = bound.where(is_sound()).join(outranked, "row_id", "left_anti")
     candidates = {
-        name: typed(sound, table, "faults").select(
+        name: typed(standing, table, "faults").select(
             "row_id", table.key, *[field.name for field in table.references], "faults"
         )
         for name, table in TABLES.items()
     }
-    orphans = union_all(
+    orphans = [
         settled.select("row_id", F.inline("faults"))
         for settled in add_reference_faults(candidates, stored).values()
-    )
-    judged = add_link_faults(rows, orphans)
+    ]
+    judged = add_link_faults(bound, union_all([outranked, *orphans]))
     return judged.withColumn("verdict", F.coalesce(first_broken_rule(), F.lit(OK)))
 
 
@@ -77,15 +75,23 @@ def route_rows(bound: DataFrame, stored: Portfolio) -> DataFrame:
     ``rejected`` breaks a row rule; ``duplicate`` has a stored key, phone or email; ``waiting``
     refers to a row, other than itself, that is not stored; anything else is ``ready``.
     """
-    links = with_stored_count(offered_links(bound.where(is_sound())), stored_claims(stored))
-    is_stored = F.col("stored_count") > 0
-    names_itself = (F.col("column_name") == "manager_id") & (F.col("value") == F.col("row_key"))
+    links = offered_links(bound.where(is_sound())).withColumn("claimed", is_claim())
+    uses = links.groupBy(VALUE).agg(
+        F.bool_or("claimed").alias("has_claim"), F.bool_or(~F.col("claimed")).alias("has_need")
+    )
+    # A stored value is in the way of claims, and one that is not stored is in the way of needs.
+    in_the_way = (
+        with_stored_count(uses, stored)
+        .where("if(stored_count > 0, has_claim, has_need)")
+        .selectExpr(*VALUE, "stored_count > 0 AS claimed")
+    )
     obstacles = (
-        links.where(F.when(is_claim(), is_stored).otherwise(~is_stored & ~names_itself))
+        skew_join(links, in_the_way, [*VALUE, "claimed"])
+        .where("NOT (column_name = 'manager_id' AND value = row_key)")
         .groupBy("row_id")
-        .agg(F.when(F.bool_or(is_claim()), DUPLICATE).otherwise(WAITING).alias("route"))
+        .agg(F.when(F.bool_or("claimed"), DUPLICATE).otherwise(WAITING).alias("route"))
     )
     unobstructed = F.when(is_sound(), READY).otherwise(REJECTED)
-    return bound.join(obstacles, "row_id", "left").withColumn(
+    return bound.join(materialize(obstacles), "row_id", "left").withColumn(
         "route", F.coalesce("route", unobstructed)
     )

@@ -7,7 +7,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taskfolio.functions.text import text_cells
 from taskfolio.model import TABLES, Field, Table
+from taskfolio.operators.frames import union_all
 from taskfolio.operators.joins import flag_matches
 from taskfolio.quality import faults
 from taskfolio.quality.links import VALUE, stored_claims
@@ -29,31 +31,52 @@ def judge_tables(portfolio: Portfolio) -> dict[str, DataFrame]:
     def with_own_faults(table: Table) -> DataFrame:
         rows = portfolio[table.name]
         present = [field for field in table.fields if field.name in rows.columns]
-        found = [
-            F.when(broken, faults.fault(rule, field.name))
-            for field in present
-            for rule, broken in _row_rules(field)
-        ]
-        rows = rows.withColumn("faults", F.array_compact(F.array(found)))
+        rows = rows.withColumn("faults", _row_faults(present))
         for field in present:
             domain = domain_of(table, field)
             if field.unique and domain in seen["domains"]:
                 values = repeats.where(F.col("domain") == domain).select("value").toDF(field.name)
-                rows = flag_matches(rows, values, "_repeated")
+                rows = flag_matches(rows, values, "_shared")
                 rule = link_rule(table, field)
-                rows = faults.add_fault(rows, F.col("_repeated"), rule, field.name).drop("_repeated")
+                rows = faults.add_fault(rows, F.col("_shared"), rule, field.name).drop("_shared")
         return rows
 
     return add_reference_faults({name: with_own_faults(table) for name, table in TABLES.items()})
 
 
-def _row_rules(field: Field) -> Iterator[tuple[str, Column]]:
-    value = F.col(field.name)
+def rule_violations(portfolio: Portfolio) -> DataFrame:
+    """A dry run of loading: each rule that a row breaks, with the column and its value as text."""
+
+    def violations(table: Table, judged: DataFrame) -> DataFrame:
+        names = table.export_schema.names
+        values = F.map_from_arrays(F.lit(names), text_cells(table.export_schema))
+        return judged.select("*", F.inline("faults")).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("row_key"),
+            "rule",
+            "column_name",
+            F.try_element_at(values, "column_name").alias("value"),
+        )
+
+    return union_all(violations(TABLES[n], rows) for n, rows in judge_tables(portfolio).items())
+
+
+def _row_faults(fields: list[Field]) -> Column:
+    found = [
+        f"if({broken}, named_struct('rule', '{rule}', 'column_name', '{field.name}'), NULL)"
+        for field in fields
+        for rule, broken in _row_rules(field)
+    ]
+    return F.expr(f"array_compact(array({', '.join(found)}))")
+
+
+def _row_rules(field: Field) -> Iterator[tuple[str, str]]:
+    """Each row rule of a field, with the SQL condition under which it is broken."""
     if field.required:
-        yield faults.NOT_NULL, value.isNull()
+        yield faults.NOT_NULL, f"{field.name} IS NULL"
     if field.max_length:
-        yield faults.TYPE, F.length(F.rtrim(value)) > field.max_length
+        yield faults.TYPE, f"length(rtrim({field.name})) > {field.max_length}"
     if field.allowed:
-        yield faults.ALLOWED_VALUES, ~value.isin(*field.allowed)
+        yield faults.ALLOWED_VALUES, f"{field.name} NOT IN ({', '.join(map(repr, field.allowed))})"
     if field.earliest:
-        yield faults.DATE_RANGE, value < F.lit(field.earliest).cast(field.type)
+        yield faults.DATE_RANGE, f"{field.name} < DATE '{field.earliest}'"

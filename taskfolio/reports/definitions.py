@@ -7,7 +7,7 @@ row per task, so identical rows are normal and are kept.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -22,6 +22,9 @@ from taskfolio.plans.derived import projects_with_progress
 from taskfolio.plans.finance import company_totals
 from taskfolio.plans.staffing import company_shares, manager_ids, with_project
 from taskfolio.sources.portfolio import Portfolio
+from taskfolio.sources.scratch import materialize
+
+Step = Callable[[Portfolio, DataFrame], DataFrame]
 
 BY_ID, BY_NAME = SEARCH_MODES = ("ID", "Name")
 BAD_SEARCH_MODE = f"The search mode must be {BY_ID} or {BY_NAME}."
@@ -40,30 +43,36 @@ class Report:
     """A report and the ways to call it.
 
     ``subjects`` gives rows with a ``subject_id`` and, if names are searched, a ``subject_name``.
-    ``rows`` extends the found subjects to the report's ``columns`` and keeps their other columns.
+    ``lead`` follows the found subjects up to the ``lead_keys`` with which they enter the large
+    tables, and ``rows`` joins those. Both keep the columns they are given.
     """
 
     name: str
     search: Search
     subjects: Callable[[Portfolio], DataFrame]
-    rows: Callable[[Portfolio, DataFrame], DataFrame]
+    lead: Step
+    lead_keys: tuple[str, ...]
+    rows: Step
     columns: tuple[str, ...]
 
     def for_all(self, portfolio: Portfolio, *subject_columns: str) -> DataFrame:
-        """The rows of every subject at once, led by some of the subject's columns."""
-        return self.rows(portfolio, self.subjects(portfolio)).select(*subject_columns, *self.columns)
+        """The rows of every subject at once, after some of the subject's columns."""
+        return self._extend(portfolio, self.subjects(portfolio), subject_columns, searched=False)
 
     def find(
         self, portfolio: Portfolio, argument: str | None, search_by: str | None = None
     ) -> DataFrame:
-        """The answer to one call. An id reaches the Parquet scan as a pushed-down filter."""
+        """The answer to one call. A plain id reaches the Parquet scans as a pushed-down filter."""
         if self.search is Search.CALLERS_CHOICE and search_by not in SEARCH_MODES:
             raise ValueError(f"{BAD_SEARCH_MODE} Got {search_by!r}.")
         wanted_id, wanted_name = self._wanted(F.lit(argument).cast("string"), F.lit(search_by))
         matches = F.col("subject_id") == wanted_id
-        if self.search is not Search.ID:
+        by_name = self.search is Search.ID_OR_NAME or (
+            self.search is Search.CALLERS_CHOICE and search_by == BY_NAME
+        )
+        if by_name:
             matches |= name_matches(F.col("subject_name"), wanted_name)
-        return self.rows(portfolio, self.subjects(portfolio).where(matches)).select(*self.columns)
+        return self._extend(portfolio, self.subjects(portfolio).where(matches), (), by_name)
 
     def answer(self, portfolio: Portfolio, calls: DataFrame) -> DataFrame:
         """The answers to all valid ``calls`` of this report, with ``call_id``, in one pass."""
@@ -76,7 +85,19 @@ class Report:
             found = subjects.join(searches, F.col("subject_id") == F.col("wanted_id"))
         else:
             found = match_searches(subjects, searches)
-        return self.rows(portfolio, found).select("call_id", *self.columns)
+        return self._extend(portfolio, found, ("call_id",), searched=True)
+
+    def _extend(
+        self, portfolio: Portfolio, found: DataFrame, tags: Sequence[str], searched: bool
+    ) -> DataFrame:
+        columns = [*tags, *self.columns]
+        lead = self.lead(portfolio, found)
+        if searched:
+            # A search may find one row or all. Once written, its size is known, and a small result
+            # is broadcast where an unknown one would have all the tasks shuffled.
+            needed = [name for name in lead.columns if name in (*columns, *self.lead_keys)]
+            lead = materialize(lead.select(needed))
+        return self.rows(portfolio, lead).select(columns)
 
     def accepts(self) -> Column:
         """Whether a saved call is a valid call of this report."""
@@ -120,136 +141,179 @@ def _companies(portfolio: Portfolio) -> DataFrame:
     return _subjects(portfolio.companies, "company_id", F.col("company_name"))
 
 
-def _their_tasks(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
-    return skew_join(portfolio.tasks, employees, "employee_id")
+def _as_found(portfolio: Portfolio, found: DataFrame) -> DataFrame:
+    return found
 
 
-def _their_projects(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
-    projects = projects_with_progress(portfolio)
-    projects = projects.withColumn("progress", F.col("progress").cast("decimal(10,2)"))
-    return skew_join(_their_tasks(portfolio, employees), projects, "project_id")
+def _with_customer(portfolio: Portfolio, requirements: DataFrame) -> DataFrame:
+    customers = portfolio.customers.select(
+        "customer_id", F.col("customer_id").alias("cus_id"), full_name().alias("cus_name")
+    )
+    return skew_join(requirements, customers, "customer_id")
+
+
+def _their_requirements(portfolio: Portfolio, customers: DataFrame) -> DataFrame:
+    shown = _shown_as(customers, "cus_id", "cus_name")
+    return skew_join(portfolio.requirements, shown, "customer_id")
 
 
-def _with_manager_name(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
+def _named_employees(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
+    return _shown_as(employees, "emp_id", "emp_name")
+
+
+def _with_manager(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
     managers = portfolio.employees.select("employee_id", full_name())
-    return skew_join(employees, managers.toDF("manager_id", "manager_name"), "manager_id", "left")
+    named = _named_employees(portfolio, employees)
+    return skew_join(named, managers.toDF("manager_id", "manager_name"), "manager_id", "left")
 
 
-def _requirement_details(portfolio: Portfolio, found: DataFrame) -> DataFrame:
-    customers = portfolio.customers.select(
-        "customer_id", F.col("customer_id").alias("cus_id"), full_name().alias("cus_name")
-    )
-    requirements = skew_join(found, customers, "customer_id")
-    return skew_join(projects_with_progress(portfolio), requirements, "requirement_id").withColumn(
-        "cost_total", F.col("cost")
-    )
+def _managing_nobody(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
+    others = employees.join(manager_ids(portfolio.employees), "employee_id", "left_anti")
+    return _with_manager(portfolio, others).withColumnRenamed("emp_name", "employee_name")
 
 
-def _customer_details(portfolio: Portfolio, found: DataFrame) -> DataFrame:
-    customers = _shown_as(found, "cus_id", "cus_name")
-    requirements = skew_join(portfolio.requirements, customers, "customer_id")
-    return skew_join(projects_with_progress(portfolio), requirements, "requirement_id").withColumn(
-        "cost_total", F.col("cost")
-    )
+def _their_teams(portfolio: Portfolio, managers: DataFrame) -> DataFrame:
+    shown = _shown_as(managers, "manager_id", "manager_name").drop("employee_id")
+    return skew_join(portfolio.employees.select("employee_id", "manager_id"), shown, "manager_id")
 
 
-def _task_timeliness(portfolio: Portfolio, found: DataFrame) -> DataFrame:
-    return with_project(found, portfolio, "end_date").withColumn("status", timeliness())
+def _named_companies(portfolio: Portfolio, companies: DataFrame) -> DataFrame:
+    return _shown_as(companies, "com_id", "com_name")
 
 
-def _employee_timeliness(portfolio: Portfolio, found: DataFrame) -> DataFrame:
-    employees = _shown_as(found, "emp_id", "emp_name")
-    return _task_timeliness(portfolio, _their_tasks(portfolio, employees))
+def _their_staff(portfolio: Portfolio, companies: DataFrame) -> DataFrame:
+    named = _named_companies(portfolio, companies)
+    departments = skew_join(portfolio.departments, named, "company_id")
+    return skew_join(portfolio.employees, departments, "department_id")
 
 
-def _employee_tasks(portfolio: Portfolio, found: DataFrame) -> DataFrame:
-    tasks = _employee_timeliness(portfolio, _with_manager_name(portfolio, found))
-    return tasks.withColumn("task_status", timeliness(late_label=OVERTIME))
+def _funded_projects(portfolio: Portfolio, requirements: DataFrame) -> DataFrame:
+    projects = projects_with_progress(portfolio).withColumnRenamed("cost", "cost_total")
+    return skew_join(projects, requirements, "requirement_id")
 
 
-def _employee_projects(portfolio: Portfolio, found: DataFrame) -> DataFrame:
-    managing_nobody = found.join(manager_ids(portfolio.employees), "employee_id", "left_anti")
-    employees = managing_nobody.withColumn("employee_name", F.col("subject_name"))
-    return _their_projects(portfolio, _with_manager_name(portfolio, employees))
+def _timed(portfolio: Portfolio, tasks: DataFrame) -> DataFrame:
+    labels = {"status": timeliness(), "task_status": timeliness(late_label=OVERTIME)}
+    return with_project(tasks, portfolio, "end_date").withColumns(labels)
 
 
-def _manager_projects(portfolio: Portfolio, found: DataFrame) -> DataFrame:
-    managers = _shown_as(found, "manager_id", "manager_name").drop("employee_id")
-    members = portfolio.employees.select("employee_id", "manager_id")
-    return _their_projects(portfolio, skew_join(members, managers, "manager_id"))
+def _their_tasks(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
+    return skew_join(portfolio.tasks, employees, "employee_id")
 
 
-def _company_summary(portfolio: Portfolio, found: DataFrame) -> DataFrame:
-    only_found = portfolio.replace(companies=found.select("company_id").distinct())
-    totals = company_totals(_shown_as(found, "com_id", "com_name"), company_shares(only_found))
-    return totals.selectExpr(
-        "*", "int(project_count) AS project_counting", "cost_per_task AS total_cost"
-    )
+def _timed_tasks(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
+    return _timed(portfolio, _their_tasks(portfolio, employees))
 
 
-def _company_projects(portfolio: Portfolio, found: DataFrame) -> DataFrame:
-    companies = _shown_as(found, "com_id", "com_name")
-    departments = skew_join(portfolio.departments, companies, "company_id")
-    staff = skew_join(portfolio.employees, departments, "department_id")
-    return skew_join(_their_tasks(portfolio, staff), portfolio.projects, "project_id")
+def _dated_projects(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
+    return skew_join(_their_tasks(portfolio, employees), portfolio.projects, "project_id")
+
+
+def _progressing_projects(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
+    projects = projects_with_progress(portfolio)
+    projects = projects.withColumn("progress", F.col("progress").cast("decimal(10,2)"))
+    return skew_join(_their_tasks(portfolio, employees), projects, "project_id")
+
+
+def _summed_projects(portfolio: Portfolio, companies: DataFrame) -> DataFrame:
+    only_these = portfolio.replace(companies=companies.select("company_id").distinct())
+    return company_totals(companies, company_shares(only_these)).selectExpr(
+        "*", "int(project_count) AS project_counting", "cost_per_task AS total_cost"
+    )
 
 
 _FUNDING = ("cus_id", "cus_name", "requirement", "fund", "project_name", "cost_total", "progress")
 _PROJECT = ("project_name", "cost", "progress")
 
 REQUIREMENT_DETAILS = Report(
-    "requirement_details", Search.ID, _requirements, _requirement_details, _FUNDING
+    "requirement_details",
+    Search.ID,
+    subjects=_requirements,
+    lead=_with_customer,
+    lead_keys=("requirement_id",),
+    rows=_funded_projects,
+    columns=_FUNDING,
 )
 CUSTOMER_DETAILS = Report(
-    "customer_details", Search.ID_OR_NAME, _customers, _customer_details, _FUNDING
+    "customer_details",
+    Search.ID_OR_NAME,
+    subjects=_customers,
+    lead=_their_requirements,
+    lead_keys=("requirement_id",),
+    rows=_funded_projects,
+    columns=_FUNDING,
 )
 TASK_TIMELINESS = Report(
-    "task_timeliness", Search.ID, _tasks, _task_timeliness, ("task_name", "status")
+    "task_timeliness",
+    Search.ID,
+    subjects=_tasks,
+    lead=_as_found,
+    lead_keys=("project_id", "finish_time"),
+    rows=_timed,
+    columns=("task_name", "status"),
 )
 EMPLOYEE_TIMELINESS = Report(
-    "employee_timeliness", Search.ID, _employees, _employee_timeliness, ("task_name", "status")
+    "employee_timeliness",
+    Search.ID,
+    subjects=_employees,
+    lead=_as_found,
+    lead_keys=("employee_id",),
+    rows=_timed_tasks,
+    columns=("task_name", "status"),
 )
 TIMELINESS_SEARCH = Report(
     "timeliness_search",
     Search.CALLERS_CHOICE,
-    _employees,
-    _employee_timeliness,
-    ("emp_id", "emp_name", "task_name", "status"),
+    subjects=_employees,
+    lead=_named_employees,
+    lead_keys=("employee_id",),
+    rows=_timed_tasks,
+    columns=("emp_id", "emp_name", "task_name", "status"),
 )
 EMPLOYEE_TASKS = Report(
     "employee_tasks",
     Search.ID_OR_NAME,
-    _employees,
-    _employee_tasks,
-    ("emp_id", "emp_name", "job", "manager_name", "task_name", "task_status"),
+    subjects=_employees,
+    lead=_with_manager,
+    lead_keys=("employee_id",),
+    rows=_timed_tasks,
+    columns=("emp_id", "emp_name", "job", "manager_name", "task_name", "task_status"),
 )
 EMPLOYEE_PROJECTS = Report(
     "employee_projects",
     Search.ID_OR_NAME,
-    _employees,
-    _employee_projects,
-    ("employee_id", "employee_name", "job", "manager_name", *_PROJECT),
+    subjects=_employees,
+    lead=_managing_nobody,
+    lead_keys=("employee_id",),
+    rows=_progressing_projects,
+    columns=("employee_id", "employee_name", "job", "manager_name", *_PROJECT),
 )
 MANAGER_PROJECTS = Report(
     "manager_projects",
     Search.ID_OR_NAME,
-    _employees,
-    _manager_projects,
-    ("manager_id", "manager_name", "job", *_PROJECT),
+    subjects=_employees,
+    lead=_their_teams,
+    lead_keys=("employee_id",),
+    rows=_progressing_projects,
+    columns=("manager_id", "manager_name", "job", *_PROJECT),
 )
 COMPANY_SUMMARY = Report(
     "company_summary",
     Search.ID_OR_NAME,
-    _companies,
-    _company_summary,
-    ("com_id", "com_name", "project_counting", "total_cost"),
+    subjects=_companies,
+    lead=_named_companies,
+    lead_keys=("company_id",),
+    rows=_summed_projects,
+    columns=("com_id", "com_name", "project_counting", "total_cost"),
 )
 COMPANY_PROJECTS = Report(
     "company_projects",
     Search.ID_OR_NAME,
-    _companies,
-    _company_projects,
-    ("com_id", "com_name", "project_id", "project_name", "cost", "start_date", "end_date"),
+    subjects=_companies,
+    lead=_their_staff,
+    lead_keys=("employee_id",),
+    rows=_dated_projects,
+    columns=("com_id", "com_name", "project_id", "project_name", "cost", "start_date", "end_date"),
 )
 
 REPORTS = {

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from taskfolio.functions.text import text_cells
 from taskfolio.model import EXPORT_DAY
 from taskfolio.operators.frames import union_all
+from taskfolio.operators.parallel import side_by_side
 from taskfolio.reports import definitions, wide
 from taskfolio.reports.sql_functions import call_sql_function, register_sql_functions
 from taskfolio.sources.portfolio import read_feed, read_portfolio
+from taskfolio.sources.scratch import materialize
 
 # One example call of each report: its name and arguments.
 EXAMPLE_CALLS = (
@@ -99,8 +101,10 @@ def company_task_roster(spark: SparkSession, folder: str) -> DataFrame:
 def sql_table_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Register the reports as SQL functions and give the rows of ``EXAMPLE_CALLS`` as text."""
     register_sql_functions(spark, read_portfolio(spark, folder))
-    answers = {call[0]: call_sql_function(spark, *call) for call in EXAMPLE_CALLS}
-    return union_all(
-        rows.select(F.lit(name).alias("report"), text_cells(rows.schema).alias("cells"))
-        for name, rows in answers.items()
-    )
+
+    def run(call: tuple[str, ...]) -> DataFrame:
+        rows = call_sql_function(spark, *call)
+        report, cells = F.lit(call[0]).alias("report"), text_cells(rows.schema).alias("cells")
+        return materialize(rows.select(report, cells))
+
+    return union_all(side_by_side(spark, run, EXAMPLE_CALLS))

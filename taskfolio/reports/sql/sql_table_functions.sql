@@ -16,7 +16,8 @@ FROM $customer_details
 UNION ALL
 SELECT 'task_timeliness', [task_name, status] FROM $task_timeliness WHERE task_id = 'T1'
 UNION ALL
-SELECT 'employee_timeliness', [task_name, status] FROM $employee_timeliness WHERE employee_id = 'E13'
+SELECT 'employee_timeliness', [task_name, status]
+FROM $employee_timeliness WHERE employee_id = 'E13'
 UNION ALL
 SELECT 'timeliness_search', [emp_id, emp_name, task_name, status] FROM $timeliness_search_by_name
 UNION ALL

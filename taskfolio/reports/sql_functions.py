@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taskfolio.functions.text import NEEDLESS_ESCAPE
+from taskfolio.operators.parallel import side_by_side
 from taskfolio.reports.definitions import BAD_SEARCH_MODE, BY_ID, BY_NAME, REPORTS, Report, Search
 from taskfolio.sources.portfolio import Portfolio
 
@@ -22,11 +23,14 @@ _NAME_MATCHES = (
 
 def register_sql_functions(spark: SparkSession, portfolio: Portfolio) -> None:
     """Define, or define again, one temporary table function per report over ``portfolio``."""
-    for report in REPORTS.values():
+
+    def register(report: Report) -> None:
         searched = ["subject_id"] if report.search is Search.ID else ["subject_id", "subject_name"]
         report.for_all(portfolio, *searched).createOrReplaceTempView(_view(report))
         spark.sql(_definition(report))
 
+    side_by_side(spark, register, REPORTS.values())
+
 
 def drop_sql_functions(spark: SparkSession) -> None:
     """Remove the table functions and their views from the session, if they are there."""
@@ -61,7 +65,8 @@ def _definition(report: Report) -> str:
                OR (p_search_by = '{BY_NAME}' AND {_NAME_MATCHES})
             UNION ALL
             SELECT {", ".join("NULL" for _ in report.columns)}
-            WHERE if(p_search_by IN ('{BY_ID}', '{BY_NAME}'), false, raise_error('{BAD_SEARCH_MODE}'))
+            WHERE if(p_search_by IN ('{BY_ID}', '{BY_NAME}'), false,
+                     raise_error('{BAD_SEARCH_MODE}'))
         """
     signature = f"{report.name}({parameters})"
     return f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {body}"

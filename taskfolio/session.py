@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,6 +19,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets equal stages, such as the passes of an iteration, share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression takes longer than a small report runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,7 +34,5 @@ def start_session(
 
     Without ``master`` the cluster is the one given to ``spark-submit``.
     """
-    conf = SparkConf().setAppName("taskfolio").setAll(list({**SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("taskfolio").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

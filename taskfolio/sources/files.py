@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def glob_escape(text: str) -> str:
+    """A Hadoop glob that matches exactly ``text``."""
+    return re.sub(r"[\\*?,\[\]{}]", r"\\\g<0>", text)
+
+
 class Files:
     """The Hadoop file system that holds ``location``."""
 
@@ -28,6 +34,11 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the files matching a glob, however many there are."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, location: str) -> str:
         stream = self._system.open(self._path(location))
         try:

@@ -5,7 +5,6 @@ An *export* is a folder with one Parquet file or folder per table, named ``<tabl
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from functools import cache
 from itertools import chain
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taskfolio.model import FEEDS, TABLES, Table
 from taskfolio.operators.parallel import side_by_side
+from taskfolio.sources.files import glob_escape
 from taskfolio.sources.table_folder import TableFolder
 
 MICRO_BATCH_BYTES = 16 * 2**30
@@ -96,6 +96,5 @@ def stream_feed_files(
     """``read_feed_files`` as a stream that also picks up files which arrive later."""
     # A file stream takes a plain path for a folder, but as a glob the path may also be one file.
     parent, slash, leaf = path.rstrip("/").rpartition("/")
-    literal_leaf = re.sub(r"[^\w.-]", r"\\\g<0>", leaf)
     reader = spark.readStream.schema(FEEDS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{parent}{slash}{{{literal_leaf}}}")
+    return reader.parquet(f"{parent}{slash}{{{glob_escape(leaf)}}}")

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from taskfolio.operators.frames import empty_frame, latest_per_key, union_all
 from taskfolio.operators.parallel import JobPool
-from taskfolio.sources.files import Files
+from taskfolio.sources.files import Files, glob_escape
 from taskfolio.sources.scratch import fresh_folder, scratch_scope
 
 MAX_PARTS = 16
@@ -96,8 +96,8 @@ class TableFolder:
         return f"{self.path}/_versions/{version:010d}.json"
 
     def _newest_version(self) -> int:
-        names = self._files.names_in(f"{self.path}/_versions")
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        name = self._files.last_name(f"{glob_escape(self.path)}/_versions/*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _scan(self, listing: _Listing) -> DataFrame:
         schema = StructType.fromJson(listing.schema)

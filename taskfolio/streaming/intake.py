@@ -29,7 +29,7 @@ def route_offered_rows(
     """
 
     def apply_batch(batch: DataFrame, version: Draft) -> None:
-        routed = materialize(route_rows(materialize(bind(batch).drop("values")), portfolio))
+        routed = route_rows(materialize(bind(batch).drop("values")), portfolio)
         for route in ROUTES:
             version.append(route, routed.where(F.col("route") == route))
 
@@ -43,7 +43,7 @@ def maintain_ages(
     interval: str | None = None,
     loaded_on: date | None = None,
 ) -> StreamingQuery:
-    """Keep ``AGES`` current: every customer's and employee's birthday, and their age on ``age_date``.
+    """Keep ``AGES`` current: everyone's birthday, and their age on ``age_date``.
 
     That is the day their birthday was last written, or else ``loaded_on``, by default today.
     """

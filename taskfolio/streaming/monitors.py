@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taskfolio.functions.dates import SECONDS_PER_DAY, microseconds, whole_seconds
 from taskfolio.functions.tasks import is_complete, is_delete
+from taskfolio.model import TIME
 from taskfolio.operators.followers import first_followers
 from taskfolio.operators.joins import skew_join
 from taskfolio.sources.portfolio import Portfolio
@@ -77,20 +78,27 @@ def spot_reopened_tasks(
     interval: str | None = None,
     within: timedelta = timedelta(days=7),
 ) -> StreamingQuery:
-    """Keep ``REOPENINGS`` current: each completion and the first other status ``within`` its wake.
+    """Keep ``REOPENINGS`` current: each completion and the first other status soon after it.
 
-    A late change can supply either end of a reopening or displace one. So every status report is
-    kept, and the tasks that a micro-batch touches are examined anew.
+    A late change can supply either end of a reopening or displace one, so every status report is
+    kept. A micro-batch examines anew only its own tasks and the time around its own changes, which
+    lets the scan skip older files.
     """
     reports = changes.where(~is_delete()).select("task_id", "seq", "changed_at", "status")
 
     def apply_batch(batch: DataFrame, version: Draft) -> None:
-        new = materialize(batch.distinct())
+        new, seen = materialize_measured(
+            batch.distinct(),
+            first=F.min("changed_at").cast("string"),
+            last=F.max("changed_at").cast("string"),
+        )
+        first, last = (F.lit(seen[end]).cast(TIME) for end in ("first", "last"))
         earlier = target.read(_STATUS_REPORTS, new.schema)
-        version.append(_STATUS_REPORTS, new)
-        touched = skew_join(earlier, new.select("task_id").distinct(), "task_id", "left_semi")
+        nearby = earlier.where(F.col("changed_at").between(first - within, last + within))
+        touched = skew_join(nearby, new.select("task_id").distinct(), "task_id", "left_semi")
         found = _reopenings(touched.unionByName(new).distinct(), within)
-        version.upsert(REOPENINGS, found, ["complete_seq"])
+        version.append(_STATUS_REPORTS, new)
+        version.upsert(REOPENINGS, found.where(F.col("completed_at") <= last), ["complete_seq"])
 
     return publish_stream(reports, target, apply_batch, interval)
 
@@ -116,10 +124,10 @@ def _reopenings(reports: DataFrame, within: timedelta) -> DataFrame:
 def watch_stalled_tasks(
     changes: DataFrame, target: TableFolder, interval: str | None = None, idle_days: int = 14
 ) -> StreamingQuery:
-    """Keep ``STALLED`` current: the unfinished tasks whose last change is ``idle_days`` old or more.
+    """Keep ``STALLED`` current: the unfinished tasks that have not changed for ``idle_days``.
 
-    The clock is the latest ``changed_at`` seen, not the wall clock, so a replay gives the same list.
-    Spark's state holds each task's last change; only the unfinished ones are written.
+    The clock is the latest ``changed_at`` seen, not the wall clock, so a replay gives the same
+    list. Spark's state holds each task's last change; only the unfinished ones are written.
     """
     watched = ["task_id", "project_id", "employee_id", "status", "changed_at"]
     last_change = F.max_by(F.struct("op", *watched[1:]), "seq").alias("last")

@@ -17,7 +17,7 @@ def publish_stream(
     apply_batch: Callable[[DataFrame, Draft], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume ``stream``, handing each micro-batch's new or updated rows to ``apply_batch``.
+    """Start or resume ``stream``, giving each batch's new or updated rows to ``apply_batch``.
 
     A version notes the batch that made it. If Spark repeats a batch because it stopped between the
     publication and its own checkpoint, the note keeps that batch from being applied twice.
@@ -29,7 +29,7 @@ def publish_stream(
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        # A stateful stream's own session has no adaptive execution; the union returns to the caller's.
+        # A stateful stream's session lacks adaptive execution; the union returns to the caller's.
         rows = empty_frame(target.spark, batch.schema).union(batch)
         with target.new_version(batch_id=batch_id) as version:
             apply_batch(rows, version)

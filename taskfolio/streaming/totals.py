@@ -39,7 +39,9 @@ class _TaskTracker:
 
     def __init__(self, tasks: DataFrame, target: TableFolder, *values: Column | str):
         self._row = F.struct(*values)
-        self._stored = tasks.select("task_id", F.lit(STORED_SEQ).alias("seq"), self._row.alias("row"))
+        self._stored = tasks.select(
+            "task_id", F.lit(STORED_SEQ).alias("seq"), self._row.alias("row")
+        )
         self._target = target
 
     def narrow(self, changes: DataFrame) -> DataFrame:

@@ -20,14 +20,15 @@ SIZES = {
     "tasks": ("T", 160),
 }
 NAMES = ["Alex Øvrin", "Emma d'Orvu", "ÉLOVI 100%", "𠮷ノ辺 a_b", " Мира\\вел ", "Emma Lin\nSecond"]
-ARGUMENTS = [None, "", "%", "_", "\\_", "0\\", "\\\\", "\\emma", "élo", "𠮷_辺", "a%d", "ex", "E1", "e1"]
-ARGUMENTS += ["C1", "CO1", "R2", "T1", "МИРА", "' OR ''='"]
+ARGUMENTS = [None, "", "%", "_", "\\_", "0\\", "\\\\", "\\emma", "élo", "𠮷_辺", "a%d"]
+ARGUMENTS += ["ex", "E1", "e1", "C1", "CO1", "R2", "T1", "МИРА", "' OR ''='"]
 STATUSES = ["Complete", "Complete", "Complete", "complete", " COMPLETE ", "Queued", "Blocked", ""]
 AMOUNTS = ["0.00", "-10.01", "0.01", "100.00", "100.00", "33.35", "99999999999999.99"]
 BIRTHDAYS = [date(2000, 2, 29), date(2000, 2, 28), date(1990, 3, 1), date(1, 1, 1)]
 BIRTHDAYS += [date(2025, 12, 1), date(2028, 2, 29), date(2027, 4, 1), date(1970, 6, 1)]
 MOMENTS = [datetime(2024, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 17, 2, 30)]
-MOMENTS += [datetime(2024, 3, 11), datetime(2024, 7, 1), datetime(2025, 2, 28), datetime(2025, 3, 14)]
+MOMENTS += [datetime(2024, 3, 11), datetime(2024, 7, 1)]
+MOMENTS += [datetime(2025, 2, 28), datetime(2025, 3, 14)]
 BAD_LITERALS = {
     "birthday": ["0000-02-29", "0000-00-00", "2023-02-29", "1990-1-1", "1990-01-01 ", "1582-10-10"],
     "gender": ["male", "", "Male ", "x" * 51, "Trans" + " " * 50],
@@ -101,7 +102,9 @@ class _Draw(random.Random):
             case "customers":
                 return small.customer(key, **self.person(key))
             case "requirements":
-                return small.requirement(key, parent("customers"), amount, requirement=' "a"\\\r\n\t')
+                return small.requirement(
+                    key, parent("customers"), amount, requirement=' "a"\\\r\n\t'
+                )
             case "projects":
                 times = {"start_date": self.moment(), "end_date": self.moment()}
                 return small.project(key, parent("requirements"), amount, **times)
@@ -115,7 +118,10 @@ class _Draw(random.Random):
                 return small.employee(key, manager, parent("departments"), **values)
         finish = None if self.rarely(0.2) else self.moment()
         links = parent("projects"), parent("employees")
-        values = {"accept_time": self.moment(), "task_name": self.choice(["", "Audit dock", "Patch"])}
+        values = {
+            "accept_time": self.moment(),
+            "task_name": self.choice(["", "Audit dock", "Patch"]),
+        }
         return small.task(key, *links, self.choice(STATUSES), finish, **values)
 
     def log(self, changes):
@@ -157,7 +163,9 @@ class _Draw(random.Random):
     def offered_row(self, number):
         table = self.choice([*SIZES, "employees", "projects", "tasks"])
         row = self.row(table, self.key(table, 3), reach=self.choice([1, 3]))
-        row = {n: v.replace(microsecond=0) if isinstance(v, datetime) else v for n, v in row.items()}
+        row = {
+            n: v.replace(microsecond=0) if isinstance(v, datetime) else v for n, v in row.items()
+        }
         extra = {"projects": "progress", "customers": "age", "employees": "age"}.get(table)
         for name, literals in BAD_LITERALS.items():
             if name in (*row, extra) and self.rarely(0.15):
@@ -171,12 +179,14 @@ class _Draw(random.Random):
         offered = small.offer(number, self.randrange(400), table, shuffled)
         if self.rarely(0.08):
             names = offered["column_names"]
-            offered.update(
-                self.choice(
-                    [{"table_name": None}, {"table_name": "task"}, {"literals": None}]
-                    + [{"column_names": None, "literals": None}, {"column_names": [], "literals": []}]
-                    + [{"column_names": [*names[1:], last]} for last in (names[1], None, "unknown")]
-                    + [{"column_names": names[1:]}]
-                )
-            )
+            malformations = [
+                {"table_name": None},
+                {"table_name": "task"},
+                {"literals": None},
+                {"column_names": None, "literals": None},
+                {"column_names": [], "literals": []},
+                *[{"column_names": [*names[1:], last]} for last in (names[1], None, "unknown")],
+                {"column_names": names[1:]},
+            ]
+            offered.update(self.choice(malformations))
         return offered

@@ -22,7 +22,8 @@ def test_adopt_merge_and_report(spark, small_export, log, tmp_path, capsys):
     main(["report", "customer_details", tables, "novak", "--output", answer])
     assert texts(spark.read.parquet(answer), "progress") == ["100.00", "50.00"]
 
-    main(["sql", tables, "SELECT age FROM customer_details('C2') JOIN customers ON cus_id = customer_id"])
+    statement = "SELECT age FROM customer_details('C2') JOIN customers ON cus_id = customer_id"
+    main(["sql", tables, statement])
     assert "|32 |" in capsys.readouterr().out
 
 

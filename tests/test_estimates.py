@@ -45,7 +45,8 @@ def test_company_reach(spark, export):
 
 def test_active_staff(spark, export):
     exact = duckdb_over(export).sql(
-        """SELECT DISTINCT project_id, month, count(*) OVER same, count(DISTINCT employee_id) OVER same,
+        """SELECT DISTINCT project_id, month, count(*) OVER same,
+            count(DISTINCT employee_id) OVER same,
             count(DISTINCT employee_id) OVER (
                 PARTITION BY project_id ORDER BY month RANGE INTERVAL 11 MONTH PRECEDING)
         FROM (SELECT *, date_trunc('month', accept_time)::DATE AS month FROM tasks)
@@ -82,7 +83,9 @@ def _assert_heavy_keys(reported, exact, total):
 
 
 def _key_counts(tasks):
-    return Counter((name, value) for name in tasks.column_names for value in tasks[name].to_pylist())
+    return Counter(
+        (name, value) for name in tasks.column_names for value in tasks[name].to_pylist()
+    )
 
 
 def test_heavy_keys(spark, export):

@@ -95,7 +95,12 @@ def test_queries_follow_managers_to_any_depth(spark, tmp_path):
         "key_removals": [{"request_id": 1, "table_name": "employees", "row_key": failing}],
     }
     export = write_export(tmp_path, tables)
-    names = ["manager_org_rollup", "project_common_manager", "removal_cascade_plan", "rebuild_tables"]
+    names = [
+        "manager_org_rollup",
+        "project_common_manager",
+        "removal_cascade_plan",
+        "rebuild_tables",
+    ]
     results = side_by_side(spark, lambda name: bag(QUERIES[name](spark, export)), names)
     for name, result in zip(names, results):
         assert result == bag(stated_result(export, name)), name

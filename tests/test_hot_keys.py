@@ -23,14 +23,17 @@ NOTHING_IS_SMALL = {
 
 
 def _largest_partition(rows) -> int:
-    return max(bag(rows.select(F.spark_partition_id(), F.hash(*rows.columns)).toArrow(), 0).values())
+    located = rows.withColumn("partition", F.spark_partition_id()).toArrow()
+    return max(bag(located, "partition").values())
 
 
 @pytest.fixture
 def half_one_key(spark):
     with settings(spark, NOTHING_IS_SMALL):
         numbers = spark.range(0, 40_000, numPartitions=16)
-        yield numbers.selectExpr("if(id % 2 = 0, 0, id % 5000) AS key", "id", "xxhash64(id) AS load")
+        yield numbers.selectExpr(
+            "if(id % 2 = 0, 0, id % 5000) AS key", "id", "xxhash64(id) AS load"
+        )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -49,7 +52,8 @@ def test_skew_join_is_split_even_between_aggregates_on_its_key(half_one_key, how
 def test_ordered_groups_spread_a_hot_group(half_one_key, monkeypatch, rows_per_sample):
     monkeypatch.setattr(ordered, "ROWS_PER_SAMPLE", rows_per_sample)
     monkeypatch.setattr(ordered, "SAMPLES_TO_CUT", 20)
-    placed = ordered.ordered_groups(half_one_key, ["key"], ["id"]).add(place=ordered.position()).rows
+    groups = ordered.ordered_groups(half_one_key, ["key"], ["id"])
+    placed = groups.add(place=ordered.position()).rows
     assert placed.where("key = 0 AND place != id / 2 + 1").isEmpty()
     assert _largest_partition(placed) < 4_000
 
@@ -91,12 +95,18 @@ def test_measures_equal_plain_windows_wherever_the_cuts_fall(
         )
     )
     window = Window.partitionBy("key").orderBy("day", "id")
-    first = [F.lag("value").over(window).alias("before"), F.sum("value").over(Window.partitionBy("key"))]
+    first = [
+        F.lag("value").over(window).alias("before"),
+        F.sum("value").over(Window.partitionBy("key")),
+    ]
     second = [function("value").over(window) for function in (F.lead, F.sum, F.min)]
-    assert bag(actual.rows) == bag(rows.select("*", *first).where("before > 10").select("*", *second))
+    expected = rows.select("*", *first).where("before > 10").select("*", *second)
+    assert bag(actual.rows) == bag(expected)
 
 
-def test_queries_are_exact_when_small_groups_are_treated_as_huge(spark, awkward_export, monkeypatch):
+def test_queries_are_exact_when_small_groups_are_treated_as_huge(
+    spark, awkward_export, monkeypatch
+):
     monkeypatch.setattr(ordered, "ROWS_PER_SAMPLE", 2)
     monkeypatch.setattr(ordered, "SAMPLES_TO_CUT", 2)
     monkeypatch.setattr(followers, "MAX_DIRECT_PARTNERS", 2)

@@ -10,6 +10,7 @@ import pytest
 from taskfolio import TableFolder, read_portfolio
 from taskfolio.jobs import inserts, load, outputs, queries, updates
 from taskfolio.model import EXPORT_DAY, TABLES
+from taskfolio.quality import offered as offered_rows
 from taskfolio.sources.files import Files
 from tests import small
 from tests.sequential import batch_decisions
@@ -87,7 +88,8 @@ def test_batches_are_appended_whole_and_once_despite_a_stop(spark, tables, monke
         tables = TableFolder(spark, tables.path)
         inserts.append_batches(offered, tables)
 
-    assert texts(tables.read(inserts.BATCH_LOG)) == ["1 2 False", "2 1 False", "3 4 True", "4 1 False"]
+    decisions = texts(tables.read(inserts.BATCH_LOG))
+    assert decisions == ["1 2 False", "2 1 False", "3 4 True", "4 1 False"]
     assert dict(bag(tables.read(inserts.REJECTED_BATCHES), "row_id", "faults").elements()) == {
         1: (),
         2: (("reference", "employee_id"),),
@@ -111,7 +113,9 @@ def _rival_batches():
 
 
 @pytest.mark.parametrize("source", ["generated", "awkward", "rivals"])
-def test_batch_decisions_equal_those_made_in_turn(spark, data_dir, awkward_export, tmp_path, source):
+def test_batch_decisions_equal_those_made_in_turn(
+    spark, data_dir, awkward_export, tmp_path, source
+):
     exports = {"generated": str(data_dir / "sf0.001"), "awkward": awkward_export}
     export = exports.get(source) or write_export(tmp_path, _rival_batches())
     expected = batch_decisions(export)
@@ -119,6 +123,14 @@ def test_batch_decisions_equal_those_made_in_turn(spark, data_dir, awkward_expor
     assert bag(queries.append_rows(spark, export)) == Counter(expected)
 
 
+def test_a_csv_file_is_appended_by_column_name(spark, tables, tmp_path):
+    lines = ["company_id,department_name,department_id", "CO10,Quality,D5", "CO2,Sales,D6"]
+    (tmp_path / "new.csv").write_text("\n".join(lines))
+    rows = spark.read.csv(str(tmp_path / "new.csv"), header=True)
+    inserts.append_batches(offered_rows.offer(rows, "departments", batch_id=1), tables)
+    assert texts(tables.read("departments"))[4:] == ["D5 Quality CO10", "D6 Sales CO2"]
+
+
 def test_rows_are_loaded_or_quarantined_once(spark, tables):
     offered = _offers(
         spark,
@@ -147,7 +159,9 @@ def test_staging_defaults_an_omitted_progress_but_not_a_null_one(spark, folder):
         (1, "projects", project("P4", colour="red")),
     )
     inserts.stage_typed_rows(offered, folder, ["projects"])
-    typed = texts(folder.read("projects"), "project_id", "cost", "start_date", "progress", "defaulted")
+    typed = texts(
+        folder.read("projects"), "project_id", "cost", "start_date", "progress", "defaulted"
+    )
     assert typed == ["P1         -0.01 2024-03-10 00:00:00 0.00 True"]
     verdicts = texts(folder.read(inserts.QUARANTINE), "row_id", "verdict")
     assert verdicts == ["2 not_null", "3 type", "4 shape"]
@@ -170,7 +184,10 @@ def test_only_a_newer_birthday_changes_an_age(spark, tables):
         return {"seq": seq, **person, "changed_at": datetime(year, 6, 1), **values}
 
     newer = [change(5, "C1", 2030, birthday=date(2000, 2, 29)), change(6, "C2", 2030, job="Brewer")]
-    older = [change(1, "C1", 2026, birthday=date(1950, 1, 1), job="Baker"), change(2, "C2", 2026, job="")]
+    older = [
+        change(1, "C1", 2026, birthday=date(1950, 1, 1), job="Baker"),
+        change(2, "C2", 2026, job=""),
+    ]
     for log in (newer, older, newer):
         updates.merge_person_changes(table_of(spark, "person_changes", log), tables)
     people = texts(tables.read("customers"), "birthday", "age", "job")

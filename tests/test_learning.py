@@ -78,7 +78,8 @@ def test_durations_beat_the_training_median(result_of, generated):
 def test_lateness_is_ranked_and_calibrated(result_of):
     rows = result_of(queries.late_task_model)
     late, timely = rows.is_late.sum(), (~rows.is_late).sum()
-    area = (rows.late_probability.rank()[rows.is_late].sum() - late * (late + 1) / 2) / (late * timely)
+    late_ranks = rows.late_probability.rank()[rows.is_late]
+    area = (late_ranks.sum() - late * (late + 1) / 2) / (late * timely)
     assert rows.late_probability.between(0, 1).all()
     assert area >= 0.85
     assert ((rows.late_probability - rows.is_late) ** 2).mean() <= 0.5 * rows.is_late.var()
@@ -96,7 +97,9 @@ def test_costs_beat_the_training_median(result_of, generated):
 
 
 def _workers(export, condition):
-    pairs = duckdb_over(export).sql(f"SELECT project_id, employee_id FROM {LINKED} WHERE {condition}")
+    pairs = duckdb_over(export).sql(
+        f"SELECT project_id, employee_id FROM {LINKED} WHERE {condition}"
+    )
     workers = defaultdict(set)
     for project, employee in pairs.fetchall():
         workers[project].add(employee)
@@ -120,7 +123,8 @@ def test_recommended_staff_do_join_later(result_of, generated):
     everyone = set().union(*before.values())
     advised = rows.groupby("project_id").employee_id.agg(set)
     newcomers = {project: (later[project] & everyone) - before[project] for project in before}
-    assert np.mean([bool(new & advised[project]) for project, new in newcomers.items() if new]) >= 0.6
+    hits = [bool(new & advised[project]) for project, new in newcomers.items() if new]
+    assert np.mean(hits) >= 0.6
 
 
 def test_a_project_that_has_nearly_everyone_is_offered_the_rest(spark, tmp_path):
@@ -190,7 +194,9 @@ def test_saved_models_score_new_rows_without_their_outcomes(spark, awkward_expor
     portfolio = read_portfolio(spark, awkward_export)
     tasks = with_project(portfolio.tasks, portfolio, "end_date")
     projects = funded_projects(portfolio)
-    new_tasks = tasks.drop("finish_time", "status").withColumn("task_name", F.lit("Audit the unseen"))
+    new_tasks = tasks.drop("finish_time", "status").withColumn(
+        "task_name", F.lit("Audit the unseen")
+    )
     cases = [
         (partial(LatenessModel.fit, tasks, portfolio.employees), new_tasks, "late_probability"),
         (partial(CostModel.fit, projects), projects.drop("cost"), "predicted_cost"),

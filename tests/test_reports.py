@@ -35,7 +35,11 @@ CALLS = [
     (("employee_tasks", "E4"), "manager_name task_status", ["None In Time"]),
     (("employee_projects", "E3"), "project_name progress", ["Project P1 66.67"] * 2),
     (("employee_projects", "E2"), "project_name", []),
-    (("manager_projects", "E1"), "job project_name", ["Job of E1 Project P1", "Job of E1 Project P2"]),
+    (
+        ("manager_projects", "E1"),
+        "job project_name",
+        ["Job of E1 Project P1", "Job of E1 Project P2"],
+    ),
     (("company_summary", ""), SUMMARY, ["CO1 2 400.00", "CO10 0 0.00", "CO2 1 100.00"]),
     (("company_summary", "CO1"), "com_id", ["CO1"]),
     (("company_summary", "co1"), "com_id", []),

@@ -70,7 +70,9 @@ def _run_in_pieces(spark, export, work, query):
 def piecewise(spark, awkward_export, tmp_path_factory):
     with ThreadPoolExecutor(len(STREAMS)) as pool:
         return {
-            name: pool.submit(_run_in_pieces, spark, awkward_export, tmp_path_factory.mktemp("s"), name)
+            name: pool.submit(
+                _run_in_pieces, spark, awkward_export, tmp_path_factory.mktemp("s"), name
+            )
             for name in STREAMS
         }
 
