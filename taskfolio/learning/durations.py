@@ -57,7 +57,9 @@ class DurationModel(GroupedRegression):
 
 
 def _with_words(names: DataFrame) -> DataFrame:
-    return names.withColumn("words", words(F.coalesce("task_name", F.lit(""))))
+    """A name without any word has the empty word, so that it too can be learned."""
+    found = words(F.col("task_name"))
+    return names.withColumn("words", F.when(F.size(found) > 0, found).otherwise(F.lit([""])))
 
 
 def _paces(predicted: DataFrame, employees: DataFrame) -> DataFrame:

@@ -102,6 +102,7 @@ def _reference(name: str, parent: str, **rules) -> Field:
     return _text(name, KEY_LENGTH, parent=parent, **rules)
 
 
+# The declared columns, with their lengths, allowed values, bounds and defaults.
 _PERSON = (
     _text("first_name"),
     _text("last_name"),

@@ -59,5 +59,7 @@ def tiled_join(
         )
 
     tile = [*keys, "_left", "_right"]
-    matches = tiled(left, "left", "right").join(tiled(right, "right", "left"), tile)
-    return matches.drop("_left", "_right")
+    # With a stated number of partitions, adaptive execution cannot merge the small tiles again.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = tiled(left, "left", "right").repartition(partitions, *tile)
+    return spread.join(tiled(right, "right", "left"), tile).drop("_left", "_right")

@@ -13,6 +13,7 @@ from taskfolio.functions.tasks import is_complete, progress
 from taskfolio.model import PEOPLE
 from taskfolio.operators.frames import union_all
 from taskfolio.sources.portfolio import Portfolio
+from taskfolio.sources.scratch import materialize
 
 
 def age_on(day: date | Column | None = None) -> Column:
@@ -69,6 +70,13 @@ def projects_with_progress(portfolio: Portfolio) -> DataFrame:
     return with_progress(portfolio.projects, portfolio.tasks)
 
 
+def with_stored_progress(portfolio: Portfolio) -> Portfolio:
+    """The portfolio with any missing progress derived now, once, for reports to share."""
+    if "progress" in portfolio.projects.columns:
+        return portfolio
+    return portfolio.replace(projects=materialize(projects_with_progress(portfolio)))
+
+
 def refresh_progress(projects: DataFrame, tasks: DataFrame, touched: DataFrame) -> DataFrame:
     """``projects`` with progress derived anew for those in ``touched.project_id``.
 

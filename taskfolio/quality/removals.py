@@ -79,7 +79,7 @@ def judge_removals(requests: DataFrame, portfolio: Portfolio) -> DataFrame:
     ).dropna(subset=_ROW)
     stored = _stored_keys(portfolio, TABLES).withColumn("stored", F.lit(True))
     facts = union_all([stored, _referrers(portfolio)])
-    relevant = facts.join(mentions.select(_ROW).distinct(), _ROW, "left_semi")
+    relevant = facts.join(mentions.select(_ROW).distinct(), _ROW)
     keys = materialize(
         union_all([mentions, relevant])
         .groupBy(_ROW)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from taskfolio.functions.tasks import OVERTIME, timeliness
 from taskfolio.functions.text import full_name, name_matches
 from taskfolio.operators.joins import skew_join
+from taskfolio.operators.parallel import JobPool
 from taskfolio.operators.search import match_searches
-from taskfolio.plans.derived import projects_with_progress
+from taskfolio.plans.derived import projects_with_progress, with_stored_progress
 from taskfolio.plans.finance import company_totals
 from taskfolio.plans.staffing import company_shares, manager_ids, with_project
 from taskfolio.sources.portfolio import Portfolio
@@ -96,7 +97,11 @@ class Report:
             # A search may find one row or all. Once written, its size is known, and a small result
             # is broadcast where an unknown one would have all the tasks shuffled.
             needed = [name for name in lead.columns if name in (*columns, *self.lead_keys)]
-            lead = materialize(lead.select(needed))
+            with JobPool(lead.sparkSession) as pool:
+                written = pool.submit(materialize, lead.select(needed))
+                if "progress" in columns:
+                    portfolio = with_stored_progress(portfolio)
+            lead = written.result()
         return self.rows(portfolio, lead).select(columns)
 
     def accepts(self) -> Column:

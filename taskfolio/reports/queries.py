@@ -9,6 +9,7 @@ from taskfolio.functions.text import text_cells
 from taskfolio.model import EXPORT_DAY
 from taskfolio.operators.frames import union_all
 from taskfolio.operators.parallel import side_by_side
+from taskfolio.plans.derived import with_stored_progress
 from taskfolio.reports import definitions, wide
 from taskfolio.reports.sql_functions import call_sql_function, register_sql_functions
 from taskfolio.sources.portfolio import read_feed, read_portfolio
@@ -100,7 +101,7 @@ def company_task_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_table_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Register the reports as SQL functions and give the rows of ``EXAMPLE_CALLS`` as text."""
-    register_sql_functions(spark, read_portfolio(spark, folder))
+    register_sql_functions(spark, with_stored_progress(read_portfolio(spark, folder)))
 
     def run(call: tuple[str, ...]) -> DataFrame:
         rows = call_sql_function(spark, *call)

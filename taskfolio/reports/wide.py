@@ -1,4 +1,8 @@
-"""Every task together with the rows above it."""
+"""Every task together with the rows above it.
+
+Those rows are assembled and written first. The tasks then take part in one join per side, and are
+not shuffled for it if the side turns out small.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,24 @@ from taskfolio.model import COMPANIES, DEPARTMENTS, EMPLOYEES, TASKS
 from taskfolio.operators.joins import skew_join
 from taskfolio.plans.derived import with_age
 from taskfolio.sources.portfolio import Portfolio
+from taskfolio.sources.scratch import materialize, materialize_all
+
+_CUSTOMER_SIDE = (
+    "project_id",
+    "project_name",
+    "cost",
+    "requirement_id",
+    "customer_id",
+    "customer_name",
+)
+_COMPANY_SIDE = (
+    "employee_id",
+    "employee_name",
+    "manager_id",
+    "department_id",
+    "company_id",
+    "company_name",
+)
 
 
 def company_task_roster(portfolio: Portfolio, as_of: date | None = None) -> DataFrame:
@@ -25,36 +47,27 @@ def company_task_roster(portfolio: Portfolio, as_of: date | None = None) -> Data
     staff = skew_join(with_age(portfolio.employees, as_of), departments, "department_id")
     tables = (COMPANIES, DEPARTMENTS, EMPLOYEES, TASKS)
     columns = dict.fromkeys(column for table in tables for column in table.columns)
-    roster = skew_join(portfolio.tasks, staff, "employee_id").select(*columns)
+    roster = skew_join(portfolio.tasks, materialize(staff), "employee_id").select(*columns)
     return roster.orderBy("company_id", "task_id")
 
 
 def task_facts(portfolio: Portfolio) -> DataFrame:
-    """Each task with its customer side and its company side; null where a linked row is missing.
-
-    Both sides are assembled first, so the tasks themselves take part in only two joins.
-    """
+    """Each task with its customer side and its company side; null where a linked row is missing."""
     customers = portfolio.customers.select("customer_id", full_name().alias("customer_name"))
     requirements = skew_join(portfolio.requirements, customers, "customer_id", "left")
     projects = skew_join(portfolio.projects, requirements, "requirement_id", "left")
     departments = skew_join(portfolio.departments, portfolio.companies, "company_id", "left")
     staff = skew_join(portfolio.employees, departments, "department_id", "left")
+    staff = staff.withColumn("employee_name", full_name())
+    projects, staff = materialize_all(
+        projects.select(*_CUSTOMER_SIDE, "end_date"), staff.select(*_COMPANY_SIDE)
+    )
     facts = skew_join(portfolio.tasks, projects, "project_id", "left")
     return skew_join(facts, staff, "employee_id", "left").select(
         "task_id",
         month_start(F.col("accept_time")).alias("accept_month"),
         "status",
         F.when(F.isnotnull("end_date"), timeliness()).alias("timeliness"),
-        "project_id",
-        "project_name",
-        "cost",
-        "requirement_id",
-        "customer_id",
-        "customer_name",
-        "employee_id",
-        full_name().alias("employee_name"),
-        "manager_id",
-        "department_id",
-        "company_id",
-        "company_name",
+        *_CUSTOMER_SIDE,
+        *_COMPANY_SIDE,
     )

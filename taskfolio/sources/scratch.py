@@ -17,6 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from taskfolio.operators.parallel import side_by_side
 from taskfolio.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -67,6 +68,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent DataFrames side by side."""
+    return side_by_side(frames[0].sparkSession, materialize, frames)
+
+
 def materialize_measured(
     rows: DataFrame, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -11,6 +11,7 @@ Nothing is overwritten or deleted. A folder takes one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future
@@ -30,6 +31,8 @@ from taskfolio.sources.scratch import fresh_folder, scratch_scope
 MAX_PARTS = 16
 """A table that reaches this many parts has its additions folded into one at the next write."""
 
+_PART_NAME = re.compile(r"(\d{10})-[0-9a-f]{12}")
+
 
 @dataclass(frozen=True)
 class _Listing:
@@ -83,13 +86,16 @@ class TableFolder:
         self.version, self.notes, self._listings = self.version + 1, draft.notes, listings
 
     def superseded(self) -> list[str]:
-        """Data folders that this version does not use, for the owner's retention policy."""
+        """Data folders of earlier runs that are no longer used, for a retention policy."""
         used = {part for listing in self._listings.values() for part in listing.parts}
         return [
             f"{self.path}/{name}/{part}"
-            for name in self.names
+            for name in self._files.names_in(self.path)
+            if not name.startswith("_")
             for part in self._files.names_in(f"{self.path}/{name}")
-            if f"{name}/{part}" not in used
+            if (written := _PART_NAME.fullmatch(part))
+            and int(written[1]) <= self.version
+            and f"{name}/{part}" not in used
         ]
 
     def _version_file(self, version: int) -> str:

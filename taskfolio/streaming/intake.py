@@ -33,7 +33,7 @@ def route_offered_rows(
         for route in ROUTES:
             version.append(route, routed.where(F.col("route") == route))
 
-    return publish_stream(offered, target, apply_batch, interval)
+    return publish_stream("routes", offered, target, apply_batch, interval)
 
 
 def maintain_ages(
@@ -67,4 +67,4 @@ def maintain_ages(
         known = all_people(portfolio).join(materialize(written), PERSON)
         version.upsert(AGES, known.withColumn("age", age), PERSON)
 
-    return publish_stream(latest, target, apply_batch, interval)
+    return publish_stream(AGES, latest, target, apply_batch, interval)

@@ -12,6 +12,7 @@ from taskfolio.functions.dates import SECONDS_PER_DAY, microseconds, whole_secon
 from taskfolio.functions.tasks import is_complete, is_delete
 from taskfolio.model import TIME
 from taskfolio.operators.followers import first_followers
+from taskfolio.operators.frames import union_all
 from taskfolio.operators.joins import skew_join
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize, materialize_measured
@@ -23,7 +24,7 @@ ACTIVITY = "project_activity"
 REOPENINGS = "reopenings"
 STALLED = "stalled_tasks"
 _STATUS_REPORTS = "status_reports"
-_UNFINISHED = "unfinished_tasks"
+_NOT_YET_STALLED = "not_yet_stalled"
 
 
 def raise_late_finish_alerts(
@@ -39,7 +40,7 @@ def raise_late_finish_alerts(
         late = timed.where("finish_time > end_date")
         version.append(ALERTS, late.select(*finishes.columns, "end_date", overrun))
 
-    return publish_stream(finishes.dropDuplicates(), target, apply_batch, interval)
+    return publish_stream(ALERTS, finishes.dropDuplicates(), target, apply_batch, interval)
 
 
 def count_project_activity(
@@ -69,7 +70,7 @@ def count_project_activity(
     def apply_batch(corrected: DataFrame, version: Draft) -> None:
         version.upsert(ACTIVITY, corrected, ["project_id", "change_day"])
 
-    return publish_stream(days, target, apply_batch, interval)
+    return publish_stream(ACTIVITY, days, target, apply_batch, interval)
 
 
 def spot_reopened_tasks(
@@ -100,7 +101,7 @@ def spot_reopened_tasks(
         version.append(_STATUS_REPORTS, new)
         version.upsert(REOPENINGS, found.where(F.col("completed_at") <= last), ["complete_seq"])
 
-    return publish_stream(reports, target, apply_batch, interval)
+    return publish_stream(REOPENINGS, reports, target, apply_batch, interval)
 
 
 def _reopenings(reports: DataFrame, within: timedelta) -> DataFrame:
@@ -138,11 +139,11 @@ def watch_stalled_tasks(
         moved, seen = materialize_measured(batch.select("task_id", "last.*", "newest"), clock=clock)
         version.notes["clock"] = seen["clock"]
         entering = moved.where(~is_delete() & ~is_complete()).select(watched)
-        staying = target.read(_UNFINISHED, entering.schema).join(moved, "task_id", "left_anti")
-        unfinished = staying.unionByName(entering)
+        listed = union_all(target.read(t, entering.schema) for t in (STALLED, _NOT_YET_STALLED))
+        unfinished = listed.select(watched).join(moved, "task_id", "left_anti").union(entering)
         idle = F.lit(seen["clock"]) - microseconds(F.col("changed_at"))
         days = F.call_function("div", idle, F.lit(SECONDS_PER_DAY * 10**6)).cast("int")
-        version.replace(_UNFINISHED, unfinished)
+        version.replace(_NOT_YET_STALLED, unfinished.where(days < idle_days))
         version.replace(STALLED, unfinished.where(days >= idle_days).withColumn("idle_days", days))
 
-    return publish_stream(latest, target, apply_batch, interval)
+    return publish_stream(STALLED, latest, target, apply_batch, interval)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from taskfolio.operators.frames import empty_frame
+from taskfolio.sources.files import Files
 from taskfolio.sources.table_folder import Draft, TableFolder
 
 
 def publish_stream(
+    name: str,
     stream: DataFrame,
     target: TableFolder,
     apply_batch: Callable[[DataFrame, Draft], None],
@@ -23,6 +25,9 @@ def publish_stream(
     publication and its own checkpoint, the note keeps that batch from being applied twice.
     For a stateful stream, ``apply_batch`` must write out the whole batch exactly once.
     """
+    checkpoint = f"{target.path}/_checkpoints/{name}"
+    if "batch_id" in target.notes and not Files(target.spark, checkpoint).exists(checkpoint):
+        raise ValueError(f"{target.path} belongs to another stream, or has lost its checkpoint.")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= target.notes.get("batch_id", -1):
@@ -38,7 +43,7 @@ def publish_stream(
     return (
         stream.writeStream.foreachBatch(publish)
         .outputMode("update")
-        .option("checkpointLocation", f"{target.path}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

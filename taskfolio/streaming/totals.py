@@ -91,7 +91,7 @@ def maintain_progress(
         )
         version.upsert(PROGRESS, counts.withColumn("progress", progress()), ["project_id"])
 
-    return publish_stream(tracker.narrow(changes), target, apply_batch, interval)
+    return publish_stream(PROGRESS, tracker.narrow(changes), target, apply_batch, interval)
 
 
 def maintain_company_summary(
@@ -139,4 +139,4 @@ def maintain_company_summary(
         )
         version.upsert(COMPANY_SUMMARY, summary, ["com_id"])
 
-    return publish_stream(tracker.narrow(changes), target, apply_batch, interval)
+    return publish_stream(COMPANY_SUMMARY, tracker.narrow(changes), target, apply_batch, interval)

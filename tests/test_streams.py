@@ -59,7 +59,9 @@ def _run_in_pieces(spark, export, work, query):
 
     deliver_and_run(2)
     # As if the run had died after publishing its batch but before Spark recorded that.
-    for record in (work / "tables" / "_checkpoint" / "commits").iterdir():
+    records = list(work.glob("tables/_checkpoints/*/commits/*"))
+    assert records
+    for record in records:
         record.unlink()
     target = deliver_and_run(0, 1)
     assert target.notes["batch_id"] == 2
@@ -127,3 +129,5 @@ def test_tasks_enter_and_leave_the_watch_list(folder, inbox):
     first = upsert(1, task("T1"), day[0]), upsert(2, task("T2"), day[1]), delete(3, "T3", day[14])
     assert watch_list(*first) == ["T1 14"]
     assert watch_list(upsert(4, task("T1"), day[17])) == ["T2 16"]
+    with pytest.raises(ValueError, match="another stream"):
+        monitors.count_project_activity(changes, folder)
