@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -17,7 +18,9 @@ from pyspark.sql import SparkSession
 
 from taskfolio.catalog import QUERIES
 from taskfolio.jobs import inserts, load, outputs, updates
+from taskfolio.learning import scoring
 from taskfolio.model import TABLES
+from taskfolio.operators.parallel import side_by_side
 from taskfolio.reports import register_sql_functions
 from taskfolio.reports.definitions import REPORTS
 from taskfolio.session import start_session
@@ -85,6 +88,9 @@ _COMMANDS = {
     "stream-stalled": _Command(monitors.watch_stalled_tasks, "task_changes", streams=True),
     "stream-inserts": _Command(intake.route_offered_rows, "insert_rows", streams=True),
     "stream-ages": _Command(intake.maintain_ages, "person_changes", streams=True),
+    "train": _Command(scoring.train_models),
+    "score-tasks": _Command(scoring.score_open_tasks, returns_rows=True),
+    "score-projects": _Command(scoring.score_projects, returns_rows=True),
     "report": _Command(_report, returns_rows=True),
     "query": _Command(_query, returns_rows=True),
     "sql": _Command(_sql, returns_rows=True),
@@ -101,6 +107,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "target": {"help": "table folder to write to"},
     "as_of": {**_DAY, "help": "day for which ages are derived; today by default"},
     "loaded_on": {**_DAY, "help": "day for which the first ages are derived; today by default"},
+    "models": {"help": "folder of the saved models"},
+    "known_on": {**_DAY, "help": "day up to which the tables are current; today by default"},
     "interval": {"help": "keep running, with a micro-batch every e.g. '1 minute'"},
     "idle_days": {"type": int, "help": "days without a change after which a task is stalled"},
     "names": {"nargs": "+", "choices": TABLES, "metavar": "TABLE", "help": "only these tables"},
@@ -113,12 +121,22 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
 }
 
 
+def _description(function: Callable[..., Any]) -> str:
+    """A docstring as help text, with each constant that names a table replaced by the name."""
+
+    def plain(match: re.Match) -> str:
+        value = function.__globals__.get(match[1])
+        return f"'{value if isinstance(value, str) else match[1]}'"
+
+    return re.sub(r"``(.+?)``", plain, inspect.getdoc(function))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with one subcommand for each command."""
     parser = argparse.ArgumentParser(prog="taskfolio", description=__doc__.splitlines()[0])
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in _COMMANDS.items():
-        text = inspect.getdoc(command.run).replace("``", "")
+        text = _description(command.run)
         subcommand = subcommands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in inspect.signature(command.run).parameters.values():
             if parameter.default is parameter.empty:
@@ -149,10 +167,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = _COMMANDS[options.command]
     spark = SparkSession.getActiveSession() or start_session()
     given = {name: value for name, value in vars(options).items() if name in _ARGUMENTS}
-    result = command.run(**{n: _open(spark, command, n, value) for n, value in given.items()})
+    arguments = {name: _open(spark, command, name, value) for name, value in given.items()}
+    result = command.run(**arguments)
     if command.streams:
         result.awaitTermination()
-    elif command.returns_rows and options.output:
+    if command.returns_rows and options.output:
         result.write.parquet(options.output)
     elif command.returns_rows:
         result.show(options.rows, truncate=False)
+    elif folder := arguments.get("target") or arguments.get("tables"):
+        _print_contents(folder)
+
+
+def _print_contents(folder: TableFolder) -> None:
+    counts = side_by_side(folder.spark, lambda name: folder.read(name).count(), folder.names)
+    print(f"{folder.path} is at version {folder.version}:")
+    for name, count in zip(folder.names, counts):
+        print(f"{count:>15,}  {name}")

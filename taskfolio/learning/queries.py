@@ -1,7 +1,8 @@
 """The models trained on a whole export folder.
 
 Predictive models learn from what began before ``TRAINING_END`` and score the rest, so their result
-shows how well they do on unseen rows. They are saved under ``spark.checkpoint.dir``.
+shows how well they do on unseen rows. They are saved in the new folder ``save_to``, or else in one
+under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from taskfolio.functions.tasks import duration_seconds, has_duration, is_late
 from taskfolio.learning.costs import CostModel, funded_projects
 from taskfolio.learning.durations import DurationModel, LatenessModel
 from taskfolio.learning.forecast import forecast_finishes
+from taskfolio.learning.scoring import tasks_past_deadline
 from taskfolio.learning.segments import segment_customers
 from taskfolio.learning.teams import discover_teams, recommend_staff
 from taskfolio.model import EXPORT_DAY
 from taskfolio.plans.changes import apply_winners, winning_changes
-from taskfolio.plans.staffing import with_project
 from taskfolio.sources.portfolio import read_feed, read_portfolio
 from taskfolio.sources.scratch import fresh_folder, materialize
 
@@ -32,34 +33,33 @@ def _split(rows: DataFrame, began: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(is_training), rows.where(~is_training)
 
 
-def task_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+def task_duration_model(spark: SparkSession, folder: str, save_to: str | None = None) -> DataFrame:
     """The actual and the predicted duration of every later task that finished."""
     portfolio = read_portfolio(spark, folder)
     training, later = _split(portfolio.tasks.where(has_duration()), "accept_time")
     model = DurationModel.fit(training, portfolio.employees)
-    model.save(fresh_folder(spark, "duration-model"))
+    model.save(save_to or fresh_folder(spark, "duration-model"))
     return model.predict(later).select(
         "task_id", duration_seconds().alias("actual_seconds"), "predicted_seconds"
     )
 
 
-def late_task_model(spark: SparkSession, folder: str) -> DataFrame:
+def late_task_model(spark: SparkSession, folder: str, save_to: str | None = None) -> DataFrame:
     """Whether every later task with a past deadline was late, and how likely that seemed."""
     portfolio = read_portfolio(spark, folder)
-    tasks = with_project(portfolio.tasks, portfolio, "end_date")
-    training, later = _split(tasks.where(F.col("end_date") <= instant(EXPORT_DAY)), "accept_time")
+    training, later = _split(tasks_past_deadline(portfolio, EXPORT_DAY), "accept_time")
     model = LatenessModel.fit(training, portfolio.employees)
-    model.save(fresh_folder(spark, "lateness-model"))
+    model.save(save_to or fresh_folder(spark, "lateness-model"))
     scored = model.predict(later)
     return scored.select("task_id", is_late().alias("is_late"), "late_probability")
 
 
-def project_cost_model(spark: SparkSession, folder: str) -> DataFrame:
+def project_cost_model(spark: SparkSession, folder: str, save_to: str | None = None) -> DataFrame:
     """The actual and the predicted cost of every later project with a cost and a fund."""
     projects = materialize(funded_projects(read_portfolio(spark, folder)).where("cost > 0"))
     training, later = _split(projects, "start_date")
     model = CostModel.fit(training)
-    model.save(fresh_folder(spark, "cost-model"))
+    model.save(save_to or fresh_folder(spark, "cost-model"))
     return model.predict(later).select("project_id", "cost", "predicted_cost")
 
 

@@ -82,7 +82,9 @@ def refresh_progress(projects: DataFrame, tasks: DataFrame, touched: DataFrame)
 
     The others keep the progress they have, which may have been supplied rather than derived.
     """
-    counts = touched.select("project_id").distinct().join(task_counts(tasks), "project_id", "left")
-    fresh = counts.select("project_id", progress().alias("fresh"))
+    ids = touched.select("project_id").distinct()
+    # Spark filters the tasks before counting them if the ids are few, and the counts otherwise.
+    counts = task_counts(tasks).join(ids, "project_id", "left_semi")
+    fresh = ids.join(counts, "project_id", "left").select("project_id", progress().alias("fresh"))
     refreshed = projects.join(fresh, "project_id", "left")
     return refreshed.withColumn("progress", F.coalesce("fresh", "progress")).drop("fresh")

@@ -75,10 +75,18 @@ def _is_well_formed() -> Column:
     return matching.eqNullSafe(True)
 
 
-def _value(field: Column) -> Column:
-    """The field's literal, or its default if omitted, without spaces beyond its length."""
-    place = F.array_position("column_names", field["name"]).cast("int")
-    literal = F.coalesce(F.get("literals", place - 1), F.when(place == 0, field["default"]))
+def _value(field: Column, given: Column | None = None) -> Column:
+    """The field's literal, or its default if omitted, without spaces beyond its length.
+
+    Within a lambda, pass the literals as a map ``given``: ``array_position`` is very slow there.
+    """
+    name, default = field["name"], field["default"]
+    if given is None:
+        written = F.get("literals", F.array_position("column_names", name).cast("int") - 1)
+    else:
+        written = F.try_element_at(given, name)
+    takes_default = default.isNotNull() & ~F.array_contains("column_names", name)
+    literal = F.when(takes_default, default).otherwise(written)
     limit = field["max_length"]
     is_padded = (F.octet_length(literal) > limit) & (F.length(F.rtrim(literal)) <= limit)
     return F.when(is_padded, F.left(literal, limit)).otherwise(literal)
@@ -171,9 +179,15 @@ def cells(offered: DataFrame, wanted: FieldFilter) -> DataFrame:
 def bind(offered: DataFrame) -> DataFrame:
     """Offered rows with their ``values`` in declared order and the row rules they break."""
     fields = _fields(lambda table, field: True)
-    bound = offered.withColumn("values", F.when(_is_well_formed(), F.transform(fields, _value)))
+    given = F.when(_is_well_formed(), F.map_from_arrays("column_names", "literals"))
+    values = F.transform(fields, lambda field: _value(field, F.col("given")))
     found = F.filter(F.zip_with(fields, "values", _row_fault), lambda f: f["rule"].isNotNull())
-    return bound.withColumn("faults", F.coalesce(found, F.array(faults.fault(faults.SHAPE, None))))
+    return (
+        offered.withColumn("given", given)
+        .withColumn("values", F.when(F.isnotnull("given"), values))
+        .withColumn("faults", F.coalesce(found, F.array(faults.fault(faults.SHAPE, None))))
+        .drop("given")
+    )
 
 
 def typed(bound: DataFrame, table: Table, *extra: Column | str) -> DataFrame:

@@ -62,12 +62,13 @@ def rule_violations(portfolio: Portfolio) -> DataFrame:
 
 
 def _row_faults(fields: list[Field]) -> Column:
-    found = [
-        f"if({broken}, named_struct('rule', '{rule}', 'column_name', '{field.name}'), NULL)"
-        for field in fields
-        for rule, broken in _row_rules(field)
-    ]
-    return F.expr(f"array_compact(array({', '.join(found)}))")
+    checks = [(field.name, rule, broken) for field in fields for rule, broken in _row_rules(field)]
+    found = ", ".join(
+        f"if({broken}, named_struct('rule', '{rule}', 'column_name', '{name}'), NULL)"
+        for name, rule, broken in checks
+    )
+    any_broken = " OR ".join(broken for _, _, broken in checks)
+    return F.expr(f"if({any_broken}, array_compact(array({found})), array())")
 
 
 def _row_rules(field: Field) -> Iterator[tuple[str, str]]:

@@ -9,6 +9,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Joins on hot keys are split while they run; see operators.joins.
@@ -38,4 +40,8 @@ def start_session(
     Without ``master`` the cluster is the one given to ``spark-submit``.
     """
     builder = SparkSession.builder.appName("taskfolio").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        # A stream opens one state store per partition, and 200 of them crawl on one machine.
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
