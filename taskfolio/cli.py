@@ -44,6 +44,12 @@ def _query(query: str, export: str):
     return QUERIES[query](SparkSession.active(), export)
 
 
+def _list_queries():
+    """List the ready-made queries and what each returns."""
+    for name, query in QUERIES.items():
+        print(f"{name:32}{inspect.getdoc(query).replace('``', '')}")
+
+
 def _sql(portfolio: Portfolio, statement: str):
     """Run SQL in which the seven tables are views and the ten reports are table functions."""
     spark = SparkSession.active()
@@ -93,6 +99,7 @@ _COMMANDS = {
     "score-projects": _Command(scoring.score_projects, returns_rows=True),
     "report": _Command(_report, returns_rows=True),
     "query": _Command(_query, returns_rows=True),
+    "queries": _Command(_list_queries),
     "sql": _Command(_sql, returns_rows=True),
     "show": _Command(_show, returns_rows=True),
 }
@@ -115,7 +122,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of %(choices)s"},
     "argument": {"help": "id or piece of a name"},
     "search_by": {"help": "ID or Name, for timeliness_search"},
-    "query": {"choices": QUERIES, "metavar": "query", "help": "one of %(choices)s"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "see the command 'queries'"},
     "statement": {"help": "SQL text"},
     "table": {"help": "name of the table"},
 }
@@ -165,8 +172,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, or by the process's arguments."""
     options = build_parser().parse_args(argv)
     command = _COMMANDS[options.command]
-    spark = SparkSession.getActiveSession() or start_session()
     given = {name: value for name, value in vars(options).items() if name in _ARGUMENTS}
+    spark = (SparkSession.getActiveSession() or start_session()) if given else None
     arguments = {name: _open(spark, command, name, value) for name, value in given.items()}
     result = command.run(**arguments)
     if command.streams:

@@ -84,6 +84,6 @@ def project_finish_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The likely finish of every project that is running at the end of the change log."""
     portfolio = read_portfolio(spark, folder)
     changes = read_feed(spark, folder, "task_changes")
-    as_of = changes.agg(F.greatest(F.max("changed_at"), instant(EXPORT_DAY))).first()[0]
+    as_of = changes.agg(F.greatest(F.max("received_at"), instant(EXPORT_DAY))).first()[0]
     tasks = apply_winners(portfolio.tasks, winning_changes(changes))
     return forecast_finishes(portfolio.replace(tasks=tasks), as_of)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskfolio.operators.joins import skew_join
-from taskfolio.sources.scratch import materialize_measured
+from taskfolio.operators.joins import flag_matches, skew_join
+from taskfolio.sources.scratch import materialize, materialize_measured
 
 JUMPS_PER_PASS = 5
 """Each pass multiplies the reach by one more than this; the first settles most real hierarchies."""
@@ -95,15 +95,16 @@ def subtree_sizes(forest: DataFrame) -> DataFrame:
 
 
 def find_routes(links: DataFrame) -> DataFrame:
-    """``(node, route, endless)``: all that lies above each node, in a form that stays short.
+    """``(node, route, endless, merged)``: what lies above each node, in a form that stays short.
 
     Every parent must be another node or null. The nodes are divided into *lines*, unbroken runs of
-    parent links. ``route`` lists, from the node upwards, where its way enters each line, as
-    ``(line, depth, node)``; the way then passes every node of that line with a lower ``depth``.
+    parent links. ``route`` lists, from the node's own place upwards, where its way enters each
+    line, as ``(line, depth, node)``; the way then passes every lower ``depth`` of that line.
     ``endless`` marks the nodes whose way runs into a loop.
 
     In a shallow hierarchy each node is a line of its own. In a deep one that would be quadratic, so
-    the lines are then heavy paths: a route meets at most log2(nodes) of them before any loop.
+    the lines are then heavy paths, of which a route meets at most log2(nodes), and the nodes of a
+    loop are ``merged``: they all have the place of the lowest of them.
     """
     routes = _routes(
         links.selectExpr(
@@ -112,7 +113,22 @@ def find_routes(links: DataFrame) -> DataFrame:
         ),
         max_passes=SHALLOW_PASSES,
     )
-    return _routes(_heavy_paths(links)) if routes is None else routes
+    return _deep_routes(links) if routes is None else routes.withColumn("merged", F.lit(False))
+
+
+def _deep_routes(links: DataFrame) -> DataFrame:
+    loops = find_loops(links)
+    marked = links.join(loops, "node", "left")
+    marked = materialize(skew_join(marked, loops.toDF("parent", "parent_loop"), "parent", "left"))
+    forest = marked.where("loop IS NULL OR loop = node").selectExpr(
+        "node", "if(loop IS NULL, coalesce(parent_loop, parent), NULL) AS parent"
+    )
+    routes = _routes(_heavy_paths(forest)).selectExpr(
+        "node AS stand_in", "route", "element_at(route, -1).line AS root"
+    )
+    routes = flag_matches(routes, loops.selectExpr("loop AS root").distinct(), "endless")
+    nodes = marked.selectExpr("node", "nvl(loop, node) AS stand_in", "loop IS NOT NULL AS merged")
+    return skew_join(nodes, routes, "stand_in").select("node", "route", "endless", "merged")
 
 
 def _routes(places: DataFrame, max_passes: int | None = None) -> DataFrame | None:
@@ -139,25 +155,20 @@ def _routes(places: DataFrame, max_passes: int | None = None) -> DataFrame | Non
         )
         passes += 1
     lines = state.selectExpr("node AS line", "above", "endless")
-    route = F.concat(F.array("place"), "above")
-    # A way along a loop may end by entering, at its top, the line through which it came.
-    without_repeat = F.slice(route, 1, F.size(F.array_distinct(route["line"])))
-    return skew_join(places.select("place", "place.line"), lines, "line").select(
-        "place.node", without_repeat.alias("route"), "endless"
+    return skew_join(places.select("place", "place.line"), lines, "line").selectExpr(
+        "place.node", "array_distinct(array_prepend(above, place)) AS route", "endless"
     )
 
 
-def _heavy_paths(links: DataFrame) -> DataFrame:
+def _heavy_paths(forest: DataFrame) -> DataFrame:
     """Places on lines that run from each node down to its child with the largest subtree."""
-    on_loop = links.join(find_loops(links), "node", "left")
-    forest = on_loop.selectExpr("node", "if(loop IS NULL, parent, NULL) AS parent")
     heirs = (
         forest.where("parent IS NOT NULL")
         .join(subtree_sizes(forest), "node")
         .groupBy("parent")
         .agg(F.max_by("node", F.struct("size", "node")).alias("node"))
     )
-    places = find_roots(links.select("node").join(heirs, "node", "left")).selectExpr(
+    places = find_roots(forest.select("node").join(heirs, "node", "left")).selectExpr(
         "node", "struct(root AS line, depth, node) AS place"
     )
-    return skew_join(links.join(places, "node"), places.toDF("parent", "next"), "parent", "left")
+    return skew_join(forest.join(places, "node"), places.toDF("parent", "next"), "parent", "left")

@@ -24,7 +24,8 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     twins = [f"_other_{key}" for key in keys]
     matches = [f"{key} = {twin}" for key, twin in zip(keys, twins)]
-    matches.append(f"hash({', '.join(keys)}) = hash({', '.join(twins)})")
+    # Hashed as text, because equal numbers of different widths have different hashes.
+    matches.append(f"hash(string({keys[0]})) = hash(string({twins[0]}))")
     renamed = other.withColumnsRenamed(dict(zip(keys, twins)))
     return rows.join(renamed, F.expr(" AND ".join(matches)), how).drop(*twins)
 

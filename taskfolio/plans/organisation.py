@@ -15,7 +15,9 @@ from taskfolio.operators.joins import skew_join
 from taskfolio.operators.ordered import ordered_groups, running_sum
 from taskfolio.plans.staffing import assignments
 from taskfolio.sources.portfolio import Portfolio
-from taskfolio.sources.scratch import materialize
+from taskfolio.sources.scratch import materialize, materialize_measured
+
+_TOTALS = ("subordinate_count", "total_salary", "task_count", "project_count")
 
 
 def _reporting_links(employees: DataFrame) -> DataFrame:
@@ -47,39 +49,70 @@ def manager_org_rollup(portfolio: Portfolio) -> DataFrame:
     lowest of their superiors, and a project only to the lowest superior of any of its workers.
     Running sums up the lines then give every manager's totals, without listing who is under whom.
     """
-    routes = find_routes(_reporting_links(portfolio.employees))
-    entries = routes.select(F.col("node").alias("employee_id"), F.inline("route"))
-    is_own = F.col("node") == F.col("employee_id")
-    entries = materialize(entries.select("employee_id", "line", "depth", is_own.alias("is_own")))
-    superiors = entries.selectExpr("employee_id", "line", "depth - int(is_own) AS depth")
-    superiors = superiors.where("depth >= 0")
-
-    people = superiors.join(portfolio.employees.select("employee_id", "salary"), "employee_id")
+    steps = find_routes(_reporting_links(portfolio.employees)).selectExpr(
+        "node AS employee_id", "merged", "posexplode(route) AS (step, entry)"
+    )
+    entries, seen = materialize_measured(
+        steps.selectExpr("employee_id", "entry.line", "entry.depth", "step = 0 AS own", "merged"),
+        merged=F.count_if("merged"),
+    )
+    superiors = entries.selectExpr(
+        "employee_id", "line", "depth - int(own AND NOT merged) AS depth"
+    ).where("depth >= 0")
+
+    salaries = portfolio.employees.select("employee_id", "salary")
     work = materialize(
         skew_join(assignments(portfolio), superiors, "employee_id")
         .groupBy("line", "depth", "project_id")
-        .agg(F.sum("task_count").alias("task_count"))
+        .agg(F.sum("task_count").alias("task_count"), F.count("*").alias("workers"))
+    )
+    projects = work.groupBy("line", "project_id").agg(
+        F.max("depth").alias("depth"), F.sum("workers").alias("workers")
+    )
+    people = superiors.join(salaries, "employee_id")
+    credits = _tally([people, work.drop("project_id"), projects], "line", "depth")
+    credited = (
+        entries.where("own")
+        .select("line", "depth")
+        .distinct()
+        .join(credits, ["line", "depth"], "left")
+        .select("line", "depth", (-F.col("depth")).alias("height"), *or_zero(*_TOTALS))
     )
-    projects = work.groupBy("line", "project_id").agg(F.max("depth").alias("depth"))
-    credits = (
-        union_all([people, work.drop("project_id"), projects])
-        .groupBy("line", "depth")
+    upwards = ordered_groups(credited, ["line"], ["height"])
+    summed = upwards.add(**{name: running_sum(name) for name in _TOTALS}).rows
+    totals = skew_join(entries.where("own"), summed, ["line", "depth"])
+    if seen["merged"]:
+        totals = _less_own_part(totals, entries.where("merged"), projects, portfolio)
+    return totals.where("subordinate_count > 0").selectExpr("employee_id AS manager_id", *_TOTALS)
+
+
+def _tally(parts: list[DataFrame], *keys: str) -> DataFrame:
+    """``_TOTALS`` of rows that each bring a ``salary``, a ``task_count`` or a ``project_id``."""
+    return (
+        union_all(parts)
+        .groupBy(*keys)
         .agg(
-            F.count("employee_id").alias("subordinate_count"),
+            F.count("salary").alias("subordinate_count"),
             money_sum(F.col("salary")).alias("total_salary"),
             F.sum("task_count").alias("task_count"),
             F.count("project_id").alias("project_count"),
         )
     )
-    totals = credits.columns[2:]
-    credited = (
-        entries.where("is_own")
-        .join(credits, ["line", "depth"], "left")
-        .select("employee_id", "line", (-F.col("depth")).alias("height"), *or_zero(*totals))
+
+
+def _less_own_part(
+    totals: DataFrame, members: DataFrame, projects: DataFrame, portfolio: Portfolio
+) -> DataFrame:
+    """The members of a merged loop share one total. Take from it what each alone brought in."""
+    members = members.select("employee_id", "line")
+    work = skew_join(assignments(portfolio), members, "employee_id")
+    solo = skew_join(work, projects.where("workers = 1"), ["line", "project_id"])
+    salaries = members.join(portfolio.employees, "employee_id")
+    own = _tally([salaries, work.drop("project_id"), solo.drop("task_count")], "employee_id")
+    own = own.select("employee_id", F.struct(*_TOTALS).alias("part"))
+    return totals.join(own, "employee_id", "left").withColumns(
+        {name: F.col(name) - F.zeroifnull(f"part.{name}") for name in _TOTALS}
     )
-    upwards = ordered_groups(credited, ["line"], ["height"])
-    summed = upwards.add(**{name: running_sum(name) for name in totals}).rows
-    return summed.where("subordinate_count > 0").selectExpr("employee_id AS manager_id", *totals)
 
 
 def project_common_manager(portfolio: Portfolio) -> DataFrame:

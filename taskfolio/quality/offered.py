@@ -131,11 +131,12 @@ def _row_fault(field: Column, value: Column) -> Column:
     return faults.fault(rule, field["name"])
 
 
-def offer(rows: DataFrame, table_name: str, batch_id: int, first_row_id: int = 0) -> DataFrame:
+def offer(rows: DataFrame, table_name: str, batch_id: int, first_row_id: int) -> DataFrame:
     """Any DataFrame, typed or all text as from a CSV file, as one batch of offered rows sent now.
 
-    The rows get distinct but not consecutive ids from ``first_row_id`` up. They are written at
-    once, so that a repeated task cannot number them differently.
+    The rows get distinct ids from ``first_row_id`` up, with gaps. Loads skip the batches and rows
+    that they have seen, so choose ids above all earlier ones. The result is written at once, so
+    that a repeated task cannot number the rows differently. Times must be whole seconds.
     """
     literals = [rows[place].cast("string") for place in range(len(rows.columns))]
     return materialize(

@@ -45,7 +45,9 @@ class Report:
 
     ``subjects`` gives rows with a ``subject_id`` and, if names are searched, a ``subject_name``.
     ``lead`` follows the found subjects up to the ``lead_keys`` with which they enter the large
-    tables, and ``rows`` joins those. Both keep the columns they are given.
+    tables, and ``rows`` joins those. Both keep the columns they are given. For example, the
+    subjects of ``company_projects`` are companies, its lead is their staff, and its rows are the
+    projects of the staff's tasks.
     """
 
     name: str

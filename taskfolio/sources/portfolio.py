@@ -5,6 +5,7 @@ An *export* is a folder with one Parquet file or folder per table, named ``<tabl
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 from functools import cache
 from itertools import chain
@@ -49,7 +50,7 @@ class Portfolio:
 
 def export_path(folder: str, name: str) -> str:
     """Where an export keeps the table or feed ``name``."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return posixpath.join(folder, f"{name}.parquet")
 
 
 def read_portfolio(spark: SparkSession, folder: str) -> Portfolio:

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from os import PathLike
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +47,10 @@ class _Listing:
 class TableFolder:
     """The newest version of the tables in ``path``, which need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
-        self._files = Files(spark, path)
-        self.path = self._files.absolute(path)
+        self._files = Files(spark, str(path))
+        self.path = self._files.absolute(str(path))
         self.version = self._newest_version()
         self.notes: dict[str, Any] = {}
         self._listings: dict[str, _Listing] = {}

@@ -16,10 +16,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
-            # Many tiny plans: quick compilation pays off and thorough compilation does not.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
             "spark.sql.shuffle.partitions": "8",
             # Clocks in this zone skipped from 02:00 to 03:00 on 2024-03-10. No result may notice.
             "spark.sql.session.timeZone": "America/New_York",

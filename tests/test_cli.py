@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from taskfolio.catalog import QUERIES
 from taskfolio.cli import main
 from tests.small import delete
 from tests.support import arrow_table, texts
@@ -38,6 +39,21 @@ def test_query(spark, small_export, capsys):
     assert "66.67" in capsys.readouterr().out
 
 
+def test_train_and_score(spark, small_export, tmp_path, capsys):
+    models = str(tmp_path / "models")
+    main(["train", small_export, models, "--known-on", "2025-02-28"])
+    main(["score-tasks", small_export, models])
+    assert "|T3 " in capsys.readouterr().out
+    main(["score-projects", small_export, models])
+    assert "|P3 " in capsys.readouterr().out
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines if line.endswith(".")] == list(QUERIES)
+
+
 def test_an_unknown_report_is_refused_with_the_choices(capsys):
     with pytest.raises(SystemExit):
         main(["report", "no_such_report", "anywhere", "CO1"])

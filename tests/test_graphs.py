@@ -63,13 +63,17 @@ def test_loops_are_named_after_their_lowest_node(links):
 
 def test_routes_stay_short_in_a_deep_hierarchy_and_cover_all_ancestors(links):
     routes = {row.node: row for row in find_routes(links).collect()}
-    at = {row.route[0][:2]: node for node, row in routes.items()}
+    stand_in = {node: row.route[0].node for node, row in routes.items()}
+    at = {row.route[0][:2]: stand_in[node] for node, row in routes.items()}
     for node, way in WAYS.items():
         route = routes[node].route
         passed = [at[entry.line, depth] for entry in route for depth in range(entry.depth, -1, -1)]
-        assert passed == way
+        is_on_loop = PARENTS[way[-1]] == node
+        assert stand_in[node] == (min(way) if is_on_loop else node)
+        assert passed == list(dict.fromkeys(stand_in[above] for above in way))
+        assert routes[node].merged == is_on_loop
         assert routes[node].endless == (PARENTS[way[-1]] is not None)
-        assert routes[node].endless or len(route) <= math.log2(len(PARENTS)) + 1
+        assert len(route) <= math.log2(len(PARENTS)) + 1
 
 
 def test_components_of_long_paths(spark):

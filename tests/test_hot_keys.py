@@ -48,6 +48,11 @@ def test_skew_join_is_split_even_between_aggregates_on_its_key(half_one_key, how
     assert "skew=true" in plan_of(split)
 
 
+def test_skew_join_matches_numbers_of_different_widths(spark):
+    narrow, wide = (frame(spark, f"key {width}", [(7,), (None,)]) for width in ("int", "long"))
+    assert list(bag(skew_join(narrow, wide, "key")).elements()) == [(7,)]
+
+
 @pytest.mark.parametrize("rows_per_sample", [100, 1])
 def test_ordered_groups_spread_a_hot_group(half_one_key, monkeypatch, rows_per_sample):
     monkeypatch.setattr(ordered, "ROWS_PER_SAMPLE", rows_per_sample)

@@ -127,7 +127,8 @@ def test_a_csv_file_is_appended_by_column_name(spark, tables, tmp_path):
     lines = ["company_id,department_name,department_id", "CO10,Quality,D5", "CO2,Sales,D6"]
     (tmp_path / "new.csv").write_text("\n".join(lines))
     rows = spark.read.csv(str(tmp_path / "new.csv"), header=True)
-    inserts.append_batches(offered_rows.offer(rows, "departments", batch_id=1), tables)
+    batch = offered_rows.offer(rows, "departments", batch_id=1, first_row_id=1)
+    inserts.append_batches(batch, tables)
     assert texts(tables.read("departments"))[4:] == ["D5 Quality CO10", "D6 Sales CO2"]
 
 

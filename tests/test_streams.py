@@ -117,6 +117,23 @@ def test_progress_is_current_while_the_stream_keeps_running(small_portfolio, fol
         query.stop()
 
 
+def test_late_changes_complete_and_displace_reopenings(folder, inbox):
+    changes, deliver = inbox
+
+    def reported(seq, day, status):
+        return upsert(seq, task("T1", status=status), datetime(2025, 3, day))
+
+    def reopenings(*new):
+        deliver(*new)
+        monitors.spot_reopened_tasks(changes, folder).awaitTermination()
+        return texts(folder.read(monitors.REOPENINGS), "complete_seq", "reopen_seq")
+
+    assert reopenings(reported(20, 10, "Complete"), reported(25, 18, "Blocked")) == []
+    assert reopenings(reported(40, 11, None)) == ["20 40"]
+    assert reopenings(reported(30, 17, "Queued")) == ["20 30"]
+    assert reopenings(reported(10, 4, "Complete")) == ["10 40", "20 30"]
+
+
 def test_tasks_enter_and_leave_the_watch_list(folder, inbox):
     changes, deliver = inbox
     day = [datetime(2025, 3, 1) + timedelta(days=number) for number in range(20)]
