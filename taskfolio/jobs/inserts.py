@@ -68,12 +68,14 @@ def stage_typed_rows(
     """Write offered rows in their declared types, a table each, without looking at other rows.
 
     Rows that break a row rule go unchanged to ``QUARANTINE``. A table with a column default also
-    gets ``defaulted``, which tells an omitted column from a supplied one.
+    gets ``defaulted``, which tells an omitted column from a supplied one. If ``names`` picks only
+    some tables, rows offered for any other are ignored.
     """
     tables = [TABLES[name] for name in names]
+    if len(tables) < len(TABLES):
+        offered = offered.where(F.col("table_name").isin([table.name for table in tables]))
     with target.new_version() as version:
-        relevant = offered.where(F.col("table_name").isin([table.name for table in tables]))
-        bound = materialize(bind(relevant))
+        bound = materialize(bind(offered))
         for table in tables:
             defaulted = [
                 (~F.array_contains("column_names", field.name)).alias("defaulted")

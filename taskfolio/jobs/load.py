@@ -61,13 +61,13 @@ def adopt(
     with target.new_version() as version:
         version.clear()
         for name in names:
+            rows = read_table(spark, export, name)
             if TABLES[name] in PEOPLE:
-                version.replace(name, with_age(read_table(spark, export, name), as_of))
+                version.replace(name, with_age(rows, as_of))
             elif TABLES[name] is PROJECTS:
-                tasks = read_table(spark, export, "tasks")
-                version.replace(name, with_progress(read_table(spark, export, name), tasks))
+                version.replace(name, with_progress(rows, read_table(spark, export, "tasks")))
             else:
-                version.link(name, export_path(export, name), TABLES[name].export_schema)
+                version.link(name, export_path(export, name), rows.schema)
 
 
 def dump(portfolio: Portfolio, target: TableFolder) -> None:

@@ -39,24 +39,33 @@ def dangling_references(portfolio: Portfolio) -> DataFrame:
 
 def idle_records(portfolio: Portfolio) -> DataFrame:
     """The rows with no task anywhere below them, and how many direct children each has."""
-    return union_all(idle for field in TASKS.references for idle in _idle_above(portfolio, field))
+    idle = []
+    for field in TASKS.references:
+        named = portfolio.tasks.select(field.name).distinct()
+        busy = named.selectExpr("*", "true AS busy", "bigint(NULL) AS child_count")
+        idle += _idle_above(portfolio, field, busy)
+    return union_all(idle)
 
 
-def _idle_above(portfolio: Portfolio, reference: Field | None) -> Iterator[DataFrame]:
-    """Climb from the tasks along one of their references, a table at a time."""
-    children = portfolio.tasks.withColumn("busy", F.lit(True))
-    while reference:
-        table = TABLES[reference.parent]
-        below = children.groupBy(F.col(reference.name).alias(table.key)).agg(
-            F.count("*").alias("child_count"), F.bool_or("busy").alias("busy")
-        )
-        children = portfolio[table.name].join(below, table.key, "left")
-        yield children.where("busy IS NOT TRUE").select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("row_key"),
-            *or_zero("child_count"),
-        )
-        reference = next((field for field in table.references if field.parent != table.name), None)
+def _idle_above(portfolio: Portfolio, reference: Field, below: DataFrame) -> Iterator[DataFrame]:
+    """The idle rows of the table that ``reference`` names, and of the tables above that one.
+
+    ``below`` tells for each referenced key whether it is ``busy``, and its ``child_count``.
+    """
+    table = TABLES[reference.parent]
+    by_key = below.withColumnRenamed(reference.name, table.key)
+    rows = portfolio[table.name].join(by_key, table.key, "left")
+    yield rows.where("busy IS NOT TRUE").select(
+        F.lit(table.name).alias("table_name"),
+        F.col(table.key).alias("row_key"),
+        *or_zero("child_count"),
+    )
+    for upwards in table.references:
+        if upwards.parent != table.name:
+            siblings = rows.groupBy(upwards.name).agg(
+                F.bool_or("busy").alias("busy"), F.count("*").alias("child_count")
+            )
+            yield from _idle_above(portfolio, upwards, siblings)
 
 
 def task_anomalies(portfolio: Portfolio) -> DataFrame:

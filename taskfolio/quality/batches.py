@@ -32,7 +32,8 @@ def judge_batches(bound: DataFrame, stored: Portfolio) -> DataFrame:
     faulty = bound.where(~is_sound()).selectExpr("batch_id", "true AS hopeless").distinct()
     stakes = materialize(union_all([_stakes(links, stored), faulty]))
     losers = find_losers(stakes)
-    broken_links = skew_join(links, lost_stakes(stakes, losers).select(_STAKE), _STAKE)
+    lost = lost_stakes(stakes, losers).select(*_STAKE, "claimed")
+    broken_links = skew_join(links.withColumn("claimed", is_claim()), lost, lost.columns)
     flagged = flag_matches(add_link_faults(bound, broken_links), losers, "rejected")
     return flagged.withColumn("accepted", ~F.col("rejected")).drop("rejected")
 

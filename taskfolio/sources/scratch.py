@@ -8,6 +8,7 @@ which lets Spark decide safely whether to broadcast it.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ from taskfolio.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_first_use = threading.Lock()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -36,7 +38,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    return f"file://{_single_machine_folder().name}"
+    with _first_use:
+        return f"file://{_single_machine_folder().name}"
 
 
 @cache

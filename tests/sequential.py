@@ -1,13 +1,16 @@
 """Multi-row inserts applied one after another in plain Python, to compare the Spark job with."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from taskfolio.crosscheck import duckdb_sql
 from tests.support import duckdb_over
 
 
-def batch_decisions(export) -> list[tuple[int, int, bool]]:
-    """``(batch_id, row_count, accepted)`` for the export's offered rows."""
+def insert_in_turn(export) -> tuple[list[tuple], set[tuple]]:
+    """Each ``(batch_id, row_count, accepted)``, and each broken ``(row_id, rule, column_name)``.
+
+    The latter cover keys, uniqueness and references.
+    """
     tables = duckdb_over(export)
 
     def rows(statement):
@@ -16,22 +19,26 @@ def batch_decisions(export) -> list[tuple[int, int, bool]]:
     taken = {(row["table_name"], "key", row["row_key"]) for row in rows(duckdb_sql("stored_keys"))}
     taken |= {tuple(row.values()) for row in rows(duckdb_sql("stored_contacts"))}
     sound = {row["row_id"] for row in rows(duckdb_sql("sound_offered_rows"))}
-    members, claims, needs = defaultdict(set), defaultdict(list), defaultdict(set)
+    members, claims, needs = defaultdict(set), defaultdict(dict), defaultdict(dict)
     for row in rows("SELECT row_id, batch_id FROM insert_rows"):
         members[row["batch_id"]].add(row["row_id"])
-    for cell in rows(duckdb_sql("offered_cells")):
-        column = "key" if cell["is_key"] else cell["column_name"]
-        if column in ("key", "phone", "email"):
-            claims[cell["batch_id"]].append((cell["table_name"], column, cell["value"]))
-        elif cell["parent"] and cell["value"] is not None:
-            needs[cell["batch_id"]].add((cell["parent"], "key", cell["value"]))
-
-    decisions = []
+    for cell in rows(f"FROM ({duckdb_sql('offered_cells')}) WHERE value IS NOT NULL"):
+        batch, row, name, value = (cell[c] for c in ("batch_id", "row_id", "column_name", "value"))
+        if cell["is_key"]:
+            claims[batch][row, "primary_key", name] = cell["table_name"], "key", value
+        elif name in ("phone", "email"):
+            claims[batch][row, "unique", name] = cell["table_name"], name, value
+        elif cell["parent"]:
+            needs[batch][row, "reference", name] = cell["parent"], "key", value
+
+    decisions, faults = [], set()
     for batch in sorted(members):
-        own = set(claims[batch])
-        is_free = len(own) == len(claims[batch]) and not own & taken
-        accepted = members[batch] <= sound and is_free and needs[batch] - own <= taken
+        own = Counter(claims[batch].values())
+        broken = {link for link, value in claims[batch].items() if own[value] > 1 or value in taken}
+        broken |= {link for link, key in needs[batch].items() if not (key in own or key in taken)}
+        accepted = members[batch] <= sound and not broken
         if accepted:
-            taken |= own
+            taken.update(own)
         decisions.append((batch, len(members[batch]), accepted))
-    return decisions
+        faults |= broken
+    return decisions, faults

@@ -13,7 +13,7 @@ from taskfolio.model import EXPORT_DAY, TABLES
 from taskfolio.quality import offered as offered_rows
 from taskfolio.sources.files import Files
 from tests import small
-from tests.sequential import batch_decisions
+from tests.sequential import insert_in_turn
 from tests.small import customer, delete, employee, offer, project, task, upsert
 from tests.support import bag, table_of, texts, write_export
 
@@ -114,13 +114,21 @@ def _rival_batches():
 
 @pytest.mark.parametrize("source", ["generated", "awkward", "rivals"])
 def test_batch_decisions_equal_those_made_in_turn(
-    spark, data_dir, awkward_export, tmp_path, source
+    spark, data_dir, awkward_export, folder, tmp_path, monkeypatch, source
 ):
     exports = {"generated": str(data_dir / "sf0.001"), "awkward": awkward_export}
     export = exports.get(source) or write_export(tmp_path, _rival_batches())
-    expected = batch_decisions(export)
-    assert {accepted for _, _, accepted in expected} == {True, False}
-    assert bag(queries.append_rows(spark, export)) == Counter(expected)
+    decisions, link_faults = insert_in_turn(export)
+    assert {accepted for _, _, accepted in decisions} == {True, False}
+    monkeypatch.setattr(queries, "trial_folder", lambda spark: folder)
+    assert bag(queries.append_rows(spark, export)) == Counter(decisions)
+
+    faults = folder.read(inserts.REJECTED_BATCHES).selectExpr("row_id", "inline(faults)")
+    of_links = faults.where("rule IN ('primary_key', 'unique', 'reference')")
+    assert bag(of_links) == Counter(link_faults)
+    before = read_portfolio(spark, export)
+    gained = sum(folder.read(name).count() - before[name].count() for name in TABLES)
+    assert gained == sum(row_count for _, row_count, accepted in decisions if accepted)
 
 
 def test_a_csv_file_is_appended_by_column_name(spark, tables, tmp_path):
@@ -158,14 +166,15 @@ def test_staging_defaults_an_omitted_progress_but_not_a_null_one(spark, folder):
         (1, "projects", project("P2", progress=None)),
         (1, "projects", project("P3", progress="999.995")),
         (1, "projects", project("P4", colour="red")),
+        (1, "plans", project("P5")),
     )
-    inserts.stage_typed_rows(offered, folder, ["projects"])
+    inserts.stage_typed_rows(offered, folder)
     typed = texts(
         folder.read("projects"), "project_id", "cost", "start_date", "progress", "defaulted"
     )
     assert typed == ["P1         -0.01 2024-03-10 00:00:00 0.00 True"]
     verdicts = texts(folder.read(inserts.QUARANTINE), "row_id", "verdict")
-    assert verdicts == ["2 not_null", "3 type", "4 shape"]
+    assert verdicts == ["2 not_null", "3 type", "4 shape", "5 shape"]
 
 
 def test_task_logs_may_overlap_and_arrive_out_of_order(spark, tables):
