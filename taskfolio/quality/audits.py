@@ -13,6 +13,7 @@ from taskfolio.model import TABLES, TASKS, Field
 from taskfolio.operators.frames import union_all
 from taskfolio.operators.joins import skew_join, tiled_join
 from taskfolio.operators.ordered import ordered_groups, position
+from taskfolio.plans.derived import all_people
 from taskfolio.plans.staffing import with_project
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
@@ -88,6 +89,30 @@ def task_anomalies(portfolio: Portfolio) -> DataFrame:
     return tasks.select("task_id", found.alias("finding"), "project_id").dropna(subset="finding")
 
 
+def duplicate_people(portfolio: Portfolio) -> DataFrame:
+    """People who registered more than once, which the rules miss if the email differs in case.
+
+    Each row names the ``kept_id`` to merge it into: the lowest id with that email in its table.
+    ``same_birthday`` tells whether the two also agree on the birthday, as one person would.
+    """
+    people = all_people(portfolio, "email", "birthday").where("email != ''")
+    people = people.withColumn("mailbox", F.lower("email"))
+    mailbox = ["table_name", "mailbox"]
+    shared = (
+        people.groupBy(mailbox)
+        .agg(F.min(F.struct("person_id", "birthday")).alias("kept"), F.count("*").alias("people"))
+        .where("people > 1")
+    )
+    repeats = skew_join(people, shared, mailbox).where("person_id != kept.person_id")
+    return repeats.selectExpr(
+        "table_name",
+        "person_id",
+        "email",
+        "kept.person_id AS kept_id",
+        "birthday = kept.birthday AS same_birthday",
+    )
+
+
 def customers_who_are_employees(portfolio: Portfolio) -> DataFrame:
     """Customers and employees who share a phone, or an email in any case.
 

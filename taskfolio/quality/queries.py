@@ -66,6 +66,12 @@ def removal_cascade_plan(spark: SparkSession, folder: str) -> DataFrame:
     return removals.cascade_plan(_requests(spark, folder), read_portfolio(spark, folder))
 
 
+def manager_reassignment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Whom employees should report to so that their managers can be deleted as requested."""
+    employees = read_portfolio(spark, folder).employees
+    return removals.reassignment_plan(_requests(spark, folder), employees)
+
+
 def stored_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored references that name no row."""
     return audits.dangling_references(read_portfolio(spark, folder))
@@ -86,6 +92,11 @@ def task_anomaly_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.task_anomalies(read_portfolio(spark, folder))
 
 
+def duplicate_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and employees who registered twice, with their email in another case."""
+    return audits.duplicate_people(read_portfolio(spark, folder))
+
+
 def customer_employee_matches(spark: SparkSession, folder: str) -> DataFrame:
     """People who are both customer and employee, and their tasks on their own projects."""
     return audits.customers_who_are_employees(read_portfolio(spark, folder))

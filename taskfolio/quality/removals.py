@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from taskfolio.model import KEY_LENGTH, TABLES, Table
 from taskfolio.operators.frames import union_all
 from taskfolio.operators.hierarchy import find_roots
-from taskfolio.operators.joins import skew_join
+from taskfolio.operators.joins import flag_matches, skew_join
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
 
@@ -111,6 +111,25 @@ def judge_removals(requests: DataFrame, portfolio: Portfolio) -> DataFrame:
     return known.select(*requests.columns, outcome.alias("outcome"))
 
 
+def reassignment_plan(requests: DataFrame, employees: DataFrame) -> DataFrame:
+    """A new manager for everyone who stays while their manager's deletion is requested.
+
+    ``new_manager_id`` is the nearest person above who stays. It is null if there is nobody, or if
+    the way up only leads back to the employee.
+    """
+    deletes = requests.where("table_name = 'employees' AND new_key IS NULL")
+    leavers = deletes.selectExpr("row_key AS employee_id").distinct()
+    staff = flag_matches(employees.select("employee_id", "manager_id"), leavers, "leaves")
+    leaving = staff.where("leaves").selectExpr("employee_id AS node", "manager_id AS parent")
+    staying = staff.where("NOT leaves").drop("leaves")
+
+    above = leaving.selectExpr("parent AS node").distinct()
+    successors = above.join(staying.selectExpr("employee_id AS node"), "node")
+    nearest = leaving.join(find_roots(union_all([leaving, successors])), "node", "left")
+    orphans = skew_join(staying, nearest.withColumnRenamed("node", "manager_id"), "manager_id")
+    return orphans.selectExpr(*staying.columns, "nullif(root, employee_id) AS new_manager_id")
+
+
 def cascade_plan(requests: DataFrame, portfolio: Portfolio) -> DataFrame:
     """Every row that the requested deletes would take along, if deletes did cascade.
 

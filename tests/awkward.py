@@ -56,11 +56,15 @@ def tables(seed: int) -> dict[str, list[dict]]:
         for search_by in (["ID", "Name", "id", None] if report == "timeliness_search" else [None])
         for argument in ARGUMENTS
     ]
+    layoffs = [
+        {"request_id": 100 + number, "table_name": "employees", "row_key": f"E{number}"}
+        for number in range(30, 45)
+    ]
     return {
         **stored,
         "task_changes": draw.log([draw.task_change(seq * 7) for seq in range(-20, 260)]),
         "person_changes": draw.log([draw.person_change(seq) for seq in range(80)]),
-        "key_removals": [draw.removal(number) for number in range(70)],
+        "key_removals": [draw.removal(number) for number in range(70)] + layoffs,
         "insert_rows": [draw.offered_row(number) for number in range(500)],
         "report_calls": [
             dict(zip(("call_id", "report", "search_by", "argument"), (number, *call)))
