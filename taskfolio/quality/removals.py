@@ -125,7 +125,8 @@ def reassignment_plan(requests: DataFrame, employees: DataFrame) -> DataFrame:
 
     above = leaving.selectExpr("parent AS node").distinct()
     successors = above.join(staying.selectExpr("employee_id AS node"), "node")
-    nearest = leaving.join(find_roots(union_all([leaving, successors])), "node", "left")
+    links = union_all([leaving.where("parent IS NOT NULL"), successors])
+    nearest = leaving.join(find_roots(links), "node", "left")
     orphans = skew_join(staying, nearest.withColumnRenamed("node", "manager_id"), "manager_id")
     return orphans.selectExpr(*staying.columns, "nullif(root, employee_id) AS new_manager_id")
 
