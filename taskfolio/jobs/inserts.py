@@ -34,10 +34,7 @@ def append_batches(offered: DataFrame, tables: TableFolder) -> None:
         bound = _bind_new(offered, tables, BATCH_LOG, "batch_id")
         if bound is None:
             return
-        judged = judge_batches(bound, Portfolio(tables.read))
-        decisions = judged.groupBy("batch_id").agg(
-            F.count("*").alias("row_count"), F.every("accepted").alias("accepted")
-        )
+        decisions, judged = judge_batches(bound, Portfolio(tables.read))
         version.append(BATCH_LOG, decisions)
         version.append(
             REJECTED_BATCHES, judged.where("NOT accepted").select(*offered.columns, "faults")

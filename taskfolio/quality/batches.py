@@ -22,8 +22,8 @@ from taskfolio.sources.scratch import materialize
 _STAKE = ["batch_id", *VALUE]
 
 
-def judge_batches(bound: DataFrame, stored: Portfolio) -> DataFrame:
-    """Bound rows with all their ``faults`` and whether their batch is ``accepted``.
+def judge_batches(bound: DataFrame, stored: Portfolio) -> tuple[DataFrame, DataFrame]:
+    """Each batch's ``row_count``, and each row's ``faults``, both with whether it is ``accepted``.
 
     Keys, uniqueness and references are judged against the stored rows, the accepted batches with a
     lower ``batch_id``, and all rows of the same batch.
@@ -34,8 +34,13 @@ def judge_batches(bound: DataFrame, stored: Portfolio) -> DataFrame:
     losers = find_losers(stakes)
     lost = lost_stakes(stakes, losers).select(*_STAKE, "claimed")
     broken_links = skew_join(links.withColumn("claimed", is_claim()), lost, lost.columns)
-    flagged = flag_matches(add_link_faults(bound, broken_links), losers, "rejected")
-    return flagged.withColumn("accepted", ~F.col("rejected")).drop("rejected")
+
+    def with_accepted(rows: DataFrame) -> DataFrame:
+        flagged = flag_matches(rows, losers, "rejected")
+        return flagged.withColumn("accepted", ~F.col("rejected")).drop("rejected")
+
+    sizes = bound.groupBy("batch_id").agg(F.count("*").alias("row_count"))
+    return with_accepted(sizes), with_accepted(add_link_faults(bound, broken_links))
 
 
 def _stakes(links: DataFrame, stored: Portfolio) -> DataFrame:
