@@ -99,34 +99,43 @@ def _tokens(vocabulary: Vocabulary) -> pa.Array:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, leaf_characters: int = LEAF_CHARACTERS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    leaf_characters: int = LEAF_CHARACTERS,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``(doc_id, ids)``: exactly the ids that the tokenizer gives for each whole text.
 
-    Only texts longer than ``leaf_characters`` are halved and shuffled. There is one row for each
-    row of ``docs``, also for repeated rows and null ids. A null or empty text has no ids.
+    Only texts longer than ``leaf_characters`` are halved and shuffled. With ``round_trip`` the same
+    workers also add the text that the ids are ``decoded`` to. There is one row for each row of
+    ``docs``, also for repeated rows and null ids. A null or empty text has no ids.
     """
     spark = docs.sparkSession
     expose_package(spark)
-    tree = _Halving(vocabulary, leaf_characters)
-    docs = ids_and_texts(docs)
-    is_long = F.length("text") > leaf_characters
+    tree = Halving(vocabulary, leaf_characters)
+    result = "doc_id long, ids binary" + (", decoded string" if round_trip else "")
+    leaf = "doc_id long, digest string, start long, text string"
 
-    def with_ids(rows: DataFrame, *kept: str) -> DataFrame:
-        def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch["text"]):
-                    ids = vocabulary.encode_all(batch["text"][part]).to_binary()
-                    yield batch[part].select(kept).append_column("ids", ids)
+    def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                ids = vocabulary.encode_all(batch["text"][part])
+                yield batch[part].append_column("ids", ids.to_binary())
 
-        return rows.mapInArrow(encode_batches, rows.select(*kept).schema.toDDL() + ", ids binary")
+    def finished(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
+        rows = rows.select(["doc_id", "ids"])
+        if not round_trip:
+            return rows
+        decoded = vocabulary.decode_all(Ragged.of_binary(rows["ids"], TOKEN_ID))
+        return rows.append_column("decoded", decoded)
 
-    leaves = docs.where(is_long).withColumn("digest", F.md5("text"))
-    leaves = leaves.mapInArrow(tree.split, "doc_id long, digest string, start long, text string")
-    leaves = leaves.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id", "start")
-    joined = with_ids(leaves, *leaves.columns).groupBy("doc_id", "digest")
-    joined = joined.applyInArrow(lambda rows: tree.join(rows), "doc_id long, ids binary")
-    return with_ids(docs.where(~is_long), "doc_id").unionByName(joined)
+    docs, is_long = ids_and_texts(docs), F.length("text") > leaf_characters
+    short = docs.where(~is_long).mapInArrow(lambda batches: map(finished, with_ids(batches)), result)
+    leaves = docs.where(is_long).withColumn("digest", F.md5("text")).mapInArrow(tree.split, leaf)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    leaves = leaves.repartition(partitions, "doc_id", "start")
+    by_text = leaves.mapInArrow(with_ids, f"{leaf}, ids binary").groupBy("doc_id", "digest")
+    return short.union(by_text.applyInArrow(lambda rows: finished(tree.join(rows)), result))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -142,7 +151,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 @dataclass(frozen=True)
-class _Halving:
+class Halving:
     """The tree of halves of a text, which follows from the text alone."""
 
     vocabulary: Vocabulary

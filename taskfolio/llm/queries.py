@@ -82,11 +82,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     vocabulary = bpe.Vocabulary.from_file(WORD_TOKENIZER)
-    return bpe.encode(read_corpus_table(spark, folder), vocabulary).select(
+    return bpe.encode(read_corpus_table(spark, folder), vocabulary, round_trip=True).select(
         "doc_id",
         (F.octet_length("ids") / bpe.TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
