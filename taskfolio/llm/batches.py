@@ -18,12 +18,20 @@ SLICE_BYTES = 4 << 20
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def expose_package(spark: SparkSession) -> None:
-    """Let a local session's Python workers import this package even if it is not installed."""
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready to run this package's Python code on whole texts.
+
+    Arrow batches are limited to ``SLICE_BYTES`` unless the session has a limit of its own, and a
+    local session's workers can import the package even if it is not installed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     if spark.sparkContext.master.startswith("local"):
-        environment = spark.sparkContext.environment
-        paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
+        environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
+        paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), root]
         environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
 
@@ -111,8 +119,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def slices(column: pa.Array) -> Iterator[slice]:
     """Runs of consecutive strings or binaries that hold about ``SLICE_BYTES`` each."""
-    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(), dtype=np.int64)
-    for start, stop in pairwise([*run_starts(ends // SLICE_BYTES).tolist(), len(column)]):
+    sizes = pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
+    parts = np.cumsum(sizes) * round(sizes.sum() / SLICE_BYTES) // (sizes.sum() + 1)
+    for start, stop in pairwise([*run_starts(parts).tolist(), len(column)]):
         yield slice(start, stop)
 
 

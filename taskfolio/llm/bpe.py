@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from taskfolio.llm.batches import Ragged, expose_package, slices
+from taskfolio.llm.batches import Ragged, prepare_session, slices
 from taskfolio.llm.documents import ids_and_texts
 from taskfolio.llm.words import translate_words
 
@@ -111,7 +111,7 @@ def encode(
     ``docs``, also for repeated rows and null ids. A null or empty text has no ids.
     """
     spark = docs.sparkSession
-    expose_package(spark)
+    prepare_session(spark)
     tree = Halving(vocabulary, leaf_characters)
     result = "doc_id long, ids binary" + (", decoded string" if round_trip else "")
     leaf = "doc_id long, digest string, start long, text string"

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskfolio.llm.batches import Ragged, expose_package, slices
+from taskfolio.llm.batches import Ragged, prepare_session, slices
 from taskfolio.llm.words import translate_words, word_hashes
 
 GRAM_WORDS = 3
@@ -78,7 +78,7 @@ def scan_licenses(
     good ones the earlier template's. There is one row for each row of ``docs``, also for repeated
     rows and null ids. A null or empty text has no matches.
     """
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     index = _Index(common_templates() if templates is None else templates, min_coverage)
 
     @F.arrow_udf("array<struct<license: string, start: long, end: long, coverage: double>>")

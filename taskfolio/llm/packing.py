@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskfolio.llm.batches import Ragged, expose_package, ranges, slices
+from taskfolio.llm.batches import Ragged, prepare_session, ranges, slices
 from taskfolio.llm.bpe import Vocabulary
 from taskfolio.llm.documents import ids_and_texts
 from taskfolio.operators.frames import union_all
@@ -41,7 +41,7 @@ def cut_into_pieces(
     all later ones are full. A null or empty text is just ``end_id``. Each row of ``docs`` is cut on
     its own, also if it is repeated or has a null id.
     """
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     def pieces_of(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         ids = vocabulary.encode_all(texts)
@@ -73,7 +73,7 @@ def pack(
     and one that is null or not from 1 to ``capacity`` is an error. Other columns are kept, except
     the two that are added. No task holds more than about ``group_pieces`` lengths.
     """
-    expose_package(pieces.sparkSession)
+    prepare_session(pieces.sparkSession)
     fits = F.col("length").between(1, capacity)
     length = F.when(fits, F.col("length")).otherwise(F.raise_error(f"A length is not in 1..{capacity}."))
     # The numbers are written out before they are used, so that a repeated task cannot change them.

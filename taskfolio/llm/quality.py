@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from taskfolio.llm.additive_model import AdditiveModel, fit_additive_model
-from taskfolio.llm.batches import Ragged, expose_package, run_starts, slices
+from taskfolio.llm.batches import Ragged, prepare_session, run_starts, slices
 from taskfolio.llm.documents import labelled_sample
 from taskfolio.llm.words import translate_words
 
@@ -56,7 +56,7 @@ def train_quality_model(
     Executors measure a sample of at most ``max_examples`` labelled documents, and only their
     ``FEATURES`` are collected. Null labels are ignored, and a repeated document counts once.
     """
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     @F.arrow_udf("array<double>")
     def features_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,7 +85,7 @@ def quality_score(text: Column | str, model: AdditiveModel) -> Column:
 
 def score_documents(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """``(doc_id, score)`` for each row of ``docs``, also for repeated rows and null ids."""
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     return docs.select("doc_id", quality_score("text", model).alias("score"))
 
 
@@ -94,7 +94,7 @@ def drop_low_quality(docs: DataFrame, model: AdditiveModel, min_score: float = M
 
     A model that has not seen both good and bad examples cannot tell them apart, and drops nothing.
     """
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     return docs.where(quality_score("text", model) >= min_score) if model.terms else docs
 
 

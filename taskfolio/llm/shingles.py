@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from taskfolio.llm.batches import (
     Ragged,
-    expose_package,
     parcels,
+    prepare_session,
     run_starts,
     scramble,
     slices,
@@ -55,7 +55,7 @@ def weighted_shingles(
     document is left out if less than ``min_shared`` of its weight lies on the others.
     """
     spark = docs.sparkSession
-    expose_package(spark)
+    prepare_session(spark)
     docs = ids_and_texts(docs).where("doc_id IS NOT NULL")
     documents, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shingles = documents + (size or 0) / _BYTES_PER_WORD

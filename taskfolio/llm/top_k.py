@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taskfolio.llm.batches import expose_package
+from taskfolio.llm.batches import prepare_session
 from taskfolio.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from taskfolio.sources.scratch import materialize_measured
 
@@ -49,7 +49,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = data.sparkSession
-    expose_package(spark)
+    prepare_session(spark)
     queries, query_blocks = _in_blocks(queries, "query_block", block_rows)
     data, data_blocks = _in_blocks(data, "data_block", block_rows)
     # A stated number of partitions keeps adaptive execution from merging small but busy tiles.

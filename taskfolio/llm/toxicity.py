@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskfolio.llm.additive_model import logistic
-from taskfolio.llm.batches import Ragged, expose_package, ranges, slices
+from taskfolio.llm.batches import Ragged, prepare_session, ranges, slices
 from taskfolio.llm.documents import labelled_sample
 from taskfolio.llm.transducers import Symbol, clause_grammar
 from taskfolio.llm.words import translate_words
@@ -121,7 +121,7 @@ def train_toxicity_model(
     At most ``max_examples`` labelled documents are used. Null labels are ignored, and unless both
     labels occur the result is the default model.
     """
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     sample = labelled_sample(docs, labels, max_examples)
     model = ToxicityModel(_learn_insults(sample))
 
@@ -153,7 +153,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel = ToxicityModel()) -
 
 def score_documents(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """``(doc_id, score)`` for each row of ``docs``, also for repeated rows and null ids."""
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     return docs.select("doc_id", toxicity_score("text", model).alias("score"))
 
 

@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_digest
 
 from taskfolio.llm.batches import Ragged
@@ -14,7 +15,7 @@ from taskfolio.llm.batches import Ragged
 Translation = Callable[[list[str]], Iterable[bytes]]
 """Gives, for each piece of text, the bytes of the values that it stands for. It must be hashable."""
 
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 350_000
 LONGEST_REMEMBERED_PIECE = 48
 
 
@@ -24,10 +25,7 @@ def translate_words(texts: pa.Array, translation: Translation, dtype: np.dtype |
     A piece is mostly one word with the white space before it, but may be several words or none.
     """
     pieces, first_pieces = _cut_before_spaces(texts)
-    coded = pieces.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    values = pa.array(_recall(translation, distinct), pa.large_binary()).take(coded.indices)
-    by_piece = Ragged.of_binary(values, dtype)
+    by_piece = Ragged.of_binary(_memory_of(translation).translate(pieces), dtype)
     return Ragged(by_piece.values, by_piece.offsets[first_pieces])
 
 
@@ -50,21 +48,27 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return Ragged(data, cuts).to_binary().view(pa.string()), np.searchsorted(cuts, offsets)
 
 
+class _Memory:
+    """The first ``REMEMBERED_PIECES`` short pieces and their values. Common words come early."""
+
+    def __init__(self, translation: Translation):
+        self._translation = translation
+        self._pieces, self._values = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def translate(self, pieces: pa.Array) -> pa.Array:
+        known = len(self._pieces)
+        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        new = coded.dictionary[known:]
+        translated = self._translation(new.to_numpy(zero_copy_only=False).tolist())
+        values = pa.concat_arrays([self._values, pa.array(translated, pa.large_binary())])
+        if known < REMEMBERED_PIECES:
+            short = pc.less_equal(pc.binary_length(coded.dictionary), LONGEST_REMEMBERED_PIECE)
+            self._pieces = coded.dictionary.filter(short)[:REMEMBERED_PIECES]
+            self._values = values.filter(short)[:REMEMBERED_PIECES]
+        return values.take(coded.indices[known:])
+
+
 @lru_cache(maxsize=1)
-def _memory_of(translation: Translation) -> dict[str, bytes]:
+def _memory_of(translation: Translation) -> _Memory:
     """What this worker remembers between tasks, for the latest translation only."""
-    return {}
-
-
-def _recall(translation: Translation, pieces: list[str]) -> list[bytes]:
-    memory = _memory_of(translation)
-    values = list(map(memory.get, pieces))
-    unknown = [place for place, value in enumerate(values) if value is None]
-    # The latest arrivals make room, since common words were met long ago.
-    while len(memory) > REMEMBERED_PIECES:
-        memory.popitem()
-    for place, value in zip(unknown, translation([pieces[place] for place in unknown])):
-        values[place] = value
-        if len(pieces[place]) <= LONGEST_REMEMBERED_PIECE:
-            memory[pieces[place]] = value
-    return values
+    return _Memory(translation)
