@@ -80,7 +80,8 @@ def weighted_shingles(
         .cogroup(salted.groupBy("address"))
         .applyInArrow(lambda left, right: corpus.look_up(left, right), f"{posting}, frequency binary")
     )
-    return answers.groupBy("address").applyInArrow(
+    # Written first, so that the much larger shuffle of all postings can be released.
+    return materialize(answers).groupBy("address").applyInArrow(
         lambda rows: corpus.weigh(rows), "doc_id long, shingles binary, weights binary"
     )
 
