@@ -22,14 +22,16 @@ from taskfolio.llm.batches import Ragged, prepare_session, ranges, slices
 from taskfolio.llm.documents import labelled_sample
 from taskfolio.llm.transducers import Symbol, clause_grammar
 from taskfolio.llm.words import translate_words
-from taskfolio.sources.scratch import materialize_measured
+from taskfolio.operators.joins import skew_join
+from taskfolio.sources.scratch import materialize, materialize_measured
 
 MAX_EXAMPLES = 30_000
 
-STEM_LETTERS = range(4, 9)
-"""A learned insult is a whole word, or a stem of so many letters that stands for any ending."""
+STEM_LETTERS = range(8, 2, -1)
+"""The lengths of the beginnings by which related words are recognised, the longest first."""
 
-MIN_PRECISION = 0.95
+MIN_WORD_PRECISION = 0.95
+MIN_STEM_PRECISION = 0.5
 
 # The lexicon before any learning, in English, German, French and Spanish.
 _WORD_LISTS = {
@@ -70,47 +72,58 @@ _SYMBOLS["\n"] = Symbol.END
 _TOKEN = re.compile(r"""[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n"“”„«»]""")
 _WORD_IN_JAVA = r"\p{L}++(?:'\p{L}++)?"
 _WHOLE = "$"
+_READING = np.dtype([("symbol", "u1"), ("percent", "u1")])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``insults`` are learned stems, and words followed by ``$``. The default needs no labels.
+    """A learned lexicon and curve. The default needs no labels.
 
-    ``curve`` has the log-odds of a text without attacks, and what the logarithms of its clauses'
-    weight, in total and per hundred words, add to them.
+    ``insults`` weighs whole words, written with a final ``$``, and stems, which stand for all other
+    endings, from 0 to 1. ``curve`` has the log-odds of a text without attacks, and what the
+    logarithms of its clauses' weight, in total and per hundred words, add to them.
     """
 
-    insults: frozenset[str] = frozenset()
+    insults: frozenset[tuple[str, float]] = frozenset()
     curve: tuple[float, float, float] = (-4.0, 4.0, 0.2)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text, the three numbers that ``curve`` multiplies."""
-        tokens = translate_words(texts, self, np.uint8)
-        symbols = np.insert(tokens.values, tokens.offsets[1:], Symbol.END)
+        tokens = translate_words(texts, self, _READING)
+        readings = np.insert(tokens.values, tokens.offsets[1:], (Symbol.END, 100))
+        symbols = readings["symbol"]
         clauses = Ragged(symbols, np.append(0, np.flatnonzero(symbols == Symbol.END) + 1))
         # No other symbol leads to an attack, so the other clauses weigh nothing.
         suspect = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.VIOLENCE))
         suspect = np.unique(np.searchsorted(clauses.offsets, suspect, side="right") - 1)
         starts, lengths = clauses.offsets[suspect], clauses.lengths[suspect]
 
-        written, weights = clause_grammar().run(symbols[ranges(starts, lengths)])
-        attacks = Ragged.of_lengths(written, lengths).sums(weights * (written == Symbol.ATTACK))
+        read = Ragged.of_lengths(readings[ranges(starts, lengths)], lengths)
+        written, weights = clause_grammar().run(read.values["symbol"])
+        attacks = read.sums(weights * (written == Symbol.ATTACK) * read.values["percent"] / 100)
         owners = np.searchsorted(np.cumsum(tokens.lengths + 1), starts, side="right")
         totals = np.bincount(owners, attacks * weights[written == Symbol.END], len(texts))
         density = 100 * totals / np.maximum(tokens.lengths, 1)
         return np.column_stack([np.ones(len(texts)), np.log1p(totals), np.log1p(density)])
 
     def __call__(self, pieces: list[str]) -> Iterator[bytes]:
-        """The lexicon: the symbols of each piece of text."""
-        for piece in pieces:
-            yield bytes(map(self._symbol, _TOKEN.findall(piece.lower().replace("’", "'"))))
+        """The lexicon: the symbol and the weight of each token of each piece of text."""
+        insults = {
+            form: bytes([Symbol.INSULT if weight else Symbol.WORD, round(100 * weight)])
+            for form, weight in self.insults
+        }
+        known = insults | {word + _WHOLE: bytes([symbol, 100]) for word, symbol in _SYMBOLS.items()}
+        shortest, plain = STEM_LETTERS[-1], bytes([Symbol.WORD, 100])
+        beginnings = {form[:shortest] for form in insults}
+
+        def by_stem(token: str) -> bytes:
+            if token[:shortest] not in beginnings:
+                return plain
+            return next(filter(None, (insults.get(token[:n]) for n in STEM_LETTERS)), plain)
 
-    def _symbol(self, token: str) -> Symbol:
-        if token in _SYMBOLS:
-            return _SYMBOLS[token]
-        word = token + _WHOLE
-        harmless = self.insults.isdisjoint([word, *[word[:letters] for letters in STEM_LETTERS]])
-        return Symbol.WORD if harmless else Symbol.INSULT
+        for piece in pieces:
+            tokens = _TOKEN.findall(piece.lower().replace("’", "'"))
+            yield b"".join([known.get(token + _WHOLE) or by_stem(token) for token in tokens])
 
 
 def train_toxicity_model(
@@ -157,31 +170,52 @@ def score_documents(docs: DataFrame, model: ToxicityModel = ToxicityModel()) ->
     return docs.select("doc_id", toxicity_score("text", model).alias("score"))
 
 
-def _learn_insults(sample: DataFrame) -> frozenset[str]:
-    """The stems that toxic texts use, and clean ones do not, more often than chance explains.
+def _word_uses(sample: DataFrame) -> DataFrame:
+    """``(word, uses, toxic)``: how often all texts, and the toxic ones, use each word.
 
     Uses in toxic texts count once for each pair of neighbouring words, so that the words of one
     much-copied text do not all look like insults.
     """
     text = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
-    texts = sample.select("label", F.regexp_extract_all(text, F.lit(_WORD_IN_JAVA), 0).alias("words"))
-    in_context = "(word, i) -> struct(word, xxhash64(get(words, i - 1), get(words, i + 1)) AS context)"
-    toxic = texts.where("label = 1").selectExpr(f"inline(transform(words, {in_context}))").distinct()
+    texts = sample.withColumn("words", F.regexp_extract_all(text, F.lit(_WORD_IN_JAVA), 0))
+    in_context = "(word, i) -> struct(word, xxhash64(get(words, i - 1), get(words, i + 1)))"
+    toxic = texts.where("label = 1").selectExpr(f"inline(transform(words, {in_context}))")
     clean = texts.where("label = 0").selectExpr("explode(words) AS word", "0 AS toxic")
-    uses = toxic.selectExpr("word", "1 AS toxic").union(clean).groupBy("word")
-    uses = uses.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("uses"))
-    uses, seen = materialize_measured(uses, words=F.count("*"), toxic=F.sum("toxic"), uses=F.sum("uses"))
-    if not seen["toxic"] or seen["toxic"] == seen["uses"]:
-        return frozenset()
+    uses = toxic.distinct().selectExpr("word", "1 AS toxic").union(clean)
+    return uses.groupBy("word").agg(F.count("*").alias("uses"), F.sum("toxic").alias("toxic"))
+
 
-    word = F.concat("word", F.lit(_WHOLE))
-    forms = F.array_distinct(F.array(word, *[F.left(word, F.lit(n)) for n in STEM_LETTERS]))
-    stems = uses.withColumn("stem", F.explode(forms)).groupBy("stem")
-    stems = stems.agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
-    # So many toxic uses in a row are expected of fewer than one in a hundred vocabularies.
-    enough = log(100 * seen["words"]) / log(seen["uses"] / seen["toxic"])
-    telling = stems.where((F.col("toxic") >= enough) & (F.col("toxic") >= MIN_PRECISION * F.col("uses")))
-    return frozenset(stem for (stem,) in telling.select("stem").collect())
+def _learn_insults(sample: DataFrame) -> frozenset[tuple[str, float]]:
+    """The words that toxic texts use and clean ones do not, more often than chance explains.
+
+    Words too rare to show that alone can show it together, by a common stem. The stem then stands
+    for endings that the sample has once or never, weighted by how toxic the former are.
+    """
+    words, seen = materialize_measured(
+        _word_uses(sample), words=F.count("*"), rate=F.sum("toxic") / F.sum("uses")
+    )
+    if (rate := seen["rate"]) in (None, 0, 1):
+        return frozenset()
+    toxic, clean, share = F.col("toxic"), F.expr("uses - toxic"), F.try_divide("toxic", "uses")
+    surprise = toxic * F.ln(share / rate) + F.zeroifnull(clean * F.ln((1 - share) / (1 - rate)))
+
+    beginnings = F.array_distinct(F.array([F.left("word", F.lit(n)) for n in STEM_LETTERS]))
+    stemmed = words.withColumn("stem", F.explode(beginnings))
+    # A stem must tell without its most toxic word, or one insult would taint all that begin alike.
+    stems = stemmed.groupBy("stem").agg(
+        F.expr("sum(uses) - max(struct(toxic, uses)).uses AS uses"),
+        F.expr("sum(toxic) - max(toxic) AS toxic"),
+        F.expr("count_if(uses = 1 AND toxic = 1) / (count_if(uses = 1) + 1) AS rare_share"),
+    )
+    telling = (share >= MIN_STEM_PRECISION) & (surprise >= log(10 * seen["words"]))
+    stems = materialize(stems.where(telling & (share > rate)))
+
+    is_insult = share >= MIN_WORD_PRECISION
+    alone = words.where(is_insult & (surprise >= log(seen["words"])))
+    related = skew_join(stemmed.where("uses > 1"), stems.select("stem"), "stem").drop("stem")
+    whole = alone.union(related).select(F.concat("word", F.lit(_WHOLE)), is_insult.cast("double"))
+    unseen = stems.select("stem", F.greatest((F.col("rare_share") - rate) / (1 - rate), F.lit(0)))
+    return frozenset(map(tuple, whole.union(unseen).collect()))
 
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray, default: tuple[float, ...]) -> tuple[float, ...]:
