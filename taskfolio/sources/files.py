@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,8 @@ class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, location: str) -> str:
@@ -39,6 +41,23 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self, location: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(location)).getLength()
+
+    def parquet_columns(self, location: str) -> list[str]:
+        """The columns of a Parquet file, or of one file in a folder; none if there is no file."""
+        files = self._system.listFiles(self._path(location), False) if self.exists(location) else None
+        while files and files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+                reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                with closing(reader.open(source.fromStatus(file, self._system.getConf()))) as opened:
+                    fields = opened.getFileMetaData().getSchema().getFields()
+                return [fields.get(place).getName() for place in range(fields.size())]
+        return []
+
     def read_text(self, location: str) -> str:
         stream = self._system.open(self._path(location))
         try:

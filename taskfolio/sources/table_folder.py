@@ -16,13 +16,14 @@ import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import asdict, dataclass, replace
 from os import PathLike
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from taskfolio.operators.frames import empty_frame, latest_per_key, union_all
 from taskfolio.operators.parallel import JobPool
@@ -30,14 +31,15 @@ from taskfolio.sources.files import Files, glob_escape
 from taskfolio.sources.scratch import fresh_folder, scratch_scope
 
 MAX_PARTS = 16
-"""A table that reaches this many parts has its additions folded into one at the next write."""
+"""A table that reaches this many parts has its newest ones folded into one at the next write."""
 
 _PART_NAME = re.compile(r"(\d{10})-[0-9a-f]{12}")
+_REMOVED = "_removed"
 
 
 @dataclass(frozen=True)
 class _Listing:
-    """Where a table's rows lie. With a ``key``, a later part's row replaces an earlier part's."""
+    """Where a table's rows lie. With a ``key``, a later row replaces or removes an earlier one."""
 
     schema: dict
     parts: Sequence[str] = ()
@@ -54,6 +56,7 @@ class TableFolder:
         self.version = self._newest_version()
         self.notes: dict[str, Any] = {}
         self._listings: dict[str, _Listing] = {}
+        self._is_private = False
         if self.version:
             saved = json.loads(self._files.read_text(self._version_file(self.version)))
             self.notes = saved["notes"]
@@ -81,10 +84,15 @@ class TableFolder:
             draft = Draft(self, pool, {**self.notes, **notes})
             yield draft
             listings = draft.finish()
-        tables = {name: asdict(listing) for name, listing in listings.items()}
-        content = json.dumps({"notes": draft.notes, "tables": tables}, indent=1)
-        self._files.create_text(self._version_file(self.version + 1), content)
-        self.version, self.notes, self._listings = self.version + 1, draft.notes, listings
+        self._publish(draft.notes, listings)
+
+    @contextmanager
+    def as_one_version(self) -> Iterator[TableFolder]:
+        """A view for several jobs in turn, whose work is published together if all succeed."""
+        view = copy(self)
+        view._is_private = True
+        yield view
+        self._publish(view.notes, view._listings)
 
     def superseded(self) -> list[str]:
         """Data folders of earlier runs that are no longer used, for a retention policy."""
@@ -99,6 +107,14 @@ class TableFolder:
             and f"{name}/{part}" not in used
         ]
 
+    def _publish(self, notes: dict[str, Any], listings: dict[str, _Listing]) -> None:
+        if not self._is_private:
+            tables = {name: asdict(listing) for name, listing in listings.items()}
+            content = json.dumps({"notes": notes, "tables": tables}, indent=1)
+            self._files.create_text(self._version_file(self.version + 1), content)
+            self.version += 1
+        self.notes, self._listings = notes, listings
+
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
 
@@ -106,16 +122,32 @@ class TableFolder:
         name = self._files.last_name(f"{glob_escape(self.path)}/_versions/*.json")
         return int(name.removesuffix(".json")) if name else 0
 
+    def _location(self, part: str) -> str:
+        return part if ":/" in part else f"{self.path}/{part}"
+
     def _scan(self, listing: _Listing) -> DataFrame:
         schema = StructType.fromJson(listing.schema)
         reader = self.spark.read.schema(schema)
-        paths = [part if ":/" in part else f"{self.path}/{part}" for part in listing.parts]
-        if not listing.key or len(paths) == 1:
-            return reader.parquet(*paths).select(schema.names)
-        first, *later = [reader.parquet(path) for path in paths]
-        recent = _last_wins(later, listing.key)
-        kept = first.join(recent, list(listing.key), "left_anti")
-        return kept.unionByName(recent).select(schema.names)
+        if not listing.key or len(listing.parts) == 1:
+            return reader.parquet(*map(self._location, listing.parts)).select(schema.names)
+        first = reader.parquet(self._location(listing.parts[0]))
+        recent = _last_wins(self._additions(listing, since=1), listing.key)
+        kept = first.join(recent, list(listing.key), "left_anti").select(schema.names)
+        return kept.union(recent.where(F.isnull(_REMOVED)).select(schema.names))
+
+    def _additions(self, listing: _Listing, since: int) -> list[DataFrame]:
+        """The parts from number ``since`` on, with their marks for removed rows."""
+        fields = [*StructType.fromJson(listing.schema), StructField(_REMOVED, BooleanType())]
+        reader = self.spark.read.schema(StructType(fields))
+        return [reader.parquet(self._location(part)) for part in listing.parts[since:]]
+
+    def _first_to_fold(self, listing: _Listing) -> int:
+        """A part is folded only into as much newer data, so each row is rewritten just a few times."""
+        sizes = [self._files.size(self._location(part)) for part in listing.parts[1:]]
+        first = len(sizes) - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return first + 1
 
 
 class Draft:
@@ -140,9 +172,14 @@ class Draft:
         """Add ``rows`` to the table without rewriting it."""
         self._add(name, rows, key=())
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add ``rows``, one per ``key``, in place of the table's rows that have the same key."""
-        self._add(name, rows, key)
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
+    ) -> None:
+        """Add ``rows``, one per ``key``, in place of the table's rows that have the same key.
+
+        The rows with the ``removed`` keys, which must be other keys, go.
+        """
+        self._add(name, rows, key, removed)
 
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Make the Parquet files at ``path`` the table. They are not copied and must stay there."""
@@ -161,14 +198,19 @@ class Draft:
             write.result()
         return self._listings
 
-    def _add(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def _add(
+        self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
+    ) -> None:
         listing = self._listings.get(name) or _Listing(rows.schema.jsonValue())
         listing = replace(listing, key=key or listing.key)
         rows = rows.to(StructType.fromJson(listing.schema).toNullable())
+        if removed is not None and listing.parts:
+            rows = union_all([rows, removed.select(*key, F.lit(True).alias(_REMOVED))])
         if len(listing.parts) >= MAX_PARTS:
-            added = [self._folder._scan(replace(listing, parts=listing.parts[1:])), rows]
+            first = self._folder._first_to_fold(listing)
+            added = [*self._folder._additions(listing, since=first), rows]
             rows = _last_wins(added, listing.key) if listing.key else union_all(added)
-            listing = replace(listing, parts=listing.parts[:1])
+            listing = replace(listing, parts=listing.parts[:first])
         self._write(name, rows, listing)
 
     def _write(
