@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 TILE_ROWS = 512
 
+_BITMAP_BITS = 32_768
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -30,6 +32,26 @@ def skew_join(
     return rows.join(renamed, F.expr(" AND ".join(matches)), how).drop(*twins)
 
 
+def narrowed(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
+    """``rows`` less most of those whose ``on`` is not in ``other``, dropped as they are scanned.
+
+    How many keys ``other`` has is known only once it runs, too late to broadcast it instead of
+    shuffling all ``rows``. So its keys are hashed into a bitmap of fixed size. Few keys leave few
+    rows, and very many leave all of them.
+    """
+    # With the name in the hash, two nested bitmaps differ even when both turn out empty. Otherwise
+    # Spark reuses the outer one's stage for the inner one, and its plan becomes a cycle.
+    bit = F.pmod(F.hash(on, F.lit(on)), _BITMAP_BITS)
+    bitmap = other.agg(F.bitmap_construct_agg(bit)).scalar()
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return rows.where(F.getbit(byte, bit % 8) == 1)
+
+
+def lookup_join(rows: DataFrame, found: DataFrame, on: str) -> DataFrame:
+    """Inner ``skew_join`` of a large table to the result of a search, which may be any size."""
+    return skew_join(narrowed(rows, found, on), found, on)
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """``rows`` with a boolean ``flag``: whether their values are among the distinct ``keys``."""
     joined = skew_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
@@ -59,8 +81,30 @@ def tiled_join(
             *rows.columns, own_band.alias(f"_{side}"), every_opposite_band.alias(f"_{opposite}")
         )
 
+    joined = _join_tiles(tiled(left, "left", "right"), tiled(right, "right", "left"), keys)
+    return joined.drop("_left", "_right")
+
+
+def tiled_pairs(
+    rows: DataFrame, on: Sequence[str], member: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Each two distinct ``member`` values of a key once, as ``lower`` and ``higher``.
+
+    Like ``tiled_join`` of ``rows`` with themselves, but two bands meet in only one order.
+    """
+    keys = list(on)
+    bands = rows.groupBy(keys).agg(F.ceil(F.count("*") / tile_rows).alias("_bands"))
+    band = F.pmod(F.xxhash64(member), F.col("_bands"))
+    banded = skew_join(rows, bands, keys).withColumn("_band", band)
+    later, earlier = "explode(sequence(_band, _bands - 1))", "explode(sequence(0, _band))"
+    left = banded.selectExpr(*keys, f"{member} AS one", "_band AS _left", f"{later} AS _right")
+    right = banded.selectExpr(*keys, f"{member} AS other", f"{earlier} AS _left", "_band AS _right")
+    pairs = _join_tiles(left, right, keys).where("_left < _right OR one < other")
+    return pairs.selectExpr(*keys, "least(one, other) AS lower", "greatest(one, other) AS higher")
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     tile = [*keys, "_left", "_right"]
     # With a stated number of partitions, adaptive execution cannot merge the small tiles again.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = tiled(left, "left", "right").repartition(partitions, *tile)
-    return spread.join(tiled(right, "right", "left"), tile).drop("_left", "_right")
+    return left.repartition(partitions, *tile).join(right, tile)

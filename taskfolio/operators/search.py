@@ -1,11 +1,11 @@
-"""Answering many id-or-name searches with one equi-join.
+"""Answering many id-or-name searches with equi-joins.
 
 Testing every search against every name is a cross join. Instead each search is filed under one
 *term* that any match must contain, each subject offers all its terms, and only subjects and
 searches that share a term are compared. No match is missed, and either side may be of any size.
 
-A term is a text and a width: the whole id, or a piece of the name of width 3, 1 or 0. The narrow
-ones serve patterns that have no three literal characters in a row.
+A term is a piece of the name of width 3, 1 or 0. The narrow ones serve patterns that have no three
+literal characters in a row, and subjects offer only the widths that some search uses.
 """
 
 from __future__ import annotations
@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskfolio.functions.text import search_pattern
+from taskfolio.operators.joins import skew_join
 
-_WHOLE_ID = -1
 _LITERAL_RUN = r"(?s)(?:\\.|[^%_\\])++"
-_TERM = ["_width", "_text"]
+_TERM = ["_text", "_width"]
+
+
+def match_ids(subjects: DataFrame, searches: DataFrame) -> DataFrame:
+    """``match_searches`` for searches that give only a ``wanted_id``."""
+    return subjects.join(searches, F.col("subject_id") == F.col("wanted_id"))
 
 
 def match_searches(subjects: DataFrame, searches: DataFrame) -> DataFrame:
@@ -26,25 +31,25 @@ def match_searches(subjects: DataFrame, searches: DataFrame) -> DataFrame:
     ``subjects`` has ``subject_id`` and ``subject_name``. ``searches`` has ``wanted_id``, compared
     exactly, and ``wanted_name``, compared as by ``name_matches``; either may be null.
     """
-    candidates = _offered_terms(subjects).join(_filed_terms(searches), _TERM)
+    filed = _filed_terms(searches.where("wanted_name IS NOT NULL"))
+    widths = filed.agg(F.collect_set("_width")).scalar()
     # Each match counts once: by id if the id matches, else at the term's first place in the name.
     # LIKE compiles its pattern for every row, so it is left for patterns with inner wildcards.
-    found = candidates.where(
-        f"""CASE WHEN subject_id = wanted_id THEN _width = {_WHOLE_ID} ELSE
-            contains(_name, _literal)
-            AND (_width = 0 OR instr(_name, _text) = _start)
-            AND (_pattern = '%' || _literal || '%' OR _name LIKE _pattern)
-        END"""
+    by_name = skew_join(_offered_terms(subjects, widths), filed, _TERM).where(
+        """(subject_id = wanted_id) IS NOT TRUE
+        AND contains(_name, _literal)
+        AND (_pattern = '%' || _literal || '%' OR _name LIKE _pattern)
+        AND (_literal = '' OR instr(_name, _text) = _start)"""
     )
-    return found.select(*subjects.columns, *searches.columns)
+    by_id = match_ids(subjects, searches)
+    return by_id.union(by_name.select(by_id.columns))
 
 
 def _filed_terms(searches: DataFrame) -> DataFrame:
     patterns = searches.withColumn("_pattern", search_pattern(F.col("wanted_name")))
     width = "if(length(_literal) >= 3, 3, least(length(_literal), 1))"
     return patterns.withColumn("_literal", _longest_literal(F.col("_pattern"))).selectExpr(
-        "*",
-        f"stack(2, {_WHOLE_ID}, wanted_id, {width}, left(_literal, {width})) AS (_width, _text)",
+        "*", f"stack(1, {width}, left(_literal, {width})) AS (_width, _text)"
     )
 
 
@@ -58,14 +63,14 @@ def _longest_literal(pattern: Column) -> Column:
     )
 
 
-def _offered_terms(subjects: DataFrame) -> DataFrame:
-    """Two terms for each place in the name; place 0 stands for the id and the empty piece."""
+def _offered_terms(subjects: DataFrame, widths: Column) -> DataFrame:
+    """A term of each width at each place in the name, but the empty term only once."""
+    places = "if(_width = 0, 1, greatest(length(_name) - _width + 1, 1))"
     # Exploding the one name keeps the optimizer from lower-casing it again for every term.
     return (
-        subjects.selectExpr("*", "explode(array(lower(subject_name))) AS _name")
-        .selectExpr("*", "explode(sequence(0, zeroifnull(length(_name)))) AS _start")
-        .selectExpr("*", f"explode(if(_start = 0, array({_WHOLE_ID}, 0), array(1, 3))) AS _width")
-        .selectExpr(
-            "*", f"if(_width = {_WHOLE_ID}, subject_id, substr(_name, _start, _width)) AS _text"
-        )
+        subjects.withColumn("_widths", widths)
+        .selectExpr("*", "explode(array(lower(subject_name))) AS _name")
+        .selectExpr("*", "explode(_widths) AS _width")
+        .selectExpr("*", f"explode(sequence(1, {places})) AS _start")
+        .selectExpr("*", "substr(_name, _start, _width) AS _text")
     )

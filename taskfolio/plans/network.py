@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from taskfolio.functions.amounts import money_sum
 from taskfolio.operators.components import connected_components
-from taskfolio.operators.joins import skew_join, tiled_join
+from taskfolio.operators.joins import skew_join, tiled_pairs
 from taskfolio.plans.staffing import assignments, company_shares
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
@@ -28,13 +28,8 @@ def company_partnerships(portfolio: Portfolio) -> DataFrame:
     """
     shares = materialize(company_shares(portfolio).drop("task_count"))
     pairs = (
-        tiled_join(
-            shares.withColumnRenamed("company_id", "company_a"),
-            shares.select("project_id", F.col("company_id").alias("company_b")),
-            ["project_id"],
-        )
-        .where("company_a < company_b")
-        .groupBy("company_a", "company_b")
+        tiled_pairs(shares, ["project_id", "cost"], "company_id")
+        .groupBy(F.col("lower").alias("company_a"), F.col("higher").alias("company_b"))
         .agg(F.count("*").alias("shared_projects"), money_sum(F.col("cost")).alias("shared_cost"))
     )
     sizes = shares.groupBy("company_id").count()

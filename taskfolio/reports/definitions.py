@@ -14,18 +14,17 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskfolio.functions.tasks import OVERTIME, timeliness
-from taskfolio.functions.text import full_name, name_matches
-from taskfolio.operators.joins import skew_join
-from taskfolio.operators.parallel import JobPool
-from taskfolio.operators.search import match_searches
-from taskfolio.plans.derived import projects_with_progress, with_stored_progress
-from taskfolio.plans.finance import company_totals
-from taskfolio.plans.staffing import company_shares, manager_ids, with_project
+from taskfolio.functions.amounts import money_sum
+from taskfolio.functions.tasks import OVERTIME, progress, timeliness
+from taskfolio.functions.text import full_name, name_matches, text_cells
+from taskfolio.operators.frames import union_all
+from taskfolio.operators.joins import lookup_join, narrowed, skew_join
+from taskfolio.operators.search import match_ids, match_searches
+from taskfolio.plans.derived import task_counts
+from taskfolio.plans.staffing import manager_ids, with_project
 from taskfolio.sources.portfolio import Portfolio
-from taskfolio.sources.scratch import materialize
 
-Step = Callable[[Portfolio, DataFrame], DataFrame]
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 BY_ID, BY_NAME = SEARCH_MODES = ("ID", "Name")
 BAD_SEARCH_MODE = f"The search mode must be {BY_ID} or {BY_NAME}."
@@ -44,23 +43,26 @@ class Report:
     """A report and the ways to call it.
 
     ``subjects`` gives rows with a ``subject_id`` and, if names are searched, a ``subject_name``.
-    ``lead`` follows the found subjects up to the ``lead_keys`` with which they enter the large
-    tables, and ``rows`` joins those. Both keep the columns they are given. For example, the
-    subjects of ``company_projects`` are companies, its lead is their staff, and its rows are the
-    projects of the staff's tasks.
+    ``lead`` follows the found subjects up to the keys with which they enter the large tables, and
+    ``rows`` enters those by the join it is given. Both keep the columns they are given. For example,
+    the subjects of ``company_projects`` are companies, its lead is their staff, and its rows are
+    the projects of the staff's tasks.
+
+    Calling a report only builds a plan. It runs nothing and writes nothing.
     """
 
     name: str
     search: Search
     subjects: Callable[[Portfolio], DataFrame]
-    lead: Step
-    lead_keys: tuple[str, ...]
-    rows: Step
+    lead: Callable[[Portfolio, DataFrame], DataFrame]
+    rows: Callable[[Portfolio, DataFrame, Join], DataFrame]
     columns: tuple[str, ...]
+    progress_type: str = "decimal(5,2)"
 
     def for_all(self, portfolio: Portfolio, *subject_columns: str) -> DataFrame:
         """The rows of every subject at once, after some of the subject's columns."""
-        return self._extend(portfolio, self.subjects(portfolio), subject_columns, searched=False)
+        rows = self.rows(portfolio, self.lead(portfolio, self.subjects(portfolio)), skew_join)
+        return self._shown(rows, subject_columns, lambda: portfolio.tasks)
 
     def find(
         self, portfolio: Portfolio, argument: str | None, search_by: str | None = None
@@ -69,42 +71,54 @@ class Report:
         if self.search is Search.CALLERS_CHOICE and search_by not in SEARCH_MODES:
             raise ValueError(f"{BAD_SEARCH_MODE} Got {search_by!r}.")
         wanted_id, wanted_name = self._wanted(F.lit(argument).cast("string"), F.lit(search_by))
-        matches = F.col("subject_id") == wanted_id
-        by_name = self.search is Search.ID_OR_NAME or (
-            self.search is Search.CALLERS_CHOICE and search_by == BY_NAME
-        )
-        if by_name:
-            matches |= name_matches(F.col("subject_name"), wanted_name)
-        return self._extend(portfolio, self.subjects(portfolio).where(matches), (), by_name)
+        subjects, has_id = self.subjects(portfolio), F.col("subject_id") == wanted_id
+        if self._ignores_names(search_by):
+            return self._extend(portfolio, subjects.where(has_id), (), skew_join)
+        found = subjects.where(has_id | name_matches(F.col("subject_name"), wanted_name))
+        return self._extend(portfolio, found, (), lookup_join)
+
+    def answer(
+        self, portfolio: Portfolio, calls: DataFrame, search_by: str | None = None
+    ) -> DataFrame:
+        """The answers to all valid ``calls`` of this report, with ``call_id``, in one pass.
 
-    def answer(self, portfolio: Portfolio, calls: DataFrame) -> DataFrame:
-        """The answers to all valid ``calls`` of this report, with ``call_id``, in one pass."""
+        With ``search_by``, only the calls in that search mode are answered.
+        """
+        if search_by:
+            calls = calls.where(F.col("search_by") == search_by)
         wanted_id, wanted_name = self._wanted(F.col("argument"), F.col("search_by"))
         searches = calls.where(self.accepts()).select(
             "call_id", wanted_id.alias("wanted_id"), wanted_name.alias("wanted_name")
         )
-        subjects = self.subjects(portfolio)
-        if self.search is Search.ID:
-            found = subjects.join(searches, F.col("subject_id") == F.col("wanted_id"))
-        else:
-            found = match_searches(subjects, searches)
-        return self._extend(portfolio, found, ("call_id",), searched=True)
+        match = match_ids if self._ignores_names(search_by) else match_searches
+        found = match(self.subjects(portfolio), searches)
+        return self._extend(portfolio, found, ("call_id",), lookup_join)
+
+    def as_text(self, rows: DataFrame, *tags: str) -> DataFrame:
+        """Rows of this report in a shape common to all: ``tags``, ``report`` and ``cells``."""
+        cells = text_cells(rows.select(*self.columns).schema)
+        return rows.select(*tags, F.lit(self.name).alias("report"), cells.alias("cells"))
+
+    def _ignores_names(self, search_by: str | None) -> bool:
+        chose_id = self.search is Search.CALLERS_CHOICE and search_by == BY_ID
+        return self.search is Search.ID or chose_id
 
     def _extend(
-        self, portfolio: Portfolio, found: DataFrame, tags: Sequence[str], searched: bool
+        self, portfolio: Portfolio, found: DataFrame, tags: Sequence[str], join: Join
+    ) -> DataFrame:
+        rows = self.rows(portfolio, self.lead(portfolio, found), join)
+        return self._shown(rows, tags, lambda: narrowed(portfolio.tasks, rows, "project_id"))
+
+    def _shown(
+        self, rows: DataFrame, tags: Sequence[str], their_tasks: Callable[[], DataFrame]
     ) -> DataFrame:
-        columns = [*tags, *self.columns]
-        lead = self.lead(portfolio, found)
-        if searched:
-            # A search may find one row or all. Once written, its size is known, and a small result
-            # is broadcast where an unknown one would have all the tasks shuffled.
-            needed = [name for name in lead.columns if name in (*columns, *self.lead_keys)]
-            with JobPool(lead.sparkSession) as pool:
-                written = pool.submit(materialize, lead.select(needed))
-                if "progress" in columns:
-                    portfolio = with_stored_progress(portfolio)
-            lead = written.result()
-        return self.rows(portfolio, lead).select(columns)
+        """The report's columns. Progress that is not stored is derived from ``their_tasks``."""
+        if "progress" in self.columns:
+            if "progress" not in rows.columns:
+                counted = skew_join(rows, task_counts(their_tasks()), "project_id", "left")
+                rows = counted.withColumn("progress", progress())
+            rows = rows.withColumn("progress", F.col("progress").cast(self.progress_type))
+        return rows.select(*tags, *self.columns)
 
     def accepts(self) -> Column:
         """Whether a saved call is a valid call of this report."""
@@ -194,39 +208,38 @@ def _their_staff(portfolio: Portfolio, companies: DataFrame) -> DataFrame:
     return skew_join(portfolio.employees, departments, "department_id")
 
 
-def _funded_projects(portfolio: Portfolio, requirements: DataFrame) -> DataFrame:
-    projects = projects_with_progress(portfolio).withColumnRenamed("cost", "cost_total")
-    return skew_join(projects, requirements, "requirement_id")
+def _funded_projects(portfolio: Portfolio, requirements: DataFrame, join: Join) -> DataFrame:
+    projects = portfolio.projects.withColumnRenamed("cost", "cost_total")
+    return join(projects, requirements, "requirement_id")
 
 
-def _timed(portfolio: Portfolio, tasks: DataFrame) -> DataFrame:
+def _timed(portfolio: Portfolio, tasks: DataFrame, join: Join) -> DataFrame:
     labels = {"status": timeliness(), "task_status": timeliness(late_label=OVERTIME)}
     return with_project(tasks, portfolio, "end_date").withColumns(labels)
 
 
-def _their_tasks(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
-    return skew_join(portfolio.tasks, employees, "employee_id")
-
-
-def _timed_tasks(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
-    return _timed(portfolio, _their_tasks(portfolio, employees))
+def _timed_tasks(portfolio: Portfolio, employees: DataFrame, join: Join) -> DataFrame:
+    return _timed(portfolio, join(portfolio.tasks, employees, "employee_id"), join)
 
 
-def _dated_projects(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
-    return skew_join(_their_tasks(portfolio, employees), portfolio.projects, "project_id")
+def _their_projects(portfolio: Portfolio, employees: DataFrame, join: Join) -> DataFrame:
+    tasks = join(portfolio.tasks, employees, "employee_id")
+    return skew_join(tasks, portfolio.projects, "project_id")
 
 
-def _progressing_projects(portfolio: Portfolio, employees: DataFrame) -> DataFrame:
-    projects = projects_with_progress(portfolio)
-    projects = projects.withColumn("progress", F.col("progress").cast("decimal(10,2)"))
-    return skew_join(_their_tasks(portfolio, employees), projects, "project_id")
-
-
-def _summed_projects(portfolio: Portfolio, companies: DataFrame) -> DataFrame:
-    only_these = portfolio.replace(companies=companies.select("company_id").distinct())
-    return company_totals(companies, company_shares(only_these)).selectExpr(
-        "*", "int(project_count) AS project_counting", "cost_per_task AS total_cost"
+def _summed_projects(portfolio: Portfolio, companies: DataFrame, join: Join) -> DataFrame:
+    """The subject's columns are grouping keys throughout, so a filter on them passes to the scan."""
+    subject = ["subject_id", "subject_name"]
+    found = companies.select("company_id", *subject).distinct()
+    tasks = join(portfolio.tasks, _their_staff(portfolio, found), "employee_id")
+    shares = with_project(tasks.groupBy(*found.columns, "project_id").count(), portfolio, "cost")
+    totals = union_all([shares, found]).groupBy(found.columns)
+    totals = totals.agg(
+        F.count("project_id").cast("int").alias("project_counting"),
+        money_sum(F.col("cost") * F.col("count")).alias("total_cost"),
+        money_sum(F.col("cost")).alias("cost_per_project"),
     )
+    return _named_companies(portfolio, totals.join(companies.drop(*subject), "company_id"))
 
 
 _FUNDING = ("cus_id", "cus_name", "requirement", "fund", "project_name", "cost_total", "progress")
@@ -237,7 +250,6 @@ REQUIREMENT_DETAILS = Report(
     Search.ID,
     subjects=_requirements,
     lead=_with_customer,
-    lead_keys=("requirement_id",),
     rows=_funded_projects,
     columns=_FUNDING,
 )
@@ -246,7 +258,6 @@ CUSTOMER_DETAILS = Report(
     Search.ID_OR_NAME,
     subjects=_customers,
     lead=_their_requirements,
-    lead_keys=("requirement_id",),
     rows=_funded_projects,
     columns=_FUNDING,
 )
@@ -255,7 +266,6 @@ TASK_TIMELINESS = Report(
     Search.ID,
     subjects=_tasks,
     lead=_as_found,
-    lead_keys=("project_id", "finish_time"),
     rows=_timed,
     columns=("task_name", "status"),
 )
@@ -264,7 +274,6 @@ EMPLOYEE_TIMELINESS = Report(
     Search.ID,
     subjects=_employees,
     lead=_as_found,
-    lead_keys=("employee_id",),
     rows=_timed_tasks,
     columns=("task_name", "status"),
 )
@@ -273,7 +282,6 @@ TIMELINESS_SEARCH = Report(
     Search.CALLERS_CHOICE,
     subjects=_employees,
     lead=_named_employees,
-    lead_keys=("employee_id",),
     rows=_timed_tasks,
     columns=("emp_id", "emp_name", "task_name", "status"),
 )
@@ -282,7 +290,6 @@ EMPLOYEE_TASKS = Report(
     Search.ID_OR_NAME,
     subjects=_employees,
     lead=_with_manager,
-    lead_keys=("employee_id",),
     rows=_timed_tasks,
     columns=("emp_id", "emp_name", "job", "manager_name", "task_name", "task_status"),
 )
@@ -291,25 +298,24 @@ EMPLOYEE_PROJECTS = Report(
     Search.ID_OR_NAME,
     subjects=_employees,
     lead=_managing_nobody,
-    lead_keys=("employee_id",),
-    rows=_progressing_projects,
+    rows=_their_projects,
     columns=("employee_id", "employee_name", "job", "manager_name", *_PROJECT),
+    progress_type="decimal(10,2)",
 )
 MANAGER_PROJECTS = Report(
     "manager_projects",
     Search.ID_OR_NAME,
     subjects=_employees,
     lead=_their_teams,
-    lead_keys=("employee_id",),
-    rows=_progressing_projects,
+    rows=_their_projects,
     columns=("manager_id", "manager_name", "job", *_PROJECT),
+    progress_type="decimal(10,2)",
 )
 COMPANY_SUMMARY = Report(
     "company_summary",
     Search.ID_OR_NAME,
     subjects=_companies,
-    lead=_named_companies,
-    lead_keys=("company_id",),
+    lead=_as_found,
     rows=_summed_projects,
     columns=("com_id", "com_name", "project_counting", "total_cost"),
 )
@@ -318,8 +324,7 @@ COMPANY_PROJECTS = Report(
     Search.ID_OR_NAME,
     subjects=_companies,
     lead=_their_staff,
-    lead_keys=("employee_id",),
-    rows=_dated_projects,
+    rows=_their_projects,
     columns=("com_id", "com_name", "project_id", "project_name", "cost", "start_date", "end_date"),
 )
 

@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from taskfolio.functions.text import text_cells
 from taskfolio.model import EXPORT_DAY
 from taskfolio.operators.frames import union_all
 from taskfolio.operators.parallel import side_by_side
-from taskfolio.plans.derived import with_stored_progress
 from taskfolio.reports import definitions, wide
 from taskfolio.reports.sql_functions import call_sql_function, register_sql_functions
 from taskfolio.sources.portfolio import read_feed, read_portfolio
-from taskfolio.sources.scratch import materialize
 
 # One example call of each report: its name and arguments.
 EXAMPLE_CALLS = (
@@ -34,9 +30,7 @@ def _answers(
     spark: SparkSession, folder: str, report: definitions.Report, search_by: str | None = None
 ) -> DataFrame:
     calls = read_feed(spark, folder, "report_calls")
-    if search_by:
-        calls = calls.where(F.col("search_by") == search_by)
-    return report.answer(read_portfolio(spark, folder), calls)
+    return report.answer(read_portfolio(spark, folder), calls, search_by)
 
 
 def requirement_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +95,9 @@ def company_task_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_table_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Register the reports as SQL functions and give the rows of ``EXAMPLE_CALLS`` as text."""
-    register_sql_functions(spark, with_stored_progress(read_portfolio(spark, folder)))
+    register_sql_functions(spark, read_portfolio(spark, folder))
 
-    def run(call: tuple[str, ...]) -> DataFrame:
-        rows = call_sql_function(spark, *call)
-        report, cells = F.lit(call[0]).alias("report"), text_cells(rows.schema).alias("cells")
-        return materialize(rows.select(report, cells))
+    def plan(call: tuple[str, ...]) -> DataFrame:
+        return definitions.REPORTS[call[0]].as_text(call_sql_function(spark, *call))
 
-    return union_all(side_by_side(spark, run, EXAMPLE_CALLS))
+    return union_all(side_by_side(spark, plan, EXAMPLE_CALLS))

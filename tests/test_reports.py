@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from taskfolio import reports
+from taskfolio.reports import queries
 from taskfolio.reports.sql_functions import call_sql_function
 from tests.support import bag, plan_of, texts
 
@@ -89,6 +90,34 @@ def test_an_id_reaches_the_scan_of_the_tasks(spark, small_portfolio, sql_functio
         assert "accept_time" not in task_scan
 
 
+def test_calling_a_report_runs_and_writes_nothing(spark, small_export, small_portfolio):
+    spark.sparkContext.setJobGroup("lookups", "")
+    try:
+        for name, *arguments in queries.EXAMPLE_CALLS:
+            getattr(reports, name)(small_portfolio, *arguments)
+        queries.employee_projects(spark, small_export)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("lookups")
+
+
+def test_a_search_by_id_does_not_take_names_apart(spark, small_export):
+    assert "explode" not in plan_of(queries.timeliness_search_by_id(spark, small_export))
+
+
+def test_progress_is_counted_from_the_tasks_of_the_projects_found(small_portfolio):
+    plan = plan_of(reports.requirement_details(small_portfolio, "R2"))
+    below_the_count = plan.split("partial_count")[-1]
+    assert "Subquery" in below_the_count and "EqualTo(requirement_id,R2)" in below_the_count
+
+
+def test_a_company_is_found_before_its_tasks_are_summed(spark, sql_functions):
+    plan = plan_of(call_sql_function(spark, "company_summary", "CO2"))
+    below_the_count = plan.split("partial_count(1)")[1].splitlines()
+    scan = next(place for place, line in enumerate(below_the_count) if "company_name:" in line)
+    assert "= CO2" in below_the_count[scan - 1]
+
+
 def test_sql_functions_take_arguments_from_other_rows(spark, sql_functions):
     rows = spark.sql(
         "SELECT id, status FROM VALUES ('T1'), ('T3') AS wanted (id), LATERAL task_timeliness(id)"
