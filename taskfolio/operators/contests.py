@@ -6,94 +6,104 @@ loses unless an earlier winner claimed it. A ``hopeless`` stake is lost in any c
 it loses no stake.
 
 Instead of visiting the batches in turn, all are judged at once on the assumption that the others
-win, and then again in the light of that result, until no verdict changes. Dependencies point only
-backwards, so the one stable result is the sequential one.
+win. After that, only the stakes on values that an overturned batch had claimed are judged again,
+until no verdict changes. Dependencies point only backwards, so the one stable result is the
+sequential one.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import count, groupby
+from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taskfolio.operators.frames import union_all
+from taskfolio.operators.hierarchy import sums_to_root
 from taskfolio.operators.joins import skew_join
-from taskfolio.operators.ordered import ordered_groups, running_sum
 from taskfolio.sources.scratch import materialize, materialize_measured
 
 PLAIN_PASSES = 8
-"""A plain pass follows one link of a chain of verdicts. Longer chains are followed in blocks."""
-BLOCK_STAKES = 100_000
+"""A plain pass follows one link of a chain of verdicts. Later passes follow chains to their end."""
 
 _VALUE = ["domain", "value"]
 
 
 def find_losers(stakes: DataFrame) -> DataFrame:
-    """The ``batch_id`` of every batch that loses. ``stakes`` is read in each pass."""
-    losers = stakes.where("hopeless").select("batch_id").distinct()
-    judge = partial(lost_stakes, stakes)
-    for passes in count():
-        if passes == PLAIN_PASSES:
-            judge = partial(_swept_losers, materialize(_in_blocks(stakes)))
-        losing = judge(losers).selectExpr("batch_id", "true AS now")
-        both = losing.union(losers.selectExpr("batch_id", "false")).groupBy("batch_id")
+    """The ``batch_id`` of every batch that loses. ``stakes`` is scanned in each pass.
+
+    Between passes a batch has the verdict ``lost`` that was assumed of it, the number of its stakes
+    that are ``failures`` if all such assumptions hold, and the verdict ``loses`` to assume next. A
+    batch that has never lost has no row.
+    """
+    hopeless = stakes.where("hopeless").select("batch_id").distinct()
+    failures = lost_stakes(stakes, hopeless).selectExpr("batch_id", "1L AS failures", "hopeless AS lost")
+    for passes in count(1):
+        verdicts = failures.groupBy("batch_id").agg(
+            F.sum("failures").alias("failures"), F.bool_or("lost").eqNullSafe(True).alias("lost")
+        )
         verdicts, seen = materialize_measured(
-            both.agg(F.bool_or("now").alias("loses"), F.bool_or(~F.col("now")).alias("lost")),
+            verdicts.withColumn("loses", F.col("failures") > 0),
             overturned=F.count_if(F.col("loses") != F.col("lost")),
         )
-        losers = verdicts.where("loses").select("batch_id")
         if not seen["overturned"]:
             break
-    return losers
+        if passes > PLAIN_PASSES:
+            verdicts = materialize(_follow_chains(stakes, verdicts))
+        standing = verdicts.selectExpr("batch_id", "failures", "loses AS lost")
+        failures = union_all([standing, _corrections(stakes, verdicts)])
+    return verdicts.where("loses").select("batch_id")
 
 
 def lost_stakes(stakes: DataFrame, losers: DataFrame) -> DataFrame:
     """The stakes that are lost if all batches but ``losers`` win."""
-    return _with_held(stakes, losers, "batch_id").where("hopeless OR claimed = held")
+    claims = skew_join(stakes.where("claimed"), losers, "batch_id", "left_anti")
+    holders = claims.groupBy(_VALUE).agg(F.min("batch_id").alias("holder"))
+    return skew_join(stakes, holders, _VALUE, "left").where(F.col("hopeless") | _fails("holder"))
 
 
-def _with_held(stakes: DataFrame, losers: DataFrame, order: str) -> DataFrame:
-    """``stakes`` with whether their value is ``held`` by a winner earlier in ``order``."""
-    claims = skew_join(stakes.where("claimed"), losers, "batch_id", "left_anti")
-    holders = claims.groupBy(_VALUE).agg(F.min(order).alias("holder"))
-    held = F.expr(f"(holder < {order}) IS TRUE")
-    return skew_join(stakes, holders, _VALUE, "left").withColumn("held", held).drop("holder")
+def _fails(holder: str) -> Column:
+    """Whether a stake is lost if ``holder`` is the first winner that claimed its value."""
+    return F.expr(f"claimed = (({holder} < batch_id) IS TRUE)")
 
 
-def _in_blocks(stakes: DataFrame) -> DataFrame:
-    """``stakes`` with a ``block`` of consecutive batches and a ``piece`` of about ``BLOCK_STAKES``.
+def _first_winner(verdict: str) -> Column:
+    return F.min(F.when(~F.col(verdict).eqNullSafe(True), F.col("batch_id")))
 
-    A batch that would straddle two blocks gets an odd-numbered one to itself. Only such a block can
-    be oversized, and it can be cut into pieces because a batch does not depend on itself.
-    """
-    sizes = stakes.groupBy("batch_id").agg(F.count("*").alias("size"), F.lit(0).alias("everyone"))
-    ends = ordered_groups(sizes, ["everyone"], ["batch_id"]).add(end=running_sum("size")).rows
-    first, last = f"((end - size) div {BLOCK_STAKES})", f"((end - 1) div {BLOCK_STAKES})"
-    return skew_join(stakes, ends, "batch_id").selectExpr(
-        *stakes.columns,
-        f"2 * {first} + int({first} < {last}) AS block",
-        f"pmod(hash(domain, value), ceil(size / {BLOCK_STAKES})) AS piece",
-    )
 
+def _corrections(stakes: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``failures`` of +1 or -1 for each stake that turns when ``loses`` replaces ``lost``."""
+    claims = skew_join(stakes.where("claimed"), verdicts, "batch_id", "left")
+    unsettled = claims.where("loses != lost").select(_VALUE)
+    holders = skew_join(claims, unsettled, _VALUE, "left_semi").groupBy(_VALUE)
+    holders = holders.agg(_first_winner("lost").alias("before"), _first_winner("loses").alias("after"))
+    turned = skew_join(stakes.where("NOT hopeless"), holders, _VALUE)
+    turned = turned.where(_fails("before") != _fails("after"))
+    return turned.select("batch_id", F.when(_fails("after"), 1).otherwise(-1).alias("failures"))
 
-def _swept_losers(blocks: DataFrame, losers: DataFrame) -> DataFrame:
-    """Judge each block's batches in turn, taking ``losers`` as given for the earlier blocks."""
-
-    def sweep(piece: pd.DataFrame) -> pd.DataFrame:
-        taken, lost = set(), []
-        rows = piece.sort_values("batch_id").itertuples()
-        for batch_id, group in groupby(rows, key=lambda stake: stake.batch_id):
-            own = {(stake.domain, stake.value): stake for stake in group}
-            if any(
-                stake.hopeless or stake.claimed == (stake.held or value in taken)
-                for value, stake in own.items()
-            ):
-                lost.append(batch_id)
-            else:
-                taken.update(value for value, stake in own.items() if stake.claimed)
-        return pd.DataFrame({"batch_id": pd.Series(lost, dtype="int64")})
-
-    pieces = _with_held(blocks, losers, "block").groupBy("block", "piece")
-    return pieces.applyInPandas(sweep, "batch_id long")
+
+def _follow_chains(stakes: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``verdicts`` with each overturn carried on through all batches that hinge on it.
+
+    A batch *hinges* on the latest earlier batch that it depends on, if overturning that one alone
+    would overturn it too. This is only a better guess for the next pass to check, but it never
+    spoils a verdict that follows from right ones.
+    """
+    claims = skew_join(stakes.where("claimed"), verdicts, "batch_id", "left").groupBy(_VALUE)
+    holders = claims.agg(_first_winner("lost").alias("holder"), F.min("batch_id").alias("first"))
+    dependent = skew_join(stakes.where("NOT hopeless"), holders, _VALUE).where("first < batch_id")
+    swings = dependent.groupBy("batch_id", F.expr("if(holder < batch_id, holder, first) AS rival"))
+    swings = swings.agg(F.sum(F.when(_fails("holder"), -1).otherwise(1)).alias("swing"))
+    latest = swings.groupBy("batch_id").agg(F.max("rival").alias("rival"), F.max_by("swing", "rival").alias("swing"))
+    batches = materialize(
+        latest.join(verdicts, "batch_id", "full").fillna({"failures": 0, "lost": False, "loses": False})
+    )
+    links = batches.selectExpr(
+        "batch_id AS node",
+        "if(loses != (failures + swing > 0), rival, NULL) AS parent",
+        "bigint(loses != lost) AS amount",
+    )
+    overturns = sums_to_root(links).toDF("batch_id", "overturns")
+    return batches.join(overturns, "batch_id").selectExpr(
+        "batch_id", "failures", "lost", "lost != (overturns % 2 = 1) AS loses"
+    )

@@ -57,6 +57,22 @@ def find_roots(links: DataFrame) -> DataFrame:
     return state.where("arrived").selectExpr("node", "anchor AS root", "int(depth) AS depth")
 
 
+def sums_to_root(forest: DataFrame) -> DataFrame:
+    """``(node, amount)``: the total ``amount`` of each node and all above it, in loop-free links."""
+    moving = F.count("anchor")
+    start = forest.selectExpr("node", "parent AS anchor", "amount")
+    state, seen = materialize_measured(start, moving=moving)
+    while seen["moving"]:
+        anchors = state.selectExpr("node AS anchor", "anchor AS onward", "amount AS above")
+        moved = state.where("anchor IS NOT NULL")
+        for _ in range(JUMPS_PER_PASS):
+            moved = skew_join(moved, anchors, "anchor", "left").selectExpr(
+                "node", "onward AS anchor", "amount + zeroifnull(above) AS amount"
+            )
+        state, seen = materialize_measured(state.where("anchor IS NULL").union(moved), moving=moving)
+    return state.select("node", "amount")
+
+
 def find_loops(links: DataFrame) -> DataFrame:
     """``(node, loop)`` for every node that leads back to itself; ``loop`` is its lowest node.
 

@@ -33,11 +33,17 @@ def test_chains_of_a_thousand_verdicts_are_settled(spark):
     assert _losers(spark, needing + clashing) == {*range(1000), *range(1001, 2000, 2)}
 
 
-@pytest.mark.parametrize("block_stakes", [7, 60])
-def test_blocks_of_any_size_give_the_sequential_result(spark, monkeypatch, block_stakes):
-    monkeypatch.setattr(contests, "PLAIN_PASSES", 0)
-    monkeypatch.setattr(contests, "BLOCK_STAKES", block_stakes)
-    draw = random.Random(block_stakes)
+def test_a_failure_spreads_at_once_through_batches_that_need_several_others(spark):
+    stakes = [(n, "id", str(n - back), not back, False) for n in range(1000) for back in range(3)]
+    assert _losers(spark, stakes) == set(range(1000))
+
+
+@pytest.mark.parametrize(("seed", "plain_passes"), [(7, 0), (60, 0), (7, 1000)])
+def test_plain_passes_and_following_chains_give_the_sequential_result(
+    spark, monkeypatch, seed, plain_passes
+):
+    monkeypatch.setattr(contests, "PLAIN_PASSES", plain_passes)
+    draw = random.Random(seed)
     stakes = [(-1, "id", str(value), True, False) for value in range(0, 200, 8)]
     for batch in range(120):
         values = draw.sample(range(batch, batch + 20), draw.choice([1, 2, 2, 3, 15]))
