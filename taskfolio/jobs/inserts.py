@@ -4,42 +4,97 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskfolio.model import TABLES
-from taskfolio.operators.joins import skew_join
-from taskfolio.plans.derived import refresh_progress
+from taskfolio.jobs.writing import insert_rows
+from taskfolio.model import FEEDS, TABLES
+from taskfolio.operators.joins import flag_matches
 from taskfolio.quality.batches import judge_batches
 from taskfolio.quality.faults import first_broken_rule, is_sound
-from taskfolio.quality.offered import bind, typed
+from taskfolio.quality.offered import as_offered, bind, typed
 from taskfolio.quality.rows import OK, judge_rows
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize, materialize_measured
 from taskfolio.sources.table_folder import Draft, TableFolder
 
 BATCH_LOG = "batch_log"
+BATCH_ROWS = "batch_rows"
 REJECTED_BATCHES = "rejected_batches"
+LATE_ROWS = "late_rows"
+TYPED = "typed_"
 ROW_LOG = "row_log"
 QUARANTINE = "quarantined_rows"
 
+_OFFERED = FEEDS["insert_rows"].names
+
 
 def append_batches(offered: DataFrame, tables: TableFolder) -> None:
     """Append each batch, in order of ``batch_id``, if and only if all its rows keep all rules.
 
     The rows of the other batches go to ``REJECTED_BATCHES`` with their faults. ``BATCH_LOG``
-    records every decision, and a batch that it already lists is not considered again.
+    records every decision, and a batch is decided once: rows that ``BATCH_ROWS`` already lists are
+    skipped, and any other row of a decided batch goes to ``LATE_ROWS``.
+    """
+    _append(offered, tables, identity=F.col("row_id"), prefix="")
+
+
+def append_typed_rows(
+    typed_rows: DataFrame, table: str, tables: TableFolder, load: str, batch_by: str | None = None
+) -> None:
+    """Append rows that already have types to one table, as one batch or one per ``batch_by`` value.
+
+    Columns are bound by name and every rule is checked. Typed values are stored unchanged, and text
+    is read as in an offered row. ``load`` names the delivery, so that running it again appends
+    nothing twice. The logs are those of ``append_batches``, their names beginning with ``TYPED``.
     """
+    batch = [F.col(batch_by).cast("string")] if batch_by else []
+    offered = as_offered(typed_rows, table, F.to_json(F.array(F.lit(load), F.lit(table), *batch)))
+    _append(offered, tables, identity=F.xxhash64(F.to_json("literals")), prefix=TYPED)
+
+
+def _append(offered: DataFrame, tables: TableFolder, identity: Column, prefix: str) -> None:
+    """``identity`` tells a row from the others of its batch, in this run and in any later one."""
+    offered, listed = offered.withColumn("identity", identity), ["batch_id", "identity"]
+    is_rerun = prefix + BATCH_LOG in tables
     with tables.new_version() as version:
-        bound = _bind_new(offered, tables, BATCH_LOG, "batch_id")
-        if bound is None:
-            return
-        decisions, judged = judge_batches(bound, Portfolio(tables.read))
-        version.append(BATCH_LOG, decisions)
-        version.append(
-            REJECTED_BATCHES, judged.where("NOT accepted").select(*offered.columns, "faults")
-        )
-        _insert(judged.where("accepted"), tables, version)
+        if is_rerun:
+            known = tables.read(prefix + BATCH_ROWS, or_empty=offered.select(listed).schema)
+            decided = tables.read(prefix + BATCH_LOG).select("batch_id")
+            offered, seen = materialize_measured(
+                flag_matches(offered.join(known, listed, "left_anti"), decided, "is_late"),
+                rows=F.count("*"),
+                late=F.count_if("is_late"),
+            )
+            if not seen["rows"]:
+                return
+            if seen["late"]:
+                reason = F.lit("its batch was already decided").alias("reason")
+                version.append(prefix + LATE_ROWS, offered.where("is_late").select(*_OFFERED, reason))
+        version.append(prefix + BATCH_ROWS, offered.select(listed))
+
+        bound, names = _bound(offered.where("NOT is_late") if is_rerun else offered)
+        decisions, accepted, rejected = judge_batches(bound, Portfolio(tables.read))
+        version.append(prefix + BATCH_LOG, decisions)
+        version.append(prefix + REJECTED_BATCHES, rejected.select(*_OFFERED, "faults"))
+        _insert(accepted, names, tables, version)
+
+
+def rejected_faults(rejected: DataFrame) -> DataFrame:
+    """A row for each rule and column that a row of ``REJECTED_BATCHES`` broke, with its literal.
+
+    A row that fell only because of others in its batch has the rule ``batch``.
+    """
+    exploded = rejected.select("*", F.inline_outer("faults"))
+    place = F.array_position("column_names", F.col("column_name")).cast("int")
+    return exploded.select(
+        "batch_id",
+        "row_id",
+        "table_name",
+        F.coalesce("rule", F.lit("batch")).alias("rule"),
+        F.coalesce("column_name", F.lit("")).alias("column_name"),
+        F.get("literals", place - 1).alias("value"),
+    )
 
 
 def load_rows(offered: DataFrame, tables: TableFolder) -> None:
@@ -47,16 +102,18 @@ def load_rows(offered: DataFrame, tables: TableFolder) -> None:
 
     ``ROW_LOG`` records every verdict, and a row that it already lists is not considered again.
     """
+    if ROW_LOG in tables:
+        offered = offered.join(tables.read(ROW_LOG), "row_id", "left_anti")
     with tables.new_version() as version:
-        bound = _bind_new(offered, tables, ROW_LOG, "row_id")
-        if bound is None:
+        bound, names = _bound(offered)
+        if ROW_LOG in tables and bound.isEmpty():
             return
         judged = judge_rows(bound, Portfolio(tables.read))
         is_ok = F.col("verdict") == OK
         version.append(ROW_LOG, judged.select("row_id", "table_name", "verdict"))
         refused = judged.where(~is_ok)
-        version.append(QUARANTINE, refused.select(*offered.columns, "verdict", "faults"))
-        _insert(judged.where(is_ok), tables, version)
+        version.append(QUARANTINE, refused.select(*_OFFERED, "verdict", "faults"))
+        _insert(judged.where(is_ok), names, tables, version)
 
 
 def stage_typed_rows(
@@ -84,18 +141,13 @@ def stage_typed_rows(
         version.replace(QUARANTINE, refused.select(*offered.columns, "verdict", "faults"))
 
 
-def _bind_new(offered: DataFrame, tables: TableFolder, log: str, key: str) -> DataFrame | None:
-    """The offered rows that ``log`` does not list yet, bound; ``None`` if it lists them all."""
-    if log in tables:
-        offered = skew_join(offered, tables.read(log).select(key), key, "left_anti")
-    bound, seen = materialize_measured(bind(offered), rows=F.count("*"))
-    return None if log in tables and not seen["rows"] else bound
+def _bound(offered: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The offered rows, bound and written, and the declared tables that they are meant for."""
+    declared = F.when(F.col("table_name").isin(*TABLES), F.col("table_name"))
+    bound, seen = materialize_measured(bind(offered), names=F.collect_set(declared))
+    return bound, list(seen["names"])
 
 
-def _insert(admitted: DataFrame, tables: TableFolder, version: Draft) -> None:
-    """Add bound rows to their tables, and refresh the progress of projects that gain tasks."""
-    added = {name: typed(admitted, table).drop("row_id") for name, table in TABLES.items()}
-    projects = tables.read("projects").unionByName(added.pop("projects"))
-    for name, rows in added.items():
-        version.append(name, rows)
-    version.replace("projects", refresh_progress(projects, version.read("tasks"), added["tasks"]))
+def _insert(admitted: DataFrame, names: list[str], tables: TableFolder, version: Draft) -> None:
+    added = {name: typed(admitted, TABLES[name]).drop("row_id") for name in names}
+    insert_rows(tables, version, added)

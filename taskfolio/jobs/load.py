@@ -12,9 +12,10 @@ from taskfolio.functions.text import text_cells
 from taskfolio.model import PEOPLE, PROJECTS, TABLES
 from taskfolio.operators.frames import union_all
 from taskfolio.plans.derived import with_age, with_progress
-from taskfolio.quality.faults import first_broken_rule, is_sound
-from taskfolio.quality.stored import judge_tables
-from taskfolio.sources.portfolio import Portfolio, export_path, read_table, read_verified_portfolio
+from taskfolio.quality.faults import first_broken_rule
+from taskfolio.quality.references import without_faulty
+from taskfolio.quality.stored import faulty_rows
+from taskfolio.sources.portfolio import Portfolio, export_path, read_portfolio, read_table
 from taskfolio.sources.table_folder import TableFolder
 
 QUARANTINE = "quarantined_export_rows"
@@ -27,20 +28,20 @@ def rebuild(export: str, target: TableFolder, as_of: date | None = None) -> None
     Progress is derived last, from the tasks that were loaded. All other rows go to ``QUARANTINE``
     with their values and the rules they broke.
     """
-    source = read_verified_portfolio(target.spark, export)
+    source = read_portfolio(target.spark, export)
     source = source.replace(**{t.name: with_age(source[t.name], as_of) for t in PEOPLE})
     with target.new_version() as version:
-        judged = judge_tables(source)
-        loaded = {name: rows.where(is_sound()).drop("faults") for name, rows in judged.items()}
+        faulty = faulty_rows(source)
+        loaded = {name: without_faulty(source[name], TABLES[name], faulty[name]) for name in TABLES}
         loaded["projects"] = with_progress(loaded["projects"], loaded["tasks"])
         version.clear()
         for name, rows in loaded.items():
             version.replace(name, rows)
-        version.replace(QUARANTINE, union_all(_refused(*table) for table in judged.items()))
+        version.replace(QUARANTINE, union_all(_refused(*table) for table in faulty.items()))
 
 
-def _refused(name: str, judged: DataFrame) -> DataFrame:
-    return judged.where(~is_sound()).select(
+def _refused(name: str, faulty: DataFrame) -> DataFrame:
+    return faulty.select(
         F.lit(name).alias("table_name"),
         F.col(TABLES[name].key).alias("row_key"),
         first_broken_rule().alias("verdict"),
@@ -75,3 +76,18 @@ def dump(portfolio: Portfolio, target: TableFolder) -> None:
     with target.new_version() as version:
         for name, table in TABLES.items():
             version.replace(name, portfolio[name].to(table.export_schema))
+
+
+def rows_as_text(tables: TableFolder, names: Iterable[str] = TABLES) -> DataFrame:
+    """Tables in one shape: ``table_name``, ``row_key``, ``cells`` and any derived columns."""
+
+    def as_text(name: str) -> DataFrame:
+        rows, exported = tables.read(name), TABLES[name].export_schema
+        return rows.select(
+            F.lit(name).alias("table_name"),
+            F.col(TABLES[name].key).alias("row_key"),
+            text_cells(exported).alias("cells"),
+            *[column for column in rows.columns if column not in exported.names],
+        )
+
+    return union_all(map(as_text, names))

@@ -11,18 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskfolio.functions.text import text_cells
-from taskfolio.jobs import inserts, load, outputs, updates
+from taskfolio.jobs import inserts, load, outputs, refresh, updates
 from taskfolio.model import EMPLOYEES, EXPORT_DAY, PEOPLE, TABLES
 from taskfolio.operators.frames import union_all
 from taskfolio.plans.derived import all_people
 from taskfolio.plans.people import PERSON
-from taskfolio.sources.portfolio import (
-    Portfolio,
-    read_feed,
-    read_portfolio,
-    read_verified_portfolio,
-)
+from taskfolio.sources.portfolio import Portfolio, read_feed, read_portfolio
 from taskfolio.sources.table_folder import TableFolder, trial_folder
 
 
@@ -58,22 +52,32 @@ def rebuild_tables(spark: SparkSession, folder: str) -> DataFrame:
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Dump the seven tables and read them back: every row's values as text."""
     tables = trial_folder(spark)
-    load.dump(read_verified_portfolio(spark, folder), tables)
-    return union_all(
-        tables.read(name).select(
-            F.lit(name).alias("table_name"),
-            F.col(table.key).alias("row_key"),
-            text_cells(table.export_schema).alias("cells"),
-        )
-        for name, table in TABLES.items()
-    )
+    load.dump(read_portfolio(spark, folder), tables)
+    return load.rows_as_text(tables)
+
+
+def _appended(spark: SparkSession, folder: str) -> TableFolder:
+    tables = _adopted(spark, folder)
+    inserts.append_batches(read_feed(spark, folder, "insert_rows"), tables)
+    return tables
 
 
 def append_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Append the offered batches in order: whether each was accepted."""
+    return _appended(spark, folder).read(inserts.BATCH_LOG)
+
+
+def rejected_batch_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the offered batches in order: every rule that a row of a rejected one broke."""
+    return inserts.rejected_faults(_appended(spark, folder).read(inserts.REJECTED_BATCHES))
+
+
+def portfolio_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all four feeds in one run: every final row as text, with its age or progress."""
     tables = _adopted(spark, folder)
-    inserts.append_batches(read_feed(spark, folder, "insert_rows"), tables)
-    return tables.read(inserts.BATCH_LOG)
+    feeds = ("insert_rows", "task_changes", "person_changes", "key_removals")
+    refresh.refresh_portfolio(*[read_feed(spark, folder, name) for name in feeds], tables)
+    return load.rows_as_text(tables)
 
 
 def insert_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:

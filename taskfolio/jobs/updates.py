@@ -1,24 +1,32 @@
-"""Applying change logs and removal requests to the tables of a table folder."""
+"""Applying change logs, updates and removal requests to the tables of a table folder.
+
+Each job writes only the rows that it changes, and marks those that it removes.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskfolio.functions.tasks import is_delete
-from taskfolio.model import PEOPLE, TABLES
-from taskfolio.plans.changes import apply_winners, winning_changes
-from taskfolio.plans.derived import refresh_progress, with_age
-from taskfolio.plans.people import PERSON, apply_updates, latest_updates
-from taskfolio.quality.removals import CARRIED_OUT, DELETED, judge_removals
+from taskfolio.jobs.writing import change_rows
+from taskfolio.model import PEOPLE, TABLES, TASKS, Table
+from taskfolio.plans.changes import winning_changes
+from taskfolio.plans.derived import age_on, with_age
+from taskfolio.plans.people import PERSON, latest_updates, updated_people
+from taskfolio.quality.removals import CARRIED_OUT, judge_removals
+from taskfolio.quality.rows import OK
+from taskfolio.quality.updates import TARGET, is_settable, judge_updates
 from taskfolio.sources.portfolio import Portfolio
-from taskfolio.sources.scratch import materialize_measured
-from taskfolio.sources.table_folder import TableFolder
+from taskfolio.sources.scratch import materialize, materialize_measured
+from taskfolio.sources.table_folder import Draft, TableFolder
 
 TASK_LOG = "task_log"
 PERSON_LOG = "person_log"
+UPDATE_LOG = "update_log"
+REFUSED_UPDATES = "refused_updates"
 REQUEST_LOG = "request_log"
 REFUSED_REQUESTS = "refused_requests"
 
@@ -30,22 +38,23 @@ def merge_task_changes(changes: DataFrame, tables: TableFolder) -> None:
     is not newer loses, so logs may overlap, come out of order or be merged twice. A folder that
     holds only tasks has no progress to refresh.
     """
+    with tables.new_version() as version:
+        write_task_changes(changes, tables, version)
+
+
+def write_task_changes(changes: DataFrame, tables: TableFolder, version: Draft) -> None:
+    """``merge_task_changes`` as part of a version that the caller publishes."""
     winners = winning_changes(changes)
     if TASK_LOG in tables:
-        logged = winners.join(tables.read(TASK_LOG), "task_id", "left")
-        winners = logged.where("last_seq IS NULL OR seq > last_seq").drop("last_seq")
-    with tables.new_version() as version:
-        winners, seen = materialize_measured(winners, rows=F.count("*"))
-        if TASK_LOG in tables and not seen["rows"]:
-            return
-        before = tables.read("tasks")
-        version.replace("tasks", apply_winners(before, winners))
-        version.upsert(TASK_LOG, winners.selectExpr("task_id", "seq AS last_seq"), ["task_id"])
-        if "projects" in tables:
-            left = before.join(winners, "task_id", "left_semi").select("project_id")
-            touched = left.union(winners.where(~is_delete()).select("project_id"))
-            projects = refresh_progress(tables.read("projects"), version.read("tasks"), touched)
-            version.replace("projects", projects)
+        winners = materialize(winners)
+        known = tables.read(TASK_LOG).join(winners, "task_id", "left_semi")
+        winners = winners.join(known, "task_id", "left").where("last_seq IS NULL OR seq > last_seq")
+    winners, seen = materialize_measured(winners, rows=F.count("*"))
+    if TASK_LOG in tables and not seen["rows"]:
+        return
+    version.upsert(TASK_LOG, winners.selectExpr("task_id", "seq AS last_seq"), ["task_id"])
+    written = winners.where(~is_delete()).select(TASKS.columns)
+    change_rows(tables, version, {"tasks": written}, {"tasks": winners.where(is_delete())})
 
 
 def merge_person_changes(changes: DataFrame, tables: TableFolder) -> None:
@@ -60,8 +69,60 @@ def merge_person_changes(changes: DataFrame, tables: TableFolder) -> None:
         if PERSON_LOG in tables and not seen["rows"]:
             return
         version.upsert(PERSON_LOG, updates.drop("new_birthday", "new_job"), PERSON)
-        for table in PEOPLE:
-            version.replace(table.name, apply_updates(tables.read(table.name), table, updates))
+        people = {t.name: updated_people(tables.read(t.name), t, updates) for t in PEOPLE}
+        change_rows(tables, version, people)
+
+
+def update_rows(updates: DataFrame, tables: TableFolder) -> None:
+    """Update stored rows in order of ``row_id``, refusing each update that would break a rule.
+
+    An update has the form of an offered row: its primary key names the target, and the columns that
+    it omits keep their values. Setting a birthday derives the age as of the day it was sent.
+    ``UPDATE_LOG`` records every verdict, and an update that it already lists is not considered
+    again. Those that are not ``ok`` also go to ``REFUSED_UPDATES``.
+    """
+    if UPDATE_LOG in tables:
+        updates = updates.join(tables.read(UPDATE_LOG), "row_id", "left_anti")
+        if updates.isEmpty():
+            return
+    is_ok = F.col("verdict") == OK
+    with tables.new_version() as version:
+        judged, writes = judge_updates(updates, Portfolio(tables.read))
+        judged, seen = materialize_measured(
+            judged, changed_tables=F.collect_set(F.when(is_ok, F.col("table_name")))
+        )
+        version.append(UPDATE_LOG, judged.select("row_id", *TARGET, "verdict", "changed_columns"))
+        version.append(REFUSED_UPDATES, judged.where(~is_ok).drop("changed_columns"))
+
+        dated = writes.join(judged.selectExpr("row_id", "date(sent_at) AS day"), "row_id")
+        last = dated.groupBy(*TARGET, "column_name").agg(
+            F.max_by(F.struct("value", "day"), "row_id").alias("last")
+        )
+        new = F.map_from_entries(F.collect_list(F.struct("column_name", "last"))).alias("new")
+        by_row = materialize(last.groupBy(TARGET).agg(new))
+        written = {
+            name: _updated(tables.read(name), TABLES[name], by_row) for name in seen["changed_tables"]
+        }
+        change_rows(tables, version, written)
+
+
+def _updated(rows: DataFrame, table: Table, by_row: DataFrame) -> DataFrame:
+    """The rows of ``table`` that have a map of ``new`` values, after taking them."""
+    own = by_row.where(F.col("table_name") == table.name).withColumnRenamed("row_key", table.key)
+
+    def if_set(name: str, value: Column, otherwise: str) -> Column:
+        return F.when(F.map_contains_key("new", name), value).otherwise(F.col(otherwise))
+
+    values = {
+        field.name: if_set(field.name, F.col(f"new.{field.name}.value").cast(field.type), field.name)
+        for field in table.fields
+        if is_settable(table, field)
+    }
+    updated = rows.join(own, table.key).withColumns(values)
+    if table in PEOPLE:
+        age = if_set("birthday", age_on(F.col("new.birthday.day")), otherwise="age")
+        updated = updated.withColumn("age", age)
+    return updated.select(rows.columns)
 
 
 def refresh_ages(tables: TableFolder, as_of: date | None = None) -> None:
@@ -75,8 +136,7 @@ def apply_removals(requests: DataFrame, tables: TableFolder) -> None:
     """Carry out the deletes and re-keys that leave no reference dangling.
 
     The others go to ``REFUSED_REQUESTS``. ``REQUEST_LOG`` records every outcome, and a request that
-    it already lists is not considered again. Only tables that change are rewritten, and projects
-    that lose a task have their progress refreshed.
+    it already lists is not considered again. Projects that lose a task have their progress refreshed.
     """
     if REQUEST_LOG in tables:
         requests = requests.join(tables.read(REQUEST_LOG), "request_id", "left_anti")
@@ -88,22 +148,11 @@ def apply_removals(requests: DataFrame, tables: TableFolder) -> None:
         )
         version.append(REQUEST_LOG, judged.select("request_id", "outcome"))
         version.append(REFUSED_REQUESTS, judged.where(~granted))
-        orders = {name: judged.where(granted & (F.col("table_name") == name)) for name in TABLES}
-        changed = {
-            name: _carry_out(tables.read(name), TABLES[name].key, orders[name])
-            for name in seen["changed_tables"]
-        }
-        if "tasks" in changed:
-            deleted = orders["tasks"].where("new_key IS NULL").selectExpr("row_key AS task_id")
-            touched = tables.read("tasks").join(deleted, "task_id", "left_semi")
-            projects = changed.get("projects", tables.read("projects"))
-            version.replace("tasks", changed.pop("tasks"))
-            changed["projects"] = refresh_progress(projects, version.read("tasks"), touched)
-        for name, rows in changed.items():
-            version.replace(name, rows)
-
-
-def _carry_out(rows: DataFrame, key: str, orders: DataFrame) -> DataFrame:
-    by_key = orders.select(F.col("row_key").alias(key), "new_key", "outcome")
-    kept = rows.join(by_key, key, "left").where(~F.col("outcome").eqNullSafe(DELETED))
-    return kept.withColumn(key, F.coalesce("new_key", key)).select(rows.columns)
+        rekeyed, removed = {}, {}
+        for name in seen["changed_tables"]:
+            rows, key = tables.read(name), TABLES[name].key
+            orders = judged.where(granted & (F.col("table_name") == name))
+            removed[name] = orders.select(F.col("row_key").alias(key), "new_key")
+            moved = rows.join(removed[name].where("new_key IS NOT NULL"), key)
+            rekeyed[name] = moved.withColumn(key, F.col("new_key")).select(rows.columns)
+        change_rows(tables, version, rekeyed, removed)

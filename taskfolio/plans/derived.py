@@ -77,14 +77,23 @@ def with_stored_progress(portfolio: Portfolio) -> Portfolio:
     return portfolio.replace(projects=materialize(projects_with_progress(portfolio)))
 
 
-def refresh_progress(projects: DataFrame, tasks: DataFrame, touched: DataFrame) -> DataFrame:
-    """``projects`` with progress derived anew for those in ``touched.project_id``.
+def refreshed_projects(
+    stored: DataFrame, written: DataFrame, tasks: DataFrame, touched: DataFrame
+) -> DataFrame:
+    """The ``written`` projects, and the ``stored`` ones whose progress has changed.
 
-    The others keep the progress they have, which may have been supplied rather than derived.
+    Progress is derived anew for the projects in ``touched.project_id``, and for written ones that
+    have tasks. The others keep what they have, which may have been supplied rather than derived.
     """
-    ids = touched.select("project_id").distinct()
+    ids = union_all([touched.select("project_id"), written.selectExpr("project_id", "true AS own")])
+    ids = ids.groupBy("project_id").agg(
+        F.bool_or(F.isnull("own")).alias("is_touched"), F.bool_or("own").alias("is_written")
+    )
     # Spark filters the tasks before counting them if the ids are few, and the counts otherwise.
     counts = task_counts(tasks).join(ids, "project_id", "left_semi")
-    fresh = ids.join(counts, "project_id", "left").select("project_id", progress().alias("fresh"))
-    refreshed = projects.join(fresh, "project_id", "left")
-    return refreshed.withColumn("progress", F.coalesce("fresh", "progress")).drop("fresh")
+    rows = union_all([stored, written.withColumn("own", F.lit(True))])
+    rows = rows.join(ids.join(counts, "project_id", "left"), "project_id")
+    is_derived = F.col("is_touched") | F.isnotnull("task_count")
+    rows = rows.withColumn("fresh", F.when(is_derived, progress()).otherwise(F.col("progress")))
+    changed = rows.where("own OR (is_written IS NULL AND NOT fresh <=> progress)")
+    return changed.withColumn("progress", F.col("fresh")).select(stored.columns)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskfolio.model import Table
-from taskfolio.operators.joins import skew_join
 from taskfolio.plans.derived import age_on
 
 PERSON = ["table_name", "person_id"]
@@ -33,7 +32,7 @@ def latest_updates(changes: DataFrame, applied: DataFrame | None = None) -> Data
     )
     if applied is not None:
         before = applied.select(*PERSON, F.struct("*").alias("old"))
-        latest = skew_join(latest, before, PERSON, "left").selectExpr(
+        latest = latest.join(before, PERSON, "left").selectExpr(
             *PERSON,
             "if(birthday_seq <= old.birthday_seq, NULL, new_birthday) AS new_birthday",
             "if(job_seq <= old.job_seq, NULL, new_job) AS new_job",
@@ -44,10 +43,10 @@ def latest_updates(changes: DataFrame, applied: DataFrame | None = None) -> Data
     return latest.dropna(how="all", subset=["new_birthday", "new_job"])
 
 
-def apply_updates(people: DataFrame, table: Table, updates: DataFrame) -> DataFrame:
-    """The rows of ``table``, which carry an age, after their ``latest_updates``."""
+def updated_people(people: DataFrame, table: Table, updates: DataFrame) -> DataFrame:
+    """The rows of ``table`` that have ``latest_updates``, after them. They must carry an age."""
     own = updates.where(F.col("table_name") == table.name).withColumnRenamed("person_id", table.key)
     values = {name: F.coalesce(f"new_{name}", name) for name in ("birthday", "job")}
-    updated = people.join(own, table.key, "left").withColumns(values)
+    updated = people.join(own, table.key).withColumns(values)
     age = F.when(F.isnotnull("new_birthday"), age_on(F.col("age_date"))).otherwise(F.col("age"))
     return updated.withColumn("age", age).select(people.columns)

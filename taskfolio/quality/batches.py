@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taskfolio.operators.contests import find_losers, lost_stakes
 from taskfolio.operators.frames import union_all
-from taskfolio.operators.joins import flag_matches, skew_join
+from taskfolio.operators.joins import skew_join
 from taskfolio.quality.faults import is_sound
 from taskfolio.quality.links import VALUE, is_claim, offered_links, with_stored_count
 from taskfolio.quality.rows import add_link_faults
@@ -22,25 +22,27 @@ from taskfolio.sources.scratch import materialize
 _STAKE = ["batch_id", *VALUE]
 
 
-def judge_batches(bound: DataFrame, stored: Portfolio) -> tuple[DataFrame, DataFrame]:
-    """Each batch's ``row_count``, and each row's ``faults``, both with whether it is ``accepted``.
+def judge_batches(bound: DataFrame, stored: Portfolio) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The decisions, the rows of accepted batches, and the others with all their ``faults``.
 
-    Keys, uniqueness and references are judged against the stored rows, the accepted batches with a
-    lower ``batch_id``, and all rows of the same batch.
+    A decision has a batch's ``row_count`` and whether it is ``accepted``. Keys, uniqueness and
+    references are judged against the stored rows, the accepted batches with a lower ``batch_id``,
+    and all rows of the same batch.
     """
-    links = offered_links(bound)
     faulty = bound.where(~is_sound()).selectExpr("batch_id", "true AS hopeless").distinct()
-    stakes = materialize(union_all([_stakes(links, stored), faulty]))
+    stakes = materialize(union_all([_stakes(offered_links(bound), stored), faulty]))
     losers = find_losers(stakes)
-    lost = lost_stakes(stakes, losers).select(*_STAKE, "claimed")
-    broken_links = skew_join(links.withColumn("claimed", is_claim()), lost, lost.columns)
-
-    def with_accepted(rows: DataFrame) -> DataFrame:
-        flagged = flag_matches(rows, losers, "rejected")
-        return flagged.withColumn("accepted", ~F.col("rejected")).drop("rejected")
 
     sizes = bound.groupBy("batch_id").agg(F.count("*").alias("row_count"))
-    return with_accepted(sizes), with_accepted(add_link_faults(bound, broken_links))
+    decisions = sizes.join(losers.withColumn("accepted", F.lit(False)), "batch_id", "left")
+    rejected = skew_join(bound, losers, "batch_id", "left_semi")
+    lost = lost_stakes(stakes, losers).select(*_STAKE, "claimed")
+    links = offered_links(rejected).withColumn("claimed", is_claim())
+    return (
+        decisions.fillna(True, "accepted"),
+        skew_join(bound, losers, "batch_id", "left_anti"),
+        add_link_faults(rejected, skew_join(links, lost, lost.columns)),
+    )
 
 
 def _stakes(links: DataFrame, stored: Portfolio) -> DataFrame:

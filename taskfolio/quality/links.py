@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from taskfolio.model import TABLES, Field, Table
 from taskfolio.operators.frames import union_all
-from taskfolio.operators.joins import skew_join
 from taskfolio.quality.faults import REFERENCE
 from taskfolio.quality.offered import FieldFilter, cells, domain_of, link_rule
 from taskfolio.sources.portfolio import Portfolio
@@ -75,6 +74,6 @@ def with_stored_count(values: DataFrame, stored: Portfolio) -> DataFrame:
     keys are then only scanned and not shuffled.
     """
     values = materialize(values)
-    holders = skew_join(stored_claims(stored), values.select(VALUE), VALUE)
+    holders = stored_claims(stored).join(values, VALUE, "left_semi")
     counts = holders.groupBy(VALUE).agg(F.count("*").alias("stored_count"))
     return values.join(counts, VALUE, "left").fillna(0, "stored_count")

@@ -67,7 +67,7 @@ def _fields(wanted: FieldFilter) -> Column:
     return _by_table(describe, f"array<{_FIELD_SCHEMA}>")
 
 
-def _is_well_formed() -> Column:
+def is_well_formed() -> Column:
     """Whether the table is known and each literal has a declared column name of its own."""
     declared = F.array_intersect("column_names", _by_table(lambda t: t.columns, "array<string>"))
     count = F.array_size("column_names")
@@ -92,15 +92,23 @@ def _value(field: Column, given: Column | None = None) -> Column:
     return F.when(is_padded, F.left(literal, limit)).otherwise(literal)
 
 
-def misfit(field: Column, value: Column) -> Column:
-    """Why a non-null value does not fit its type: ``too_long``, ``unreadable`` or ``overflow``."""
+def row_key() -> Column:
+    """The value of a well-formed offered row's primary key."""
+    return _value(F.get(_fields(lambda table, field: field.name == table.key), 0))
+
+
+def misfit(field: Column, value: Column, was_typed: Column | bool = False) -> Column:
+    """Why a non-null value does not fit its type: ``too_long``, ``unreadable`` or ``overflow``.
+
+    A value that ``was_typed`` is not held to the forms in which people must write such values.
+    """
 
     def is_a(data_type: DataType) -> Column:
         return field["type"] == data_type.simpleString()
 
     def parse_problem(form: str, data_type: DataType, if_uncastable: str) -> Column:
         uncastable = value.try_cast(data_type).isNull()
-        return F.when(~value.rlike(form), "unreadable").when(uncastable, if_uncastable)
+        return F.when(~(F.lit(was_typed) | value.rlike(form)), "unreadable").when(uncastable, if_uncastable)
 
     return (
         F.when(is_a(TEXT), F.when(F.length(value) > field["max_length"], "too_long"))
@@ -117,18 +125,18 @@ def is_disallowed(field: Column, value: Column) -> Column:
 
 
 def is_too_early(field: Column, value: Column) -> Column:
-    """Whether a date that fits lies before the field's earliest. Such dates sort as texts."""
-    return value < field["earliest"]
+    """Whether a date that fits lies before the field's earliest."""
+    return field["earliest"].cast(DATE) > value.try_cast(DATE)
 
 
-def _row_fault(field: Column, value: Column) -> Column:
-    rule = (
+def broken_row_rule(field: Column, value: Column, was_typed: Column | bool = False) -> Column:
+    """The first row rule that a value breaks, or null."""
+    return (
         F.when(value.isNull(), F.when(field["required"], faults.NOT_NULL))
-        .when(misfit(field, value).isNotNull(), faults.TYPE)
+        .when(misfit(field, value, was_typed).isNotNull(), faults.TYPE)
         .when(is_disallowed(field, value), faults.ALLOWED_VALUES)
         .when(is_too_early(field, value), faults.DATE_RANGE)
     )
-    return faults.fault(rule, field["name"])
 
 
 def offer(rows: DataFrame, table_name: str, batch_id: int, first_row_id: int) -> DataFrame:
@@ -136,18 +144,29 @@ def offer(rows: DataFrame, table_name: str, batch_id: int, first_row_id: int) ->
 
     The rows get distinct ids from ``first_row_id`` up, with gaps. Loads skip the batches and rows
     that they have seen, so choose ids above all earlier ones. The result is written at once, so
-    that a repeated task cannot number the rows differently. Times must be whole seconds.
+    that a repeated task cannot number the rows differently.
+    """
+    return materialize(as_offered(rows, table_name, F.lit(batch_id).cast("long"), first_row_id))
+
+
+def as_offered(
+    rows: DataFrame, table_name: str, batch_id: Column, first_row_id: int = 0
+) -> DataFrame:
+    """``rows`` as offered rows, whose ids are settled only once they are written.
+
+    Spark prints typed values without loss. They are listed in ``typed_columns``, and are read back
+    as they were instead of by the rules for written values.
     """
     literals = [rows[place].cast("string") for place in range(len(rows.columns))]
-    return materialize(
-        rows.select(
-            (F.monotonically_increasing_id() + first_row_id).alias("row_id"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(table_name).alias("table_name"),
-            F.lit(rows.columns).alias("column_names"),
-            F.array(literals).alias("literals"),
-            F.localtimestamp().alias("sent_at"),
-        )
+    typed_columns = [field.name for field in rows.schema if field.dataType != TEXT]
+    return rows.select(
+        (F.monotonically_increasing_id() + first_row_id).alias("row_id"),
+        batch_id.alias("batch_id"),
+        F.lit(table_name).alias("table_name"),
+        F.lit(rows.columns).alias("column_names"),
+        F.array(literals).alias("literals"),
+        F.localtimestamp().alias("sent_at"),
+        F.lit(typed_columns).cast("array<string>").alias("typed_columns"),
     )
 
 
@@ -158,17 +177,16 @@ def cells(offered: DataFrame, wanted: FieldFilter) -> DataFrame:
     ``column_name``, its ``value`` as text, and whether the row ``omitted`` it.
     """
     field = F.col("field")
-    key = F.get(_fields(lambda table, field: field.name == table.key), 0)
     # Exploding the one value keeps the optimizer from copying its expression into each check.
     return (
-        offered.where(_is_well_formed())
+        offered.where(is_well_formed())
         .withColumn("field", F.explode(_fields(wanted)))
         .withColumn("value", F.explode(F.array(_value(field))))
         .select(
             "row_id",
             "batch_id",
             "table_name",
-            _value(key).alias("row_key"),
+            row_key().alias("row_key"),
             "field",
             field["name"].alias("column_name"),
             "value",
@@ -180,15 +198,26 @@ def cells(offered: DataFrame, wanted: FieldFilter) -> DataFrame:
 def bind(offered: DataFrame) -> DataFrame:
     """Offered rows with their ``values`` in declared order and the row rules they break."""
     fields = _fields(lambda table, field: True)
-    given = F.when(_is_well_formed(), F.map_from_arrays("column_names", "literals"))
+    given = F.when(is_well_formed(), F.map_from_arrays("column_names", "literals"))
     values = F.transform(fields, lambda field: _value(field, F.col("given")))
-    found = F.filter(F.zip_with(fields, "values", _row_fault), lambda f: f["rule"].isNotNull())
-    return (
+
+    def row_fault(field: Column, value: Column) -> Column:
+        has_types = "typed_columns" in offered.columns
+        was_typed = has_types and F.array_contains("typed_columns", field["name"]).eqNullSafe(True)
+        return faults.fault(broken_row_rule(field, value, was_typed), field["name"])
+
+    found = F.filter(F.zip_with(fields, "values", row_fault), lambda f: f["rule"].isNotNull())
+    bound = (
         offered.withColumn("given", given)
         .withColumn("values", F.when(F.isnotnull("given"), values))
         .withColumn("faults", F.coalesce(found, F.array(faults.fault(faults.SHAPE, None))))
         .drop("given")
     )
+    # Only a value from a list can break two row rules: if it is too long, it is not listed either.
+    for name in sorted({f.name for table in TABLES.values() for f in table.fields if f.allowed}):
+        too_long = F.array_contains("faults", faults.fault(faults.TYPE, name))
+        bound = faults.add_fault(bound, too_long, faults.ALLOWED_VALUES, name)
+    return bound
 
 
 def typed(bound: DataFrame, table: Table, *extra: Column | str) -> DataFrame:

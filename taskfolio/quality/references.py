@@ -8,45 +8,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskfolio.model import LOAD_ORDER, TABLES, Table
+from taskfolio.operators.frames import union_all
 from taskfolio.operators.hierarchy import find_roots
-from taskfolio.operators.joins import flag_matches
+from taskfolio.operators.joins import flag_matches, skew_join
 from taskfolio.operators.parallel import side_by_side
 from taskfolio.quality.faults import REFERENCE, add_fault, is_sound
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
 
 
-def add_reference_faults(
+def find_faulty_rows(
     candidates: Mapping[str, DataFrame], stored: Portfolio | None = None
 ) -> dict[str, DataFrame]:
-    """Each table's candidate rows, with a fault for each reference to a row that will not exist.
+    """Each table's candidates that have ``faults``, with one more for each dangling reference.
 
-    A row will exist if it is ``stored``, or is a candidate that ends up without ``faults``. Tables
-    are settled parents first, so only references within a table need following. The keys of sound
-    candidates must differ from each other and from the stored ones.
+    A row will exist if it is ``stored``, or is a candidate that ends up without faults. Tables are
+    settled parents first, so only references within a table need following. Only faulty rows are
+    written. The key of a sound candidate must differ from that of every other row.
     """
     existing: dict[str, DataFrame] = {}
-    settled: dict[str, DataFrame] = {}
+    faulty: dict[str, DataFrame] = {}
 
     def settle(table: Table) -> None:
-        rows = candidates[table.name]
+        rows = checked = candidates[table.name]
         for field in table.references:
             if field.parent != table.name:
-                rows = _check(rows, field.name, existing[field.parent])
-        rows = materialize(rows)
-        keys = rows.where(is_sound()).select(table.key)
-        if stored:
-            keys = keys.union(stored[table.name].select(table.key))
+                checked = _check(checked, field.name, existing[field.parent])
+        failed = materialize(checked.where(~is_sound()))
+        sound = without_faulty(rows, table, failed)
+        stored_keys = [stored[table.name].select(table.key)] if stored else []
         for field in table.references:
             if field.parent == table.name:
-                keys = _without_dependants(rows, table.key, field.name, keys)
-                rows = _check(rows, field.name, keys)
-        existing[table.name], settled[table.name] = keys, rows
+                keys = union_all([sound.select(table.key), *stored_keys])
+                keys = _without_dependants(sound, table.key, field.name, keys)
+                checked = _check(union_all([failed, sound]), field.name, keys)
+                failed = materialize(checked.where(~is_sound()))
+                sound = without_faulty(rows, table, failed)
+        existing[table.name] = union_all([sound.select(table.key), *stored_keys])
+        faulty[table.name] = failed
 
     spark = next(iter(candidates.values())).sparkSession
     for tier in LOAD_ORDER:
         side_by_side(spark, settle, tier)
-    return {name: settled[name] for name in TABLES}
+    return {name: faulty[name] for name in TABLES}
+
+
+def without_faulty(rows: DataFrame, table: Table, faulty: DataFrame) -> DataFrame:
+    """``rows`` less those that ``find_faulty_rows`` found, which include all without a key."""
+    keyed = rows.where(F.isnotnull(table.key))
+    return skew_join(keyed, faulty.select(table.key), table.key, "left_anti")
 
 
 def _check(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -57,7 +67,7 @@ def _check(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 
 def _without_dependants(rows: DataFrame, key: str, column: str, keys: DataFrame) -> DataFrame:
     """``keys`` less those from which following ``column`` leads outside them. Loops are fine."""
-    followers = rows.where(is_sound() & (F.col(column) != F.col(key)))
+    followers = rows.where(F.col(column) != F.col(key))
     links = flag_matches(followers, keys.toDF(column), "_found").select(
         F.col(key).alias("node"), F.when(F.col("_found"), F.col(column)).alias("parent")
     )

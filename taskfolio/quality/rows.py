@@ -18,7 +18,7 @@ from taskfolio.quality.links import (
     with_stored_count,
 )
 from taskfolio.quality.offered import typed
-from taskfolio.quality.references import add_reference_faults
+from taskfolio.quality.references import find_faulty_rows
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ _LINK_FAULT = ["row_id", "rule", "column_name"]
 def add_link_faults(bound: DataFrame, broken_links: DataFrame) -> DataFrame:
     """Bound rows with a fault for each of their ``broken_links``, at most five per row."""
     found = F.sort_array(F.collect_list(fault(F.col("rule"), F.col("column_name"))))
-    more = materialize(broken_links.groupBy("row_id").agg(found.alias("more")))
+    more = broken_links.groupBy("row_id").agg(found.alias("more"))
     merged = F.coalesce(F.concat("faults", "more"), "faults")
     return bound.join(more, "row_id", "left").withColumn("faults", merged).drop("more")
 
@@ -62,10 +62,10 @@ def judge_rows(bound: DataFrame, stored: Portfolio) -> DataFrame:
         for name, table in TABLES.items()
     }
     orphans = [
-        settled.select("row_id", F.inline("faults"))
-        for settled in add_reference_faults(candidates, stored).values()
+        faulty.select("row_id", F.inline("faults"))
+        for faulty in find_faulty_rows(candidates, stored).values()
     ]
-    judged = add_link_faults(bound, union_all([outranked, *orphans]))
+    judged = add_link_faults(bound, materialize(union_all([outranked, *orphans])))
     return judged.withColumn("verdict", F.coalesce(first_broken_rule(), F.lit(OK)))
 
 

@@ -14,13 +14,13 @@ from taskfolio.operators.joins import flag_matches
 from taskfolio.quality import faults
 from taskfolio.quality.links import VALUE, stored_claims
 from taskfolio.quality.offered import domain_of, link_rule
-from taskfolio.quality.references import add_reference_faults
+from taskfolio.quality.references import find_faulty_rows
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize_measured
 
 
-def judge_tables(portfolio: Portfolio) -> dict[str, DataFrame]:
-    """Every table with a column ``faults``. The rows without any form a consistent portfolio.
+def faulty_rows(portfolio: Portfolio) -> dict[str, DataFrame]:
+    """Each table's rows that break a rule, with their ``faults``. The rest are consistent.
 
     All rows that share a key, phone or email are at fault, since none has the better right to it.
     So is every row that depends, at any depth, on a row that is missing or at fault.
@@ -41,7 +41,7 @@ def judge_tables(portfolio: Portfolio) -> dict[str, DataFrame]:
                 rows = faults.add_fault(rows, F.col("_shared"), rule, field.name).drop("_shared")
         return rows
 
-    return add_reference_faults({name: with_own_faults(table) for name, table in TABLES.items()})
+    return find_faulty_rows({name: with_own_faults(table) for name, table in TABLES.items()})
 
 
 def rule_violations(portfolio: Portfolio) -> DataFrame:
@@ -58,7 +58,7 @@ def rule_violations(portfolio: Portfolio) -> DataFrame:
             F.try_element_at(values, "column_name").alias("value"),
         )
 
-    return union_all(violations(TABLES[n], rows) for n, rows in judge_tables(portfolio).items())
+    return union_all(violations(TABLES[n], rows) for n, rows in faulty_rows(portfolio).items())
 
 
 def _row_faults(fields: list[Field]) -> Column:

@@ -8,13 +8,12 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 from functools import cache
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from taskfolio.model import FEEDS, TABLES, Table
-from taskfolio.operators.parallel import side_by_side
-from taskfolio.sources.files import glob_escape
+from taskfolio.model import FEEDS, TABLES
+from taskfolio.sources.files import Files, glob_escape
 from taskfolio.sources.table_folder import TableFolder
 
 MICRO_BATCH_BYTES = 16 * 2**30
@@ -39,6 +38,13 @@ class Portfolio:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 
+    def get(self, name: str) -> DataFrame | None:
+        """A table that only some portfolios have, such as a job's log; otherwise ``None``."""
+        try:
+            return self[name]
+        except KeyError:
+            return None
+
     customers = property(lambda self: self["customers"])
     requirements = property(lambda self: self["requirements"])
     projects = property(lambda self: self["projects"])
@@ -63,22 +69,18 @@ def read_portfolio(spark: SparkSession, folder: str) -> Portfolio:
 
 def read_table(spark: SparkSession, export: str, name: str) -> DataFrame:
     """One table of an export. Exports lack the derived columns ``age`` and ``progress``."""
-    return spark.read.schema(TABLES[name].export_schema).parquet(export_path(export, name))
-
-
-def read_verified_portfolio(spark: SparkSession, folder: str) -> Portfolio:
-    """``read_portfolio``, but a declared column that the files lack is an error and not nulls."""
-    maintained = TableFolder(spark, folder)
+    return _read_declared(spark, export_path(export, name), name, TABLES[name].export_schema)
 
-    def missing_columns(table: Table) -> list[str]:
-        path = export_path(folder, table.name)
-        rows = maintained.read(table.name) if maintained.version else spark.read.parquet(path)
-        return [f"{table.name}.{c}" for c in table.export_schema.names if c not in rows.columns]
 
-    missing = list(chain.from_iterable(side_by_side(spark, missing_columns, TABLES.values())))
-    if missing:
-        raise ValueError(f"{folder} lacks declared columns: {', '.join(missing)}")
-    return read_portfolio(spark, folder)
+def _read_declared(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
+    """Read with ``schema``. A declared column that the files lack is an error, and not nulls."""
+    rows = spark.read.schema(schema).parquet(path)
+    # One footer nearly always settles it. Spark also sees partition columns, but runs a job.
+    if set(schema.names) - set(Files(spark, path).parquet_columns(path)) and rows.inputFiles():
+        present = [column.lower() for column in spark.read.parquet(path).columns]
+        if missing := [f"{name}.{column}" for column in schema.names if column not in present]:
+            raise ValueError(f"{path} lacks declared columns: {', '.join(missing)}")
+    return rows
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,7 +90,7 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_feed_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet file or folder at ``path``, read as the feed ``name``."""
-    return spark.read.schema(FEEDS[name]).parquet(path)
+    return _read_declared(spark, path, name, FEEDS[name])
 
 
 def stream_feed_files(

@@ -1,10 +1,21 @@
-"""Multi-row inserts applied one after another in plain Python, to compare the Spark job with."""
+"""Inserts and updates applied one after another in plain Python, to compare the Spark jobs with."""
 
 from collections import Counter, defaultdict
+from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 from taskfolio.crosscheck import duckdb_sql
+from taskfolio.model import TABLES
 from tests.support import duckdb_over
 
+ROW_RULES = {1: "not_null", 2: "type", 3: "allowed_values", 4: "date_range"}
+PARSERS = {
+    "text": str,
+    "date": date.fromisoformat,
+    "time": datetime.fromisoformat,
+    "money": lambda text: Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP),
+}
+
 
 def insert_in_turn(export) -> tuple[list[tuple], set[tuple]]:
     """Each ``(batch_id, row_count, accepted)``, and each broken ``(row_id, rule, column_name)``.
@@ -42,3 +53,40 @@ def insert_in_turn(export) -> tuple[list[tuple], set[tuple]]:
         decisions.append((batch, len(members[batch]), accepted))
         faults |= broken
     return decisions, faults
+
+
+def update_in_turn(export, aim=lambda key: key) -> list[tuple]:
+    """Each ``(row_id, verdict, changed_columns)`` if the offered rows update the keys they ``aim`` at."""
+    tables = duckdb_over(export)
+
+    def rows(statement):
+        return tables.sql(statement).to_arrow_table().to_pylist()
+
+    stored = {(t.name, row[t.key]): row for t in TABLES.values() for row in rows(f"FROM {t.name}")}
+    held = Counter(tuple(row.values()) for row in rows(duckdb_sql("stored_contacts")))
+    updates = defaultdict(list)
+    for cell in rows(duckdb_sql("offered_cells")):
+        updates[cell["row_id"]].append(cell)
+
+    def apply(cells):
+        table, key = cells[0]["table_name"], cells[0]["row_key"]
+        row = stored.get((table, key and aim(key)))
+        if row is None:
+            return "unknown", None
+        cells = [c for c in cells if c["column_name"] in row and not (c["omitted"] or c["is_key"])]
+        if broken := [cell["broken_rule"] for cell in cells if cell["broken_rule"]]:
+            return ROW_RULES[min(broken)], None
+        new = {c["column_name"]: c["value"] and PARSERS[c["kind"]](c["value"]) for c in cells}
+        contacts = new.keys() & {"phone", "email"}
+        if any(held[table, name, new[name]] > (row[name] == new[name]) for name in contacts):
+            return "unique", None
+        named = [(c["parent"], c["value"]) for c in cells if c["parent"] and c["value"] is not None]
+        if not all(parent in stored for parent in named):
+            return "reference", None
+        held.subtract((table, name, row[name]) for name in contacts)
+        held.update((table, name, new[name]) for name in contacts)
+        changed = tuple(sorted(name for name in new if new[name] != row[name]))
+        row.update(new)
+        return "ok", changed
+
+    return [(row_id, *apply(updates[row_id])) for row_id in sorted(updates)]

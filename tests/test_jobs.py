@@ -4,18 +4,20 @@ import random
 import shutil
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from taskfolio import TableFolder, read_portfolio
-from taskfolio.jobs import inserts, load, outputs, queries, updates
+from taskfolio.jobs import inserts, load, outputs, queries, refresh, updates
 from taskfolio.model import EXPORT_DAY, TABLES
 from taskfolio.quality import offered as offered_rows
 from taskfolio.sources.files import Files
 from tests import small
-from tests.sequential import insert_in_turn
+from tests.sequential import insert_in_turn, update_in_turn
 from tests.small import customer, delete, employee, offer, project, task, upsert
-from tests.support import bag, table_of, texts, write_export
+from tests.support import bag, frame, table_of, texts, write_export
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,11 @@ def _offers(spark, *rows):
     return table_of(spark, "insert_rows", [offer(n, *row) for n, row in enumerate(rows, 1)])
 
 
+def _rows_last_written(tables, name):
+    files = Path(tables.path.removeprefix("file:")).glob(f"{name}/{tables.version:010d}-*/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def test_rebuild_quarantines_bad_rows_and_replaces_what_was_there(tables, tmp_path):
     damaged = {
         **small.TABLES,
@@ -126,6 +133,8 @@ def test_batch_decisions_equal_those_made_in_turn(
     faults = folder.read(inserts.REJECTED_BATCHES).selectExpr("row_id", "inline(faults)")
     of_links = faults.where("rule IN ('primary_key', 'unique', 'reference')")
     assert bag(of_links) == Counter(link_faults)
+    listed = inserts.rejected_faults(folder.read(inserts.REJECTED_BATCHES)).where("rule != 'batch'")
+    assert set(bag(listed, "batch_id")) == {(batch,) for batch, _, accepted in decisions if not accepted}
     before = read_portfolio(spark, export)
     gained = sum(folder.read(name).count() - before[name].count() for name in TABLES)
     assert gained == sum(row_count for _, row_count, accepted in decisions if accepted)
@@ -140,6 +149,153 @@ def test_a_csv_file_is_appended_by_column_name(spark, tables, tmp_path):
     assert texts(tables.read("departments"))[4:] == ["D5 Quality CO10", "D6 Sales CO2"]
 
 
+def test_a_late_row_of_a_decided_batch_is_set_aside_once(spark, tables):
+    rows = [(1, "tasks", task("T6")), (1, "tasks", task("T7")), (2, "tasks", task("T8"))]
+    for arrived in (1, 3, 3):
+        inserts.append_batches(_offers(spark, *rows[:arrived]), tables)
+    assert texts(tables.read("tasks"), "task_id")[5:] == ["T6", "T8"]
+    assert texts(tables.read(inserts.BATCH_LOG)) == ["1 1 True", "2 1 True"]
+    assert texts(tables.read(inserts.LATE_ROWS), "row_id", "reason") == [
+        "2 its batch was already decided"
+    ]
+
+
+def test_every_fault_of_a_rejected_batch_is_listed_with_its_literal(spark, tmp_path):
+    rows = [
+        (1, "employees", employee("E6", "E404", phone="E1", gender="x" * 51)),
+        (1, "tasks", task("T6", employee_id="E6")),
+        (2, "departments", {"department_id": "D1", "company_id": "CO1"}),
+        (3, "plans", project("P4")),
+        (4, "projects", project("P4")),
+    ]
+    offered = [offer(number, *row) for number, row in enumerate(rows, 1)]
+    export = write_export(tmp_path, {**small.TABLES, "insert_rows": offered})
+    assert texts(queries.rejected_batch_faults(spark, export)) == [
+        f"1 1 employees allowed_values gender {'x' * 51}",
+        "1 1 employees reference manager_id E404",
+        f"1 1 employees type gender {'x' * 51}",
+        "1 1 employees unique phone E1",
+        "1 2 tasks batch  None",
+        "2 3 departments not_null department_name None",
+        "2 3 departments primary_key department_id D1",
+        "3 4 plans shape  None",
+    ]
+
+
+def test_offered_typed_values_lose_nothing(spark, tables):
+    moment = datetime(2024, 3, 10, 2, 30, 0, 123_456)
+    schema = "project_id string, project_name string, cost double, requirement_id string, "
+    schema += "start_date timestamp_ntz, end_date string"
+    for batch, (key, end) in enumerate([("P4", "2024-06-30"), ("P5", "2024-6-30")]):
+        rows = frame(spark, schema, [(key, "New", 25e6, "R1", moment, end)])
+        inserts.append_batches(offered_rows.offer(rows, "projects", batch, batch), tables)
+    assert texts(tables.read("projects"), "project_id", "cost", "start_date", "progress")[3:] == [
+        f"P4 25000000.00 {moment} 0.00"
+    ]
+
+
+def test_typed_rows_are_appended_by_batch_unchanged_and_once(spark, tables):
+    sound = task("T6", "P3", status="Complete", finish=datetime(2024, 5, 1, 0, 0, 0, 1))
+    rows = table_of(spark, "tasks", [sound, task("T7", "P1"), task("T8", "P1", "E404")])
+    for partitions in (1, 3):
+        inserts.append_typed_rows(rows.repartition(partitions), "tasks", tables, "May", "project_id")
+    assert bag(tables.read("tasks").where("task_id > 'T5'")) == bag(table_of(spark, "tasks", [sound]))
+    assert _progress(tables) == ["P1 66.67", "P2 50.00", "P3 100.00"]
+    faults = inserts.rejected_faults(tables.read(inserts.TYPED + inserts.REJECTED_BATCHES))
+    assert texts(faults, "rule", "value") == ["batch None", "reference E404"]
+    assert inserts.TYPED + inserts.LATE_ROWS not in tables
+
+
+def test_updates_keep_the_rules_and_the_derived_columns(spark, tables):
+    def staff(key, **values):
+        return 0, "employees", {"employee_id": key, **values}
+
+    asked = {
+        "unique None": staff("E2", phone="E1", manager_id="E404"),
+        "ok ('phone',)": staff("E1", phone="555", salary="1000.004"),
+        "ok ('birthday', 'manager_id', 'phone')": staff(
+            "E2", phone="E1", manager_id=None, birthday="2000-03-01", age=99
+        ),
+        "reference None": staff("E3", manager_id="E404"),
+        "not_null None": staff("E3", job=None, salary="much"),
+        "unknown None": staff("E404", job="Cook"),
+        "shape None": staff("E3", colour="red"),
+        "ok ()": staff("E3"),
+        "ok ('end_date',)": (0, "projects", {"project_id": "P1", "end_date": "2024-07-01"}),
+        "ok ('project_id',)": (0, "tasks", {"task_id": "T2", "project_id": "P3"}),
+    }
+    for _ in range(2):
+        updates.update_rows(_offers(spark, *asked.values()), tables)
+    log = sorted(bag(tables.read(updates.UPDATE_LOG), "row_id", "verdict", "changed_columns").elements())
+    assert [f"{verdict} {changed}" for _, verdict, changed in log] == list(asked)
+    assert texts(tables.read(updates.REFUSED_UPDATES), "row_id") == ["1", "4", "5", "6", "7"]
+    people = texts(tables.read("employees"), "employee_id", "phone", "manager_id", "age")
+    assert people[:3] == ["E1 555 E1 35", "E2 E1 None 25", "E3 E3 E2 35"]
+    assert _progress(tables) == ["P1 50.00", "P2 50.00", "P3 100.00"]
+    assert texts(tables.read("projects"), "end_date")[-1] == "2024-07-01 00:00:00"
+
+
+def test_rival_updates_are_decided_as_if_in_turn(spark, tables, tmp_path):
+    draw = random.Random(5)
+
+    def update(number):
+        key, phone, email = (f"E{draw.randint(1, most)}" for most in (5, 9, 9))
+        values = {"phone": phone, "email": f"{email}@mail.example", "manager_id": f"E{number % 6}"}
+        chosen = dict(draw.sample(sorted(values.items()), draw.randint(1, 2)))
+        return offer(number, 0, "employees", {"employee_id": key, **chosen})
+
+    rows = [update(number) for number in range(30)]
+    expected = update_in_turn(write_export(tmp_path / "in", {**small.TABLES, "insert_rows": rows}))
+    updates.update_rows(table_of(spark, "insert_rows", rows), tables)
+    assert {verdict for _, verdict, _ in expected} == {"ok", "unique", "reference"}
+    assert bag(tables.read(updates.UPDATE_LOG).drop("table_name", "row_key")) == Counter(expected)
+
+
+def test_a_refresh_publishes_all_four_feeds_together_and_once(spark, tables, monkeypatch):
+    removals = [("projects", "P3"), ("employees", "E4")]
+    person = {"seq": 1, "table_name": "employees", "person_id": "E6", "job": "Cook"}
+    feeds = [
+        _offers(
+            spark,
+            (1, "employees", employee("E6")),
+            (1, "tasks", task("T6", "P3", "E6", "Complete")),
+            (2, "projects", project("P4", progress="12.50")),
+        ),
+        table_of(spark, "task_changes", [delete(1, "T5")]),
+        table_of(spark, "person_changes", [person]),
+        table_of(
+            spark,
+            "key_removals",
+            [{"request_id": n, "table_name": t, "row_key": key} for n, (t, key) in enumerate(removals)],
+        ),
+    ]
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(updates, "merge_task_changes", None)
+        refresh.refresh_portfolio(*feeds, tables)
+    assert TableFolder(spark, tables.path).version == 1
+
+    for _ in range(2):
+        refresh.refresh_portfolio(*feeds, tables)
+    assert TableFolder(spark, tables.path).version == 3
+    assert texts(tables.read(updates.REQUEST_LOG)) == ["0 blocked", "1 deleted"]
+    assert texts(tables.read("employees"), "employee_id", "job")[3:] == ["E5 Job of E5", "E6 Cook"]
+    assert _progress(tables) == ["P1 66.67", "P2 0.00", "P3 100.00", "P4 12.50"]
+
+
+def test_one_changed_task_writes_one_task_and_one_project(spark, tables):
+    removal = {"request_id": 1, "table_name": "tasks", "row_key": "T4"}
+    jobs = [
+        (updates.merge_task_changes, table_of(spark, "task_changes", [delete(1, "T3")])),
+        (updates.apply_removals, table_of(spark, "key_removals", [removal])),
+        (inserts.append_batches, _offers(spark, (1, "tasks", task("T3", "P3", status="Complete")))),
+    ]
+    for job, feed in jobs:
+        job(feed, tables)
+        assert [_rows_last_written(tables, name) for name in ("tasks", "projects")] == [1, 1]
+    assert texts(tables.read("tasks"), "task_id") == ["T1", "T2", "T3", "T5"]
+    assert _progress(tables) == ["P1 100.00", "P2 100.00", "P3 100.00"]
+
+
 def test_rows_are_loaded_or_quarantined_once(spark, tables):
     offered = _offers(
         spark,

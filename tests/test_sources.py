@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from taskfolio import TableFolder
+from taskfolio import TableFolder, read_portfolio
+from taskfolio.cli import main
 from taskfolio.sources import table_folder
-from taskfolio.sources.portfolio import read_verified_portfolio
 from taskfolio.sources.scratch import fresh_folder, materialize, scratch_scope
 from tests import small
 from tests.support import arrow_table, frame, texts, write_export
@@ -66,6 +66,23 @@ def test_many_small_parts_are_folded_together(spark, folder, monkeypatch):
     assert len({Path(file).parent for file in folder.read("all").inputFiles()}) <= 3
 
 
+def test_removed_rows_stay_removed_and_a_large_part_is_not_folded_again(spark, folder, monkeypatch):
+    monkeypatch.setattr(table_folder, "MAX_PARTS", 3)
+    large = spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value")
+    steps = [
+        (_pairs(spark, ("a", 1), ("b", 1), ("c", 1)), []),
+        (large, []),
+        (_pairs(spark, ("d", 2)), [("a",), ("b",)]),
+        (_pairs(spark, ("b", 3)), [("d",)]),
+        (_pairs(spark, ("e", 4)), []),
+    ]
+    for rows, removed in steps:
+        with folder.new_version() as version:
+            version.upsert("latest", rows, ["key"], frame(spark, "key string", removed))
+    assert texts(folder.read("latest").where("value > 0")) == ["b 3", "c 1", "e 4"]
+    assert any("/0000000002-" in file for file in folder.read("latest").inputFiles())
+
+
 def test_an_unknown_table_is_an_error_unless_a_schema_is_given(folder):
     with pytest.raises(KeyError, match="no table 'tasks'"):
         folder.read("tasks")
@@ -90,9 +107,16 @@ def test_a_cluster_must_name_a_shared_folder():
         fresh_folder(SimpleNamespace(conf={}, sparkContext=context), "tables")
 
 
-def test_a_missing_declared_column_is_named(spark, tmp_path):
+@pytest.mark.parametrize("command", ["dump", "adopt", "rebuild", "report requirement_details"])
+def test_every_reader_names_a_missing_declared_column(spark, tmp_path, command):
     export = write_export(tmp_path, small.TABLES)
     tasks = arrow_table("tasks", small.TABLES["tasks"])
     pq.write_table(tasks.drop_columns("status"), tmp_path / "tasks.parquet")
     with pytest.raises(ValueError, match="lacks declared columns: tasks.status"):
-        read_verified_portfolio(spark, export)
+        main([*command.split(), export, str(tmp_path / "out")])
+
+
+def test_a_declared_column_may_be_a_partition_column(spark, small_portfolio, tmp_path):
+    small_portfolio.tasks.write.partitionBy("project_id").parquet(f"{tmp_path}/tasks.parquet")
+    tasks = read_portfolio(spark, str(tmp_path)).tasks
+    assert texts(tasks, "project_id") == ["P1"] * 3 + ["P2"] * 2
