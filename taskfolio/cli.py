@@ -17,9 +17,9 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from taskfolio.catalog import QUERIES
-from taskfolio.jobs import inserts, load, outputs, updates
+from taskfolio.jobs import inserts, load, outputs, refresh, updates
 from taskfolio.learning import scoring
-from taskfolio.model import TABLES
+from taskfolio.model import FEEDS, TABLES
 from taskfolio.operators.parallel import side_by_side
 from taskfolio.reports import register_sql_functions
 from taskfolio.reports.definitions import REPORTS
@@ -31,7 +31,7 @@ from taskfolio.sources.portfolio import (
     stream_feed_files,
 )
 from taskfolio.sources.table_folder import TableFolder
-from taskfolio.streaming import intake, monitors, totals
+from taskfolio.streaming import intake, live, monitors, totals
 
 
 def _report(report: str, portfolio: Portfolio, argument: str, search_by: str | None = None):
@@ -77,15 +77,19 @@ _COMMANDS = {
     "adopt": _Command(load.adopt),
     "dump": _Command(load.dump),
     "append-batches": _Command(inserts.append_batches, "insert_rows"),
+    "append-typed": _Command(inserts.append_typed_rows),
     "load-rows": _Command(inserts.load_rows, "insert_rows"),
     "stage-rows": _Command(inserts.stage_typed_rows, "insert_rows"),
     "merge-tasks": _Command(updates.merge_task_changes, "task_changes"),
     "merge-people": _Command(updates.merge_person_changes, "person_changes"),
+    "update-rows": _Command(updates.update_rows, "insert_rows"),
+    "refresh": _Command(refresh.refresh_portfolio),
     "refresh-ages": _Command(updates.refresh_ages),
     "remove-keys": _Command(updates.apply_removals, "key_removals"),
     "run-calls": _Command(outputs.run_report_calls, "report_calls"),
     "task-facts": _Command(outputs.write_task_facts),
     "task-history": _Command(outputs.write_task_history, "task_changes"),
+    "stream-tasks": _Command(live.maintain_tasks, "task_changes", streams=True),
     "stream-progress": _Command(totals.maintain_progress, "task_changes", streams=True),
     "stream-companies": _Command(totals.maintain_company_summary, "task_changes", streams=True),
     "stream-alerts": _Command(monitors.raise_late_finish_alerts, "task_changes", streams=True),
@@ -104,7 +108,7 @@ _COMMANDS = {
     "show": _Command(_show, returns_rows=True),
 }
 
-_FEED_PARAMETERS = ("offered", "changes", "requests", "calls")
+_FEED_PARAMETERS = ("offered", "changes", "updates", "requests", "calls", *FEEDS)
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     **{name: {"help": "Parquet file or folder of the feed"} for name in _FEED_PARAMETERS},
@@ -125,6 +129,9 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "see the command 'queries'"},
     "statement": {"help": "SQL text"},
     "table": {"help": "name of the table"},
+    "typed_rows": {"help": "Parquet file or folder with columns of the table"},
+    "load": {"help": "name of this delivery, the same whenever it is run again"},
+    "batch_by": {"help": "column whose values divide the rows into batches"},
 }
 
 
@@ -162,7 +169,9 @@ def build_parser() -> argparse.ArgumentParser:
 def _open(spark: SparkSession, command: _Command, parameter: str, value: Any) -> Any:
     if parameter in _FEED_PARAMETERS:
         read = stream_feed_files if command.streams else read_feed_files
-        return read(spark, value, command.feed)
+        return read(spark, value, command.feed or parameter)
+    if parameter == "typed_rows":
+        return spark.read.parquet(value)
     if parameter in ("tables", "target"):
         return TableFolder(spark, value)
     return read_portfolio(spark, value) if parameter == "portfolio" else value

@@ -30,17 +30,24 @@ _NOT_YET_STALLED = "not_yet_stalled"
 def raise_late_finish_alerts(
     changes: DataFrame, portfolio: Portfolio, target: TableFolder, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to ``ALERTS`` each finish time reported after its project's deadline, once."""
+    """Append to ``ALERTS`` each finish time reported after its project's deadline, once.
+
+    The alerts are all that the stream remembers, so timely finishes leave nothing behind.
+    """
     finishes = changes.where(~is_delete()).select("task_id", "project_id", "finish_time").dropna()
     deadlines = portfolio.projects.select("project_id", "end_date")
     overrun = whole_seconds(F.col("end_date"), F.col("finish_time")).alias("overrun_seconds")
 
-    def apply_batch(first_seen: DataFrame, version: Draft) -> None:
-        timed = skew_join(materialize(first_seen), deadlines, "project_id")
-        late = timed.where("finish_time > end_date")
-        version.append(ALERTS, late.select(*finishes.columns, "end_date", overrun))
-
-    return publish_stream(ALERTS, finishes.dropDuplicates(), target, apply_batch, interval)
+    def apply_batch(batch: DataFrame, version: Draft) -> None:
+        late = skew_join(batch, deadlines, "project_id").where("finish_time > end_date")
+        alerts = late.select(*finishes.columns, "end_date", overrun).distinct()
+        if ALERTS in target:
+            alerts = materialize(alerts)
+            raised = target.read(ALERTS).join(alerts, finishes.columns, "left_semi")
+            alerts = alerts.join(raised, finishes.columns, "left_anti")
+        version.append(ALERTS, alerts)
+
+    return publish_stream(ALERTS, finishes, target, apply_batch, interval)
 
 
 def count_project_activity(

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taskfolio.jobs import load
 from taskfolio.model import EXPORT_DAY
 from taskfolio.operators.frames import union_all
 from taskfolio.quality.rows import ROUTES
-from taskfolio.sources.portfolio import export_path, read_portfolio, stream_feed_files
+from taskfolio.reports.definitions import REPORTS
+from taskfolio.sources.portfolio import export_path, read_feed, read_portfolio, stream_feed_files
 from taskfolio.sources.table_folder import trial_folder
-from taskfolio.streaming import intake, monitors, totals
+from taskfolio.streaming import intake, live, monitors, totals
 
 
 def _feed(spark: SparkSession, folder: str, name: str = "task_changes") -> DataFrame:
@@ -27,6 +29,20 @@ def progress_stream(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(totals.PROGRESS)
 
 
+def live_reports_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved calls of the reports that show progress, answered after the task changes."""
+    tables, calls = trial_folder(spark), read_feed(spark, folder, "report_calls")
+    needed = ["customers", "requirements", "projects", "employees", "tasks"]
+    load.adopt(folder, tables, EXPORT_DAY, needed)
+    live.maintain_tasks(_feed(spark, folder), tables).awaitTermination()
+    current = read_portfolio(spark, tables.path)
+    return union_all(
+        report.as_text(report.answer(current, calls), "call_id")
+        for report in REPORTS.values()
+        if "progress" in report.columns
+    )
+
+
 def company_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every company's project count and total cost after the stream of task changes."""
     portfolio, target = read_portfolio(spark, folder), trial_folder(spark)

@@ -1,74 +1,104 @@
 """Totals over the tasks, kept current from the stream of task changes.
 
-The totals are computed in full once. After that each micro-batch takes the old row of every changed
-task out and puts the new row in, and only the totals that move are written. The stored tasks are
-scanned for the old rows but never rewritten. Pass the same portfolio when resuming.
+On its first start a stream copies the few columns that it needs into its own folder, and computes
+the totals in full. From then on it never looks at the portfolio again, so it resumes correctly
+whatever has happened there. Each micro-batch takes the old row of every changed task out and puts
+the new row in. It reads only the buckets of those tasks, and writes only the totals that move.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taskfolio.functions.amounts import money_sum
 from taskfolio.functions.tasks import is_complete, is_delete, progress
-from taskfolio.operators.frames import latest_per_key, union_all
-from taskfolio.plans.changes import STORED_SEQ
+from taskfolio.jobs.updates import TASK_LOG
+from taskfolio.operators.frames import latest_per_key
+from taskfolio.operators.joins import skew_join
 from taskfolio.plans.derived import progress_by_project
 from taskfolio.plans.finance import company_totals
-from taskfolio.plans.staffing import company_shares, company_tasks, with_project
+from taskfolio.plans.staffing import company_shares, company_staff
 from taskfolio.sources.portfolio import Portfolio
-from taskfolio.sources.scratch import materialize
+from taskfolio.sources.scratch import materialize, materialize_measured
 from taskfolio.sources.table_folder import Draft, TableFolder
 from taskfolio.streaming.sink import publish_stream
 
 PROGRESS = "progress"
 COMPANY_SUMMARY = "company_summary"
+TRACKED_TASKS = "tracked_tasks"
+
+BUCKET_TASKS = 2_000_000
+MAX_BUCKETS = 65_536
+
 _COMPANY_SHARES = "company_shares"
-_CHANGED_TASKS = "changed_tasks"
+_STAFF = "company_staff"
+_COSTS = "project_costs"
 _SHARE = ["company_id", "project_id"]
+_TASK = ["bucket", "task_id"]
 
 
 class _TaskTracker:
     """Follows some ``values`` of every task through the changes.
 
-    ``_CHANGED_TASKS`` keeps the last ``seq`` and values of each task that has changed. A deleted
-    task stays there with null values, so that an older change which arrives late still loses.
+    ``TRACKED_TASKS`` keeps each task's values and the ``seq`` that last wrote them, if any. A
+    deleted task stays there with null values, so that an older change which arrives late loses.
     """
 
-    def __init__(self, tasks: DataFrame, target: TableFolder, *values: Column | str):
+    def __init__(self, target: TableFolder, *values: Column | str):
         self._row = F.struct(*values)
-        self._stored = tasks.select(
-            "task_id", F.lit(STORED_SEQ).alias("seq"), self._row.alias("row")
-        )
         self._target = target
 
+    def begin(self, portfolio: Portfolio, version: Draft) -> None:
+        """Take over the portfolio's tasks, and the changes that were already merged into them."""
+        tasks = portfolio.tasks.select("task_id", self._row.alias("row"))
+        version.notes["buckets"] = min(ceil((tasks.count() + 1) / BUCKET_TASKS), MAX_BUCKETS)
+        if (merged := portfolio.get(TASK_LOG)) is None:
+            tasks = tasks.withColumn("seq", F.lit(None).cast("long"))
+        else:
+            tasks = tasks.join(merged.withColumnRenamed("last_seq", "seq"), "task_id", "full")
+        bucketed = _with_bucket(tasks, version).repartition("bucket")
+        version.replace(TRACKED_TASKS, bucketed, partition_by=["bucket"])
+
     def narrow(self, changes: DataFrame) -> DataFrame:
         """The part of the changes that ``advance`` needs."""
         return changes.select("task_id", "seq", F.when(~is_delete(), self._row).alias("row"))
 
     def advance(self, batch: DataFrame, version: Draft) -> DataFrame:
         """Record a batch; return the values it removes (``step`` -1) and adds (``step`` +1)."""
-        incoming = materialize(latest_per_key(batch, ["task_id"], "seq"))
-        known = union_all([self._stored, self._target.read(_CHANGED_TASKS, incoming.schema)])
-        old = latest_per_key(known.join(incoming, "task_id", "left_semi"), ["task_id"], "seq")
-        compared = old.toDF("task_id", "old_seq", "old_row").join(incoming, "task_id", "right")
+        incoming, seen = materialize_measured(
+            _with_bucket(latest_per_key(batch, ["task_id"], "seq"), version),
+            buckets=F.collect_set("bucket"),
+        )
+        buckets = ", ".join(map(str, seen["buckets"])) or "NULL"
+        nearby = self._target.read(TRACKED_TASKS).where(f"bucket IN ({buckets})")
+        old = nearby.join(incoming, "task_id", "left_semi")
+        old = old.selectExpr("task_id", "seq AS old_seq", "row AS old_row")
+        compared = old.join(incoming, "task_id", "right")
         moves = materialize(compared.where("old_seq IS NULL OR seq > old_seq"))
-        version.upsert(_CHANGED_TASKS, moves.select(incoming.columns), ["task_id"])
+        version.upsert(TRACKED_TASKS, moves.sortWithinPartitions("bucket"), _TASK)
         steps = moves.selectExpr("stack(2, old_row, -1, row, 1) AS (row, step)")
         return steps.where("row IS NOT NULL").select("row.*", "step")
 
 
+def _with_bucket(tasks: DataFrame, version: Draft) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("task_id"), version.notes["buckets"])
+    return tasks.withColumn("bucket", bucket.cast("int"))
+
+
 def maintain_progress(
     changes: DataFrame, portfolio: Portfolio, target: TableFolder, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``PROGRESS`` current: every project's tasks, complete tasks and progress."""
+    tracker = _TaskTracker(target, "project_id", is_complete().alias("complete"))
     if PROGRESS not in target:
         with target.new_version() as version:
             projects = portfolio.projects.select("project_id")
             version.replace(PROGRESS, progress_by_project(projects, portfolio.tasks))
-    tracker = _TaskTracker(portfolio.tasks, target, "project_id", is_complete().alias("complete"))
+            tracker.begin(portfolio, version)
 
     def apply_batch(batch: DataFrame, version: Draft) -> None:
         added = (
@@ -102,9 +132,13 @@ def maintain_company_summary(
     A distinct count cannot be adjusted from a change alone, so the number of tasks per company and
     project is kept too. A project counts for as long as that number is above zero.
     """
+    tracker = _TaskTracker(target, "project_id", "employee_id")
     if COMPANY_SUMMARY not in target:
         with target.new_version() as version:
             version.replace(_COMPANY_SHARES, company_shares(portfolio))
+            version.replace(_STAFF, company_staff(portfolio))
+            version.replace(_COSTS, portfolio.projects.select("project_id", "cost"))
+            tracker.begin(portfolio, version)
             summary = company_totals(portfolio.companies, version.read(_COMPANY_SHARES)).selectExpr(
                 "company_id AS com_id",
                 "company_name AS com_name",
@@ -112,12 +146,11 @@ def maintain_company_summary(
                 "cost_per_task AS total_cost",
             )
             version.replace(COMPANY_SUMMARY, summary)
-    tracker = _TaskTracker(portfolio.tasks, target, "project_id", "employee_id")
 
     def apply_batch(batch: DataFrame, version: Draft) -> None:
-        steps = company_tasks(portfolio.replace(tasks=tracker.advance(batch, version)))
+        steps = skew_join(tracker.advance(batch, version), target.read(_STAFF), "employee_id")
         net = steps.groupBy(_SHARE).agg(F.sum("step").alias("added")).where("added != 0")
-        moved = materialize(with_project(net, portfolio, "cost"))
+        moved = materialize(skew_join(net, target.read(_COSTS), "project_id"))
         old = target.read(_COMPANY_SHARES).join(moved, _SHARE, "left_semi")
         shares = moved.join(old.selectExpr(*_SHARE, "task_count AS had"), _SHARE, "left")
         shares = shares.fillna(0, "had").withColumn("task_count", F.col("had") + F.col("added"))

@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
+from taskfolio import read_portfolio
 from taskfolio.catalog import QUERIES
 from taskfolio.cli import main
-from tests.small import delete
+from tests.small import delete, offer, task
 from tests.support import arrow_table, texts
 
 
@@ -34,6 +35,18 @@ def test_stream_and_show(spark, small_export, log, tmp_path, capsys):
     assert "100.00" in capsys.readouterr().out
 
 
+def test_typed_rows_updates_and_a_live_stream(spark, small_export, log, tmp_path):
+    tables, typed, asked = (str(tmp_path / name) for name in ("tables", "typed", "asked"))
+    done = offer(1, 1, "tasks", {"task_id": "T6", "status": "Complete"})
+    pq.write_table(arrow_table("tasks", [task("T6", "P2")]), typed)
+    pq.write_table(arrow_table("insert_rows", [done]), asked)
+    main(["adopt", small_export, tables])
+    main(["append-typed", typed, "tasks", tables, "Monday"])
+    main(["update-rows", asked, tables])
+    main(["stream-tasks", log, tables])
+    assert texts(read_portfolio(spark, tables).projects, "progress") == ["0.00", "100.00", "66.67"]
+
+
 def test_query(spark, small_export, capsys):
     main(["query", "project_progress", small_export])
     assert "66.67" in capsys.readouterr().out

@@ -7,14 +7,15 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from taskfolio import TableFolder, read_portfolio
+from taskfolio import TableFolder, read_portfolio, reports
+from taskfolio.jobs import load, updates
 from taskfolio.model import EXPORT_DAY
 from taskfolio.operators.frames import union_all
 from taskfolio.quality.rows import ROUTES
 from taskfolio.sources.portfolio import stream_feed_files
-from taskfolio.streaming import intake, monitors, totals
+from taskfolio.streaming import intake, live, monitors, totals
 from tests.small import delete, task, upsert
-from tests.support import arrow_table, bag, stated_result, texts
+from tests.support import arrow_table, bag, stated_result, table_of, texts
 
 
 def _without_portfolio(start):
@@ -117,6 +118,92 @@ def test_progress_is_current_while_the_stream_keeps_running(small_portfolio, fol
         query.stop()
 
 
+@pytest.fixture
+def tables(spark, small_export, tmp_path) -> TableFolder:
+    adopted = TableFolder(spark, str(tmp_path / "adopted"))
+    load.adopt(small_export, adopted, EXPORT_DAY)
+    return adopted
+
+
+TOTALS_WITHOUT_T3 = [
+    (totals.maintain_progress, totals.PROGRESS, "P1 2 2 100.00"),
+    (totals.maintain_company_summary, totals.COMPANY_SUMMARY, "CO1 Alder Works 2 300.00"),
+]
+
+
+@pytest.mark.parametrize(("start", "name", "expected"), TOTALS_WITHOUT_T3)
+def test_a_change_merged_into_the_portfolio_meanwhile_still_counts(
+    spark, tables, folder, inbox, start, name, expected
+):
+    changes, deliver = inbox
+    start(changes, read_portfolio(spark, tables.path), folder).awaitTermination()
+    updates.merge_task_changes(table_of(spark, "task_changes", [delete(5, "T3")]), tables)
+    deliver(delete(5, "T3"))
+    start(changes, read_portfolio(spark, tables.path), folder).awaitTermination()
+    assert expected in texts(folder.read(name))
+
+
+@pytest.mark.parametrize(("start", "name", "expected"), TOTALS_WITHOUT_T3)
+def test_a_change_older_than_one_merged_before_the_start_loses(
+    spark, tables, folder, inbox, start, name, expected
+):
+    changes, deliver = inbox
+    updates.merge_task_changes(table_of(spark, "task_changes", [delete(5, "T3")]), tables)
+    deliver(upsert(4, task("T3")))
+    start(changes, read_portfolio(spark, tables.path), folder).awaitTermination()
+    assert expected in texts(folder.read(name))
+
+
+def test_a_batch_reads_only_the_buckets_of_its_tasks(
+    small_portfolio, folder, inbox, tmp_path, monkeypatch
+):
+    changes, deliver = inbox
+    monkeypatch.setattr(totals, "BUCKET_TASKS", 1)
+    totals.maintain_progress(changes, small_portfolio, folder).awaitTermination()
+    files = tmp_path.glob(f"tables/{totals.TRACKED_TASKS}/*/bucket=*/*.parquet")
+    others = [file for file in files if "T3" not in pq.read_table(file)["task_id"].to_pylist()]
+    assert others
+    for file in others:
+        # Corrupted on purpose for the test, so that reading it would fail.
+        file.write_bytes(b"unreadable")
+    deliver(delete(1, "T3"))
+    totals.maintain_progress(changes, small_portfolio, folder).awaitTermination()
+    assert "P1 2 2 100.00" in texts(folder.read(totals.PROGRESS))
+
+
+def test_reports_show_streamed_progress_while_the_stream_runs(spark, tables, inbox):
+    changes, deliver = inbox
+    earlier = read_portfolio(spark, tables.path)
+
+    def progress_after(*new):
+        deliver(*new)
+        query.processAllAvailable()
+        details = reports.requirement_details(read_portfolio(spark, tables.path), "R1")
+        return texts(details, "project_name", "progress")
+
+    query = live.maintain_tasks(changes, tables, "100 milliseconds")
+    try:
+        assert progress_after(delete(5, "T3")) == ["Project P1 100.00", "Project P2 50.00"]
+        query.stop()
+        query = live.maintain_tasks(changes, TableFolder(spark, tables.path), "100 milliseconds")
+        late_and_new = upsert(4, task("T3")), upsert(6, task("T6", "P2"))
+        assert progress_after(*late_and_new) == ["Project P1 100.00", "Project P2 33.33"]
+    finally:
+        query.stop()
+    assert texts(reports.requirement_details(earlier, "R1"), "progress") == ["50.00", "66.67"]
+
+
+def test_only_late_finishes_are_remembered(small_portfolio, folder, inbox):
+    changes, deliver = inbox
+    timely, late = (task(f"T{n}", finish=datetime(2024, n, 1)) for n in (6, 7))
+    for seq in (1, 3):
+        deliver(upsert(seq, timely), upsert(seq + 1, late))
+        query = monitors.raise_late_finish_alerts(changes, small_portfolio, folder)
+        query.awaitTermination()
+    assert texts(folder.read(monitors.ALERTS), "task_id", "overrun_seconds") == ["T7 86400"]
+    assert folder.names == [monitors.ALERTS] and not query.lastProgress.stateOperators
+
+
 def test_late_changes_complete_and_displace_reopenings(folder, inbox):
     changes, deliver = inbox
 
