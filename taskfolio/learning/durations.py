@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -13,39 +13,61 @@ from taskfolio.functions.dates import SECONDS_PER_DAY, days_between
 from taskfolio.functions.tasks import duration_seconds, has_duration, is_late
 from taskfolio.functions.text import words
 from taskfolio.learning.regression import GroupedRegression, fit_linear, with_prediction
+from taskfolio.operators.frames import empty_frame
 from taskfolio.operators.joins import skew_join
 from taskfolio.sources.files import Files
 from taskfolio.sources.scratch import materialize, materialize_measured
 
-VOCABULARY_SIZE = 1_000
+JOINTLY_SOLVED_WORDS = 1_000
+"""So many of the commonest words are solved in one step. All others are fitted in a table."""
+
 PRIOR_TASKS = 6
+PRIOR_WORD_USES = 0.25
+SETTLED_STEP = 0.01
 MARGIN_STEP = 0.1
 
 
+@dataclass(frozen=True)
 class DurationModel(GroupedRegression):
     """Predicts ``log_days``, ln(1 + days), from the words of a task's name and its employee's pace.
 
-    Names repeat a great deal, so both learning and scoring handle each distinct name once.
+    Every word has an effect. The commonest occur together too often to be fitted one by one, so
+    the pipeline solves them jointly. The rest, however many, are rows of ``word_effects(word,
+    effect)``, which is ``None`` if there are no more words. Names repeat a great deal, so both
+    learning and scoring handle each distinct name once.
     """
 
+    word_effects: DataFrame | None = None
+
     @classmethod
     def fit(cls, tasks: DataFrame, employees: DataFrame) -> DurationModel:
         """Learn from those of ``tasks`` that have a duration."""
         label = F.log1p(duration_seconds() / SECONDS_PER_DAY).alias("label")
         timed = tasks.where(has_duration()).select("task_name", "employee_id", label)
-        names = timed.groupBy("task_name").agg(
-            F.avg("label").alias("label"), F.count("*").alias("n")
+        names, seen = materialize_measured(_by_name(timed, F.col("label")), names=F.count("*"))
+        counter = CountVectorizer(
+            inputCol="words", outputCol="features", vocabSize=JOINTLY_SOLVED_WORDS
         )
-        names, seen = materialize_measured(_with_words(names), names=F.count("*"))
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
         pipeline = fit_linear(names, counter, weightCol="n") if seen["names"] else None
 
-        by_name = with_prediction(pipeline, names.select("task_name", "words"))
-        return cls(pipeline, materialize(_paces(skew_join(timed, by_name, "task_name"), employees)))
+        by_name = with_prediction(pipeline, names.select("task_name", "words")).drop("words")
+        predicted = skew_join(timed, by_name, "task_name")
+        model = cls(pipeline, materialize(_paces(predicted, employees)))
+        solved = pipeline.stages[0].vocabulary if pipeline else []
+        if len(solved) < JOINTLY_SOLVED_WORDS:
+            return model
+        unexplained = _by_name(model.add_offsets(predicted, "known"), F.expr("label - known"))
+        other_words = F.array_except("words", F.split(F.lit(" ".join(solved)), " "))
+        unexplained = materialize(unexplained.withColumn("words", other_words))
+        return replace(model, word_effects=_word_effects(unexplained))
 
     def with_log_days(self, tasks: DataFrame) -> DataFrame:
         """``tasks`` with their expected ``log_days``. Only name and employee are looked at."""
         by_name = with_prediction(self.pipeline, _with_words(tasks.select("task_name").distinct()))
+        if self.word_effects is not None:
+            by_name = _with_effect(by_name, self.word_effects).selectExpr(
+                "task_name", "prediction + effect AS prediction"
+            )
         named = skew_join(tasks, by_name.drop("words"), "task_name", "left")
         typical = self.pipeline.stages[-1].intercept if self.pipeline else 0.0
         return self.add_offsets(named.fillna(typical, "prediction"), "log_days")
@@ -55,6 +77,54 @@ class DurationModel(GroupedRegression):
         seconds = F.greatest(F.expm1("log_days"), F.lit(0.0)) * SECONDS_PER_DAY
         return self.with_log_days(tasks).withColumn("predicted_seconds", seconds).drop("log_days")
 
+    def save(self, path: str) -> None:
+        super().save(path)
+        if self.word_effects is not None:
+            self.word_effects.write.parquet(f"{path}/word_effects")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> DurationModel:
+        model = super().load(spark, path)
+        if not Files(spark, path).exists(f"{path}/word_effects"):
+            return model
+        return replace(model, word_effects=spark.read.parquet(f"{path}/word_effects"))
+
+
+def _by_name(tasks: DataFrame, label: Column) -> DataFrame:
+    """Each ``task_name`` with its ``words``, its mean ``label`` and its number ``n`` of tasks."""
+    names = tasks.groupBy("task_name").agg(F.avg(label).alias("label"), F.count("*").alias("n"))
+    return _with_words(names)
+
+
+def _with_effect(names: DataFrame, effects: DataFrame) -> DataFrame:
+    """Distinct ``names`` with the summed ``effect`` of their ``words``."""
+    uses = names.select("task_name", F.explode("words").alias("word"))
+    sums = skew_join(uses, effects, "word").groupBy("task_name").agg(F.sum("effect").alias("effect"))
+    return names.join(sums, "task_name", "left").fillna(0, "effect")
+
+
+def _word_effects(names: DataFrame) -> DataFrame:
+    """Ridge regression of the names' ``label`` on their ``words``, with no limit on the words.
+
+    All words step at once, each taking only its share of what its names leave unexplained, so the
+    error falls with every pass. It ends when the typical step is below ``SETTLED_STEP``.
+    """
+    effects = empty_frame(names.sparkSession, "word string, effect double")
+    while True:
+        uses = _with_effect(names, effects).withColumn("word", F.explode("words"))
+        sums = uses.groupBy("word").agg(
+            F.expr("sum(n * (label - effect)) AS pull"), F.expr("sum(n * size(words)) AS weight")
+        )
+        pull = F.col("pull") - PRIOR_WORD_USES * F.col("effect")
+        stepped = sums.join(effects, "word", "left").fillna(0, "effect")
+        stepped, seen = materialize_measured(
+            stepped.withColumn("step", pull / (F.col("weight") + PRIOR_WORD_USES)),
+            step=F.sqrt(F.avg(F.col("step") ** 2)),
+        )
+        effects = stepped.selectExpr("word", "effect + step AS effect")
+        if (seen["step"] or 0) < SETTLED_STEP:
+            return effects
+
 
 def _with_words(names: DataFrame) -> DataFrame:
     """A name without any word has the empty word, so that it too can be learned."""

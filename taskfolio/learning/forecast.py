@@ -29,8 +29,6 @@ from taskfolio.sources.scratch import materialize
 
 PERCENTILES = (10, 50, 90)
 LONG_OVER_DAYS = 180
-STILL_RUNNING = 0.5
-"""An overdue project counts as running if another task will finish with this probability."""
 
 _OFFSETS = sorted({0.0, *(float(round(1.2**step)) for step in range(46))})
 """The days after now, and before and after the deadline, at which a project's chances are taken."""
@@ -46,9 +44,12 @@ def tasks_known_at(tasks: DataFrame, moment: datetime) -> DataFrame:
 def forecast_finishes(portfolio: Portfolio, as_of: datetime) -> DataFrame:
     """Each project running at ``as_of`` with its likely finish, an 80% range and its odds.
 
-    ``finish_p50`` is the median forecast, ``finish_p10`` and ``finish_p90`` bound the range, and
-    ``on_time_probability`` is that of finishing by ``end_date``. Finishes after ``as_of`` are not
-    looked at, so an earlier date gives a back-test.
+    A project is running if it has started and has time or an open task left, however overdue it is.
+    ``finish_p50`` is the median forecast, and ``finish_p10`` and ``finish_p90`` bound the range;
+    each is null if it lies over ten years beyond both now and the deadline. ``on_time_probability``
+    is that of finishing by ``end_date``. ``more_work_probability`` is that of any further task
+    finishing; if it is low, the project was in effect over with its last finish. Finishes after
+    ``as_of`` are not looked at, so an earlier date gives a back-test.
     """
     now = instant(as_of)
     tasks = _observed_tasks(portfolio, as_of)
@@ -162,19 +163,18 @@ def _summarise(chances: DataFrame, now: Column) -> DataFrame:
     days, over = F.col("days"), F.col("over")
 
     def finish(percent: int) -> Column:
-        needed = F.coalesce(F.min(F.when(over >= percent / 100, days)), F.max(days))
+        needed = F.min(F.when(over >= percent / 100, days))
         whole_days = F.floor(needed).cast("int")
         seconds = F.round((needed - whole_days) * SECONDS_PER_DAY)
         ahead = now + F.make_dt_interval(days=whole_days, secs=seconds)
         already = F.coalesce("last_finish", now)
-        return F.when(needed > 0, ahead).otherwise(already).alias(f"finish_p{percent}")
+        return F.when(needed == 0, already).otherwise(ahead).alias(f"finish_p{percent}")
 
     has_missed = F.col("last_finish") > F.col("end_date")
     by_deadline = F.max(F.when(days == F.col("days_left"), F.least(over, F.lit(1.0))))
     forecasts = chances.groupBy("project_id", "end_date", "open_tasks", "last_finish").agg(
         *[finish(percent) for percent in PERCENTILES],
         F.when(has_missed, 0.0).otherwise(by_deadline).alias("on_time_probability"),
-        (1 - F.min(over)).alias("more_to_come"),
+        F.greatest(1 - F.min(over), F.lit(0.0)).alias("more_work_probability"),
     )
-    running = forecasts.where((F.col("end_date") > now) | (F.col("more_to_come") >= STILL_RUNNING))
-    return running.drop("last_finish", "more_to_come").withColumn("as_of", now)
+    return forecasts.drop("last_finish").withColumn("as_of", now)

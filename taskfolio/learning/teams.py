@@ -17,43 +17,62 @@ CIRCLE_WEIGHTS = {"team": 1.0, "department": 0.2, "everyone": 0.001}
 """How strongly a project draws on each kind of circle that its workers belong to."""
 
 
-def _team_labels(links: DataFrame, max_passes: int, settled_share: float = 0.02) -> DataFrame:
-    """``(employee_id, label)`` by label propagation through the projects of ``links``.
-
-    Everyone starts with a label of their own. A project backs the label that most of its workers
-    have, by the share of them who have it times the logarithm of their number. So a one-person
-    project has no say, and a huge one that everyone touches next to none. An employee takes the
-    label with the most backing. Ties go to the higher hash, which is arbitrary but the same in
-    every run. It stops once at most ``settled_share`` of the labels still change.
+def _own_labels(links: DataFrame) -> DataFrame:
+    return links.select("employee_id", F.xxhash64("employee_id").alias("label")).distinct()
+
+
+def vote(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each employee's next ``label``, beside the one ``before``.
+
+    A project backs the label that most of its workers have, by the share of them who have it times
+    the logarithm of their number. So a one-person project has no say, and a huge one that everyone
+    touches next to none. An employee takes the label with the most backing. Ties go to the higher
+    hash, which is arbitrary but the same in every run.
     """
-    # A whole number, so that sums and ties do not depend on the order of the rows.
-    strength = F.expr("bigint(1e6 * ln(sum(count)) * max(count) / sum(count)) AS strength")
-    labels = links.select("employee_id", F.xxhash64("employee_id").alias("label")).distinct()
-    for _ in range(max_passes):
-        labelled = skew_join(links, labels, "employee_id")
-        backing = (
-            labelled.groupBy("project_id", "label")
-            .count()
-            .groupBy("project_id")
-            .agg(F.max_by("label", F.struct("count", "label")).alias("backed"), strength)
-        )
-        choices = (
-            skew_join(labelled, backing, "project_id")
-            .groupBy("employee_id", "label", "backed")
-            .agg(F.sum("strength").alias("strength"))
-            .groupBy("employee_id", F.col("label").alias("before"))
-            .agg(F.max_by("backed", F.struct("strength", "backed")).alias("label"))
-        )
+    # Whole numbers, so that sums and ties do not depend on the order of the rows.
+    strength = F.expr("bigint(1e9 * ln(sum(count)) / sum(count)) * max(count) AS strength")
+    labelled = skew_join(links, labels, "employee_id")
+    backing = (
+        labelled.groupBy("project_id", "label")
+        .count()
+        .groupBy("project_id")
+        .agg(F.max_by("label", F.struct("count", "label")).alias("backed"), strength)
+    )
+    return (
+        skew_join(labelled, backing, "project_id")
+        .groupBy("employee_id", "label", "backed")
+        .agg(F.sum("strength").alias("strength"))
+        .groupBy("employee_id", F.col("label").alias("before"))
+        .agg(F.max_by("backed", F.struct("strength", "backed")).alias("label"))
+    )
+
+
+def team_labels(links: DataFrame) -> DataFrame:
+    """``(employee_id, label)`` by label propagation, until not one label changes.
+
+    Labels cannot go round in circles. A vote is a step up the convex sum, over all projects, of
+    their backing times the size of their majority; where it gains nothing, labels only rise.
+    """
+    labels = _own_labels(links)
+    while True:
         choices, seen = materialize_measured(
-            choices, changing=F.avg((F.col("label") != F.col("before")).cast("int"))
+            vote(links, labels), changed=F.count_if(F.col("label") != F.col("before"))
         )
         labels = choices.drop("before")
-        if (seen["changing"] or 0) <= settled_share:
-            break
-    return labels
+        if not seen["changed"]:
+            return labels
+
+
+def _closest_coworkers(links: DataFrame) -> DataFrame:
+    """``(employee_id, label)``, the label being that of the one co-worker who is backed most.
+
+    This is a single vote on purpose. It gathers those who work directly with the same person, a
+    tighter circle than a whole team and so a better source of newcomers.
+    """
+    return vote(links, _own_labels(links)).drop("before")
 
 
-def discover_teams(portfolio: Portfolio, max_passes: int = 10) -> DataFrame:
+def discover_teams(portfolio: Portfolio) -> DataFrame:
     """Every employee's informal team: the people with whom they keep sharing projects.
 
     ``team_id`` is the team's lowest ``employee_id``; someone who shares no work is a team of one.
@@ -61,7 +80,7 @@ def discover_teams(portfolio: Portfolio, max_passes: int = 10) -> DataFrame:
     projects, ``team_project_count`` have a teammate on them, which shows how well they fit.
     """
     links = materialize(assignments(portfolio).drop("task_count"))
-    labels = _team_labels(links, max_passes)
+    labels = team_labels(links)
     labelled = skew_join(links, labels, "employee_id")
     present = labelled.groupBy("project_id", "label").count()
     fit = (
@@ -128,7 +147,7 @@ def _ranked_circles(employees: DataFrame, links: DataFrame) -> DataFrame:
     people = (
         links.groupBy("employee_id")
         .agg(F.count("*").alias("projects"))
-        .join(_team_labels(links, max_passes=1), "employee_id")
+        .join(_closest_coworkers(links), "employee_id")
         .join(employees.select("employee_id", "department_id"), "employee_id")
     )
 

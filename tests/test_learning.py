@@ -11,14 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from taskfolio import read_portfolio
+from taskfolio.crosscheck import duckdb_sql
 from taskfolio.learning import queries
 from taskfolio.learning.costs import CostModel, funded_projects
-from taskfolio.learning.durations import LatenessModel
+from taskfolio.learning.durations import DurationModel, LatenessModel
 from taskfolio.learning.forecast import forecast_finishes
+from taskfolio.learning.teams import team_labels, vote
 from taskfolio.operators.parallel import side_by_side
-from taskfolio.plans.staffing import with_project
+from taskfolio.plans.staffing import assignments, with_project
 from tests import small
-from tests.support import bag, duckdb_over, texts, write_export
+from tests.support import bag, duckdb_over, table_of, texts, write_export
 
 TRAINING = "accept_time < '2024-07-01'"
 LINKED = "tasks JOIN projects USING (project_id) JOIN employees USING (employee_id)"
@@ -75,6 +77,19 @@ def test_durations_beat_the_training_median(result_of, generated):
     assert error(rows.predicted_seconds) <= 0.55 * error(median)
 
 
+def test_every_one_of_thousands_of_words_is_learned_and_saved(spark, small_portfolio, tmp_path):
+    def timed(number, word):
+        finish = small.START + timedelta(days=100 if word % 2 else 1)
+        name = f"Check w{word}" + f" v{word}" * (word % 3 == 0)
+        return small.task(f"T{number}", task_name=name, finish=finish)
+
+    tasks = table_of(spark, "tasks", [timed(number, number % 6000) for number in range(18_000)])
+    DurationModel.fit(tasks, small_portfolio.employees).save(str(tmp_path))
+    rows = DurationModel.load(spark, str(tmp_path)).predict(tasks).toArrow().to_pandas()
+    ratios = rows.predicted_seconds / (rows.finish_time - rows.accept_time).dt.total_seconds()
+    assert len(rows) == 18_000 and ratios.between(0.7, 1.4).all()
+
+
 def test_lateness_is_ranked_and_calibrated(result_of):
     rows = result_of(queries.late_task_model)
     late, timely = rows.is_late.sum(), (~rows.is_late).sum()
@@ -169,10 +184,18 @@ def test_planted_teams_are_found_despite_a_project_that_everyone_is_on(spark, tm
     assert texts(found, *columns) == [*expected, "idle idle 1 1", "solo solo 1 1"]
 
 
+def test_team_labels_are_final(spark, data_dir):
+    links = assignments(read_portfolio(spark, str(data_dir / "sf0.001"))).drop("task_count")
+    assert vote(links, team_labels(links)).where("label != before").isEmpty()
+
+
 def test_forecasts_made_a_year_earlier_beat_the_deadline_as_a_guess(result_of, generated):
     last = "SELECT project_id, max(finish_time) AS finish FROM tasks GROUP BY ALL"
     actual = duckdb_over(generated).sql(last).to_arrow_table().to_pandas()
     rows = result_of(_forecast_in_hindsight).merge(actual).dropna()
+    seems_over = (rows.end_date <= rows.as_of) & (rows.more_work_probability < 0.5)
+    assert (rows.finish == rows.finish_p50)[seems_over].mean() >= 0.9
+    rows = rows[~seems_over]
     on_time = rows.finish <= rows.end_date
     assert len(rows) > 150
     assert 0.7 <= rows.finish.between(rows.finish_p10, rows.finish_p90).mean() <= 0.9
@@ -180,13 +203,21 @@ def test_forecasts_made_a_year_earlier_beat_the_deadline_as_a_guess(result_of, g
     assert ((rows.on_time_probability - on_time) ** 2).mean() < 0.9 * on_time.var()
 
 
-def test_every_project_with_time_left_has_an_ordered_forecast(result_of, generated):
+def test_every_project_with_time_or_an_open_task_left_has_an_ordered_forecast(result_of, generated):
     rows = result_of(queries.project_finish_forecast)
     now = rows.as_of[0]
     under_way = f"SELECT count(*) FROM projects WHERE start_date <= '{now}' AND end_date > '{now}'"
     assert rows.project_id.is_unique
     assert (rows.end_date > now).sum() == _scalar(generated, under_way)
-    assert rows.finish_p50.between(rows.finish_p10, rows.finish_p90).all()
+    overdue = f"""SELECT count(DISTINCT project_id)
+        FROM ({duckdb_sql("task_changes_merge")}) JOIN projects USING (project_id)
+        WHERE greatest(start_date, end_date, accept_time) <= '{now}'
+        AND (finish_time > '{now}' OR finish_time IS NULL AND status IS DISTINCT FROM 'Complete')"""
+    assert (rows.end_date <= now).sum() == _scalar(generated, overdue)
+    finishes = rows.filter(like="finish_p").fillna(now + timedelta(days=36_500))
+    assert finishes.finish_p50.between(finishes.finish_p10, finishes.finish_p90).all()
+    assert rows.finish_p50.notna().mean() > 0.95
+    assert rows.more_work_probability.between(0, 1).all()
     assert rows.on_time_probability.between(0, 1).all()
 
 
