@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -150,12 +151,16 @@ class OrderedGroups:
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group ``rows`` by non-null ``keys`` and sort each group by the columns ``order``.
 
-    The order must be non-null and tell all rows of a group apart. ``rows`` is read once now to
+    The order must be non-null and tell all rows of a group apart. ``rows`` is read now to
     place the cuts, so pass a materialized table if it is costly to compute.
     """
     rows = rows.withColumn(_ORDER, F.struct(*order) if len(order) > 1 else F.col(order[0]))
     sampled = rows.where(F.pmod(F.xxhash64(*keys, *order), ROWS_PER_SAMPLE) == 0)
-    cuts = _choose_cuts(sampled, keys)
+    samples = sampled.count()
+    if samples < SAMPLES_TO_CUT:
+        return OrderedGroups(rows, keys, False)
+    # Thinned to about ``MAX_CUTS`` in every task, before the samples come together in one.
+    cuts = _choose_cuts(sampled.where(F.hash(*keys, _ORDER) % ceil(samples / MAX_CUTS) == 0), keys)
     chosen = cuts.toArrow()
     if not chosen.num_rows:
         return OrderedGroups(rows, keys, False)

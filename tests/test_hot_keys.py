@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from taskfolio.catalog import QUERIES
 from taskfolio.operators import followers, hierarchy, ordered
 from taskfolio.operators.frames import count_up
-from taskfolio.operators.joins import skew_join, tiled_join
+from taskfolio.operators.joins import narrowed, skew_join, tiled_join, tiled_pairs
 from taskfolio.operators.parallel import side_by_side
 from tests.support import bag, frame, plan_of, settings, stated_result
 
@@ -71,6 +71,19 @@ def test_tiled_join_spreads_a_key_that_is_frequent_on_both_sides(half_one_key):
     assert _largest_partition(tiled) < 200 * 150 / 8
 
 
+def test_tiled_pairs_give_each_pair_once(half_one_key):
+    rows = half_one_key.where("id < 200").select("key", "id")
+    pairs = rows.toDF("key", "lower").join(rows.toDF("key", "higher"), "key").where("lower < higher")
+    assert bag(tiled_pairs(rows, ["key"], "id", tile_rows=16)) == bag(pairs)
+
+
+def test_narrowing_keeps_every_match_and_little_else(spark):
+    rows = spark.range(50_000)
+    kept = narrowed(rows, rows.where("id % 500 = 0"), "id")
+    assert kept.where("id % 500 = 0").count() == 100 and kept.count() < 400
+    assert narrowed(rows, rows.where("id < 0"), "id").isEmpty()
+
+
 def test_count_up_numbers_rows_across_blocks(spark):
     rows = frame(spark, "last long", [(1,), (4,), (9,)])
     numbered = count_up(rows, F.col("last"), "number", block=4)
