@@ -20,7 +20,7 @@ from taskfolio.functions.text import full_name, name_matches, text_cells
 from taskfolio.operators.frames import union_all
 from taskfolio.operators.joins import lookup_join, narrowed, skew_join
 from taskfolio.operators.search import match_ids, match_searches
-from taskfolio.plans.derived import task_counts
+from taskfolio.plans.derived import projects_with_progress, task_counts
 from taskfolio.plans.staffing import manager_ids, with_project
 from taskfolio.sources.portfolio import Portfolio
 
@@ -44,7 +44,7 @@ class Report:
 
     ``subjects`` gives rows with a ``subject_id`` and, if names are searched, a ``subject_name``.
     ``lead`` follows the found subjects up to the keys with which they enter the large tables, and
-    ``rows`` enters those by the join it is given. Both keep the columns they are given. For example,
+    ``rows`` enters those by the join it is given. Both keep the columns they get. For example,
     the subjects of ``company_projects`` are companies, its lead is their staff, and its rows are
     the projects of the staff's tasks.
 
@@ -61,21 +61,23 @@ class Report:
 
     def for_all(self, portfolio: Portfolio, *subject_columns: str) -> DataFrame:
         """The rows of every subject at once, after some of the subject's columns."""
-        rows = self.rows(portfolio, self.lead(portfolio, self.subjects(portfolio)), skew_join)
-        return self._shown(rows, subject_columns, lambda: portfolio.tasks)
+        return self._for_many(portfolio, self.subjects(portfolio), subject_columns)
 
     def find(
         self, portfolio: Portfolio, argument: str | None, search_by: str | None = None
     ) -> DataFrame:
-        """The answer to one call. A plain id reaches the Parquet scans as a pushed-down filter."""
+        """The answer to one call, which shuffles and counts little more than the rows it finds.
+
+        A plain id reaches the Parquet scans as a pushed-down filter.
+        """
         if self.search is Search.CALLERS_CHOICE and search_by not in SEARCH_MODES:
             raise ValueError(f"{BAD_SEARCH_MODE} Got {search_by!r}.")
         wanted_id, wanted_name = self._wanted(F.lit(argument).cast("string"), F.lit(search_by))
         subjects, has_id = self.subjects(portfolio), F.col("subject_id") == wanted_id
         if self._ignores_names(search_by):
-            return self._extend(portfolio, subjects.where(has_id), (), skew_join)
+            return self._for_few(portfolio, subjects.where(has_id), skew_join)
         found = subjects.where(has_id | name_matches(F.col("subject_name"), wanted_name))
-        return self._extend(portfolio, found, (), lookup_join)
+        return self._for_few(portfolio, found, lookup_join)
 
     def answer(
         self, portfolio: Portfolio, calls: DataFrame, search_by: str | None = None
@@ -91,8 +93,7 @@ class Report:
             "call_id", wanted_id.alias("wanted_id"), wanted_name.alias("wanted_name")
         )
         match = match_ids if self._ignores_names(search_by) else match_searches
-        found = match(self.subjects(portfolio), searches)
-        return self._extend(portfolio, found, ("call_id",), lookup_join)
+        return self._for_many(portfolio, match(self.subjects(portfolio), searches), ["call_id"])
 
     def as_text(self, rows: DataFrame, *tags: str) -> DataFrame:
         """Rows of this report in a shape common to all: ``tags``, ``report`` and ``cells``."""
@@ -103,20 +104,22 @@ class Report:
         chose_id = self.search is Search.CALLERS_CHOICE and search_by == BY_ID
         return self.search is Search.ID or chose_id
 
-    def _extend(
-        self, portfolio: Portfolio, found: DataFrame, tags: Sequence[str], join: Join
-    ) -> DataFrame:
+    def _for_many(self, portfolio: Portfolio, found: DataFrame, tags: Sequence[str]) -> DataFrame:
+        """Many subjects reach most projects, so they share one count of the tasks."""
+        if "progress" in self.columns:
+            portfolio = portfolio.replace(projects=projects_with_progress(portfolio))
+        return self._shown(self.rows(portfolio, self.lead(portfolio, found), skew_join), tags)
+
+    def _for_few(self, portfolio: Portfolio, found: DataFrame, join: Join) -> DataFrame:
+        """Progress that is not stored is counted from the tasks of the projects found."""
         rows = self.rows(portfolio, self.lead(portfolio, found), join)
-        return self._shown(rows, tags, lambda: narrowed(portfolio.tasks, rows, "project_id"))
+        if "progress" in self.columns and "progress" not in rows.columns:
+            counts = task_counts(narrowed(portfolio.tasks, rows, "project_id"))
+            rows = skew_join(rows, counts, "project_id", "left").withColumn("progress", progress())
+        return self._shown(rows, ())
 
-    def _shown(
-        self, rows: DataFrame, tags: Sequence[str], their_tasks: Callable[[], DataFrame]
-    ) -> DataFrame:
-        """The report's columns. Progress that is not stored is derived from ``their_tasks``."""
+    def _shown(self, rows: DataFrame, tags: Sequence[str]) -> DataFrame:
         if "progress" in self.columns:
-            if "progress" not in rows.columns:
-                counted = skew_join(rows, task_counts(their_tasks()), "project_id", "left")
-                rows = counted.withColumn("progress", progress())
             rows = rows.withColumn("progress", F.col("progress").cast(self.progress_type))
         return rows.select(*tags, *self.columns)
 
@@ -228,7 +231,7 @@ def _their_projects(portfolio: Portfolio, employees: DataFrame, join: Join) -> D
 
 
 def _summed_projects(portfolio: Portfolio, companies: DataFrame, join: Join) -> DataFrame:
-    """The subject's columns are grouping keys throughout, so a filter on them passes to the scan."""
+    """The subject's columns are grouping keys throughout, so a filter on them reaches the scan."""
     subject = ["subject_id", "subject_name"]
     found = companies.select("company_id", *subject).distinct()
     tasks = join(portfolio.tasks, _their_staff(portfolio, found), "employee_id")
