@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taskfolio.jobs.writing import insert_rows
 from taskfolio.model import FEEDS, TABLES
+from taskfolio.operators.frames import spread
 from taskfolio.operators.joins import flag_matches
 from taskfolio.quality.batches import judge_batches
 from taskfolio.quality.faults import first_broken_rule, is_sound
@@ -70,7 +71,8 @@ def _append(offered: DataFrame, tables: TableFolder, identity: Column, prefix: s
                 return
             if seen["late"]:
                 reason = F.lit("its batch was already decided").alias("reason")
-                version.append(prefix + LATE_ROWS, offered.where("is_late").select(*_OFFERED, reason))
+                late = offered.where("is_late").select(*_OFFERED, reason)
+                version.append(prefix + LATE_ROWS, late)
         version.append(prefix + BATCH_ROWS, offered.select(listed))
 
         bound, names = _bound(offered.where("NOT is_late") if is_rerun else offered)
@@ -144,7 +146,7 @@ def stage_typed_rows(
 def _bound(offered: DataFrame) -> tuple[DataFrame, list[str]]:
     """The offered rows, bound and written, and the declared tables that they are meant for."""
     declared = F.when(F.col("table_name").isin(*TABLES), F.col("table_name"))
-    bound, seen = materialize_measured(bind(offered), names=F.collect_set(declared))
+    bound, seen = materialize_measured(bind(spread(offered)), names=F.collect_set(declared))
     return bound, list(seen["names"])
 
 

@@ -101,7 +101,8 @@ def update_rows(updates: DataFrame, tables: TableFolder) -> None:
         new = F.map_from_entries(F.collect_list(F.struct("column_name", "last"))).alias("new")
         by_row = materialize(last.groupBy(TARGET).agg(new))
         written = {
-            name: _updated(tables.read(name), TABLES[name], by_row) for name in seen["changed_tables"]
+            name: _updated(tables.read(name), TABLES[name], by_row)
+            for name in seen["changed_tables"]
         }
         change_rows(tables, version, written)
 
@@ -109,18 +110,19 @@ def update_rows(updates: DataFrame, tables: TableFolder) -> None:
 def _updated(rows: DataFrame, table: Table, by_row: DataFrame) -> DataFrame:
     """The rows of ``table`` that have a map of ``new`` values, after taking them."""
     own = by_row.where(F.col("table_name") == table.name).withColumnRenamed("row_key", table.key)
+    new = F.col("new")
 
     def if_set(name: str, value: Column, otherwise: str) -> Column:
-        return F.when(F.map_contains_key("new", name), value).otherwise(F.col(otherwise))
+        return F.when(F.map_contains_key(new, name), value).otherwise(F.col(otherwise))
 
     values = {
-        field.name: if_set(field.name, F.col(f"new.{field.name}.value").cast(field.type), field.name)
+        field.name: if_set(field.name, new[field.name]["value"].cast(field.type), field.name)
         for field in table.fields
         if is_settable(table, field)
     }
     updated = rows.join(own, table.key).withColumns(values)
     if table in PEOPLE:
-        age = if_set("birthday", age_on(F.col("new.birthday.day")), otherwise="age")
+        age = if_set("birthday", age_on(new["birthday"]["day"]), otherwise="age")
         updated = updated.withColumn("age", age)
     return updated.select(rows.columns)
 
@@ -136,7 +138,7 @@ def apply_removals(requests: DataFrame, tables: TableFolder) -> None:
     """Carry out the deletes and re-keys that leave no reference dangling.
 
     The others go to ``REFUSED_REQUESTS``. ``REQUEST_LOG`` records every outcome, and a request that
-    it already lists is not considered again. Projects that lose a task have their progress refreshed.
+    it already lists is not considered again. Projects that lose a task are refreshed.
     """
     if REQUEST_LOG in tables:
         requests = requests.join(tables.read(REQUEST_LOG), "request_id", "left_anti")

@@ -30,7 +30,7 @@ def change_rows(
         version.upsert(name, written[name], [TABLES[name].key], removed.get(name))
     left = None
     if "tasks" in written:
-        changed = [rows["tasks"].select("task_id") for rows in (written, removed) if "tasks" in rows]
+        changed = [rows["tasks"][["task_id"]] for rows in (written, removed) if "tasks" in rows]
         left = tables.read("tasks").join(union_all(changed), "task_id", "left_semi")
     _write_projects(tables, version, written, left, removed.get("projects"))
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskfolio.functions.dates import SECONDS_PER_DAY, days_between
@@ -99,7 +99,8 @@ def _by_name(tasks: DataFrame, label: Column) -> DataFrame:
 def _with_effect(names: DataFrame, effects: DataFrame) -> DataFrame:
     """Distinct ``names`` with the summed ``effect`` of their ``words``."""
     uses = names.select("task_name", F.explode("words").alias("word"))
-    sums = skew_join(uses, effects, "word").groupBy("task_name").agg(F.sum("effect").alias("effect"))
+    by_name = skew_join(uses, effects, "word").groupBy("task_name")
+    sums = by_name.agg(F.sum("effect").alias("effect"))
     return names.join(sums, "task_name", "left").fillna(0, "effect")
 
 

@@ -18,7 +18,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskfolio.operators.frames import union_all
+from taskfolio.operators.frames import latest_per_key, union_all
 from taskfolio.operators.hierarchy import sums_to_root
 from taskfolio.operators.joins import skew_join
 from taskfolio.sources.scratch import materialize, materialize_measured
@@ -37,7 +37,8 @@ def find_losers(stakes: DataFrame) -> DataFrame:
     batch that has never lost has no row.
     """
     hopeless = stakes.where("hopeless").select("batch_id").distinct()
-    failures = lost_stakes(stakes, hopeless).selectExpr("batch_id", "1L AS failures", "hopeless AS lost")
+    lost = lost_stakes(stakes, hopeless)
+    failures = lost.selectExpr("batch_id", "1L AS failures", "hopeless AS lost")
     for passes in count(1):
         verdicts = failures.groupBy("batch_id").agg(
             F.sum("failures").alias("failures"), F.bool_or("lost").eqNullSafe(True).alias("lost")
@@ -76,7 +77,9 @@ def _corrections(stakes: DataFrame, verdicts: DataFrame) -> DataFrame:
     claims = skew_join(stakes.where("claimed"), verdicts, "batch_id", "left")
     unsettled = claims.where("loses != lost").select(_VALUE)
     holders = skew_join(claims, unsettled, _VALUE, "left_semi").groupBy(_VALUE)
-    holders = holders.agg(_first_winner("lost").alias("before"), _first_winner("loses").alias("after"))
+    holders = holders.agg(
+        _first_winner("lost").alias("before"), _first_winner("loses").alias("after")
+    )
     turned = skew_join(stakes.where("NOT hopeless"), holders, _VALUE)
     turned = turned.where(_fails("before") != _fails("after"))
     return turned.select("batch_id", F.when(_fails("after"), 1).otherwise(-1).alias("failures"))
@@ -94,9 +97,9 @@ def _follow_chains(stakes: DataFrame, verdicts: DataFrame) -> DataFrame:
     dependent = skew_join(stakes.where("NOT hopeless"), holders, _VALUE).where("first < batch_id")
     swings = dependent.groupBy("batch_id", F.expr("if(holder < batch_id, holder, first) AS rival"))
     swings = swings.agg(F.sum(F.when(_fails("holder"), -1).otherwise(1)).alias("swing"))
-    latest = swings.groupBy("batch_id").agg(F.max("rival").alias("rival"), F.max_by("swing", "rival").alias("swing"))
+    latest = latest_per_key(swings, ["batch_id"], "rival")
     batches = materialize(
-        latest.join(verdicts, "batch_id", "full").fillna({"failures": 0, "lost": False, "loses": False})
+        latest.join(verdicts, "batch_id", "full").fillna(0, "failures").fillna(False)
     )
     links = batches.selectExpr(
         "batch_id AS node",

@@ -20,6 +20,12 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt over all cores if they come from fewer files, for work that is slow by row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the highest ``order`` for each key.
 

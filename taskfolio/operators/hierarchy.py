@@ -58,7 +58,7 @@ def find_roots(links: DataFrame) -> DataFrame:
 
 
 def sums_to_root(forest: DataFrame) -> DataFrame:
-    """``(node, amount)``: the total ``amount`` of each node and all above it, in loop-free links."""
+    """``(node, amount)``: the total ``amount`` of each node of loop-free links and all above it."""
     moving = F.count("anchor")
     start = forest.selectExpr("node", "parent AS anchor", "amount")
     state, seen = materialize_measured(start, moving=moving)
@@ -69,7 +69,8 @@ def sums_to_root(forest: DataFrame) -> DataFrame:
             moved = skew_join(moved, anchors, "anchor", "left").selectExpr(
                 "node", "onward AS anchor", "amount + zeroifnull(above) AS amount"
             )
-        state, seen = materialize_measured(state.where("anchor IS NULL").union(moved), moving=moving)
+        arrived = state.where("anchor IS NULL")
+        state, seen = materialize_measured(arrived.union(moved), moving=moving)
     return state.select("node", "amount")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from taskfolio.model import TABLES, Field, Table
 from taskfolio.operators.frames import union_all
 from taskfolio.quality.faults import REFERENCE
-from taskfolio.quality.offered import FieldFilter, cells, domain_of, link_rule
+from taskfolio.quality.offered import FieldFilter, bound_cells, cells, domain_of, link_rule
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
 
@@ -47,11 +47,9 @@ def holders_of(wanted: FieldFilter) -> FieldFilter:
 
 def offered_links(offered: DataFrame, wanted: FieldFilter = is_link) -> DataFrame:
     """The non-null ``cells`` of the ``wanted`` fields, each with its ``rule`` and ``domain``."""
-    return (
-        cells(offered, wanted)
-        .where("value IS NOT NULL")
-        .selectExpr("* EXCEPT (field, omitted)", "field.link AS rule", "field.domain")
-    )
+    split = bound_cells if "values" in offered.columns else cells
+    filled = split(offered, wanted).where("value IS NOT NULL").drop("omitted")
+    return filled.selectExpr("* EXCEPT (field)", "field.link AS rule", "field.domain")
 
 
 def stored_claims(portfolio: Portfolio, wanted: FieldFilter = is_link) -> DataFrame:

@@ -27,7 +27,7 @@ _DECIMAL_FORM = r"\A-?\d+(\.\d+)?\z"
 
 _FIELD_SCHEMA = (
     "struct<name string, type string, max_length int, required boolean, allowed array<string>,"
-    " earliest string, default string, link string, domain string>"
+    " earliest string, default string, link string, domain string, place int>"
 )
 
 
@@ -59,8 +59,9 @@ def _fields(wanted: FieldFilter) -> Column:
                 "type": field.type.simpleString(),
                 "link": link_rule(table, field),
                 "domain": domain_of(table, field),
+                "place": place,
             }
-            for field in table.writable
+            for place, field in enumerate(table.writable)
             if wanted(table, field)
         ]
 
@@ -108,7 +109,8 @@ def misfit(field: Column, value: Column, was_typed: Column | bool = False) -> Co
 
     def parse_problem(form: str, data_type: DataType, if_uncastable: str) -> Column:
         uncastable = value.try_cast(data_type).isNull()
-        return F.when(~(F.lit(was_typed) | value.rlike(form)), "unreadable").when(uncastable, if_uncastable)
+        readable = F.lit(was_typed) | value.rlike(form)
+        return F.when(~readable, "unreadable").when(uncastable, if_uncastable)
 
     return (
         F.when(is_a(TEXT), F.when(F.length(value) > field["max_length"], "too_long"))
@@ -220,6 +222,19 @@ def bind(offered: DataFrame) -> DataFrame:
     return bound
 
 
+def bound_cells(bound: DataFrame, wanted: FieldFilter) -> DataFrame:
+    """``cells``, without ``omitted``, of rows whose values ``bind`` has already looked up."""
+    return bound.withColumn("field", F.explode(_fields(wanted))).selectExpr(
+        "row_id",
+        "batch_id",
+        "table_name",
+        "get(values, 0) AS row_key",
+        "field",
+        "field.name AS column_name",
+        "get(values, field.place) AS value",
+    )
+
+
 def typed(bound: DataFrame, table: Table, *extra: Column | str) -> DataFrame:
     """The bound rows for ``table``, which must keep the row rules, in its columns and types.
 

@@ -59,7 +59,8 @@ def judge_updates(updates: DataFrame, stored: Portfolio) -> tuple[DataFrame, Dat
         "verdict", F.coalesce(verdict, "rule", F.lit(OK))
     )
     changed_columns = F.when(F.col("verdict") == OK, F.coalesce("changed", F.array()))
-    return judged.select(*updates.columns, "verdict", changed_columns.alias("changed_columns")), writes
+    judged = judged.select(*updates.columns, "verdict", changed_columns.alias("changed_columns"))
+    return judged, writes
 
 
 def _stored_targets(updates: DataFrame, stored: Portfolio) -> DataFrame:
@@ -87,7 +88,7 @@ def _as_spark_prints(field: Column, value: Column) -> Column:
 
 
 def _settings(updates: DataFrame, targets: DataFrame, stored: Portfolio) -> DataFrame:
-    """Each ``value`` set in a stored row, with the ``stored`` one and any ``rule`` it breaks alone."""
+    """Each ``value`` set in a stored row, the ``stored`` one, and any ``rule`` it breaks alone."""
     field, value = F.col("field"), F.col("value")
     named = cells(updates.drop("row_key"), is_settable).where("NOT omitted")
     settings = materialize(
@@ -116,9 +117,11 @@ def _clashes(settings: DataFrame, broken: DataFrame) -> DataFrame:
     claims = settings.where(F.col("link") == UNIQUE)
     clashing = broken.select("row_id").limit(0)
     while True:
-        refused = clashing.union(broken.select("row_id")).distinct().withColumn("refused", F.lit(True))
+        refused = clashing.union(broken.select("row_id")).distinct()
+        refused = refused.withColumn("refused", F.lit(True))
         found = _clashes_if(claims.join(refused, "row_id", "left"))
-        both = found.selectExpr("row_id", "true AS now").union(clashing.selectExpr("row_id", "false"))
+        before = clashing.selectExpr("row_id", "false")
+        both = found.selectExpr("row_id", "true AS now").union(before)
         verdicts, seen = materialize_measured(
             both.groupBy("row_id").agg(F.max("now").alias("now"), F.min("now").alias("new")),
             overturned=F.count_if(F.col("now") == F.col("new")),
@@ -135,7 +138,7 @@ def _clashes_if(claims: DataFrame) -> DataFrame:
     by_cell = ordered_groups(claims, _CELL, ["row_id"]).add(grant=latest_grant)
     held = by_cell.add(earlier=previous("grant")).rows
     held = held.withColumn("held", F.coalesce("earlier.value", "stored"))
-    held = held.withColumn("moves", (granted & ~F.col("held").eqNullSafe(F.col("value"))).cast("int"))
+    held = held.withColumn("moves", (granted & F.expr("NOT held <=> value")).cast("int"))
 
     taken = held.selectExpr(
         "row_id", *VALUE, "moves AS step", "stored_count - moves - int(held <=> value) AS others"

@@ -47,13 +47,14 @@ class Files:
 
     def parquet_columns(self, location: str) -> list[str]:
         """The columns of a Parquet file, or of one file in a folder; none if there is no file."""
-        files = self._system.listFiles(self._path(location), False) if self.exists(location) else None
+        files = self.exists(location) and self._system.listStatusIterator(self._path(location))
         while files and files.hasNext():
             file = files.next()
             if not file.getPath().getName().startswith(("_", ".")):
                 source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
                 reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-                with closing(reader.open(source.fromStatus(file, self._system.getConf()))) as opened:
+                found = source.fromStatus(file, self._system.getConf())
+                with closing(reader.open(found)) as opened:
                     fields = opened.getFileMetaData().getSchema().getFields()
                 return [fields.get(place).getName() for place in range(fields.size())]
         return []

@@ -142,7 +142,7 @@ class TableFolder:
         return [reader.parquet(self._location(part)) for part in listing.parts[since:]]
 
     def _first_to_fold(self, listing: _Listing) -> int:
-        """A part is folded only into as much newer data, so each row is rewritten just a few times."""
+        """Parts are folded only with newer data of like size, so rows are seldom rewritten."""
         sizes = [self._files.size(self._location(part)) for part in listing.parts[1:]]
         first = len(sizes) - 1
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):

@@ -1,4 +1,4 @@
-"""Keeping the tasks of a table folder, and the progress that reports show, current from a stream."""
+"""Keeping a table folder's tasks, and the progress that reports show, current from a stream."""
 
 from __future__ import annotations
 
