@@ -56,7 +56,7 @@ def insert_in_turn(export) -> tuple[list[tuple], set[tuple]]:
 
 
 def update_in_turn(export, aim=lambda key: key) -> list[tuple]:
-    """Each ``(row_id, verdict, changed_columns)`` if the offered rows update the keys they ``aim`` at."""
+    """Each ``(row_id, verdict, changed_columns)`` if offered rows update the keys they aim at."""
     tables = duckdb_over(export)
 
     def rows(statement):

@@ -73,7 +73,8 @@ def test_tiled_join_spreads_a_key_that_is_frequent_on_both_sides(half_one_key):
 
 def test_tiled_pairs_give_each_pair_once(half_one_key):
     rows = half_one_key.where("id < 200").select("key", "id")
-    pairs = rows.toDF("key", "lower").join(rows.toDF("key", "higher"), "key").where("lower < higher")
+    pairs = rows.toDF("key", "lower").join(rows.toDF("key", "higher"), "key")
+    pairs = pairs.where("lower < higher")
     assert bag(tiled_pairs(rows, ["key"], "id", tile_rows=16)) == bag(pairs)
 
 

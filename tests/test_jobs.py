@@ -42,7 +42,8 @@ def _offers(spark, *rows):
 
 
 def _rows_last_written(tables, name):
-    files = Path(tables.path.removeprefix("file:")).glob(f"{name}/{tables.version:010d}-*/*.parquet")
+    table = Path(tables.path.removeprefix("file:"), name)
+    files = table.glob(f"{tables.version:010d}-*/*.parquet")
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 
@@ -134,7 +135,7 @@ def test_batch_decisions_equal_those_made_in_turn(
     of_links = faults.where("rule IN ('primary_key', 'unique', 'reference')")
     assert bag(of_links) == Counter(link_faults)
     listed = inserts.rejected_faults(folder.read(inserts.REJECTED_BATCHES)).where("rule != 'batch'")
-    assert set(bag(listed, "batch_id")) == {(batch,) for batch, _, accepted in decisions if not accepted}
+    assert set(bag(listed, "batch_id")) == {(batch,) for batch, _, ok in decisions if not ok}
     before = read_portfolio(spark, export)
     gained = sum(folder.read(name).count() - before[name].count() for name in TABLES)
     assert gained == sum(row_count for _, row_count, accepted in decisions if accepted)
@@ -198,8 +199,10 @@ def test_typed_rows_are_appended_by_batch_unchanged_and_once(spark, tables):
     sound = task("T6", "P3", status="Complete", finish=datetime(2024, 5, 1, 0, 0, 0, 1))
     rows = table_of(spark, "tasks", [sound, task("T7", "P1"), task("T8", "P1", "E404")])
     for partitions in (1, 3):
-        inserts.append_typed_rows(rows.repartition(partitions), "tasks", tables, "May", "project_id")
-    assert bag(tables.read("tasks").where("task_id > 'T5'")) == bag(table_of(spark, "tasks", [sound]))
+        dealt = rows.repartition(partitions)
+        inserts.append_typed_rows(dealt, "tasks", tables, load="May", batch_by="project_id")
+    added = tables.read("tasks").where("task_id > 'T5'")
+    assert bag(added) == bag(table_of(spark, "tasks", [sound]))
     assert _progress(tables) == ["P1 66.67", "P2 50.00", "P3 100.00"]
     faults = inserts.rejected_faults(tables.read(inserts.TYPED + inserts.REJECTED_BATCHES))
     assert texts(faults, "rule", "value") == ["batch None", "reference E404"]
@@ -226,7 +229,7 @@ def test_updates_keep_the_rules_and_the_derived_columns(spark, tables):
     }
     for _ in range(2):
         updates.update_rows(_offers(spark, *asked.values()), tables)
-    log = sorted(bag(tables.read(updates.UPDATE_LOG), "row_id", "verdict", "changed_columns").elements())
+    log = sorted(bag(tables.read(updates.UPDATE_LOG).drop("table_name", "row_key")).elements())
     assert [f"{verdict} {changed}" for _, verdict, changed in log] == list(asked)
     assert texts(tables.read(updates.REFUSED_UPDATES), "row_id") == ["1", "4", "5", "6", "7"]
     people = texts(tables.read("employees"), "employee_id", "phone", "manager_id", "age")
@@ -266,7 +269,7 @@ def test_a_refresh_publishes_all_four_feeds_together_and_once(spark, tables, mon
         table_of(
             spark,
             "key_removals",
-            [{"request_id": n, "table_name": t, "row_key": key} for n, (t, key) in enumerate(removals)],
+            [dict(request_id=n, table_name=t, row_key=key) for n, (t, key) in enumerate(removals)],
         ),
     ]
     with monkeypatch.context() as patch, pytest.raises(TypeError):
