@@ -105,7 +105,7 @@ def _boost(
     for _ in range(rounds):
         for term, places in zip(terms, cells):
             pull, weight = _histograms(term, places, labels, logistic(log_odds))
-            _, leaves = _line_tree(pull, weight, LEAVES) if pull.ndim == 1 else _quadrant_tree(pull, weight)
+            _, leaves = (_line_tree if pull.ndim == 1 else _quadrant_tree)(pull, weight)
             term.table[...] += LEARNING_RATE * leaves
             log_odds += LEARNING_RATE * leaves.take(places)
 
@@ -124,7 +124,7 @@ def _gain(pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return pull**2 / (weight + SHRINKAGE)
 
 
-def _line_tree(pull: np.ndarray, weight: np.ndarray, leaves: int) -> tuple[float, np.ndarray]:
+def _line_tree(pull: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
     """The gain and the value for each bin of a tree grown greedily over one feature."""
     pulls, weights = np.append(0, pull.cumsum()), np.append(0, weight.cumsum())
 
@@ -132,11 +132,12 @@ def _line_tree(pull: np.ndarray, weight: np.ndarray, leaves: int) -> tuple[float
         return _gain(pulls[end] - pulls[start], weights[end] - weights[start])
 
     bounds = np.array([0, len(pull)])
-    for _ in range(leaves - 1):
+    for _ in range(LEAVES - 1):
         cuts = np.arange(len(pull))
         leaf = np.searchsorted(bounds, cuts, side="right")
         start, end = bounds[leaf - 1], bounds[leaf]
-        bounds = np.union1d(bounds, (gain(start, cuts) + gain(cuts, end) - gain(start, end)).argmax())
+        gains = gain(start, cuts) + gain(cuts, end) - gain(start, end)
+        bounds = np.union1d(bounds, gains.argmax())
     values = np.diff(pulls[bounds]) / (np.diff(weights[bounds]) + SHRINKAGE)
     return sum(gain(*leaf) for leaf in pairwise(bounds)), np.repeat(values, np.diff(bounds))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -11,7 +11,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 """Tasks work on about this much text at a time, which bounds their memory."""
@@ -125,6 +126,20 @@ def slices(column: pa.Array) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def by_slices(
+    function: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str
+) -> Column:
+    """What ``function`` gives for the ``slices`` of a string or binary column, row for row."""
+
+    @F.arrow_udf(result_type)
+    def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch):
+                yield function(batch[part])
+
+    return sliced(column)
+
+
 def parcels(address: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each distinct ``address``, with the bytes of its values of each column.
 

@@ -4,7 +4,7 @@ A long text is halved again and again, wherever the middle falls. The leaves are
 and joined back up the tree. Tokens next to a cut are wrong, so each join re-encodes a window around
 it, doubling the window until its tokens agree with those of both halves.
 
-Token ids are kept as binary values of little-endian unsigned 32-bit integers, as trainers read them.
+Token ids are binary values of little-endian unsigned 32-bit integers, as trainers read them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from taskfolio.llm.batches import Ragged, prepare_session, slices
+from taskfolio.llm.batches import Ragged, by_slices, prepare_session, slices
 from taskfolio.llm.documents import ids_and_texts
 from taskfolio.llm.words import translate_words
 
@@ -130,7 +130,7 @@ def encode(
         return rows.append_column("decoded", decoded)
 
     docs, is_long = ids_and_texts(docs), F.length("text") > leaf_characters
-    short = docs.where(~is_long).mapInArrow(lambda batches: map(finished, with_ids(batches)), result)
+    short = docs.where(~is_long).mapInArrow(lambda rows: map(finished, with_ids(rows)), result)
     leaves = docs.where(is_long).withColumn("digest", F.md5("text")).mapInArrow(tree.split, leaf)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     leaves = leaves.repartition(partitions, "doc_id", "start")
@@ -141,13 +141,10 @@ def encode(
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text that the tokenizer decodes ``ids`` to. Null or empty ids give the empty text."""
 
-    @F.arrow_udf("string")
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
-                yield vocabulary.decode_all(Ragged.of_binary(batch[part], TOKEN_ID))
+    def texts_of(rows: pa.Array) -> pa.Array:
+        return vocabulary.decode_all(Ragged.of_binary(rows, TOKEN_ID))
 
-    return decode_ids(ids)
+    return by_slices(texts_of, ids, "string")
 
 
 @dataclass(frozen=True)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taskfolio.llm.batches import by_slices
 from taskfolio.operators.joins import skew_join
 from taskfolio.sources.scratch import materialize_measured
 
@@ -20,9 +23,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def readable_text() -> Column:
+    """``whole_text`` as Python can read it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, in the types that the operators expect."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text())
+    return docs.select(F.col("doc_id").cast("long"), readable_text())
 
 
 def join_keys(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str) -> DataFrame:
@@ -40,10 +48,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max("label").cast("int").alias("label"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present, seen = materialize_measured(present, labels=F.count("*"))
+    # Thinned in every task first, so that only about twice the sample is ever sorted in one.
+    draw = F.pmod(F.xxhash64("doc_id"), 2**53) / 2**53
+    likely = present.where(draw * seen["labels"] <= 2 * max_examples + 100)
+    chosen = likely.orderBy(draw, "doc_id").limit(max_examples)
     return join_keys(ids_and_texts(docs), chosen, "doc_id", "inner")
 
 
+def collect_measures(
+    sample: DataFrame, measure: Callable[[pa.Array], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row of numbers that ``measure`` gives for each id of a sample, and the labels."""
+    numbers = by_slices(lambda texts: pa.array(list(measure(texts))), "text", "array<double>")
+    by_id = sample.withColumn("numbers", numbers).groupBy("doc_id", "label")
+    examples = by_id.agg(F.max("numbers").alias("numbers")).toArrow().sort_by("doc_id")
+    return np.array(examples["numbers"].to_numpy().tolist()), examples["label"].to_numpy()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""

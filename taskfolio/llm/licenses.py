@@ -20,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from taskfolio.llm.batches import Ragged, prepare_session, slices
+from taskfolio.llm.batches import Ragged, by_slices, prepare_session
+from taskfolio.llm.documents import readable_text
 from taskfolio.llm.words import translate_words, word_hashes
 
 GRAM_WORDS = 3
@@ -54,7 +54,7 @@ class Template:
 
 
 def parse_templates(listing: str) -> list[Template]:
-    """The templates in a text of ``[license]`` headings, each followed by a paragraph per wording."""
+    """The templates in a text of ``[license]`` headings, each with a paragraph per wording."""
     _, *sections = re.split(r"^\[(.+)\]$", listing, flags=re.MULTILINE)
     return [
         Template(name, paragraph)
@@ -80,14 +80,8 @@ def scan_licenses(
     """
     prepare_session(docs.sparkSession)
     index = _Index(common_templates() if templates is None else templates, min_coverage)
-
-    @F.arrow_udf("array<struct<license: string, start: long, end: long, coverage: double>>")
-    def match_licenses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(texts):
-                yield index.search(texts[part])
-
-    return docs.select("doc_id", match_licenses("text").alias("matches"))
+    spans = "array<struct<license: string, start: long, end: long, coverage: double>>"
+    return docs.select("doc_id", by_slices(index.search, readable_text(), spans).alias("matches"))
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:

@@ -75,7 +75,8 @@ def pack(
     """
     prepare_session(pieces.sparkSession)
     fits = F.col("length").between(1, capacity)
-    length = F.when(fits, F.col("length")).otherwise(F.raise_error(f"A length is not in 1..{capacity}."))
+    misfit = F.raise_error(f"A length is not from 1 to {capacity}.")
+    length = F.when(fits, F.col("length")).otherwise(misfit)
     # The numbers are written out before they are used, so that a repeated task cannot change them.
     numbered = pieces.drop("sequence_id", "offset").select(
         F.monotonically_increasing_id().alias("item"),
@@ -99,7 +100,7 @@ def pack(
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, doc_ids, offsets)``: the sequences of packed pieces that have ``ids``."""
+    """``(sequence_id, ids, doc_ids, offsets)``: the sequences of packed pieces with ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

@@ -49,7 +49,8 @@ def passes_luhn(digits: Column) -> Column:
         value = (F.ascii(digit) - ord("0")) * (1 + place % 2)
         return F.when(value > 9, value - 9).otherwise(value)
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), add) % 10 == 0
+    from_the_right = F.split(F.reverse(digits), "")
+    return F.aggregate(F.transform(from_the_right, weighted), F.lit(0), add) % 10 == 0
 
 
 def passes_mod_97(iban: Column) -> Column:
@@ -124,7 +125,8 @@ SUPPLEMENTARY = (
     Recognizer(
         "phone",
         "[0-9]",
-        r"(?=[(0-9])(?<![\w+(.-])(?<![0-9)] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        r"(?=[(0-9])(?<![\w+(.-])(?<![0-9)] )"
+        r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
         0.3,
         hints=_PHONE_WORDS,
         doubts=_SERIAL_WORDS,
@@ -264,7 +266,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         return F.transform(firsts, lambda first: F.slice(numbers, first, _SCAN_BLOCK))
 
     def scan_all(blocks: Column) -> Column:
-        totals = F.transform(blocks, lambda block: F.reduce(block, F.lit(0), lambda a, b: combine(a, b)))
+        totals = F.transform(blocks, lambda block: F.element_at(scan(block, F.lit(0)), -1))
         scans = F.zip_with(
             blocks,
             F.slice(scan(totals, F.lit(0)), 1, F.size(blocks)),

@@ -13,13 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from taskfolio.llm.additive_model import AdditiveModel, fit_additive_model
-from taskfolio.llm.batches import Ragged, prepare_session, run_starts, slices
-from taskfolio.llm.documents import labelled_sample
+from taskfolio.llm.batches import Ragged, by_slices, prepare_session, run_starts
+from taskfolio.llm.documents import collect_measures, labelled_sample, readable_text
 from taskfolio.llm.words import translate_words
+from taskfolio.sources.scratch import scratch_scope
 
 MAX_EXAMPLES = 30_000
 MIN_SCORE = 0.7
@@ -43,7 +43,9 @@ FEATURES = (
 )
 
 _COUNTS = ("length", "letters", "capitals", "digits", "symbols")
-_WORD = np.dtype([("hash", "<u8"), *[(name, "<u4") for name in _COUNTS], ("ends", "?"), ("breaks", "?")])
+_WORD = np.dtype(
+    [("hash", "<u8"), *[(name, "<u4") for name in _COUNTS], ("ends", "?"), ("breaks", "?")]
+)
 _pack_word = struct.Struct("<Q5I2?").pack
 _SYMBOL = re.compile(r"""[^\w.,;:'"()’“”«»-]""")
 
@@ -57,45 +59,29 @@ def train_quality_model(
     ``FEATURES`` are collected. Null labels are ignored, and a repeated document counts once.
     """
     prepare_session(docs.sparkSession)
-
-    @F.arrow_udf("array<double>")
-    def features_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(texts):
-                yield pa.array(list(text_features(texts[part])))
-
-    sample = labelled_sample(docs, labels, max_examples).withColumn("features", features_of("text"))
-    examples = sample.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
-    examples = examples.toArrow().sort_by("doc_id")
-    rows = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return fit_additive_model(rows, examples["label"].to_numpy())
-
-
-def quality_score(text: Column | str, model: AdditiveModel) -> Column:
-    """The chance, from 0 to 1, that a text is good. A null text is scored as the empty one."""
-
-    @F.arrow_udf("double")
-    def score_quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(texts):
-                yield pa.array(model.chances(text_features(texts[part])))
-
-    return score_quality(text)
+    with scratch_scope(docs.sparkSession):
+        examples = collect_measures(labelled_sample(docs, labels, max_examples), text_features)
+    return fit_additive_model(*examples)
 
 
 def score_documents(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``(doc_id, score)`` for each row of ``docs``, also for repeated rows and null ids."""
+    """``(doc_id, score)`` for each row of ``docs``, also for repeated rows and null ids.
+
+    The score is the chance that the text is good. A null text is scored as the empty one.
+    """
     prepare_session(docs.sparkSession)
-    return docs.select("doc_id", quality_score("text", model).alias("score"))
+    return docs.select("doc_id", _score(model).alias("score"))
 
 
-def drop_low_quality(docs: DataFrame, model: AdditiveModel, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: AdditiveModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows of ``docs`` that score at least ``min_score``, with all their columns.
 
     A model that has not seen both good and bad examples cannot tell them apart, and drops nothing.
     """
     prepare_session(docs.sparkSession)
-    return docs.where(quality_score("text", model) >= min_score) if model.terms else docs
+    return docs.where(_score(model) >= min_score) if model.terms else docs
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -119,6 +105,13 @@ def text_features(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _score(model: AdditiveModel) -> Column:
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.chances(text_features(texts)))
+
+    return by_slices(score, readable_text(), "double")
+
+
 def _describe_words(pieces: list[str]) -> Iterator[bytes]:
     for piece in pieces:
         yield b"".join(
@@ -137,10 +130,11 @@ def _describe_words(pieces: list[str]) -> Iterator[bytes]:
 
 
 def _variety(hashes: Ragged) -> np.ndarray:
-    """For each row, its distinct values and its commonest value's count, as shares of its length."""
-    keys = np.sort((hashes.owners.view(np.uint64) << np.uint64(40)) | (hashes.values >> np.uint64(24)))
+    """Each row's distinct values and its commonest value's count, as shares of its length."""
+    keys = np.sort((hashes.owners.view(np.uint64) << 40) | (hashes.values >> 24))
     starts = run_starts(keys)
-    owners, rows = (keys[starts] >> np.uint64(40)).view(np.int64), len(hashes.lengths)
+    owners, rows = (keys[starts] >> 40).view(np.int64), len(hashes.lengths)
     commonest = np.zeros(rows, np.int64)
     np.maximum.at(commonest, owners, np.diff(starts, append=len(keys)))
-    return np.array([np.bincount(owners, minlength=rows), commonest]) / np.maximum(hashes.lengths, 1)
+    distinct = np.bincount(owners, minlength=rows)
+    return np.array([distinct, commonest]) / np.maximum(hashes.lengths, 1)

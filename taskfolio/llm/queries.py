@@ -1,7 +1,7 @@
 """Each operator applied to a corpus folder, with results small enough to compare between runs.
 
-A corpus folder has ``documents.parquet``, ``labels.parquet`` (``doc_id``, ``quality``, ``toxic``) and
-``embeddings.parquet`` (``vec_id``, ``embedding``). Tokenizers are read from ``$TOKENIZER_DIR``.
+A corpus folder has ``documents.parquet``, ``labels.parquet`` (``doc_id``, ``quality``, ``toxic``)
+and ``embeddings.parquet`` (``vec_id``, ``embedding``). Tokenizers are read from ``$TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -43,10 +43,11 @@ def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     return labels.select("doc_id", F.col(column).alias("label"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, and a checksum of its ids."""
-    pieces = packing.cut_into_pieces(docs, bpe.Vocabulary.from_file(BYTE_TOKENIZER), END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence, each with a checksum."""
+    vocabulary = bpe.Vocabulary.from_file(BYTE_TOKENIZER)
+    pieces = packing.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +92,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's licenses, their best coverage, and each match as license:start:end:coverage."""
+    """Each document's licenses, their best coverage, and each license:start:end:coverage."""
 
     def written(match: Column) -> Column:
         coverage = match["coverage"].cast("decimal(4,3)")
@@ -122,7 +123,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 2,048 tokens, a row for each piece."""
-    return packing_plan(read_corpus_table(spark, folder))
+    return packing.pack(token_pieces(read_corpus_table(spark, folder)).drop("ids"))
 
 
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:

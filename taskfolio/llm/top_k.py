@@ -20,7 +20,7 @@ _MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is null, not finite or too large."""
+    """``floor(scale * x)`` of each component; null for one that is null, not finite or too big."""
 
     def fixed_point(component: Column) -> Column:
         scaled = component.cast("double") * scale
@@ -56,7 +56,8 @@ def top_inner_products(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def tiles(rows: DataFrame, other_block: str, other_blocks: int):
-        copies = rows.withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+        copies = rows.withColumn(other_block, every_other)
         tile = ["query_block", "data_block"]
         return copies.repartition(partitions, *tile).groupBy(*tile)
 

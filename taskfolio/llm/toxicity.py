@@ -1,6 +1,6 @@
 """Scoring documents for toxicity by the clauses that a weighted pattern grammar matches.
 
-A lexicon turns words into symbols, the composed transducers of ``clause_grammar`` weigh each clause,
+A lexicon turns words into symbols, the transducers composed in ``clause_grammar`` weigh clauses,
 and a logistic curve turns a document's total into a score. Labels add insults to the lexicon, in
 any language, and place the curve.
 """
@@ -14,16 +14,16 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskfolio.llm.additive_model import logistic
-from taskfolio.llm.batches import Ragged, prepare_session, ranges, slices
-from taskfolio.llm.documents import labelled_sample
+from taskfolio.llm.batches import Ragged, by_slices, prepare_session, ranges
+from taskfolio.llm.documents import collect_measures, labelled_sample, readable_text
 from taskfolio.llm.transducers import Symbol, clause_grammar
 from taskfolio.llm.words import translate_words
 from taskfolio.operators.joins import skew_join
-from taskfolio.sources.scratch import materialize, materialize_measured
+from taskfolio.sources.scratch import materialize, materialize_measured, scratch_scope
 
 MAX_EXAMPLES = 30_000
 
@@ -50,7 +50,10 @@ _WORD_LISTS = {
         kill murder hurt stab shoot strangle punch destroy
         töten umbringen erschießen tuer frapper étrangler matar golpear apuñalar
     """,
-    Symbol.INTENT: "will i'll we'll shall gonna going should must werde werden vais allons voy vamos",
+    Symbol.INTENT: """
+        will i'll we'll shall gonna going should must
+        werde werden vais allons voy vamos
+    """,
     Symbol.TARGET: """
         you you're your yourself him her them
         dich dir euch bist tu toi vous tú eres usted
@@ -135,39 +138,26 @@ def train_toxicity_model(
     labels occur the result is the default model.
     """
     prepare_session(docs.sparkSession)
-    sample = labelled_sample(docs, labels, max_examples)
-    model = ToxicityModel(_learn_insults(sample))
-
-    @F.arrow_udf("array<double>")
-    def evidence_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(texts):
-                yield pa.array(list(model.evidence(texts[part])))
-
-    examples = sample.withColumn("evidence", evidence_of("text")).groupBy("doc_id", "label")
-    examples = examples.agg(F.max("evidence").alias("evidence")).toArrow().sort_by("doc_id")
-    if len(examples["label"].unique()) < 2:
+    with scratch_scope(docs.sparkSession):
+        sample = labelled_sample(docs, labels, max_examples)
+        model = ToxicityModel(_learn_insults(sample))
+        evidence, toxic = collect_measures(sample, model.evidence)
+    if toxic.all() or not toxic.any():
         return ToxicityModel()
-    evidence = examples["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, 3)
-    return replace(model, curve=_fit_curve(evidence, examples["label"].to_numpy(), model.curve))
-
+    return replace(model, curve=_fit_curve(evidence, toxic, model.curve))
 
-def toxicity_score(text: Column | str, model: ToxicityModel = ToxicityModel()) -> Column:
-    """The chance, from 0 to 1, that a text is toxic. Null and empty texts have no attacks."""
 
-    @F.arrow_udf("double")
-    def score_toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(texts):
-                yield pa.array(logistic((model.evidence(texts[part]) * model.curve).sum(axis=1)))
+def score_documents(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
+    """``(doc_id, score)`` for each row of ``docs``, also for repeated rows and null ids.
 
-    return score_toxicity(text)
+    The score is the chance that the text is toxic. Null and empty texts have no attacks.
+    """
 
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(logistic((model.evidence(texts) * model.curve).sum(axis=1)))
 
-def score_documents(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """``(doc_id, score)`` for each row of ``docs``, also for repeated rows and null ids."""
     prepare_session(docs.sparkSession)
-    return docs.select("doc_id", toxicity_score("text", model).alias("score"))
+    return docs.select("doc_id", by_slices(score, readable_text(), "double").alias("score"))
 
 
 def _word_uses(sample: DataFrame) -> DataFrame:
@@ -218,8 +208,10 @@ def _learn_insults(sample: DataFrame) -> frozenset[tuple[str, float]]:
     return frozenset(map(tuple, whole.union(unseen).collect()))
 
 
-def _fit_curve(evidence: np.ndarray, labels: np.ndarray, default: tuple[float, ...]) -> tuple[float, ...]:
-    """Logistic regression by damped Newton steps, drawn towards ``default`` where labels are few."""
+def _fit_curve(
+    evidence: np.ndarray, labels: np.ndarray, default: tuple[float, ...]
+) -> tuple[float, ...]:
+    """Logistic regression by damped Newton steps, drawn to ``default`` where labels are few."""
     curve = np.array(default)
     for _ in range(50):
         chances = logistic(evidence @ curve)

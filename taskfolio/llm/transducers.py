@@ -1,4 +1,4 @@
-"""Deterministic weighted finite-state transducers, and the grammar of abusive clauses built of them.
+"""Deterministic weighted finite-state transducers, and a grammar of abusive clauses made of them.
 
 A transducer reads one symbol, writes one symbol and takes a weight at each step. Weights multiply
 under composition, and the weights of all matches in a clause add up.

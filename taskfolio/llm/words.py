@@ -13,7 +13,7 @@ from xxhash import xxh3_64_digest
 from taskfolio.llm.batches import Ragged
 
 Translation = Callable[[list[str]], Iterable[bytes]]
-"""Gives, for each piece of text, the bytes of the values that it stands for. It must be hashable."""
+"""Gives, for each piece of text, the bytes of the values it stands for. It must be hashable."""
 
 REMEMBERED_PIECES = 350_000
 LONGEST_REMEMBERED_PIECE = 48

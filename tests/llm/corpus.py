@@ -24,7 +24,8 @@ def prose(words: int, seed: int) -> str:
     """Sentences of invented words."""
     rng = random.Random(seed)
     endings = rng.choices([" ", ", ", ". ", ".\n"], [30, 3, 3, 1], k=words)
-    return "".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 3))) + end for end in endings).strip()
+    ended = ["".join(rng.choices(SYLLABLES, k=rng.randint(1, 3))) + end for end in endings]
+    return "".join(ended).strip()
 
 
 def edited(text: str, changes: int, seed: int) -> str:
@@ -75,4 +76,5 @@ def stated_result(folder, query: str) -> pa.Table:
 def held_out_rates(scores: DataFrame, folder, label: str) -> dict[int, float]:
     """For each label, the share of its held-out documents that are predicted to have label 1."""
     labels = scores.sparkSession.read.parquet(f"{folder}/labels.parquet")
-    return dict(scores.where("held_out").join(labels, "doc_id").groupBy(label).avg("predicted").collect())
+    held_out = scores.where("held_out").join(labels, "doc_id")
+    return dict(held_out.groupBy(label).avg("predicted").collect())

@@ -62,6 +62,12 @@ def test_odd_rows_round_trip(spark, vocabulary, leaf_characters):
     assert bag(decoded) == bag(pa.Table.from_pylist(expected))
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, vocabulary):
+    # The text is corrupted on purpose for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(x'61ff62') AS text")
+    assert bpe.encode(docs, vocabulary).first().ids == packed(vocabulary.encode("a\ufffdb"))
+
+
 def test_no_documents(spark, vocabulary):
     assert bpe.encode(odd_documents(spark).limit(0), vocabulary).isEmpty()
 
@@ -81,5 +87,6 @@ def test_the_query_matches_the_tokenizer(spark, data_dir):
     for doc_id, text in stored_texts(folder).items():
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         decoded = tokenizer.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(ids), *[sha256(b).hexdigest() for b in (packed(ids), decoded)]))
+        digests = [sha256(data).hexdigest() for data in (packed(ids), decoded)]
+        expected.append((doc_id, len(ids), *digests))
     assert sorted(queries.token_round_trip(spark, str(folder)).collect()) == sorted(expected)

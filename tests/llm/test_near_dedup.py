@@ -26,8 +26,9 @@ def tf_idf(texts):
         words = text.lower().split()
         counts[doc_id] = Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
     frequency = Counter(shingle for own in counts.values() for shingle in own)
+    idf = {shingle: 1 + log(len(texts) / n, len(texts)) for shingle, n in frequency.items()}
     return {
-        doc_id: {hash(s): n * (1 + log(len(texts) / frequency[s], len(texts))) for s, n in own.items()}
+        doc_id: {hash(shingle): count * idf[shingle] for shingle, count in own.items()}
         for doc_id, own in counts.items()
     }
 
@@ -86,7 +87,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(spread):
     rng, shingles = np.random.default_rng(1), scramble(np.arange(600))
     first = rng.lognormal(0, 1.5, 600).astype("f4")
     second = first * rng.lognormal(0, spread, 600).astype("f4")
-    agreeing = weighted_samples(shingles, first, 3000) == weighted_samples(shingles[::-1], second[::-1], 3000)
+    samples = weighted_samples(shingles, first, 3000)
+    agreeing = samples == weighted_samples(shingles[::-1], second[::-1], 3000)
     similarity = np.minimum(first, second).sum() / np.maximum(first, second).sum()
     assert agreeing.mean() == pytest.approx(similarity, abs=0.03)
 

@@ -84,7 +84,7 @@ def test_the_sequences_of_odd_rows_hold_all_their_tokens(spark, vocabulary):
         assert sequences[row.sequence_id][4 * row.offset :].startswith(row.ids)
     expected = [id for _, text in ODD_ROWS for id in [*vocabulary.encode(text or ""), 0]]
     assert sorted(np.frombuffer(b"".join(sequences.values()), "<u4")) == sorted(expected)
-    assert queries.packing_plan(odd_documents(spark).limit(0)).isEmpty()
+    assert packing.pack(queries.token_pieces(odd_documents(spark).limit(0))).isEmpty()
 
 
 def test_the_query_covers_every_document(spark, data_dir, vocabulary):

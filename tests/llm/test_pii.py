@@ -23,7 +23,7 @@ def luhn(number):
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda text: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda text: 16 <= len(digits(text)) <= 19 and luhn(digits(text))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda s: 16 <= len(digits(s)) <= 19 and luhn(digits(s))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 8 <= len(digits(text)) <= 15),
 }
 
@@ -55,7 +55,7 @@ def plain_spans(text):
 
 def test_distinctive_spans_equal_those_of_the_plain_patterns(spark):
     rng = random.Random(1)
-    parts = [*"..@@++-- ()_%a0é🙂\n", "1", "25", "255", "256", "0007", "b.c", "1.2.3", "4111", "1111" * 3]
+    parts = [*"..@@++-- ()_%a0é🙂\n", *"1 25 255 256 0007 b.c 1.2.3 4111 111111111111".split()]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(4000)]
     found = find_personal_data(documents(spark, enumerate(texts))).collect()
     assert {span.kind for row in found for span in row.distinctive} == set(PLAIN_RULES)
@@ -69,7 +69,7 @@ def test_checksums_and_context_decide_what_is_masked(spark):
 
 
 def test_context_words_move_the_score(spark):
-    texts = ["at 192.0.2.1", "server 192.0.2.1", "version 192.0.2.1", "server" + " " * 50 + "192.0.2.1"]
+    texts = [f"{before} 192.0.2.1" for before in ("at", "server", "version", "server" + " " * 50)]
     found = find_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [row.distinctive[0].score for row in found] == [0.7, 1.0, 0.5, 0.7]
 

@@ -37,7 +37,8 @@ def test_shards_are_those_of_the_published_algorithm(spark, shards):
 
 
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark):
-    moves = bag(spark.range(22_000).select([jump_hash(F.col("id"), n).alias(f"{n}") for n in (10, 11)]))
+    before_and_after = [jump_hash(F.col("id"), shards).alias(f"of_{shards}") for shards in (10, 11)]
+    moves = bag(spark.range(22_000).select(before_and_after))
     assert set(moves) == {(shard, to) for shard in range(10) for to in (shard, 10)}
     for (_, to), count in moves.items():
         assert count == pytest.approx(200 if to == 10 else 2000, rel=0.25)

@@ -16,7 +16,8 @@ VECTORS = "vec_id long, vector array<long>"
 
 def clustered(rng, points, width, spread):
     centres = rng.integers(-1000, 1000, (12, width))
-    return centres[rng.integers(12, size=points)] + rng.integers(-spread, spread + 1, (points, width))
+    noise = rng.integers(-spread, spread + 1, (points, width))
+    return centres[rng.integers(12, size=points)] + noise
 
 
 def best_by_brute_force(query, data, k, own):
@@ -96,4 +97,5 @@ def test_odd_vectors(spark):
 def test_the_query_matches_its_sql(spark, data_dir):
     folder = data_dir / "sf0.1"
     expected = stated_result(folder, "nearest_embeddings")
-    assert expected.num_rows and bag(queries.nearest_embeddings(spark, str(folder))) == bag(expected)
+    assert expected.num_rows
+    assert bag(queries.nearest_embeddings(spark, str(folder))) == bag(expected)
