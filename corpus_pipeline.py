@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences.
 
+    python corpus_pipeline.py CORPUS OUTPUT
+
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 Every stage accepts null texts and ids, repeated rows, extra columns and an empty table; the
 operator that it calls says with what result.
@@ -7,11 +9,15 @@ operator that it calls says with what result.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskfolio.llm import exact_dedup, near_dedup, pii, quality
-from taskfolio.llm.queries import packing_plan, read_corpus_table, training_labels
+from taskfolio.llm import exact_dedup, near_dedup, packing, pii, quality
+from taskfolio.llm.queries import read_corpus_table, token_pieces, training_labels
+from taskfolio.session import start_session
 from taskfolio.sources.scratch import materialize
 
 
@@ -42,7 +48,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and give each piece its place in a sequence of 2,048 tokens."""
-    return packing_plan(docs)
+    return packing.pack(token_pieces(docs).drop("ids"))
 
 
 STAGES = [
@@ -54,9 +60,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder."""
+def run(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES
+) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result to the shared folder."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write the packed token ids themselves instead of just their places."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences of token ids")
+    options = parser.parse_args(argv)
+    cleaned = run(SparkSession.getActiveSession() or start_session(), options.corpus, STAGES[:-1])
+    packing.assemble(packing.pack(token_pieces(cleaned))).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
