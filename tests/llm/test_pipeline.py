@@ -1,5 +1,7 @@
 """Every stage of the corpus pipeline takes effect. The texts are made up for the tests."""
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,12 +31,23 @@ def corpus(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_junk_and_copies_go_and_the_masked_rest_is_packed(spark, corpus):
+@pytest.fixture(scope="module")
+def kept_ids():
+    """The token ids of the documents that should come through."""
     kept = CLEAN | {100: PLANTED[100], 102: prose(150, 102) + " [EMAIL]"}
-    del kept[1]
     vocabulary = Vocabulary.from_file(BYTE_TOKENIZER)
+    return {doc_id: [*vocabulary.encode(text), 0] for doc_id, text in kept.items() if doc_id != 1}
+
+
+def test_junk_and_copies_go_and_the_masked_rest_is_packed(spark, corpus, kept_ids):
     tokens = corpus_pipeline.run(spark, corpus).groupBy("doc_id").sum("length")
-    assert dict(tokens.collect()) == {n: len(vocabulary.encode(text)) + 1 for n, text in kept.items()}
+    assert dict(tokens.collect()) == {doc_id: len(ids) for doc_id, ids in kept_ids.items()}
+
+
+def test_the_command_writes_the_token_ids(spark, corpus, kept_ids, tmp_path):
+    corpus_pipeline.main([corpus, str(tmp_path / "sequences")])
+    written = b"".join(pq.read_table(tmp_path / "sequences")["ids"].to_pylist())
+    assert sorted(np.frombuffer(written, "<u4")) == sorted(np.concatenate(list(kept_ids.values())))
 
 
 def test_masking_updates_the_number_of_characters(spark, corpus):
