@@ -76,6 +76,7 @@ _COMMANDS = {
     "rebuild": _Command(load.rebuild),
     "adopt": _Command(load.adopt),
     "dump": _Command(load.dump),
+    "compact": _Command(load.compact),
     "append-batches": _Command(inserts.append_batches, "insert_rows"),
     "append-typed": _Command(inserts.append_typed_rows),
     "load-rows": _Command(inserts.load_rows, "insert_rows"),

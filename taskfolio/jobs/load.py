@@ -78,6 +78,13 @@ def dump(portfolio: Portfolio, target: TableFolder) -> None:
             version.replace(name, portfolio[name].to(table.export_schema))
 
 
+def compact(tables: TableFolder, names: Iterable[str] = TABLES) -> None:
+    """Rewrite tables in one piece, so that readers need not merge a long history of changes."""
+    with tables.new_version() as version:
+        for name in names:
+            version.replace(name, tables.read(name))
+
+
 def rows_as_text(tables: TableFolder, names: Iterable[str] = TABLES) -> DataFrame:
     """Tables in one shape: ``table_name``, ``row_key``, ``cells`` and any derived columns."""
 

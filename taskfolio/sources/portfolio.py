@@ -97,7 +97,14 @@ def stream_feed_files(
     spark: SparkSession, path: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
     """``read_feed_files`` as a stream that also picks up files which arrive later."""
+    return stream_parquet(spark, path, FEEDS[name], batch_bytes)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int
+) -> DataFrame:
+    """A Parquet file or growing folder as a stream, in micro-batches of about ``batch_bytes``."""
     # A file stream takes a plain path for a folder, but as a glob the path may also be one file.
     parent, slash, leaf = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(FEEDS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{parent}{slash}{{{glob_escape(leaf)}}}")

@@ -299,6 +299,15 @@ def test_one_changed_task_writes_one_task_and_one_project(spark, tables):
     assert _progress(tables) == ["P1 100.00", "P2 100.00", "P3 100.00"]
 
 
+def test_compacting_leaves_the_same_rows_in_one_part(spark, tables):
+    changes = [delete(1, "T3"), upsert(2, task("T1", "P3"))]
+    updates.merge_task_changes(table_of(spark, "task_changes", changes), tables)
+    before = bag(tables.read("tasks"))
+    load.compact(tables, ["tasks"])
+    assert bag(tables.read("tasks")) == before
+    assert len({Path(file).parent for file in tables.read("tasks").inputFiles()}) == 1
+
+
 def test_rows_are_loaded_or_quarantined_once(spark, tables):
     offered = _offers(
         spark,
