@@ -68,21 +68,21 @@ def start_dedup_stream(
     parent, slash, leaf = source.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(_DOCUMENTS).option("maxBytesPerTrigger", batch_bytes)
     docs = reader.parquet(f"{parent}{slash}{{{glob_escape(leaf)}}}")
+    characters = F.length(whole_text()).alias("characters")
     arrivals = docs.select(
-        "doc_id",
-        _place().alias("place"),
-        F.length(whole_text()).alias("characters"),
         digest(without_white_space(whole_text())).alias("digest"),
+        F.struct("doc_id", _place().alias("place"), characters).alias("arrival"),
     )
     # Both branches read this one exchange, so the texts are scanned and hashed once.
-    arrivals = arrivals.repartition("place")
+    arrivals = arrivals.repartition("arrival")
     by_digest = arrivals.withColumn("seen", F.current_timestamp()).groupBy("digest")
-    state = by_digest.agg(F.min(F.struct("seen", "doc_id", "place", "characters")).alias("first"))
+    state = by_digest.agg(F.min(F.struct("seen", "arrival")).alias("first"))
 
     def enter(batch: DataFrame, version: Draft) -> None:
         batch = materialize(batch)
-        firsts = batch.where("first IS NOT NULL").selectExpr("digest", "first.place AS first_place")
-        entries = skew_join(batch.where("first IS NULL").drop("first"), firsts, "digest")
+        firsts = batch.selectExpr("digest", "first.arrival.place AS first_place").dropna()
+        arrived = batch.where("first IS NULL").select("arrival.*", "digest")
+        entries = skew_join(arrived, firsts, "digest")
         version.append(LEDGER, _with_variants(materialize(entries)))
 
     with session_settings(spark, _STATE_ON_DISK):
