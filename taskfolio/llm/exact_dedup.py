@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from taskfolio.llm.documents import join_keys, session_settings, whole_text
 from taskfolio.operators.joins import skew_join
 from taskfolio.sources.files import glob_escape
+from taskfolio.sources.portfolio import stream_parquet
 from taskfolio.sources.scratch import fresh_folder, materialize
 from taskfolio.sources.table_folder import Draft, TableFolder, trial_folder
 from taskfolio.streaming.sink import publish_stream
@@ -64,10 +65,7 @@ def start_dedup_stream(
     are once they have arrived, since later hits are checked against them.
     """
     spark = target.spark
-    # A file stream takes a plain path for a folder, but as a glob the path may also be one file.
-    parent, slash, leaf = source.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(_DOCUMENTS).option("maxBytesPerTrigger", batch_bytes)
-    docs = reader.parquet(f"{parent}{slash}{{{glob_escape(leaf)}}}")
+    docs = stream_parquet(spark, source, _DOCUMENTS, batch_bytes)
     characters = F.length(whole_text()).alias("characters")
     arrivals = docs.select(
         digest(without_white_space(whole_text())).alias("digest"),
@@ -135,11 +133,11 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def _place() -> Column:
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row)")
 
 
 def _with_variants(entries: DataFrame) -> DataFrame:
-    """Ledger lines. ``variant`` is empty, or holds the text if it differs from its digest's first."""
+    """Ledger lines. ``variant`` is empty, or holds a text that differs from its digest's first."""
     spark = entries.sparkSession
     hits = entries.where("place != first_place").select("place", "first_place")
     wanted = hits.select(F.explode(F.array("place", "first_place")).alias("place")).distinct()
@@ -152,7 +150,8 @@ def _with_variants(entries: DataFrame) -> DataFrame:
     stored = spark.read.schema(_DOCUMENTS).parquet(*files).select(_place().alias("place"), "text")
     fetched = join_keys(stored, wanted, "place", "left_semi")
     texts = materialize(fetched.select("place", without_white_space(whole_text()).alias("text")))
-    compared = skew_join(hits.join(texts, "place"), texts.toDF("first_place", "first_text"), "first_place")
+    first_texts = texts.toDF("first_place", "first_text")
+    compared = skew_join(hits.join(texts, "place"), first_texts, "first_place")
     collisions = compared.where("text != first_text").selectExpr("place", "'=' || text AS variant")
     lines = entries.drop("first_place").join(collisions, "place", "left")
     return lines.withColumn("variant", F.coalesce("variant", F.lit("")))

@@ -45,7 +45,7 @@ ODD_ROWS = [
     (5, prose(60, seed=5)),
     (None, prose(60, seed=6)),
     (None, None),
-    (-7, "日本語 🙂 é \x00 İ"),
+    (-7, "日本語 🙂 e\u0301 \x00 İ"),
     (2**62, prose(40_000, seed=8)),
 ]
 

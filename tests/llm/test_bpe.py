@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_ROWS, odd_documents, stored_texts
 from tests.support import bag
 
 TRICKY = [
-    *"  \n\t\r \u0085 　'.,-=aAsΣİé1٣日🙂̣́각",
+    *"  \n\t\r\u00a0\u0085\u2003\u3000'.,-=aAsΣİé1٣日🙂\u0301\u0323\u1100\u1161\u11a8",
     *["'s", "'ll", "the", " of", "<|endoftext|>", "<|startoftext|>", "<|"],
 ]
 RUNS = st.tuples(st.sampled_from(TRICKY), st.sampled_from([1, 1, 1, 1, 2, 7, 40, 300]))

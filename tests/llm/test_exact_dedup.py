@@ -17,7 +17,7 @@ def deliver(spark, inbox, rows):
 
 def test_state_outlives_a_restart_and_a_longer_copy_takes_over(spark, folder, tmp_path):
     inbox = tmp_path / "in box+1"
-    deliver(spark, inbox, [(5, "a b"), (4, "a\tb"), (9, "A b"), (7, None), (8, "a b")])
+    deliver(spark, inbox, [(5, "a b"), (4, "a\tb"), (9, "A b"), (7, None), (8, "a\u00a0b")])
     assert sorted(bag(exact_dedup.find_exact_copies(str(inbox), folder), *DECISION)) == [
         (4, 4, 2, True),
         (5, 4, 2, False),
