@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 """Tasks work on about this much text at a time, which bounds their memory."""
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)

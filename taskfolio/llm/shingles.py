@@ -30,7 +30,7 @@ from taskfolio.llm.words import translate_words, word_hashes
 from taskfolio.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
-BUCKET_SHINGLES = 2_000_000
+BUCKET_SHINGLES = 1_000_000
 """About as many shingles as one task holds in memory."""
 
 _BYTES_PER_WORD = 5
