@@ -149,7 +149,7 @@ def parcels(address: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     starts = run_starts(address[order])
     offsets = np.append(starts, len(order))
     packed = {name: Ragged(values[order], offsets).to_binary() for name, values in columns.items()}
-    return pa.record_batch({"address": address[order[starts]].astype(np.int64), **packed})
+    return pa.record_batch({"address": address[order[starts]].astype(np.int32), **packed})
 
 
 def unpacked(rows: pa.Table, **dtypes: str) -> list[np.ndarray]:

@@ -13,7 +13,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from taskfolio.llm.batches import (
@@ -62,30 +62,32 @@ def weighted_shingles(
     buckets = max(ceil(shingles / bucket_shingles), spark.sparkContext.defaultParallelism)
     corpus = _Corpus(documents, buckets, width, min_shared)
 
-    tallies = docs.mapInArrow(corpus.tallies, "address long, shingle binary, frequency binary")
-    shared = tallies.groupBy("address").applyInArrow(
-        _shared_shingles, "address long, shingle binary, frequency binary, postings long"
-    )
+    counted = "address int, shingle binary, frequency binary"
+    tallies = _by_address(docs.mapInArrow(corpus.tallies, counted))
+    shared = tallies.applyInArrow(_shared_shingles, f"{counted}, postings long")
     shared = materialize(shared.withColumn("salts", F.ceil(F.col("postings") / bucket_shingles)))
     salts = np.ones(buckets, np.uint64)
     for bucket, count in shared.where("salts > 1").select("address", "salts").collect():
         salts[bucket] = count
 
     salted = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    salted = salted.selectExpr(f"address + salt * {buckets} AS address", "shingle", "frequency")
-    posting = "address long, doc_id binary, shingle binary, count binary"
+    salted = salted.withColumn("address", (F.col("address") + F.col("salt") * buckets).cast("int"))
+    posting = "address int, doc_id binary, shingle binary, count binary"
     postings = docs.mapInArrow(lambda batches: corpus.postings(batches, salts), posting)
-    answers = (
-        postings.groupBy("address")
-        .cogroup(salted.groupBy("address"))
-        .applyInArrow(lambda left, right: corpus.look_up(left, right), f"{posting}, frequency binary")
-    )
+    met = _by_address(postings).cogroup(_by_address(salted))
+    answers = met.applyInArrow(lambda a, b: corpus.look_up(a, b), f"{posting}, frequency binary")
     # Written first, so that the much larger shuffle of all postings can be released.
-    return materialize(answers).groupBy("address").applyInArrow(
+    return _by_address(materialize(answers)).applyInArrow(
         lambda rows: corpus.weigh(rows), "doc_id long, shingles binary, weights binary"
     )
 
 
+def _by_address(rows: DataFrame) -> GroupedData:
+    """Groups dealt to the tasks in turn. Hashing would give some tasks many and others none."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, "address").groupBy("address")
+
+
 def _lower_case_words(pieces: list[str]) -> list[bytes]:
     return [word_hashes(piece.lower().split()) for piece in pieces]
 
@@ -118,7 +120,8 @@ class _Corpus:
         """How many documents of each slice have each shingle, addressed to the shingle's bucket."""
         for _, _, shingles, _ in self._counted(batches):
             shingles, frequencies = np.unique(shingles, return_counts=True)
-            yield parcels(shingles % self.buckets, shingle=shingles, frequency=frequencies.astype("u4"))
+            buckets = shingles % self.buckets
+            yield parcels(buckets, shingle=shingles, frequency=frequencies.astype("u4"))
 
     def postings(
         self, batches: Iterator[pa.RecordBatch], salts: np.ndarray
@@ -155,7 +158,7 @@ class _Corpus:
         doc_ids, shingles, counts, frequencies = (column[order] for column in columns)
         distinct = run_starts(doc_ids, shingles)
         counts = np.maximum.reduceat(counts, distinct).astype(np.float64)
-        doc_ids, shingles, frequencies = doc_ids[distinct], shingles[distinct], frequencies[distinct]
+        doc_ids, shingles, frequencies = (c[distinct] for c in (doc_ids, shingles, frequencies))
 
         # A document's total sorts first, and becomes the pool of the shingles that no other has.
         pools = run_starts(doc_ids)
@@ -179,7 +182,8 @@ class _Corpus:
         """For each slice its ids, and each document's distinct shingles: owner, hash and count."""
         for batch in batches:
             for part in slices(batch["text"]):
-                grams = translate_words(batch["text"][part], _lower_case_words, "u8").grams(self.width)
+                words = translate_words(batch["text"][part], _lower_case_words, "u8")
+                grams = words.grams(self.width)
                 owners = grams.owners
                 pairs = grams.values + owners.view(np.uint64)
                 order = np.argsort(pairs)
@@ -187,4 +191,5 @@ class _Corpus:
                 counts = np.zeros(len(pairs), np.uint32)
                 counts[order[starts]] = np.diff(starts, append=len(pairs))
                 once = np.flatnonzero(counts)
-                yield batch["doc_id"][part].to_numpy(), owners[once], grams.values[once], counts[once]
+                doc_ids = batch["doc_id"][part].to_numpy()
+                yield doc_ids, owners[once], grams.values[once], counts[once]
