@@ -39,12 +39,13 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 @dataclass(frozen=True)
 class Matching:
-    """How documents are compared. By default, one pair in 14,000 at the threshold shares no band."""
+    """How documents are compared. By default, 1 pair in 14,000 at the threshold shares no band."""
 
     threshold: float = 0.8
     shingle_words: int = SHINGLE_WORDS
     bands: int = 24
     band_samples: int = 5
+    tile_nodes: int = 64
     tile_shingles: int = 1 << 17
     bucket_shingles: int = BUCKET_SHINGLES
 
@@ -79,7 +80,8 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     kept = join_keys(rows, surplus.select("doc_id"), "doc_id", "left_anti")
     if seen["repeated"]:
         repeated = surplus.where("doc_id = class_id").select("doc_id")
-        kept = kept.union(join_keys(rows, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        copies = join_keys(rows, repeated, "doc_id", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["doc_id"]))
     return kept.select("row.*")
 
 
@@ -105,8 +107,11 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, count: int) -> n
 
 def _class_members(docs: DataFrame, matching: Matching) -> DataFrame:
     """``(doc_id, class_id)`` for the documents that share enough shingles to have a partner."""
-    bags = weighted_shingles(docs, matching.threshold, matching.shingle_words, matching.bucket_shingles)
-    bags = materialize(bags.withColumn("digest", F.unhex(F.sha2(F.concat("shingles", "weights"), 256))))
+    bags = weighted_shingles(
+        docs, matching.threshold, matching.shingle_words, matching.bucket_shingles
+    )
+    digest = F.unhex(F.sha2(F.concat("shingles", "weights"), 256))
+    bags = materialize(bags.withColumn("digest", digest))
     # Documents with equal weighted shingles are compared once, as a node named after the lowest.
     firsts = bags.groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = bags.selectExpr("doc_id AS node", "shingles", "weights")
@@ -118,7 +123,8 @@ def _class_members(docs: DataFrame, matching: Matching) -> DataFrame:
     classes = connected_components(links)
     if seen["split"]:
         across = _across_tiles(neighbours.where("tiles > 1"), classes, matching)
-        classes = connected_components(classes.toDF("a", "b").union(_links(across, nodes, matching)))
+        links = classes.toDF("a", "b").union(materialize(_links(across, nodes, matching)))
+        classes = connected_components(links)
 
     members = skew_join(bags.select("doc_id", "digest"), firsts, "digest")
     members = skew_join(members, classes, "node", "left")
@@ -135,8 +141,8 @@ def _neighbourhoods(nodes: DataFrame, matching: Matching) -> DataFrame:
             shingles = Ragged.of_binary(batch["shingles"], "u8")
             weights = Ragged.of_binary(batch["weights"], "f4")
             rows = range(batch.num_rows)
-            samples = np.array([weighted_samples(shingles.row(n), weights.row(n), count) for n in rows])
-            bands = scramble(samples + slots).reshape(-1, matching.band_samples).sum(axis=1)
+            samples = [weighted_samples(shingles.row(n), weights.row(n), count) for n in rows]
+            bands = scramble(slots + samples).reshape(-1, matching.band_samples).sum(axis=1)
             bands = pa.FixedSizeListArray.from_arrays(bands.view(np.int64), matching.bands)
             columns = [batch["node"], shingles.lengths, bands.cast(pa.list_(pa.int64()))]
             yield pa.record_batch(columns, ["node", "size", "bands"])
@@ -150,7 +156,8 @@ def _neighbourhoods(nodes: DataFrame, matching: Matching) -> DataFrame:
 
 def _in_tiles(members: DataFrame, group: list[str], matching: Matching) -> DataFrame:
     """``members`` with their group's number of ``tiles`` and their own ``tile``."""
-    tiles = F.least(F.ceil(F.sum("size") / matching.tile_shingles), F.ceil(F.count("*") / 2))
+    by_size = F.least(F.sum("size") / matching.tile_shingles, F.count("*") / 2)
+    tiles = F.ceil(F.greatest(by_size, F.count("*") / matching.tile_nodes))
     counted = skew_join(members, members.groupBy(group).agg(tiles.alias("tiles")), group)
     return counted.withColumn("tile", F.pmod(F.xxhash64("leader", "node"), F.col("tiles")))
 
@@ -174,12 +181,13 @@ def _across_tiles(neighbours: DataFrame, classes: DataFrame, matching: Matching)
     largest = sizes.groupBy("leader").agg(F.max(F.struct("size", "component")).alias("largest"))
     largest = largest.select("leader", "largest.component")
     outsiders = skew_join(members, largest, ["leader", "component"], "left_anti")
-    outsiders = outsiders.selectExpr("leader", "node", "size", "tiles AS other_tiles")
+    outsiders = outsiders.selectExpr("leader", "node", "size", "tiles AS others")
     outsiders = materialize(_in_tiles(outsiders, ["leader"], matching))
     asking = outsiders.selectExpr(
-        "leader", "tile", "explode(sequence(0, other_tiles - 1)) AS other_tile", "node", "true AS asks"
+        "leader", "tile", "explode(sequence(0, others - 1)) AS other_tile", "node", "true AS asks"
     )
-    asked = skew_join(members, outsiders.selectExpr("leader", "tiles AS asking").distinct(), "leader")
+    askers = outsiders.selectExpr("leader", "tiles AS asking").distinct()
+    asked = skew_join(members, askers, "leader")
     asked = asked.selectExpr(
         "leader", "explode(sequence(0, asking - 1)) AS asker", "tile", "node", "false AS asks"
     )
@@ -193,14 +201,16 @@ def _links(seats: DataFrame, nodes: DataFrame, matching: Matching) -> DataFrame:
     partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     present = join_keys(nodes, seats.select("node").distinct(), "node", "left_semi")
     seated = skew_join(seats, present, "node").repartition(partitions, *meeting).groupBy(meeting)
-    return seated.applyInArrow(lambda rows: _link_similar(rows, matching.threshold), "a long, b long")
+    threshold = matching.threshold
+    return seated.applyInArrow(lambda rows: _link_similar(rows, threshold), "a long, b long")
 
 
 def _link_similar(seated: pa.Table, threshold: float) -> pa.Table:
     """Compare each node that ``asks`` with all others, and link each node to its class's lowest."""
     seated = seated.sort_by("node")
     nodes, asks = seated["node"].to_numpy(), seated["asks"].to_numpy()
-    shingles, weights = Ragged.of_binary(seated["shingles"], "u8"), Ragged.of_binary(seated["weights"], "f4")
+    shingles = Ragged.of_binary(seated["shingles"], "u8")
+    weights = Ragged.of_binary(seated["weights"], "f4")
     distinct, places = np.unique(shingles.values, return_inverse=True)
     columns, totals = Ragged(places, shingles.offsets), weights.sums(weights.values)
     classes = np.arange(len(nodes))
