@@ -55,7 +55,8 @@ class _TaskTracker:
     def begin(self, portfolio: Portfolio, version: Draft) -> None:
         """Take over the portfolio's tasks, and the changes that were already merged into them."""
         tasks = portfolio.tasks.select("task_id", self._row.alias("row"))
-        version.notes["buckets"] = min(ceil((tasks.count() + 1) / BUCKET_TASKS), MAX_BUCKETS)
+        cores = tasks.sparkSession.sparkContext.defaultParallelism
+        version.notes["buckets"] = min(max(ceil(tasks.count() / BUCKET_TASKS), cores), MAX_BUCKETS)
         if (merged := portfolio.get(TASK_LOG)) is None:
             tasks = tasks.withColumn("seq", F.lit(None).cast("long"))
         else:
