@@ -50,7 +50,7 @@ class Files:
         files = self.exists(location) and self._system.listStatusIterator(self._path(location))
         while files and files.hasNext():
             file = files.next()
-            if not file.getPath().getName().startswith(("_", ".")):
+            if file.isFile() and not file.getPath().getName().startswith(("_", ".")):
                 source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
                 reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
                 found = source.fromStatus(file, self._system.getConf())
