@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched
@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from taskfolio.llm.batches import Ragged, by_slices, prepare_session, slices
 from taskfolio.llm.documents import ids_and_texts
@@ -38,7 +39,7 @@ FIRST_WINDOW = 128
 AGREEING_TOKENS = 16
 """Tokens that a window and a half must share beyond the last one that the cut changed."""
 
-_PROBE = "It's one\n  two,\tÉ3 <|endoftext|> end  "
+_PROBE = "It's one\n  two,\tÉ3 e.g. end  "
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,10 @@ class Vocabulary:
         """Read ``name`` from ``folder``, or else ``$TOKENIZER_DIR``. Executors need no copy."""
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         vocabulary = cls(path.read_text(encoding="utf-8"))
-        if vocabulary.encode_all(pa.array([_PROBE])).values.tolist() != vocabulary.encode(_PROBE):
-            raise ValueError(f"{path} is not a tokenizer whose tokens end at white space.")
+        added = _tokenizer(vocabulary).get_added_tokens_decoder().values()
+        probe = _PROBE + " ".join(token.content for token in added)
+        if vocabulary.encode_all(pa.array([probe])).values.tolist() != vocabulary.encode(probe):
+            raise ValueError(f"The tokens of {path} do not end at white space and stops.")
         return vocabulary
 
     def encode(self, text: str) -> list[int]:
@@ -64,7 +67,7 @@ class Vocabulary:
 
     def encode_all(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A word that occurs many times is merged only once."""
-        return translate_words(texts, self, TOKEN_ID)
+        return translate_words(texts, self, TOKEN_ID, cut_stops=True)
 
     def decode_all(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids, special tokens included."""
@@ -76,9 +79,30 @@ class Vocabulary:
         return pa.array(tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string())
 
     def __call__(self, pieces: list[str]) -> Iterator[bytes]:
-        for some in batched(pieces, 1_024):
-            for encoding in _tokenizer(self).encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        tokenizer = _tokenizer(self)
+        spells_bytes = isinstance(tokenizer.pre_tokenizer, ByteLevel)
+        spells_bytes &= tokenizer.normalizer is None
+        for some in batched(pieces, 512):
+            ids = self._encode_together(some) if spells_bytes else {}
+            rest = [piece for piece in some if piece not in ids]
+            encodings = tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+            ids.update(zip(rest, [array("I", encoding.ids).tobytes() for encoding in encodings]))
+            yield from map(ids.get, some)
+
+    def _encode_together(self, pieces: Sequence[str]) -> dict[str, bytes]:
+        """The ids of those pieces that can be encoded as one text, which takes half the time.
+
+        Tokens that spell out bytes show by their lengths where each piece ends.
+        """
+        words = [piece for piece in pieces if piece[0] in " \n" and not piece[-1].isspace()]
+        (whole,) = _tokenizer(self).encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(whole.ids, TOKEN_ID)
+        token_ends = np.append(0, np.cumsum(pc.utf8_length(_tokens(self).take(ids))))
+        word_ends = np.cumsum([0, *map(len, map(str.encode, words))])
+        cuts = np.searchsorted(token_ends, word_ends)
+        if token_ends[-1] != word_ends[-1] or (token_ends[cuts] != word_ends).any():
+            return {}
+        return dict(zip(words, Ragged(ids, cuts).to_binary().to_numpy(zero_copy_only=False)))
 
 
 @lru_cache(maxsize=2)

@@ -19,12 +19,15 @@ REMEMBERED_PIECES = 350_000
 LONGEST_REMEMBERED_PIECE = 48
 
 
-def translate_words(texts: pa.Array, translation: Translation, dtype: np.dtype | str) -> Ragged:
+def translate_words(
+    texts: pa.Array, translation: Translation, dtype: np.dtype | str, cut_stops: bool = False
+) -> Ragged:
     """For each text, the values that ``translation`` gives for its pieces, in order.
 
     A piece is mostly one word with the white space before it, but may be several words or none.
+    With ``cut_stops``, a point or comma after a small ASCII letter begins a piece too.
     """
-    pieces, first_pieces = _cut_before_spaces(texts)
+    pieces, first_pieces = _cut(texts, cut_stops)
     by_piece = Ragged.of_binary(_memory_of(translation).translate(pieces), dtype)
     return Ragged(by_piece.values, by_piece.offsets[first_pieces])
 
@@ -34,7 +37,7 @@ def word_hashes(words: Iterable[str]) -> bytes:
     return b"".join([xxh3_64_digest(word.encode()) for word in words])
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, cut_stops: bool) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the number of each text's first piece."""
     data, offsets = Ragged.of_binary(texts, np.uint8)
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -43,6 +46,9 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # A run of white space stays whole, and every other Unicode space begins with C2, E1, E2 or E3.
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    if cut_stops:
+        stop = (data[1:] == ord(".")) | (data[1:] == ord(","))
+        cut[1:-1] |= stop & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     return Ragged(data, cuts).to_binary().view(pa.string()), np.searchsorted(cuts, offsets)
