@@ -13,7 +13,8 @@ from tests.support import write_export
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = start_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
