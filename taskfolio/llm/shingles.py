@@ -13,6 +13,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ SHINGLE_WORDS = 5
 BUCKET_SHINGLES = 1_000_000
 """About as many shingles as one task holds in memory."""
 
+LISTED_BUCKETS = 1 << 20
+"""Tasks are told of at most so many hot buckets one by one. All others are split alike."""
+
 _BYTES_PER_WORD = 5
 
 # Travels with a document's shingles, and has their total number as its count.
@@ -66,15 +70,11 @@ def weighted_shingles(
     tallies = _by_address(docs.mapInArrow(corpus.tallies, counted))
     shared = tallies.applyInArrow(_shared_shingles, f"{counted}, postings long")
     shared = materialize(shared.withColumn("salts", F.ceil(F.col("postings") / bucket_shingles)))
-    salts = np.ones(buckets, np.uint64)
-    for bucket, count in shared.where("salts > 1").select("address", "salts").collect():
-        salts[bucket] = count
+    salting = Salting.of(shared, buckets)
 
-    salted = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    salted = salted.withColumn("address", (F.col("address") + F.col("salt") * buckets).cast("int"))
     posting = "address int, doc_id binary, shingle binary, count binary"
-    postings = docs.mapInArrow(lambda batches: corpus.postings(batches, salts), posting)
-    met = _by_address(postings).cogroup(_by_address(salted))
+    postings = docs.mapInArrow(lambda batches: corpus.postings(batches, salting), posting)
+    met = _by_address(postings).cogroup(_by_address(salting.copies(shared)))
     answers = met.applyInArrow(lambda a, b: corpus.look_up(a, b), f"{posting}, frequency binary")
     # Written first, so that the much larger shuffle of all postings can be released.
     return _by_address(materialize(answers)).applyInArrow(
@@ -82,6 +82,49 @@ def weighted_shingles(
     )
 
 
+@dataclass(frozen=True)
+class Salting:
+    """The run of addresses over which each bucket is split. Adjacent ones go to different tasks.
+
+    ``firsts`` and ``lengths`` give the runs of the ``hot`` buckets. Every other bucket has a run of
+    the ``usual`` length, which is what the busiest of them needs.
+    """
+
+    usual: int
+    hot: np.ndarray
+    firsts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, needs: DataFrame, buckets: int, listed: int = LISTED_BUCKETS) -> Salting:
+        """Runs that give the bucket at each ``address`` of ``needs`` at least its ``salts``."""
+        split = needs.where("salts > 1").select("address", "salts")
+        busiest = split.orderBy(F.desc("salts"), "address").limit(listed + 1).toArrow()
+        addresses, salts = (column.to_numpy().astype(np.int64) for column in busiest.columns)
+        usual = int(salts[listed:].max(initial=1))
+        hot, lengths = addresses[salts > usual], salts[salts > usual]
+        return cls(usual, hot, buckets * usual + np.cumsum(lengths) - lengths, lengths)
+
+    def addresses(self, buckets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """For each bucket, the address in its run that its hash picks."""
+        buckets = buckets.astype(np.int64)
+        places = pc.index_in(buckets, pa.array(self.hot)).fill_null(-1).to_numpy()
+        firsts = np.where(places < 0, buckets * self.usual, np.append(self.firsts, 0)[places])
+        lengths = np.append(self.lengths, self.usual).astype(np.uint64)[places]
+        return firsts + (hashes % lengths).view(np.int64)
+
+    def copies(self, needs: DataFrame) -> DataFrame:
+        """Each row of ``needs`` once for every address in its bucket's run."""
+        runs = needs.sparkSession.createDataFrame(
+            pa.table({"address": self.hot, "first": self.firsts, "length": self.lengths})
+        )
+        first = F.coalesce("first", F.col("address") * self.usual)
+        last = first + F.coalesce("length", F.lit(self.usual)) - 1
+        run = F.explode(F.sequence(first.cast("int"), last.cast("int")))
+        placed = needs.join(F.broadcast(runs), "address", "left")
+        return placed.withColumn("address", run).select(needs.columns)
+
+
 def _by_address(rows: DataFrame) -> GroupedData:
     """Groups dealt to the tasks in turn. Hashing would give some tasks many and others none."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -124,7 +167,7 @@ class _Corpus:
             yield parcels(buckets, shingle=shingles, frequency=frequencies.astype("u4"))
 
     def postings(
-        self, batches: Iterator[pa.RecordBatch], salts: np.ndarray
+        self, batches: Iterator[pa.RecordBatch], salting: Salting
     ) -> Iterator[pa.RecordBatch]:
         """Each document's count of each shingle, addressed to one salt of the shingle's bucket."""
         for doc_ids, owners, shingles, counts in self._counted(batches):
@@ -132,7 +175,7 @@ class _Corpus:
             counts = np.append(counts, np.bincount(owners, counts)).astype("u4")
             shingles = np.append(shingles, np.full(len(doc_ids), _TOTAL))
             doc_ids = np.append(doc_ids[owners], doc_ids)
-            address = buckets + scramble(~doc_ids) % salts[buckets] * self.buckets
+            address = salting.addresses(buckets, scramble(~doc_ids))
             yield parcels(address, doc_id=doc_ids, shingle=shingles, count=counts)
 
     def look_up(self, postings: pa.Table, shared: pa.Table) -> pa.Table:
