@@ -27,7 +27,7 @@ from taskfolio.llm.batches import (
     unpacked,
 )
 from taskfolio.llm.documents import ids_and_texts
-from taskfolio.llm.words import translate_words, word_hashes
+from taskfolio.llm.words import lower_case_hashes
 from taskfolio.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -131,10 +131,6 @@ def _by_address(rows: DataFrame) -> GroupedData:
     return rows.repartitionById(partitions, "address").groupBy("address")
 
 
-def _lower_case_words(pieces: list[str]) -> list[bytes]:
-    return [word_hashes(piece.lower().split()) for piece in pieces]
-
-
 def _shared_shingles(tallies: pa.Table) -> pa.Table:
     """A bucket's shingles that several documents have, sorted, with their document frequencies."""
     shingles, frequencies = unpacked(tallies, shingle="u8", frequency="u4")
@@ -225,8 +221,7 @@ class _Corpus:
         """For each slice its ids, and each document's distinct shingles: owner, hash and count."""
         for batch in batches:
             for part in slices(batch["text"]):
-                words = translate_words(batch["text"][part], _lower_case_words, "u8")
-                grams = words.grams(self.width)
+                grams = lower_case_hashes(batch["text"][part]).grams(self.width)
                 owners = grams.owners
                 pairs = grams.values + owners.view(np.uint64)
                 order = np.argsort(pairs)

@@ -1,4 +1,4 @@
-"""Turning every word of many texts into numbers, with Python seeing each distinct word once."""
+"""Turning every word of many texts into numbers. Python sees each distinct word at most once."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_digest
 
-from taskfolio.llm.batches import Ragged
+from taskfolio.llm.batches import GOLDEN_RATIO, Ragged, ranges, scramble
 
 Translation = Callable[[list[str]], Iterable[bytes]]
 """Gives, for each piece of text, the bytes of the values it stands for. It must be hashable."""
@@ -18,6 +18,11 @@ Translation = Callable[[list[str]], Iterable[bytes]]
 REMEMBERED_PIECES = 350_000
 LONGEST_REMEMBERED_PIECE = 48
 
+# The white space beyond ASCII, in UTF-8. U+3000 is the last.
+_WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
+# Fills up a word's last eight bytes with FF, which UTF-8 never has.
+_PADDING = np.array([2**64 - 256**count for count in range(9)], np.uint64)
+
 
 def translate_words(
     texts: pa.Array, translation: Translation, dtype: np.dtype | str, cut_stops: bool = False
@@ -37,6 +42,42 @@ def word_hashes(words: Iterable[str]) -> bytes:
     return b"".join([xxh3_64_digest(word.encode()) for word in words])
 
 
+def lower_case_hashes(texts: pa.Array) -> Ragged:
+    """For each text, a 64-bit hash of each lower-cased word between white space of any kind.
+
+    Words are read eight bytes at a time from the batch's buffer, so Python sees none of them.
+    """
+    # A capital sigma has two small forms, which must count as one.
+    data, offsets = Ragged.of_binary(pc.replace_substring(pc.utf8_lower(texts), "ς", "σ"), np.uint8)
+    # A space before each text parts it from the last, and eight at the end may be read past it.
+    data = np.insert(data, np.append(offsets, [len(data)] * 7), ord(" "))
+    blank = _white_space(data)
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def read(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        return scramble(eights[places] | _PADDING[np.minimum(limits - places, 8)])
+
+    hashes, long = read(starts, ends), np.flatnonzero(ends - starts > 8)
+    counts = (ends[long] - starts[long] - 1) // 8
+    words, steps = np.repeat(long, counts), ranges(np.ones_like(counts), counts)
+    further = read(starts[words] + 8 * steps, ends[words]) + steps.view(np.uint64) * GOLDEN_RATIO
+    np.add.at(hashes, words, scramble(further))
+    return Ragged(hashes, np.searchsorted(starts, offsets + np.arange(len(offsets))))
+
+
+def _white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text, which ends in a space, belong to what ``str.split`` splits at."""
+    blank = ((data >= 0x1C) & (data <= 0x20)) | ((data >= 0x09) & (data <= 0x0D))
+    leads = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
+    for width in (2, 3):
+        places = leads[:, None] + np.arange(width)
+        spaces = [int.from_bytes(space, "little") for space in _WIDE_SPACES if len(space) == width]
+        blank[places[np.isin(data[places] @ 256 ** np.arange(width), spaces)]] = True
+    return blank
+
+
 def _cut(texts: pa.Array, cut_stops: bool) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the number of each text's first piece."""
     data, offsets = Ragged.of_binary(texts, np.uint8)
