@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from taskfolio.model import TABLES
 from taskfolio.operators.frames import union_all
+from taskfolio.operators.sieve import with_keys
 from taskfolio.plans.derived import refreshed_projects
 from taskfolio.sources.table_folder import Draft, TableFolder
 
@@ -31,7 +32,7 @@ def change_rows(
     left = None
     if "tasks" in written:
         changed = [rows["tasks"][["task_id"]] for rows in (written, removed) if "tasks" in rows]
-        left = tables.read("tasks").join(union_all(changed), "task_id", "left_semi")
+        left = with_keys(tables.read("tasks"), union_all(changed), "task_id")
     _write_projects(tables, version, written, left, removed.get("projects"))
 
 

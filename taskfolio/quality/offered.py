@@ -172,11 +172,11 @@ def as_offered(
     )
 
 
-def cells(offered: DataFrame, wanted: FieldFilter) -> DataFrame:
+def cells(offered: DataFrame, wanted: FieldFilter, *extra: str) -> DataFrame:
     """One row for each well-formed offered row and ``wanted`` field of its table.
 
     Beside ``row_id``, ``batch_id``, ``table_name`` and ``row_key`` it has the ``field``, its
-    ``column_name``, its ``value`` as text, and whether the row ``omitted`` it.
+    ``column_name``, its ``value`` as text, whether the row ``omitted`` it, and the row's ``extra``.
     """
     field = F.col("field")
     # Exploding the one value keeps the optimizer from copying its expression into each check.
@@ -193,6 +193,7 @@ def cells(offered: DataFrame, wanted: FieldFilter) -> DataFrame:
             field["name"].alias("column_name"),
             "value",
             (~F.array_contains("column_names", field["name"])).alias("omitted"),
+            *extra,
         )
     )
 
