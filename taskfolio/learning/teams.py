@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ from taskfolio.sources.scratch import materialize, materialize_measured
 CIRCLE_WEIGHTS = {"team": 1.0, "department": 0.2, "everyone": 0.001}
 """How strongly a project draws on each kind of circle that its workers belong to."""
 
+BROADCAST_LINKS = 1_000_000
+"""Changes that reach at most so many links are followed without shuffling the other links."""
+
 
 def _own_labels(links: DataFrame) -> DataFrame:
     return links.select("employee_id", F.xxhash64("employee_id").alias("label")).distinct()
@@ -29,38 +35,79 @@ def vote(links: DataFrame, labels: DataFrame) -> DataFrame:
     touches next to none. An employee takes the label with the most backing. Ties go to the higher
     hash, which is arbitrary but the same in every run.
     """
+    chosen = _choices(links, _backing(links, labels)).select("employee_id", "vote.label")
+    return labels.withColumnRenamed("label", "before").join(chosen, "employee_id")
+
+
+def _backing(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each project's number of ``links`` and its ``vote``: the label it backs, and how strongly."""
     # Whole numbers, so that sums and ties do not depend on the order of the rows.
-    strength = F.expr("bigint(1e9 * ln(sum(count)) / sum(count)) * max(count) AS strength")
-    labelled = skew_join(links, labels, "employee_id")
-    backing = (
-        labelled.groupBy("project_id", "label")
+    strength = F.expr("bigint(1e9 * ln(sum(count)) / sum(count)) * max(count)").alias("strength")
+    label = F.max(F.struct("count", "label"))["label"].alias("label")
+    return (
+        skew_join(links, labels, "employee_id")
+        .groupBy("project_id", "label")
         .count()
         .groupBy("project_id")
-        .agg(F.max_by("label", F.struct("count", "label")).alias("backed"), strength)
+        .agg(F.sum("count").alias("links"), F.struct(label, strength).alias("vote"))
     )
+
+
+def _choices(links: DataFrame, backing: DataFrame) -> DataFrame:
+    """Each employee's number of ``links`` and their ``vote``: the label with the most backing."""
+    label = F.max(F.struct("strength", "label"))["label"].alias("label")
     return (
-        skew_join(labelled, backing, "project_id")
-        .groupBy("employee_id", "label", "backed")
-        .agg(F.sum("strength").alias("strength"))
-        .groupBy("employee_id", F.col("label").alias("before"))
-        .agg(F.max_by("backed", F.struct("strength", "backed")).alias("label"))
+        skew_join(links, backing.select("project_id", "vote.*"), "project_id")
+        .groupBy("employee_id", "label")
+        .agg(F.sum("strength").alias("strength"), F.count("*").alias("count"))
+        .groupBy("employee_id")
+        .agg(F.sum("count").alias("links"), F.struct(label).alias("vote"))
     )
 
 
+def _revised(votes: DataFrame | None, fresh: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """``votes`` after the ``fresh`` ones, each marked if it ``changed``, and the links of those."""
+    if votes is None:
+        revised = fresh.withColumn("changed", F.lit(True))
+    else:
+        revised = votes.join(fresh.selectExpr(key, "vote AS fresh"), key, "left").selectExpr(
+            key, "links", "coalesce(fresh, vote) AS vote", "(fresh != vote) IS TRUE AS changed"
+        )
+    revised, seen = materialize_measured(revised, reach=F.expr("sum(if(changed, links, 0))"))
+    return revised, seen["reach"] or 0
+
+
+def _recount(
+    count: Callable[[DataFrame], DataFrame], links: DataFrame, changed: DataFrame, reach: int
+) -> DataFrame:
+    """The votes that ``count`` gives, at least for all who are linked to a ``changed`` key."""
+    if reach > BROADCAST_LINKS:
+        return count(links)
+    reached = links.join(F.broadcast(changed), changed.columns, "left_semi")
+    voters = reached.drop(*changed.columns).distinct()
+    return F.broadcast(count(links.join(F.broadcast(voters), voters.columns, "left_semi")))
+
+
 def team_labels(links: DataFrame) -> DataFrame:
     """``(employee_id, label)`` by label propagation, until not one label changes.
 
     Labels cannot go round in circles. A vote is a step up the convex sum, over all projects, of
     their backing times the size of their majority; where it gains nothing, labels only rise.
+
+    The result is that of repeating ``vote``. But once changes are few, only the projects of those
+    who changed their label are counted again, and only the workers of projects that changed vote.
     """
-    labels = _own_labels(links)
-    while True:
-        choices, seen = materialize_measured(
-            vote(links, labels), changed=F.count_if(F.col("label") != F.col("before"))
-        )
-        labels = choices.drop("before")
-        if not seen["changed"]:
-            return labels
+    links = links.select("employee_id", "project_id")
+    backing, _ = _revised(None, _backing(links, _own_labels(links)), "project_id")
+    choices, reach = _revised(None, _choices(links, backing), "employee_id")
+    while reach:
+        back = partial(_backing, labels=choices.select("employee_id", "vote.label"))
+        fresh = _recount(back, links, choices.where("changed").select("employee_id"), reach)
+        backing, reach = _revised(backing, fresh, "project_id")
+        choose = partial(_choices, backing=backing)
+        fresh = _recount(choose, links, backing.where("changed").select("project_id"), reach)
+        choices, reach = _revised(choices, fresh, "employee_id")
+    return choices.select("employee_id", "vote.label")
 
 
 def _closest_coworkers(links: DataFrame) -> DataFrame:
