@@ -12,7 +12,7 @@ from taskfolio.operators.frames import union_all
 from taskfolio.operators.parallel import side_by_side
 from taskfolio.plans.changes import task_history
 from taskfolio.plans.derived import with_stored_progress
-from taskfolio.reports.definitions import REPORTS, Report
+from taskfolio.reports.definitions import REPORTS, Report, with_shared_tasks
 from taskfolio.reports.wide import task_facts
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.table_folder import TableFolder
@@ -29,7 +29,7 @@ def run_report_calls(calls: DataFrame, portfolio: Portfolio, target: TableFolder
     with an unknown search mode is logged as an ``error`` and holds up no other.
     """
     with target.new_version() as version:
-        portfolio = with_stored_progress(portfolio)
+        portfolio = with_shared_tasks(with_stored_progress(portfolio))
 
         def write_answers(report: Report) -> None:
             version.replace(report.name, report.answer(portfolio, calls))

@@ -23,12 +23,16 @@ from taskfolio.operators.search import match_ids, match_searches
 from taskfolio.plans.derived import projects_with_progress, task_counts
 from taskfolio.plans.staffing import manager_ids, with_project
 from taskfolio.sources.portfolio import Portfolio
+from taskfolio.sources.scratch import materialize_all
 
 Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 BY_ID, BY_NAME = SEARCH_MODES = ("ID", "Name")
 BAD_SEARCH_MODE = f"The search mode must be {BY_ID} or {BY_NAME}."
 
+_TIMED_TASKS, _COUNTED_TASKS = "_timed_tasks", "_counted_tasks"
+_MOST_TASKS_PER_ROW = 4_096
+
 
 class Search(Enum):
     """How a report's argument finds subjects."""
@@ -93,7 +97,9 @@ class Report:
             "call_id", wanted_id.alias("wanted_id"), wanted_name.alias("wanted_name")
         )
         match = match_ids if self._ignores_names(search_by) else match_searches
-        return self._for_many(portfolio, match(self.subjects(portfolio), searches), ["call_id"])
+        found = match(self.subjects(portfolio), searches)
+        join = lookup_join if self.search is Search.ID else skew_join
+        return self._for_many(portfolio, found, ["call_id"], join)
 
     def as_text(self, rows: DataFrame, *tags: str) -> DataFrame:
         """Rows of this report in a shape common to all: ``tags``, ``report`` and ``cells``."""
@@ -104,11 +110,13 @@ class Report:
         chose_id = self.search is Search.CALLERS_CHOICE and search_by == BY_ID
         return self.search is Search.ID or chose_id
 
-    def _for_many(self, portfolio: Portfolio, found: DataFrame, tags: Sequence[str]) -> DataFrame:
+    def _for_many(
+        self, portfolio: Portfolio, found: DataFrame, tags: Sequence[str], join: Join = skew_join
+    ) -> DataFrame:
         """Many subjects reach most projects, so they share one count of the tasks."""
         if "progress" in self.columns:
             portfolio = portfolio.replace(projects=projects_with_progress(portfolio))
-        return self._shown(self.rows(portfolio, self.lead(portfolio, found), skew_join), tags)
+        return self._shown(self.rows(portfolio, self.lead(portfolio, found), join), tags)
 
     def _for_few(self, portfolio: Portfolio, found: DataFrame, join: Join) -> DataFrame:
         """Progress that is not stored is counted from the tasks of the projects found."""
@@ -136,6 +144,23 @@ class Report:
         return argument, argument
 
 
+def with_shared_tasks(portfolio: Portfolio) -> Portfolio:
+    """The portfolio with two narrow forms of its tasks written now, for many reports to share.
+
+    One has each task's timeliness. The other has the ``task_count`` of each employee and project,
+    a large count being dealt over several rows so that none expands to more than fits in memory.
+    """
+    timed = _timed(portfolio, portfolio.tasks, skew_join)
+    counts = portfolio.tasks.groupBy("employee_id", "project_id").count()
+    dealt = counts.selectExpr("*", f"explode(sequence(count, 1, -{_MOST_TASKS_PER_ROW})) AS rest")
+    task_count = f"least(rest, {_MOST_TASKS_PER_ROW}) AS task_count"
+    timed, counted = materialize_all(
+        timed.select("employee_id", "task_name", "status", "task_status"),
+        dealt.selectExpr("employee_id", "project_id", task_count),
+    )
+    return portfolio.replace(**{_TIMED_TASKS: timed, _COUNTED_TASKS: counted})
+
+
 def _subjects(rows: DataFrame, key: str, name: Column | None = None) -> DataFrame:
     named = {} if name is None else {"subject_name": name}
     return rows.withColumns({"subject_id": F.col(key), **named})
@@ -222,20 +247,31 @@ def _timed(portfolio: Portfolio, tasks: DataFrame, join: Join) -> DataFrame:
 
 
 def _timed_tasks(portfolio: Portfolio, employees: DataFrame, join: Join) -> DataFrame:
+    if (timed := portfolio.get(_TIMED_TASKS)) is not None:
+        return join(timed, employees, "employee_id")
     return _timed(portfolio, join(portfolio.tasks, employees, "employee_id"), join)
 
 
+def _counted_tasks(portfolio: Portfolio) -> DataFrame:
+    """Rows that each stand for ``task_count`` tasks of one employee on one project."""
+    counted = portfolio.get(_COUNTED_TASKS)
+    return portfolio.tasks.withColumn("task_count", F.lit(1)) if counted is None else counted
+
+
 def _their_projects(portfolio: Portfolio, employees: DataFrame, join: Join) -> DataFrame:
-    tasks = join(portfolio.tasks, employees, "employee_id")
-    return skew_join(tasks, portfolio.projects, "project_id")
+    counted = portfolio.get(_COUNTED_TASKS)
+    tasks = join(portfolio.tasks if counted is None else counted, employees, "employee_id")
+    rows = skew_join(tasks, portfolio.projects, "project_id")
+    return rows if counted is None else rows.selectExpr("*", "explode(sequence(1, task_count))")
 
 
 def _summed_projects(portfolio: Portfolio, companies: DataFrame, join: Join) -> DataFrame:
     """The subject's columns are grouping keys throughout, so a filter on them reaches the scan."""
     subject = ["subject_id", "subject_name"]
     found = companies.select("company_id", *subject).distinct()
-    tasks = join(portfolio.tasks, _their_staff(portfolio, found), "employee_id")
-    shares = with_project(tasks.groupBy(*found.columns, "project_id").count(), portfolio, "cost")
+    tasks = join(_counted_tasks(portfolio), _their_staff(portfolio, found), "employee_id")
+    counts = tasks.groupBy(*found.columns, "project_id").agg(F.sum("task_count").alias("count"))
+    shares = with_project(counts, portfolio, "cost")
     totals = union_all([shares, found]).groupBy(found.columns)
     totals = totals.agg(
         F.count("project_id").cast("int").alias("project_counting"),
