@@ -153,6 +153,7 @@ def apply_removals(requests: DataFrame, tables: TableFolder) -> None:
             rows, key = tables.read(name), TABLES[name].key
             orders = judged.where(granted & (F.col("table_name") == name))
             removed[name] = orders.select(F.col("row_key").alias(key), "new_key")
-            moved = rows.join(removed[name].where("new_key IS NOT NULL"), key)
+            new_keys = removed[name].where("new_key IS NOT NULL")
+            moved = sifted(rows, new_keys, key).join(new_keys, key)
             rekeyed[name] = moved.withColumn(key, F.col("new_key")).select(rows.columns)
         change_rows(tables, version, rekeyed, removed)

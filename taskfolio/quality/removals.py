@@ -14,6 +14,7 @@ from taskfolio.model import KEY_LENGTH, TABLES, Table
 from taskfolio.operators.frames import union_all
 from taskfolio.operators.hierarchy import find_roots
 from taskfolio.operators.joins import flag_matches, skew_join
+from taskfolio.operators.sieve import sifted
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
 
@@ -79,7 +80,7 @@ def judge_removals(requests: DataFrame, portfolio: Portfolio) -> DataFrame:
     ).dropna(subset=_ROW)
     stored = _stored_keys(portfolio, TABLES).withColumn("stored", F.lit(True))
     facts = union_all([stored, _referrers(portfolio)])
-    relevant = facts.join(mentions.select(_ROW).distinct(), _ROW)
+    relevant = sifted(facts, mentions, *_ROW).join(mentions.select(_ROW).distinct(), _ROW)
     keys = materialize(
         union_all([mentions, relevant])
         .groupBy(_ROW)

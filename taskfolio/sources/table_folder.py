@@ -27,12 +27,16 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from taskfolio.operators.frames import empty_frame, latest_per_key, union_all
 from taskfolio.operators.parallel import JobPool
+from taskfolio.operators.sieve import without_keys
 from taskfolio.sources.files import Files, glob_escape
 from taskfolio.sources.scratch import fresh_folder, scratch_scope
 
 MAX_PARTS = 16
 """A table that reaches this many parts has its newest ones folded into one at the next write."""
 
+SIFTED_BYTES = 16 * 2**20
+"""From this size on, a table is read without shuffling the rows that no later part touches."""
+
 _PART_NAME = re.compile(r"(\d{10})-[0-9a-f]{12}")
 _REMOVED = "_removed"
 
@@ -132,8 +136,12 @@ class TableFolder:
             return reader.parquet(*map(self._location, listing.parts)).select(schema.names)
         first = reader.parquet(self._location(listing.parts[0]))
         recent = _last_wins(self._additions(listing, since=1), listing.key)
-        kept = first.join(recent, list(listing.key), "left_anti").select(schema.names)
-        return kept.union(recent.where(F.isnull(_REMOVED)).select(schema.names))
+        if self._files.size(self._location(listing.parts[0])) < SIFTED_BYTES:
+            kept = first.join(recent, list(listing.key), "left_anti")
+        else:
+            kept = without_keys(first, recent, *listing.key)
+        added = recent.where(F.isnull(_REMOVED))
+        return kept.select(schema.names).union(added.select(schema.names))
 
     def _additions(self, listing: _Listing, since: int) -> list[DataFrame]:
         """The parts from number ``since`` on, with their marks for removed rows."""
