@@ -7,7 +7,9 @@ Links may form loops. Each operator stops on a proof that nothing is left, never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskfolio.operators.joins import flag_matches, skew_join
@@ -19,14 +21,27 @@ JUMPS_PER_PASS = 5
 SHALLOW_PASSES = 2
 """A hierarchy is shallow if this many passes, which reach 36 levels, settle it."""
 
+BROADCAST_NODES = 250_000
+"""A state of more nodes is never broadcast, however small its files are."""
+
+
+def _for_jumps(anchors: DataFrame, nodes: int) -> DataFrame:
+    """Broadcast jumps all run in one task, each with a hash table of every node. Merges spill."""
+    return anchors.hint("merge") if nodes > BROADCAST_NODES else anchors
+
 
-def _jump(moving: DataFrame, state: DataFrame, *updates: str) -> DataFrame:
+def _written(state: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize_measured``, also counting the ``nodes``."""
+    return materialize_measured(state, nodes=F.count("*"), **measures)
+
+
+def _jump(moving: DataFrame, state: DataFrame, nodes: int, *updates: str) -> DataFrame:
     """Move rows ``JUMPS_PER_PASS`` times to the ``anchor`` of their ``anchor``.
 
     ``updates`` are SQL expressions for the other columns, in which ``up`` is the anchor's state.
     A row whose anchor has no state is dropped.
     """
-    anchors = state.selectExpr("node AS anchor", "struct(*) AS up")
+    anchors = _for_jumps(state.selectExpr("node AS anchor", "struct(*) AS up"), nodes)
     for _ in range(JUMPS_PER_PASS):
         moving = skew_join(moving, anchors, "anchor").selectExpr("node", "up.anchor", *updates)
     return moving
@@ -47,12 +62,13 @@ def find_roots(links: DataFrame) -> DataFrame:
         "bigint(parent IS NOT NULL) AS depth",
         "parent IS NULL AS arrived",
     )
-    state, seen = materialize_measured(start, **measures)
+    state, seen = _written(start, **measures)
     reach = 1
     # All depths below ``reach`` are settled. If the last of them is vacant, so is every deeper one.
     while seen["moving"] and seen["deepest"] == reach - 1:
-        moved = _jump(state.where("NOT arrived"), state, "depth + up.depth AS depth", "up.arrived")
-        state, seen = materialize_measured(state.where("arrived").unionByName(moved), **measures)
+        updates = ("depth + up.depth AS depth", "up.arrived")
+        moved = _jump(state.where("NOT arrived"), state, seen["nodes"], *updates)
+        state, seen = _written(state.where("arrived").unionByName(moved), **measures)
         reach *= JUMPS_PER_PASS + 1
     return state.where("arrived").selectExpr("node", "anchor AS root", "int(depth) AS depth")
 
@@ -61,16 +77,17 @@ def sums_to_root(forest: DataFrame) -> DataFrame:
     """``(node, amount)``: the total ``amount`` of each node of loop-free links and all above it."""
     moving = F.count("anchor")
     start = forest.selectExpr("node", "parent AS anchor", "amount")
-    state, seen = materialize_measured(start, moving=moving)
+    state, seen = _written(start, moving=moving)
     while seen["moving"]:
         anchors = state.selectExpr("node AS anchor", "anchor AS onward", "amount AS above")
+        anchors = _for_jumps(anchors, seen["nodes"])
         moved = state.where("anchor IS NOT NULL")
         for _ in range(JUMPS_PER_PASS):
             moved = skew_join(moved, anchors, "anchor", "left").selectExpr(
                 "node", "onward AS anchor", "amount + zeroifnull(above) AS amount"
             )
         arrived = state.where("anchor IS NULL")
-        state, seen = materialize_measured(arrived.union(moved), moving=moving)
+        state, seen = _written(arrived.union(moved), moving=moving)
     return state.select("node", "amount")
 
 
@@ -86,7 +103,7 @@ def find_loops(links: DataFrame) -> DataFrame:
         targets = state.selectExpr("anchor AS node").distinct()
         kept = state.join(targets, "node", "left_semi").withColumn("before", F.col("loop"))
         state, seen = materialize_measured(
-            _jump(kept, state, "least(loop, up.loop) AS loop", "before"),
+            _jump(kept, state, nodes_before, "least(loop, up.loop) AS loop", "before"),
             nodes=F.count("*"),
             relabelled=F.count_if(F.col("loop") != F.col("before")),
         )
@@ -160,13 +177,14 @@ def _routes(places: DataFrame, max_passes: int | None = None) -> DataFrame | Non
     moving = ~F.col("arrived") & ~F.col("endless")
     once_each = F.array_distinct("above")
     closed_loops = {"above": once_each, "endless": F.size(once_each) < F.size("above")}
-    state, seen = materialize_measured(start, moving=F.count_if(moving))
+    state, seen = _written(start, moving=F.count_if(moving))
     passes = 0
     while seen["moving"]:
         if passes == max_passes:
             return None
-        moved = _jump(state.where(moving), state, "concat(above, up.above) AS above", "up.arrived")
-        state, seen = materialize_measured(
+        updates = ("concat(above, up.above) AS above", "up.arrived")
+        moved = _jump(state.where(moving), state, seen["nodes"], *updates)
+        state, seen = _written(
             state.where(~moving).unionByName(moved.withColumns(closed_loops)),
             moving=F.count_if(moving),
         )
