@@ -4,6 +4,7 @@ import pytest
 
 from taskfolio.operators import hierarchy
 from taskfolio.operators.components import connected_components
+from taskfolio.plans.organisation import management_chain
 from tests.support import frame, plan_of
 
 
@@ -25,3 +26,10 @@ def test_components_do_not_broadcast_a_large_state(spark, plans):
     edges = frame(spark, "a long, b long", [(n, n + 1) for n in range(9)])
     assert dict(connected_components(edges).collect()) == dict.fromkeys(range(10), 0)
     assert len(plans) > 1 and not any("BroadcastHashJoin [anchor" in plan for plan in plans)
+
+
+def test_management_chains_do_not_broadcast_a_large_state(spark, plans):
+    chain = [(f"E{n}", f"E{n - 1}") for n in range(10)]
+    employees = frame(spark, "employee_id string, manager_id string", chain)
+    assert sorted(management_chain(employees).collect()) == [(f"E{n}", "E0", n) for n in range(10)]
+    assert len(plans) > 1 and not any("BroadcastHashJoin [anchor" in plan for plan in plans)
