@@ -21,6 +21,9 @@ from taskfolio.sources.scratch import materialize, materialize_measured
 JOINTLY_SOLVED_WORDS = 1_000
 """So many of the commonest words are solved in one step. All others are fitted in a table."""
 
+BROADCAST_NAMES = 500_000
+"""Up to this many distinct names are broadcast, so that the tasks are not shuffled by name."""
+
 PRIOR_TASKS = 6
 PRIOR_WORD_USES = 0.25
 SETTLED_STEP = 0.01
@@ -51,7 +54,7 @@ class DurationModel(GroupedRegression):
         pipeline = fit_linear(names, counter, weightCol="n") if seen["names"] else None
 
         by_name = with_prediction(pipeline, names.select("task_name", "words")).drop("words")
-        predicted = skew_join(timed, by_name, "task_name")
+        predicted = _join_names(timed, by_name, "inner")
         model = cls(pipeline, materialize(_paces(predicted, employees)))
         solved = pipeline.stages[0].vocabulary if pipeline else []
         if len(solved) < JOINTLY_SOLVED_WORDS:
@@ -68,7 +71,7 @@ class DurationModel(GroupedRegression):
             by_name = _with_effect(by_name, self.word_effects).selectExpr(
                 "task_name", "prediction + effect AS prediction"
             )
-        named = skew_join(tasks, by_name.drop("words"), "task_name", "left")
+        named = _join_names(tasks, by_name.drop("words"), "left")
         typical = self.pipeline.stages[-1].intercept if self.pipeline else 0.0
         return self.add_offsets(named.fillna(typical, "prediction"), "log_days")
 
@@ -96,6 +99,13 @@ def _by_name(tasks: DataFrame, label: Column) -> DataFrame:
     return _with_words(names)
 
 
+def _join_names(tasks: DataFrame, by_name: DataFrame, how: str) -> DataFrame:
+    """The names are counted first. Spark would learn their size only after shuffling the tasks."""
+    by_name, seen = materialize_measured(by_name, names=F.count("*"))
+    are_few = seen["names"] <= BROADCAST_NAMES
+    return skew_join(tasks, F.broadcast(by_name) if are_few else by_name, "task_name", how)
+
+
 def _with_effect(names: DataFrame, effects: DataFrame) -> DataFrame:
     """Distinct ``names`` with the summed ``effect`` of their ``words``."""
     uses = names.select("task_name", F.explode("words").alias("word"))

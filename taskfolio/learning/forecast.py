@@ -30,6 +30,9 @@ from taskfolio.sources.scratch import materialize
 PERCENTILES = (10, 50, 90)
 LONG_OVER_DAYS = 180
 
+LISTED_TASKS = 256
+"""A project with up to this many open tasks carries them in its row. Others are spread out."""
+
 _OFFSETS = sorted({0.0, *(float(round(1.2**step)) for step in range(46))})
 """The days after now, and before and after the deadline, at which a project's chances are taken."""
 
@@ -62,24 +65,34 @@ def forecast_finishes(portfolio: Portfolio, as_of: datetime) -> DataFrame:
     stragglers = _straggler_curve(tasks, now)
     projects = materialize(_started_projects(portfolio.projects, tasks, now))
 
-    days = F.explode(_horizons(F.col("days_left"))).alias("days")
-    alive = tasks.where(F.col("is_open") & (_open_task_over(curves["relative"], F.lit(0)) < 1))
-    of_open_tasks = (
-        skew_join(alive, projects, "project_id")
-        .select("project_id", "age", "log_days", days)
-        .select("project_id", "days", _open_task_over(curves["relative"], F.col("days")))
-    )
-    of_new_tasks = projects.select("*", days).select(
-        "project_id", "days", _new_tasks_over(curves["absolute"], stragglers, F.col("days"))
-    )
-    factors = of_open_tasks.union(of_new_tasks).toDF("project_id", "days", "over")
-    chances = factors.groupBy("project_id", "days").agg(F.product("over").alias("over"))
-    return _summarise(chances.join(projects, "project_id"), now)
+    def open_task_over(task: Column, days: Column) -> Column:
+        return _open_task_over(curves["relative"], task, days)
+
+    is_alive = F.col("is_open") & (open_task_over(F.col("task"), F.lit(0)) < 1)
+    alive = tasks.withColumn("task", F.struct("age", "log_days")).where(is_alive)
+    alive = materialize(skew_join(alive.select("project_id", "task"), projects, "project_id"))
+
+    days, horizons = F.col("days"), F.explode(_horizons(F.col("days_left"))).alias("days")
+    new_tasks_over = _new_tasks_over(curves["absolute"], stragglers, days)
+    is_listed = F.col("open_tasks") <= LISTED_TASKS
+    shown = ["project_id", "end_date", "open_tasks", "last_finish", "days_left", "days"]
+
+    # A project has about a hundred horizons. Those of listed ones never enter a shuffle.
+    lists = alive.where(is_listed).groupBy("project_id").agg(F.collect_list("task").alias("tasks"))
+    listed = projects.where(is_listed).join(lists, "project_id", "left").select("*", horizons)
+    product = F.aggregate("tasks", F.lit(1.0), lambda over, task: over * open_task_over(task, days))
+    listed = listed.select(*shown, (new_tasks_over * F.coalesce(product, F.lit(1.0))).alias("over"))
+
+    products = alive.where(~is_listed).select("*", horizons).groupBy("project_id", "days")
+    products = products.agg(F.product(open_task_over(F.col("task"), days)).alias("product"))
+    crowded = projects.where(~is_listed).select("*", horizons)
+    crowded = crowded.join(products, ["project_id", "days"], "left").fillna(1.0, "product")
+    return _summarise(listed.union(crowded.select(*shown, new_tasks_over * F.col("product"))), now)
 
 
 def _observed_tasks(portfolio: Portfolio, as_of: datetime) -> DataFrame:
     """Tasks with their expected ``log_days`` and their ``age`` in days at their finish, or now."""
-    tasks = materialize(tasks_known_at(portfolio.tasks, as_of))
+    tasks = materialize(tasks_known_at(portfolio.tasks, as_of).drop("task_id"))
     is_open = F.isnull("finish_time") & ~is_complete()
     until = F.when(is_open, instant(as_of)).when(has_duration(), F.col("finish_time"))
     durations = DurationModel.fit(tasks, portfolio.employees)
@@ -128,14 +141,14 @@ def _horizons(days_left: Column) -> Column:
     return F.filter(F.array_distinct(F.flatten(around)), lambda days: days >= 0)
 
 
-def _open_task_over(survival: Curve, days: Column) -> Column:
+def _open_task_over(survival: Curve, task: Column, days: Column) -> Column:
     """The probability that an open task finishes within ``days`` or never."""
 
     def outlasting(age: Column) -> Column:
-        return survival.at(F.log1p(age) - F.col("log_days"))
+        return survival.at(F.log1p(age) - task["log_days"])
 
     never = float(survival.values[-1])
-    later = F.try_divide(outlasting(F.col("age") + days) - never, outlasting(F.col("age")))
+    later = F.try_divide(outlasting(task["age"] + days) - never, outlasting(task["age"]))
     return 1 - F.zeroifnull(later)
 
 

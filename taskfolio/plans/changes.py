@@ -21,6 +21,7 @@ from taskfolio.operators.ordered import (
     previous,
     running_sum,
 )
+from taskfolio.operators.sieve import without_keys
 from taskfolio.plans.derived import progress_by_project
 from taskfolio.sources.portfolio import Portfolio
 from taskfolio.sources.scratch import materialize
@@ -37,7 +38,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 def apply_winners(tasks: DataFrame, winners: DataFrame) -> DataFrame:
     """The tasks after their ``winning_changes``."""
-    untouched = tasks.join(winners.select("task_id"), "task_id", "left_anti")
+    untouched = without_keys(tasks, winners.select("task_id"), "task_id")
     return untouched.unionByName(winners.where(~is_delete()).select(TASKS.columns))
 
 
