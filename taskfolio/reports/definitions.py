@@ -252,12 +252,6 @@ def _timed_tasks(portfolio: Portfolio, employees: DataFrame, join: Join) -> Data
     return _timed(portfolio, join(portfolio.tasks, employees, "employee_id"), join)
 
 
-def _counted_tasks(portfolio: Portfolio) -> DataFrame:
-    """Rows that each stand for ``task_count`` tasks of one employee on one project."""
-    counted = portfolio.get(_COUNTED_TASKS)
-    return portfolio.tasks.withColumn("task_count", F.lit(1)) if counted is None else counted
-
-
 def _their_projects(portfolio: Portfolio, employees: DataFrame, join: Join) -> DataFrame:
     counted = portfolio.get(_COUNTED_TASKS)
     tasks = join(portfolio.tasks if counted is None else counted, employees, "employee_id")
@@ -269,8 +263,10 @@ def _summed_projects(portfolio: Portfolio, companies: DataFrame, join: Join) ->
     """The subject's columns are grouping keys throughout, so a filter on them reaches the scan."""
     subject = ["subject_id", "subject_name"]
     found = companies.select("company_id", *subject).distinct()
-    tasks = join(_counted_tasks(portfolio), _their_staff(portfolio, found), "employee_id")
-    counts = tasks.groupBy(*found.columns, "project_id").agg(F.sum("task_count").alias("count"))
+    counted, staff = portfolio.get(_COUNTED_TASKS), _their_staff(portfolio, found)
+    tasks = join(portfolio.tasks if counted is None else counted, staff, "employee_id")
+    count = F.count("*") if counted is None else F.sum("task_count")
+    counts = tasks.groupBy(*found.columns, "project_id").agg(count.alias("count"))
     shares = with_project(counts, portfolio, "cost")
     totals = union_all([shares, found]).groupBy(found.columns)
     totals = totals.agg(
