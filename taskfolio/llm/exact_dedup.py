@@ -40,6 +40,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     # Otherwise every partition reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Otherwise every partition's store stays open, and holds native memory beside later jobs.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 

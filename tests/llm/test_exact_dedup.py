@@ -1,6 +1,7 @@
 """The deduplication stream, across restarts and digest collisions."""
 
 from hashlib import sha256
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -65,3 +66,15 @@ def test_the_query_matches_its_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
     expected = stated_result(folder, "exact_duplicates")
     assert bag(queries.exact_duplicates(spark, str(folder))) == bag(expected)
+
+
+def test_no_state_store_stays_open_after_the_stream(spark, folder, tmp_path):
+    def open_stores():
+        handles = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/fd").iterdir()
+        return {file for handle in handles if (file := handle.resolve()).name == "LOCK"}
+
+    before = open_stores()
+    deliver(spark, tmp_path / "inbox", [(1, "a b"), (2, "ab"), (3, "c")])
+    decisions = exact_dedup.find_exact_copies(str(tmp_path / "inbox"), folder)
+    assert open_stores() <= before
+    assert sorted(bag(decisions, "doc_id", "keep_id")) == [(1, 1), (2, 1), (3, 3)]
